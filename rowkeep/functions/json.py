@@ -10,6 +10,17 @@ from rowkeep.functions.sql import quoted
 from rowkeep.functions.text import MILLISECONDS, text_sql
 
 
+def json_options(fraction_digits: int) -> dict[str, str]:
+    """Options for `to_json` that keep nulls and write times in ISO 8601, whatever the session's settings."""
+    moment = "yyyy-MM-dd'T'HH:mm:ss." + "S" * fraction_digits
+    return {
+        "ignoreNullFields": "false",
+        "timestampNTZFormat": moment,
+        "timestampFormat": moment + "XXX",
+        "timeZone": "UTC",
+    }
+
+
 def row_to_json(schema: StructType, fraction_digits: int = MILLISECONDS) -> Column:
     """The row as one JSON object in column order, with nulls kept, ISO dates and bytes as `0x` and hex digits."""
     members = [
@@ -18,14 +29,7 @@ def row_to_json(schema: StructType, fraction_digits: int = MILLISECONDS) -> Colu
         else quoted(field.name)
         for field in schema
     ]
-    moment = "yyyy-MM-dd'T'HH:mm:ss." + "S" * fraction_digits
-    options = {
-        "ignoreNullFields": "false",
-        "timestampNTZFormat": moment,
-        "timestampFormat": moment + "XXX",
-        "timeZone": "UTC",
-    }
-    return F.to_json(F.expr(f"struct({', '.join(members)})"), options)
+    return F.to_json(F.expr(f"struct({', '.join(members)})"), json_options(fraction_digits))
 
 
 def json_string_sql(text: str) -> str:

@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from rowkeep.functions.json import json_options
 from rowkeep.functions.sql import name_list, quoted, quoted_all
+from rowkeep.functions.text import MICROSECONDS
 
 HOT_KEY_ROWS = "spark.rowkeep.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
@@ -76,7 +78,7 @@ class KeyOrder:
         place = F.expr(f"struct({key_hash} AS _key_hash, {name_list(order)})")
         cut_fraction = min(1.0, slices * fraction / sum(key["count"] for key in hot))
         places = rows.where(is_hot).select(place.alias("place")).sample(cut_fraction, seed=0).limit(2 * slices)
-        text = places.selectExpr("to_json(collect_list(place))").first()[0]
+        text = places.select(F.to_json(F.collect_list("place"), json_options(MICROSECONDS))).first()[0]
         # The cuts enter the plan as a constant, so a task that runs again puts its rows in the same slices.
         cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(places.schema["place"].dataType)))
         return cls(keys, order, F.when(is_hot, _count_at_or_below(cuts, place, 2 * slices) + 1).otherwise(0))
@@ -103,7 +105,7 @@ class KeyOrder:
         within = sliced.selectExpr("*", *self._windows([*self.keys, "_slice"], previous, following, totals))
         edges = self._edges(sliced.where("_slice > 0"), previous, following, totals)
         same_slice = " AND ".join(f"{name} <=> _edge.{name}" for name in quoted_all([*self.keys, "_slice"]))
-        stitched = {name: F.expr(f"{quoted(name)} + _edge.{quoted(name)}") for name in totals}
+        stitched = {name: F.expr(f"{quoted(name)} + coalesce(_edge.{quoted(name)}, 0)") for name in totals}
         for side, names in (("previous", previous), ("following", following)):
             if names:
                 stitched[side] = F.expr(f"coalesce({side}, _edge.{side})")

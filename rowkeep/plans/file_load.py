@@ -29,6 +29,7 @@ BY_NAME = (SOURCE_FILE_NAME,)
 BY_ARRIVAL = (ARRIVED_AT, SOURCE_FILE_NAME)
 
 _FILE_TAGS = [StructField(SOURCE_FILE_NAME, StringType()), StructField(ARRIVED_AT, TimestampNTZType())]
+_REJECT_REASON = StructField("reject_reason", StringType())
 _LOAD_ID = StructField("load_id", LongType())
 _LEDGER_SCHEMA = StructType(
     [
@@ -88,9 +89,7 @@ def commit_files(
     ledger.create(_LEDGER_SCHEMA)
     if ledger.may_have_rows():
         listing = replace(listing, files=listing.files.join(ledger.read(), FILE_IDENTITY, "left_anti"))
-    feed = _with_known_columns(warehouse, feed, listing)
-    if feed.layout.columns:
-        _provision(warehouse, feed)
+    feed = provision_feed(warehouse, feed, listing)
 
     with warehouse.log.load(feed.vendor, feed.process) as load:
         result = LoadResult(load, registration)
@@ -116,27 +115,28 @@ def retire_files(warehouse: Warehouse, zone: LandingZone, feed: FileFeed, listin
     zone.move(replace(listing, files=done), places)
 
 
-def _with_known_columns(warehouse: Warehouse, feed: FileFeed, listing: Listing) -> FileFeed:
-    """The feed with its columns, which are fixed once its history exists, and with its keys spelled like them."""
+def provision_feed(warehouse: Warehouse, feed: FileFeed, listing: Listing | None = None) -> FileFeed:
+    """Create the feed's missing tables once its columns are known, and return it with those columns.
+
+    They are the layout's, or else the existing history's, or else those of the first sound file in `listing`.
+    """
     columns, history = feed.layout.columns, warehouse.history(feed.history_name)
     if not columns and history.exists():
         columns = tuple(history.spec.columns.names)
-    elif not columns and listing.count:
+    if not columns and listing and listing.count:
         columns = scan_listing(listing, feed.layout).first_columns()
+    if not columns:
+        return feed
+
     spelling = {name.lower(): name for name in columns}
     keys = tuple(replace(key, name=spelling.get(key.name.lower(), key.name)) for key in feed.keys)
-    return replace(feed, layout=replace(feed.layout, columns=columns), keys=keys)
-
-
-def _provision(warehouse: Warehouse, feed: FileFeed) -> None:
-    key_types = {key.name: key.spark_type for key in feed.keys}
-    typed = StructType([StructField(name, key_types.get(name, StringType())) for name in feed.layout.columns])
-    as_read = [*_FILE_TAGS, *(StructField(name, StringType()) for name in feed.layout.columns)]
-    warehouse.history(feed.history_name).create(RecordSpec(typed, tuple(key_types)), _FILE_TAGS)
+    key_types = {key.name: key.spark_type for key in keys}
+    typed = StructType([StructField(name, key_types.get(name, StringType())) for name in columns])
+    as_read = [*_FILE_TAGS, *(StructField(name, StringType()) for name in columns)]
+    history.create(RecordSpec(typed, tuple(key_types)), _FILE_TAGS)
     warehouse.stage(feed.stage_name).create(StructType(as_read))
-    warehouse.quarantine(feed.history_name).create(
-        StructType([*as_read, StructField("reject_reason", StringType()), _LOAD_ID])
-    )
+    warehouse.quarantine(feed.history_name).create(StructType([*as_read, _REJECT_REASON, _LOAD_ID]))
+    return replace(feed, layout=replace(feed.layout, columns=columns), keys=keys)
 
 
 def _stage_files(warehouse: Warehouse, feed: FileFeed, listing: Listing, result: LoadResult) -> LoadResult:

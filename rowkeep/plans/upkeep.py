@@ -32,12 +32,14 @@ def repair(history: History) -> None:
 def roll_back_incomplete_loads(warehouse: Warehouse, feed: Feed) -> None:
     """Undo what unfinished loads left in an adopted history since the feed's last complete load.
 
-    Loads of this library need no such step: their rows never show unless they complete.
+    Loads of this library are left alone: their rows never show unless they complete.
     """
     history = warehouse.history(feed.history_name)
     last_good = warehouse.log.last_complete(feed.vendor, feed.process)
+    first_own_id = min(warehouse.log.completed_ids(), default=None)
+    remaining = rolled_back(history.read(), history.spec.identity, last_good and last_good.id, first_own_id)
     with history.upkeep() as load:
-        history.rewrite(rolled_back(history.read(), history.spec.identity, last_good and last_good.id), load)
+        history.rewrite(remaining, load)
 
 
 def expire_keys(history: History, keys: DataFrame) -> Load:

@@ -24,13 +24,13 @@ from pyspark.sql.types import BinaryType, BooleanType, LongType, StructField, St
 
 from rowkeep.functions.parsing import matches_sql
 from rowkeep.functions.sql import literal, quoted_all
+from rowkeep.session import parallelism
 from rowkeep.sources.landing import Listing
 from rowkeep.sources.layout import FileLayout
 
 BLOCK_BYTES = "spark.rowkeep.files.blockBytes"
 _DEFAULT_BLOCK_BYTES = 4 << 20
 _BYTES_PER_ARROW_BATCH = 4 << 20
-_BLOCKS_PER_TASK = 8
 
 _QUOTED_BODY = r'(?:[^"]++|"")*+'
 
@@ -109,8 +109,7 @@ def _large_file_blocks(listing: Listing, layout: FileLayout, block_bytes: int) -
     Between the passes, windows run over one small row per block.
     """
     chunk_count = math.ceil(listing.total_bytes / block_bytes)
-    busy = listing.files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(chunk_count // _BLOCKS_PER_TASK, min(chunk_count, busy))
+    tasks = max(listing.tasks, min(chunk_count, parallelism(listing.files.sparkSession)))
     file_columns = listing.files.columns
 
     def read(ranges: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ FILE_IDENTITY = ["file_name", "size", "modified_ns"]
 _LISTING_COLUMNS = "path STRING, file_name STRING, size BIGINT, modified_ns BIGINT, arrived_at TIMESTAMP_NTZ"
 _BYTES_PER_TASK = 32 << 20
 _FILES_PER_TASK = 2_000
+_BYTES_WORTH_A_TASK = 1 << 20
 _FILES_WORTH_A_TASK = 50
 
 
@@ -45,11 +46,16 @@ class Listing:
     total_bytes: int
     largest_bytes: int
 
-    def spread(self, files: DataFrame) -> DataFrame:
-        """Share out some of these files among tasks. Spark cannot know how much work such small rows stand for."""
+    @property
+    def tasks(self) -> int:
+        """How many tasks should share these files. Spark cannot know how much work such small rows stand for."""
         needed = math.ceil(self.total_bytes / _BYTES_PER_TASK + self.count / _FILES_PER_TASK)
-        useful = math.ceil(self.total_bytes / (1 << 20) + self.count / _FILES_WORTH_A_TASK)
-        return files.repartition(max(1, needed, min(useful, parallelism(files.sparkSession))))
+        useful = math.ceil(self.total_bytes / _BYTES_WORTH_A_TASK + self.count / _FILES_WORTH_A_TASK)
+        return max(1, needed, min(useful, parallelism(self.files.sparkSession)))
+
+    def spread(self, files: DataFrame) -> DataFrame:
+        """Share out rows that stand for some of these files."""
+        return files.repartition(self.tasks)
 
 
 class LandingZone:

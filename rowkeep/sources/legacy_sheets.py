@@ -1,0 +1,302 @@
+"""The first sheet of xls (Excel 97-2003), xlsb and OpenDocument workbooks, in the same text as xlsx gives.
+
+Only cell values are read. Record numbers and layouts are those of the public [MS-CFB], [MS-XLS] and [MS-XLSB]
+specifications, and of OpenDocument 1.2.
+"""
+
+from __future__ import annotations
+
+import io
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
+from struct import pack, unpack_from
+from xml.etree.ElementTree import Element, iterparse
+from zipfile import ZipFile
+
+from rowkeep.sources import sheets
+from rowkeep.sources.sheets import SheetRow
+
+# A cell's row and column from 0, its style, and its value; None stands for an error value.
+_Cell = tuple[int, int, int, str | bool | float | None]
+
+_COMPOUND_FILE_SIGNATURE = bytes.fromhex("d0cf11e0a1b11ae1")
+_XLS_RECORDS = {
+    0x0006: "Formula",
+    0x000A: "EOF",
+    0x0022: "Date1904",
+    0x002F: "FilePass",
+    0x003C: "Continue",
+    0x0085: "BoundSheet8",
+    0x00BD: "MulRk",
+    0x00E0: "XF",
+    0x00FC: "SST",
+    0x00FD: "LabelSst",
+    0x0203: "Number",
+    0x0204: "Label",
+    0x0205: "BoolErr",
+    0x0207: "String",
+    0x027E: "RK",
+    0x041E: "Format",
+    0x0809: "BOF",
+}
+_XLSB_RECORDS = {
+    0: "RowHdr",
+    2: "CellRk",
+    3: "CellError",
+    4: "CellBool",
+    5: "CellReal",
+    6: "CellSt",
+    7: "CellIsst",
+    8: "FmlaString",
+    9: "FmlaNum",
+    10: "FmlaBool",
+    11: "FmlaError",
+    19: "SSTItem",
+    44: "Fmt",
+    47: "XF",
+    153: "WbProp",
+    156: "BundleSh",
+    617: "BeginCellXFs",
+}
+_OFFICE, _TABLE, _TEXT = (f"{{urn:oasis:names:tc:opendocument:xmlns:{name}:1.0}}" for name in ("office", "table", "text"))
+_CALC_VALUE_TYPE = "{urn:org:documentfoundation:names:experimental:calc:xmlns:calcext:1.0}value-type"
+
+
+def read_any_format(content: bytes) -> Iterable[SheetRow]:
+    """The rows with a value in a workbook's first sheet. The content decides the format, not the file's name."""
+    if content.startswith(_COMPOUND_FILE_SIGNATURE):
+        return _read_xls(_workbook_stream(content))
+    package = ZipFile(io.BytesIO(content))
+    if "content.xml" in package.namelist():
+        return _read_open_document(package)
+    book_part = sheets.related_parts(package, "")["officeDocument"]
+    return _read_xlsb(package, book_part) if book_part.endswith(".bin") else sheets.read_xlsx(content)
+
+
+def _as_rows(cells: Iterable[_Cell], formats: list[int], codes: dict[int, str], is_1904: bool) -> list[SheetRow]:
+    date_styles = {style for style, format_id in enumerate(formats) if sheets.is_date_format(format_id, codes)}
+    epoch, rows = sheets.EPOCH_1904 if is_1904 else sheets.EPOCH_1900, {}
+    for row, column, style, value in cells:
+        if isinstance(value, float):
+            value = sheets.moment_text(value, epoch) if style in date_styles else sheets.number_text(repr(value))
+        sheets.place_cell(rows.setdefault(row + 1, []), column, None if value is None else str(value))
+    return sorted(rows.items())
+
+
+def _number(layout: str, data: bytes, offset: int) -> int | float:
+    return unpack_from(f"<{layout}", data, offset)[0]
+
+
+def _packed_number(data: bytes, offset: int) -> float:
+    """A number in 30 bits; the other two say whether they are an integer and whether they count hundredths."""
+    bits = _number("i", data, offset)
+    number = float(bits >> 2) if bits & 2 else _number("d", pack("<ii", 0, bits & ~3), 0)
+    return number / 100 if bits & 1 else number
+
+
+def _workbook_stream(content: bytes) -> bytes:
+    """The stream named Workbook in a compound file, where each stream is a linked list of sectors."""
+    size = 1 << _number("H", content, 30)
+    directory_start, _, small_limit, small_links_start, _, next_index, index_sectors = unpack_from("<7i", content, 48)
+    sectors = content[size:]
+
+    def numbers(data: bytes) -> tuple[int, ...]:
+        return unpack_from(f"<{len(data) // 4}i", data)
+
+    def follow(start: int, links: tuple[int, ...], data: bytes = sectors, size: int = size) -> bytes:
+        pieces = []
+        while start >= 0 and len(pieces) * size < len(data):
+            pieces.append(data[start * size : (start + 1) * size])
+            start = links[start]
+        return b"".join(pieces)
+
+    index = list(numbers(content[76:512]))
+    for _ in range(min(index_sectors, len(sectors) // size)):
+        *more, next_index = numbers(sectors[next_index * size : (next_index + 1) * size])
+        index += more
+    links = numbers(b"".join(sectors[sector * size : (sector + 1) * size] for sector in index if sector >= 0))
+    directory = follow(directory_start, links)
+    entry = directory.index("Workbook\0".encode("utf-16-le"))
+    start, length = unpack_from("<iI", directory, entry + 116)
+    if length >= small_limit:
+        return follow(start, links)[:length]
+    small_sectors = follow(_number("i", directory, 116), links)
+    return follow(start, numbers(follow(small_links_start, links)), small_sectors, 64)[:length]
+
+
+def _xls_records(stream: bytes, offset: int) -> Iterator[tuple[str | None, list[bytes]]]:
+    """The name and the pieces of each record in the section that starts at `offset`."""
+    if unpack_from("<H2xH", stream, offset) != (0x0809, 0x0600):
+        raise ValueError("Not a section of an Excel 97-2003 workbook")
+    name, pieces = None, []
+    while True:
+        code, size = unpack_from("<HH", stream, offset)
+        if (next_name := _XLS_RECORDS.get(code)) != "Continue" and pieces:
+            yield name, pieces
+            if next_name in ("EOF", "BOF"):
+                return
+            name, pieces = next_name, []
+        pieces.append(stream[offset + 4 : offset + 4 + size])
+        offset += 4 + size
+
+
+def _xls_strings(pieces: list[bytes], offset: int) -> Iterator[str]:
+    """The strings from `offset` on. One that runs into the next piece says again whether its characters are wide."""
+    data, ends = b"".join(pieces), list(accumulate(map(len, pieces)))
+    while offset < len(data):
+        missing, flags = unpack_from("<HB", data, offset)
+        offset, trailer, text = offset + 3, 0, b""
+        if flags & 8:
+            offset, trailer = offset + 2, 4 * _number("H", data, offset)
+        if flags & 4:
+            offset, trailer = offset + 4, trailer + _number("I", data, offset)
+        while missing > 0:
+            if offset == ends[bisect_left(ends, offset)]:
+                offset, flags = offset + 1, data[offset]
+            width = 1 + (flags & 1)
+            piece = data[offset : min(offset + missing * width, ends[bisect_left(ends, offset)])]
+            text += piece if width == 2 else piece.decode("latin-1").encode("utf-16-le")
+            offset, missing = offset + len(piece), missing - len(piece) // width
+        offset += trailer
+        yield text.decode("utf-16-le")
+
+
+def _read_xls(stream: bytes) -> list[SheetRow]:
+    strings, formats, codes, sheet_offsets, is_1904 = [], [], {}, [], False
+    for name, pieces in _xls_records(stream, 0):
+        match name:
+            case "FilePass":
+                raise ValueError("The workbook is encrypted")
+            case "Date1904":
+                is_1904 = bool(pieces[0][0])
+            case "Format":
+                codes[_number("H", pieces[0], 0)] = next(_xls_strings(pieces, 2), "")
+            case "XF":
+                formats.append(_number("H", pieces[0], 2))
+            case "BoundSheet8":
+                sheet_offsets.append(_number("I", pieces[0], 0))
+            case "SST":
+                strings = list(_xls_strings(pieces, 8))
+    return _as_rows(_xls_cells(stream, sheet_offsets[0], strings), formats, codes, is_1904)
+
+
+def _xls_cells(stream: bytes, offset: int, strings: list[str]) -> Iterator[_Cell]:
+    text_formula = ()
+    for name, pieces in _xls_records(stream, offset):
+        data = pieces[0]
+        cell = unpack_from("<3H", data.ljust(6))
+        match name:
+            case "LabelSst":
+                yield *cell, strings[_number("I", data, 6)]
+            case "Label":
+                yield *cell, next(_xls_strings(pieces, 6), "")
+            case "BoolErr":
+                yield *cell, None if data[7] else bool(data[6])
+            case "RK" | "MulRk":
+                for column, at in enumerate(range(4, len(data) - 5, 6), cell[1]):
+                    yield cell[0], column, _number("H", data, at), _packed_number(data, at + 2)
+            case "Formula" if data[12:14] == b"\xff\xff":
+                # A result that is no number: text (in the next String record), a truth value, an error, or empty.
+                text_formula = cell
+                yield *cell, ("", bool(data[8]), None, "")[data[6]]
+            case "Formula" | "Number":
+                yield *cell, _number("d", data, 6)
+            case "String":
+                yield *text_formula, next(_xls_strings(pieces, 0), "")
+
+
+def _xlsb_records(part: bytes) -> Iterator[tuple[str, bytes]]:
+    stream = io.BytesIO(part)
+
+    def seven_bit_number() -> int:
+        byte = stream.read(1)[0]
+        return byte if byte < 128 else byte - 128 + 128 * seven_bit_number()
+
+    while stream.tell() < len(part):
+        name, data = _XLSB_RECORDS.get(seven_bit_number()), stream.read(seven_bit_number())
+        if name:
+            yield name, data
+
+
+def _wide_string(data: bytes, offset: int) -> str:
+    return data[offset + 4 : offset + 4 + 2 * _number("I", data, offset)].decode("utf-16-le")
+
+
+def _read_xlsb(package: ZipFile, book_part: str) -> list[SheetRow]:
+    parts = sheets.related_parts(package, book_part) | {"book": book_part}
+
+    def records(part: str) -> Iterator[tuple[str, bytes]]:
+        return _xlsb_records(package.read(parts[part]) if part in parts else b"")
+
+    is_1904 = any(data[0] & 1 for name, data in records("book") if name == "WbProp")
+    tabs = [_wide_string(data, 8) for name, data in records("book") if name == "BundleSh"]
+    strings = [_wide_string(data, 1) for name, data in records("sharedStrings") if name == "SSTItem"]
+    formats, codes = [], {}
+    for name, data in records("styles"):
+        match name:
+            case "Fmt":
+                codes[_number("H", data, 0)] = _wide_string(data, 2)
+            case "BeginCellXFs":
+                formats.clear()
+            case "XF":
+                formats.append(_number("H", data, 2))
+    return _as_rows(_xlsb_cells(package.read(parts[tabs[0]]), strings), formats, codes, is_1904)
+
+
+def _xlsb_cells(sheet: bytes, strings: list[str]) -> Iterator[_Cell]:
+    row = 0
+    for name, data in _xlsb_records(sheet):
+        cell = row, _number("I", data, 0), _number("I", data, 4) & 0xFFFFFF
+        match name:
+            case "RowHdr":
+                row = _number("I", data, 0)
+            case "CellRk":
+                yield *cell, _packed_number(data, 8)
+            case "CellReal" | "FmlaNum":
+                yield *cell, _number("d", data, 8)
+            case "CellSt" | "FmlaString":
+                yield *cell, _wide_string(data, 8)
+            case "CellIsst":
+                yield *cell, strings[_number("I", data, 8)]
+            case "CellBool" | "FmlaBool":
+                yield *cell, bool(data[8])
+            case "CellError" | "FmlaError":
+                yield *cell, None
+
+
+def _read_open_document(package: ZipFile) -> Iterator[SheetRow]:
+    next_row = 1
+    for _, element in iterparse(package.open("content.xml")):
+        if element.tag == f"{_TABLE}table":
+            return
+        if element.tag != f"{_TABLE}table-row":
+            continue
+        cells, next_column = [], 0
+        for cell in element:
+            columns = range(next_column, next_column := next_column + int(cell.get(f"{_TABLE}number-columns-repeated", 1)))
+            for column in columns if cell.get(f"{_OFFICE}value-type") else ():
+                sheets.place_cell(cells, column, _open_document_value(cell))
+        row_nos = range(next_row, next_row := next_row + int(element.get(f"{_TABLE}number-rows-repeated", 1)))
+        element.clear()
+        if cells:
+            yield from ((row_no, cells) for row_no in row_nos)
+    raise ValueError("The document has no sheet")
+
+
+def _open_document_value(cell: Element) -> str | None:
+    match cell.get(_CALC_VALUE_TYPE) or cell.get(f"{_OFFICE}value-type"):
+        case "error":
+            return None
+        case "float" | "percentage" | "currency":
+            return sheets.number_text(cell.attrib[f"{_OFFICE}value"])
+        case "date":
+            return sheets.iso_moment_text(cell.attrib[f"{_OFFICE}date-value"])
+        case "boolean":
+            return str(cell.get(f"{_OFFICE}boolean-value") == "true")
+    return "\n".join(map(_paragraph_text, cell.findall(f"{_TEXT}p")))
+
+
+def _paragraph_text(node: Element) -> str:
+    blanks = {f"{_TEXT}s": " " * int(node.get(f"{_TEXT}c", 1)), f"{_TEXT}tab": "\t", f"{_TEXT}line-break": "\n"}
+    return blanks.get(node.tag, node.text or "") + "".join(_paragraph_text(child) + (child.tail or "") for child in node)

@@ -6,10 +6,12 @@ import io
 import math
 import posixpath
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
+from lzma import LZMAError
 from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
 from zipfile import BadZipFile, ZipFile
 
@@ -18,19 +20,32 @@ SheetRow = tuple[int, list[str | None]]
 
 EPOCH_1900 = datetime(1899, 12, 30)
 EPOCH_1904 = datetime(1904, 1, 1)
+_MAX_COLUMNS = 16_384
 
 # The built-in number formats of ECMA-376 that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_DECORATION = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNORECASE)
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-F]|005F)_")
 
-# What a damaged or foreign file can raise while it is unpacked and parsed.
-DECODING_ERRORS = (BadZipFile, zlib.error, ParseError, LookupError, ValueError, ArithmeticError, EOFError, RuntimeError)
+# What a damaged or foreign file can raise while it is unpacked and parsed in memory.
+DECODING_ERRORS = (
+    ArithmeticError,
+    BadZipFile,
+    EOFError,
+    LookupError,
+    LZMAError,
+    OSError,
+    ParseError,
+    RuntimeError,
+    ValueError,
+    struct.error,
+    zlib.error,
+)
 
 
 def number_text(stored: str) -> str:
     """Whole numbers with all their digits and no point, others as the shortest plain decimal."""
-    if stored.isdigit():
+    if stored.removeprefix("-").isdigit():
         return str(int(stored))
     number = Decimal(repr(float(stored)))
     return str(int(number)) if number == int(number) else f"{number:f}"
@@ -55,6 +70,8 @@ def is_date_format(format_id: int, codes: dict[int, str]) -> bool:
 
 
 def place_cell(cells: list[str | None], column: int, text: str | None) -> None:
+    if not 0 <= column < _MAX_COLUMNS:
+        raise ValueError(f"No sheet has a column {column + 1}")
     cells.extend([None] * (column + 1 - len(cells)))
     cells[column] = text
 
@@ -128,10 +145,8 @@ def _date_styles(styles: Element) -> set[str]:
 
 
 def _column_index(address: str) -> int:
-    letters = address.rstrip("0123456789")
-    if not (letters.isalpha() and len(letters) <= len("XFD")):
-        raise ValueError(f"{address!r} is no cell address")
-    index = 0
-    for letter in letters:
-        index = index * 26 + int(letter, 36) - 9
-    return index - 1
+    """The column of an address such as `AB12`, from 0."""
+    number = 0
+    for letter in address.rstrip("0123456789").upper():
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number - 1

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from rowkeep.session import parallelism
 from rowkeep.sources.landing import Listing
 from rowkeep.sources.layout import FileLayout
+from rowkeep.sources.legacy_sheets import read_any_format
 from rowkeep.sources.sheets import DECODING_ERRORS, read_xlsx
 
 _ROWS_PER_BLOCK = 20_000
@@ -55,7 +56,8 @@ def _decode(files: DataFrame, layout: FileLayout, source: str, fetch: Callable[.
     """`fetch` gives a workbook's bytes for its value in the column `source`."""
     carried = [field for field in files.schema if field.name != "content"]
     carried_names = [field.name for field in carried]
-    leading_rows, read_sheet = layout.leading_rows, read_xlsx
+    leading_rows = layout.leading_rows
+    read_sheet = read_any_format if layout.legacy_formats else read_xlsx
 
     def blocks_of(content: bytes) -> Iterator[dict]:
         try:

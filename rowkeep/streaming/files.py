@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowkeep import storage
-from rowkeep.plans.file_load import BY_ARRIVAL, FileFeed, commit_files, retire_files
+from rowkeep.plans.file_load import BY_ARRIVAL, FileFeed, commit_files, provision_feed, retire_files
 from rowkeep.sources.landing import LandingZone, Listing
 from rowkeep.streaming import AVAILABLE_NOW, Trigger
 from rowkeep.warehouse import Warehouse
@@ -44,6 +44,7 @@ def stream_feed(
         if until := latest.first()[0]:
             _load(warehouse, zone, feed, replace(listing, files=listing.files.where(f"arrived_at <= TIMESTAMP_NTZ '{until}'")))
 
+    provision_feed(warehouse, feed)
     folder = zone.uri(feed.path)
     filesystem, path = storage.locate(folder)
     filesystem.create_dir(path)
