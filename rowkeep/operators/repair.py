@@ -20,16 +20,12 @@ def repaired(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     return flag_last_as_current(compared.where("NOT record_hash <=> previous.record_hash").drop("previous"), order)
 
 
-def rolled_back(
-    history: DataFrame, keys: Sequence[str], last_good_load: int | None, next_good_load: int | None = None
-) -> DataFrame:
-    """Drop what the loads between two good ones wrote, and make each affected key's last remaining version current.
+def rolled_back(history: DataFrame, keys: Sequence[str], last_good_load: int | None, spared: str = "false") -> DataFrame:
+    """Drop what loads after `last_good_load` wrote, and make each affected key's last remaining version current.
 
-    Other keys keep their flags. Where there is no good load, the range is open on that side.
+    Other keys keep their flags. Versions that meet the SQL condition `spared` stay; without a good load, only they do.
     """
-    is_before = "false" if last_good_load is None else f"load_id <= {last_good_load:d}"
-    is_after = "false" if next_good_load is None else f"load_id >= {next_good_load:d}"
-    is_kept = f"({is_before} OR {is_after})"
+    is_kept = f"({spared})" if last_good_load is None else f"(load_id <= {last_good_load:d} OR {spared})"
     place = f"struct({name_list(VERSION_ORDER)})"
     kept = history.where(is_kept)
     affected = history.where(f"NOT {is_kept}").selectExpr(*quoted_all(keys)).distinct()

@@ -36,8 +36,7 @@ def roll_back_incomplete_loads(warehouse: Warehouse, feed: Feed) -> None:
     """
     history = warehouse.history(feed.history_name)
     last_good = warehouse.log.last_complete(feed.vendor, feed.process)
-    first_own_id = min(warehouse.log.completed_ids(), default=None)
-    remaining = rolled_back(history.read(), history.spec.identity, last_good and last_good.id, first_own_id)
+    remaining = rolled_back(history.read(), history.spec.identity, last_good and last_good.id, history.is_own_sql)
     with history.upkeep() as load:
         history.rewrite(remaining, load)
 

@@ -76,6 +76,12 @@ class History:
         columns = StructType([schema[name] for name in stored["columns"]])
         return RecordSpec(columns, tuple(stored["keys"]), DigestStyle(stored["digest"]))
 
+    @property
+    def is_own_sql(self) -> str:
+        """SQL that tells whether this library wrote a version, rather than adopted it."""
+        version_id = self._versions.properties.get("version_id")
+        return f"{quoted(version_id)} IS NULL" if version_id else "true"
+
     def read(self) -> DataFrame:
         """All versions that complete loads wrote."""
         versions = self._as_written()
@@ -134,11 +140,11 @@ class History:
     def rewrite(self, versions: DataFrame, load: Load, spec: RecordSpec | None = None) -> int:
         """Write `versions`, with their flags, in place of the whole history, and count them."""
         self._expiries.truncate(load.id)
-        schema = self.schema
+        schema, properties = self.schema, self._versions.properties
         if spec is not None:
-            tags = [field for field in schema if field.name not in self.spec.columns.names]
-            schema = StructType([*tags, *spec.columns])
-        return self._versions.replace(versions, load.id, schema=schema, properties=_properties(spec or self.spec)).rows
+            others = [field for field in schema if field.name not in properties["columns"]]
+            schema, properties = StructType([*others, *spec.columns]), properties | _properties(spec)
+        return self._versions.replace(versions, load.id, schema=schema, properties=properties).rows
 
     def upkeep(self) -> AbstractContextManager[Load]:
         """A log entry for work on this history that leaves its source's resume version alone."""
