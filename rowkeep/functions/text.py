@@ -17,8 +17,9 @@ MICROSECONDS = 6
 
 def _timestamp_sql(value: str, fraction_digits: int) -> str:
     # date_format would pass through the session's time zone and move times that fall in a daylight-saving gap.
-    with_point = f"substring_index(concat(CAST({value} AS STRING), '.'), '.', 2)"
-    return f"rpad({with_point}, {len('yyyy-MM-dd HH:mm:ss.') + fraction_digits}, '0')"
+    shortest = f"CAST({value} AS STRING)"
+    padded = f"concat({shortest}, IF(contains({shortest}, '.'), '00000', '.000000'))"
+    return f"substring({padded}, 1, {len('yyyy-MM-dd HH:mm:ss.') + fraction_digits})"
 
 
 def text_sql(value: str, data_type: T.DataType, fraction_digits: int = MILLISECONDS) -> str:

@@ -89,7 +89,8 @@ def plan_next_extract(spark: SparkSession, data_dir: str) -> DataFrame:
         choice = from_records(
             spark,
             [(name, resume, current, min_valid, "FULL" if since is None else "INCREMENTAL")],
-            "table_name STRING, resume_version BIGINT, current_version BIGINT, min_valid_version BIGINT, extract_mode STRING",
+            "table_name STRING, resume_version BIGINT, current_version BIGINT, min_valid_version BIGINT,"
+            " extract_mode STRING",
         )
         sizes = {"pending_keys": pending, "rows_to_extract": table.extract(since)}
         plans.append(choice.withColumns({size: rows.selectExpr("count(*)").scalar() for size, rows in sizes.items()}))

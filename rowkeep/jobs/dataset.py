@@ -131,7 +131,15 @@ FINANCE_INVOICES = FileFeed(
     layout=FileLayout(WORKBOOK, ("invoice_no", "provider_id", "amount", "due_dt"), skip_rows=-1),
     keys=(KeyColumn("invoice_no", "bigint"),),
 )
-FILE_FEEDS = (PHARMACY_FILLS, LAB_RESULTS, BANK_PAYMENTS, BROKER_ENROLMENTS, NETWORK_ROSTERS, NETWORK_FEES, FINANCE_INVOICES)
+FILE_FEEDS = (
+    PHARMACY_FILLS,
+    LAB_RESULTS,
+    BANK_PAYMENTS,
+    BROKER_ENROLMENTS,
+    NETWORK_ROSTERS,
+    NETWORK_FEES,
+    FINANCE_INVOICES,
+)
 
 
 def table_path(data_dir: str, name: str) -> str:

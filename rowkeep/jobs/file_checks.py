@@ -39,7 +39,9 @@ def validate_inbound_files(spark: SparkSession, data_dir: str) -> DataFrame:
         for feed in dataset.FILE_FEEDS
     ]
     for kind, table in dataset.FILE_TABLES.items():
-        is_taken = " OR ".join(dataset.is_feed_file_sql(feed) for feed in dataset.FILE_FEEDS if feed.layout.kind == kind)
+        is_taken = " OR ".join(
+            dataset.is_feed_file_sql(feed) for feed in dataset.FILE_FEEDS if feed.layout.kind == kind
+        )
         ignored = dataset.read_table(spark, data_dir, table).where(f"NOT ({is_taken})")
         verdicts.append(ignored.selectExpr(f"'{kind}'", "folder", "file_name", "'IGNORED'", "NULL", "NULL", "NULL"))
     return reduce(DataFrame.union, verdicts)
@@ -53,7 +55,9 @@ def find_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for kind, table in dataset.FILE_TABLES.items()
     ]
-    return records.resent_files(reduce(DataFrame.union, files), ["kind", "folder"], ["arrived_at", "file_name", "file_id"])
+    return records.resent_files(
+        reduce(DataFrame.union, files), ["kind", "folder"], ["arrived_at", "file_name", "file_id"]
+    )
 
 
 RESENT_FILES_SQL = """
@@ -122,8 +126,10 @@ def discover_key_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The claims and members that one source names and another lacks, since sources are extracted at different times."""
-    claims, lines, members = (dataset.read_table(spark, data_dir, name) for name in ("claims", "claim_lines", "member_snapshots"))
+    """The claims and members that one source names and another lacks, as sources are extracted apart."""
+    claims, lines, members = (
+        dataset.read_table(spark, data_dir, name) for name in ("claims", "claim_lines", "member_snapshots")
+    )
     payments = dataset.scan_feed(spark, data_dir, dataset.BANK_PAYMENTS).records()
     paid_claims = payments.select(parse_as("claim_id", LongType()).alias("claim_id"))
     checks = {

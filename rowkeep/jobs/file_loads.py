@@ -27,7 +27,7 @@ def _load(spark: SparkSession, data_dir: str, feed: FileFeed) -> Warehouse:
 
 
 def feed_versions(warehouse: Warehouse, feed: FileFeed) -> DataFrame:
-    """A file feed's history: what identifies a record, the file that brought the version, the rest, and `is_current`."""
+    """A file feed's history: the identifying columns, the version's file, the other columns, and `is_current`."""
     identity = [key.name for key in feed.keys] or feed.layout.columns
     others = [name for name in feed.layout.columns if name not in identity]
     return warehouse.history(feed.history_name).read().selectExpr(*identity, SOURCE_FILE_NAME, *others, "is_current")
@@ -78,6 +78,13 @@ def load_workbook_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_versions(_load(spark, data_dir, dataset.NETWORK_ROSTERS), dataset.NETWORK_ROSTERS)
 
 
+def list_quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the pharmacy's files, and return the records that were kept out, with the reason, to send back to it."""
+    feed = dataset.PHARMACY_FILLS
+    quarantine = _load(spark, data_dir, feed).quarantine(feed.history_name)
+    return quarantine.read().selectExpr(SOURCE_FILE_NAME, "reject_reason", *feed.layout.columns)
+
+
 def resume_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse recovery: a load of the broker's files stops between its commit and archiving, and more files arrive.
 
@@ -91,7 +98,9 @@ def resume_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     load_feed(warehouse.reopened(), zone, feed)
 
     folders = {"LANDING": feed.path, "ARCHIVED": feed.archive_path, "REJECTED": feed.rejected_folder}
-    places = [zone.list(folder).files.selectExpr("file_name", f"'{place}' AS place") for place, folder in folders.items()]
+    places = [
+        zone.list(folder).files.selectExpr("file_name", f"'{place}' AS place") for place, folder in folders.items()
+    ]
     loaded = warehouse.file_ledger(feed.history_name).read().where("fault IS NULL")
     runs = loaded.selectExpr("file_name", f"IF(load_id = {first_run.load.id}, 1, 2) AS loaded_in_run")
     versions = warehouse.history(feed.history_name).read().groupBy(F.expr(f"{SOURCE_FILE_NAME} AS file_name")).count()

@@ -28,7 +28,9 @@ CURRENT_CLAIMS_SQL = f"SELECT version_id, load_id, {sql.PUBLISHED_CLAIM} FROM cl
 def history_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims as the warehouse knew them at the reporting cut-off."""
     versions, log = _versions_and_log(spark, data_dir)
-    known = temporal.as_of(versions.drop("version_uid", "record_uid", "record_hash"), log, _KEYS, dataset.REPORTING_CUT_OFF)
+    known = temporal.as_of(
+        versions.drop("version_uid", "record_uid", "record_hash"), log, _KEYS, dataset.REPORTING_CUT_OFF
+    )
     return dataset.published_claims(known, "version_id", "load_id")
 
 

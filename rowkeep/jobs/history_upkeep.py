@@ -10,6 +10,7 @@ from rowkeep.jobs import sql_fragments as sql
 from rowkeep.operators.repair import deleted_keys
 from rowkeep.operators.temporal import validity_periods
 from rowkeep.plans import upkeep
+from rowkeep.plans.table_load import Route, load_table
 from rowkeep.session import materialize
 
 
@@ -72,7 +73,9 @@ def expire_deleted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = dataset.read_table(spark, data_dir, "tracked_changes").where("table_name = 'claims'")
     deleted = materialize(deleted_keys(changes, ["claim_id"], order=["change_version", "line_no"]))
     expired = history.touched_by(upkeep.expire_keys(history, deleted))
-    return expired.join(deleted, "claim_id").selectExpr("version_id", "claim_id", "load_id", "deleted_version", "deleted_at")
+    return expired.join(deleted, "claim_id").selectExpr(
+        "version_id", "claim_id", "load_id", "deleted_version", "deleted_at"
+    )
 
 
 EXPIRED_BY_DELETE_SQL = """
@@ -92,7 +95,12 @@ def rehash_history_framed(spark: SparkSession, data_dir: str) -> DataFrame:
     upkeep.rehash(history, DigestStyle.FRAMED)
     migrated = history.read().withColumn("old_hash", record_hash(old.columns, old.digest))
     return migrated.selectExpr(
-        "version_id", "claim_id", "is_current", "old_hash AS record_hash", "record_uid AS framed_uid", "record_hash AS framed_hash"
+        "version_id",
+        "claim_id",
+        "is_current",
+        "old_hash AS record_hash",
+        "record_uid AS framed_uid",
+        "record_hash AS framed_hash",
     )
 
 
@@ -121,3 +129,23 @@ SELECT version_id, claim_id, load_id, lead(started_at) OVER {sql.IN_VERSION_ORDE
        if(is_current != 1 AND replaced_at < '{dataset.REPORTING_CUT_OFF}', 'ARCHIVE', 'HISTORY') AS place
 FROM claim_history LEFT JOIN load_log ON load_id = change_log_id
 """
+
+
+def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the changed claims, fold the history and that load's expiries into one write, and size it by load."""
+    warehouse = dataset.continued_warehouse(spark, data_dir, "claim_history", "load_log")
+    load_table(warehouse, dataset.tracked_table(spark, data_dir, "claims"), Route.HISTORY_ONLY)
+    history = dataset.claim_history(warehouse)
+    upkeep.compact(history)
+    return history.read().groupBy("load_id", "is_current").count().withColumnRenamed("count", "versions")
+
+
+COMPACTED_SIZES_SQL = f"""
+WITH {sql.merged_claims(sql.EXTRACTED_CLAIMS)}
+SELECT *, count(*) AS versions FROM (
+    SELECT load_id, if(is_expired, 0, is_current) AS is_current FROM kept
+    UNION ALL
+    SELECT (SELECT coalesce(max(change_log_id), 0) + 1 FROM load_log), 1 FROM appended
+)
+GROUP BY ALL
+"""

@@ -17,7 +17,12 @@ NIGHTLY = "nightly"
 
 def nightly_config(spark: SparkSession, data_dir: str) -> LoadConfig:
     """The checked nightly configuration. File feeds that list no columns get the ones agreed with their vendor."""
-    stored = dataset.read_table(spark, data_dir, "load_configs").where(f"config_name = '{NIGHTLY}'").orderBy("config_id").first()
+    stored = (
+        dataset.read_table(spark, data_dir, "load_configs")
+        .where(f"config_name = '{NIGHTLY}'")
+        .orderBy("config_id")
+        .first()
+    )
     if stored is None:
         raise LookupError(f"No configuration is named {NIGHTLY!r}")
     config = parse_config(spark, stored.config_json)

@@ -31,8 +31,9 @@ def add_history_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LINE_DIGESTS_SQL = f"""
-SELECT sha1(concat_ws('/', framed_key, record_hash, 1, 1)) AS version_uid, sha1(concat(claim_id, line_no)) AS record_uid,
-       record_hash, sha1(framed_key) AS framed_uid, {sql.framed_digest(sql.LINE_TEXTS.values())} AS framed_hash,
+SELECT sha1(concat_ws('/', framed_key, record_hash, 1, 1)) AS version_uid,
+       sha1(concat(claim_id, line_no)) AS record_uid, record_hash, sha1(framed_key) AS framed_uid,
+       {sql.framed_digest(sql.LINE_TEXTS.values())} AS framed_hash,
        {sql.CAREPLAN_ID} AS data_source_id, claim_id, line_no
 FROM (
     SELECT *, {sql.plain_digest(sql.LINE_TEXTS.values())} AS record_hash,
@@ -61,7 +62,8 @@ def coerce_datetimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _IN_RANGE = ", ".join(
-    f"if({name}::DATE BETWEEN '1677-09-22' AND '2262-04-10', {name}::TIMESTAMP, NULL) AS {name}" for name in _DATE_LIKE_COLUMNS
+    f"if({name}::DATE BETWEEN '1677-09-22' AND '2262-04-10', {name}::TIMESTAMP, NULL) AS {name}"
+    for name in _DATE_LIKE_COLUMNS
 )
 CLAIM_TIMESTAMPS_SQL = rf"""
 SELECT claim_id, {_IN_RANGE}
@@ -90,7 +92,7 @@ def stage_json_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unpack_json_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the claims as JSON envelopes, and turn the written stage back into the columns that the catalog describes."""
+    """Stage the claims as JSON envelopes, and turn the written stage back into columns of the catalog's types."""
     packed = envelopes.pack(dataset.read_table(spark, data_dir, "claims"), MICROSECONDS)
     stage = _stage_envelopes(spark, dataset.CLAIMS, packed)
     catalog = dataset.source_catalog(spark, data_dir)

@@ -56,7 +56,9 @@ PUBLISHED_CLAIM = ", ".join(
     f"{text} AS {name}" if name in ("received_dt", "closed_dt", "row_version") else name
     for name, text in CLAIM_TEXTS.items()
 )
-PUBLISHED_LINE = f"claim_id, line_no, provider_id, service_code, units, charged_amt, {LINE_TEXTS['service_dt']} AS service_dt"
+PUBLISHED_LINE = (
+    f"claim_id, line_no, provider_id, service_code, units, charged_amt, {LINE_TEXTS['service_dt']} AS service_dt"
+)
 
 CURRENT_VERSION = "(SELECT coalesce(max(change_version), 0) FROM tracked_changes)"
 CAREPLAN_ID = "(SELECT min(data_source_id) FROM data_sources WHERE data_source_name = 'CAREPLAN')"

@@ -68,7 +68,7 @@ SELECT claim_id, NULL, record_hash, 1 FROM appended
 
 
 def stream_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each key's net operation up to date while the feed arrives late, twice and out of order; return the table."""
+    """Keep a table of each key's net operation while the feed arrives late, twice and out of order, and return it."""
     warehouse, replay = Warehouse.scratch(spark), _replay(spark, data_dir)
     replay.deliver(everything=True)
     changes.stream_net_changes(warehouse, "net_changes", replay.stream(), dataset.CHANGE_KEY).awaitTermination()

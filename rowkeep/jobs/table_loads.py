@@ -11,6 +11,7 @@ from rowkeep.jobs import dataset
 from rowkeep.jobs import sql_fragments as sql
 from rowkeep.operators import merge
 from rowkeep.operators.columns import normalize_columns
+from rowkeep.operators.control import with_resumed_from
 from rowkeep.plans.catch_up import catch_up
 from rowkeep.plans.table_load import Route, load_table
 from rowkeep.session import from_records
@@ -55,7 +56,13 @@ def load_table_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     load_table(warehouse, dataset.tracked_table(spark, data_dir, "claims"), Route.HISTORY_ONLY)
     versions = dataset.claim_history(warehouse).read()
     return versions.selectExpr(
-        "claim_id", "version_id AS stored_version_id", "load_id", "data_source_id", "record_uid", "record_hash", "is_current"
+        "claim_id",
+        "version_id AS stored_version_id",
+        "load_id",
+        "data_source_id",
+        "record_uid",
+        "record_hash",
+        "is_current",
     )
 
 
@@ -77,7 +84,11 @@ def load_table_through_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     result = load_table(warehouse, dataset.tracked_table(spark, data_dir, "claims"), Route.THROUGH_STAGE)
     touched = dataset.claim_history(warehouse).touched_by(result.load)
     return touched.selectExpr(
-        "claim_id", "action", "version_id AS stored_version_id", "record_hash", f"{result.registration.logical_id}L AS logical_id"
+        "claim_id",
+        "action",
+        "version_id AS stored_version_id",
+        "record_hash",
+        f"{result.registration.logical_id}L AS logical_id",
     )
 
 
@@ -192,14 +203,44 @@ FROM (VALUES (1), (2), (3)) attempts(attempt)
 """
 
 
+def record_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the changes of both tracked tables, and return the load log that this leaves.
+
+    Each entry shows `resumed_from`, the version of its table's last complete load before it, so that the range of
+    versions that it covered can be audited.
+    """
+    warehouse = dataset.continued_warehouse(spark, data_dir, "load_log")
+    for name in dataset.TRACKED_KEYS:
+        load_table(warehouse, dataset.tracked_table(spark, data_dir, name), Route.STAGE_ONLY)
+    return with_resumed_from(warehouse.log.entries()).selectExpr(
+        "change_log_id", "database_name", "table_name", "status", "resumed_from", "change_version"
+    )
+
+
+CONTINUED_LOG_SQL = f"""
+WITH entries AS (
+    SELECT change_log_id, database_name, table_name, status, change_version FROM load_log
+    UNION ALL
+    SELECT (SELECT coalesce(max(change_log_id), 0) FROM load_log) + place, 'careplan', name, 'COMPLETE',
+           {sql.CURRENT_VERSION}
+    FROM (VALUES (1, 'claims'), (2, 'claim_lines')) loaded(place, name)
+)
+SELECT entry.* EXCLUDE (change_version), earlier.change_version AS resumed_from, entry.change_version
+FROM entries entry ASOF LEFT JOIN (SELECT * FROM entries WHERE status = 'COMPLETE') earlier
+    ON lower(entry.database_name) = lower(earlier.database_name) AND lower(entry.table_name) = lower(earlier.table_name)
+    AND entry.change_log_id > earlier.change_log_id
+"""
+
+
 def catch_up_in_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the backlog of claim line changes an eighth at a time, without splitting a transaction; one row per step."""
+    """Stage the backlog of claim line changes an eighth at a time, splitting no transaction; one row per step."""
     warehouse = dataset.continued_warehouse(spark, data_dir, "load_log")
     steps = catch_up(warehouse, dataset.tracked_table(spark, data_dir, "claim_lines"), CATCH_UP_PARTS, promote=False)
     return from_records(
         spark,
         [(number, *astuple(step)) for number, step in enumerate(steps, 1)],
-        "round_no INT, first_version BIGINT, last_version BIGINT, changes BIGINT, changed_keys BIGINT, rows_staged BIGINT",
+        "round_no INT, first_version BIGINT, last_version BIGINT, changes BIGINT, changed_keys BIGINT,"
+        " rows_staged BIGINT",
     )
 
 

@@ -39,7 +39,9 @@ def history_faults(history: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.expr("max(load_id) FILTER (WHERE is_current = 1) AS last_current_load_id"),
             F.expr("bool_or(record_hash = previous.record_hash) AS has_repeat"),
         )
-        .selectExpr(*quoted_all(keys), f"explode(array({faults})) AS fault", "versions", "current_versions", "last_load_id")
+        .selectExpr(
+            *quoted_all(keys), f"explode(array({faults})) AS fault", "versions", "current_versions", "last_load_id"
+        )
         .where("fault IS NOT NULL")
     )
 

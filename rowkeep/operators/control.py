@@ -37,6 +37,14 @@ def resume_versions(log: DataFrame) -> DataFrame:
     )
 
 
+def with_resumed_from(log: DataFrame) -> DataFrame:
+    """Add to each entry `resumed_from`: the version of its table's latest complete entry before it."""
+    earlier = """PARTITION BY lower(database_name), lower(table_name) ORDER BY change_log_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
+    complete = f"IF(status = '{COMPLETE}', struct(change_version), NULL)"
+    return log.selectExpr("*", f"(last({complete}, true) OVER ({earlier})).change_version AS resumed_from")
+
+
 def upsert_registry(registry: DataFrame, feeds: DataFrame) -> DataFrame:
     """The registry with `feeds` (`stage_name`, `history_name`, `batch_size`; each once) brought up to date.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rowkeep.functions.sql import name_list, quoted
 from rowkeep.operators.changes import hourly_volume
 from rowkeep.operators.control import COMPLETE
+from rowkeep.session import materialize
 
 # 2^16 registers give a standard error of 0.4 percent in 32 KB.
 _HLL_BITS = 16
@@ -31,7 +32,9 @@ def changed_keys_per_day(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     since = "hll_union_agg(sketch) OVER (PARTITION BY table_name ORDER BY change_day DESC)"
     return days.selectExpr(
-        "* EXCEPT (sketch)", "hll_sketch_estimate(sketch) AS keys_that_day", f"hll_sketch_estimate({since}) AS keys_since"
+        "* EXCEPT (sketch)",
+        "hll_sketch_estimate(sketch) AS keys_that_day",
+        f"hll_sketch_estimate({since}) AS keys_since",
     )
 
 
@@ -41,7 +44,7 @@ def extract_bounds(rows: DataFrame, key: str, slices: int) -> DataFrame:
     Gives `bound_no` from 1 to `slices` - 1, its `upper_bound`, and the exact `table_rows`; nothing for no rows.
     """
     ranks = ", ".join(f"{number / slices}D" for number in range(1, slices))
-    # Two rounds of merging keep any one task from receiving the sketch of every other.
+    # Merging in two steps keeps any one task from receiving the sketch of every other.
     sketches = rows.groupBy(F.expr(f"spark_partition_id() % {_KLL_MERGE_TASKS}")).agg(
         F.expr(f"kll_sketch_agg_bigint(CAST({quoted(key)} AS BIGINT), {_KLL_SIZE}) AS sketch"),
         F.expr("count(*) AS table_rows"),
@@ -80,10 +83,16 @@ def load_lag(changes: DataFrame, log: DataFrame) -> DataFrame:
     lags = (
         changes.where(f"change_version <= {high}L")
         .distinct()
-        .selectExpr("lower(table_name) AS table_name", "change_version", "committed_at", f"{bucket('change_version')} AS bucket")
+        .selectExpr(
+            "lower(table_name) AS table_name", "change_version", "committed_at", f"{bucket('change_version')} AS bucket"
+        )
         .join(spans, ["table_name", "bucket"])
         .where("change_version <= covered_after AND (change_version > covered_before) IS NOT FALSE")
-        .selectExpr("change_log_id", "table_name", "CAST(floor(CAST(ended_at - committed_at AS DECIMAL(18, 6))) AS BIGINT) AS lag")
+        .selectExpr(
+            "change_log_id",
+            "table_name",
+            "CAST(floor(CAST(ended_at - committed_at AS DECIMAL(18, 6))) AS BIGINT) AS lag",
+        )
     )
     return (
         lags.groupBy("change_log_id", "table_name")
@@ -92,7 +101,14 @@ def load_lag(changes: DataFrame, log: DataFrame) -> DataFrame:
             F.expr(f"percentile_approx(lag, array(0.5D, 0.95D), {_QUANTILE_ACCURACY}) AS quantiles"),
             F.expr("max(lag) AS max_lag_s"),
         )
-        .selectExpr("change_log_id", "table_name", "changes", "quantiles[0] AS median_lag_s", "quantiles[1] AS p95_lag_s", "max_lag_s")
+        .selectExpr(
+            "change_log_id",
+            "table_name",
+            "changes",
+            "quantiles[0] AS median_lag_s",
+            "quantiles[1] AS p95_lag_s",
+            "max_lag_s",
+        )
     )
 
 
@@ -106,24 +122,13 @@ def volume_baseline(changes: DataFrame, held_out_hours: int = _HOURS_PER_WEEK) -
     or on weekends, which past mass updates do not inflate. A table gets the robust model only if, learning from the
     weeks before, it beat the plain one by a tenth in the last training week.
     """
-    first, last = changes.selectExpr("CAST(min(committed_at) AS STRING)", "CAST(max(committed_at) AS STRING)").first()
-    first_hour, last_hour = (f"CAST({moment and repr(moment[:13] + ':00') or 'NULL'} AS TIMESTAMP_NTZ)" for moment in (first, last))
-    counts = hourly_volume(changes).select("table_name", "hour_start", "changes")
     # From here on there is one row per table and hour, however large the feed is.
-    hours = (
-        changes.select("table_name")
-        .distinct()
-        .selectExpr("table_name", f"explode(sequence({first_hour}, {last_hour}, INTERVAL 1 HOUR)) AS hour_start")
-        .where(f"{last_hour} - {first_hour} >= INTERVAL {held_out_hours + _HOURS_PER_DAY - 1} HOURS")
-        .join(counts, ["table_name", "hour_start"], "left")
-        .selectExpr(
-            "table_name",
-            "hour_start",
-            "coalesce(changes, 0) AS actual_changes",
-            f"CAST(CAST({last_hour} - hour_start AS INTERVAL HOUR) AS BIGINT) - {held_out_hours} AS age",
-            "hour(hour_start) AS hour",
-            "weekday(CAST(hour_start AS DATE)) >= 5 AS is_weekend",
-        )
+    hours = _every_hour(materialize(hourly_volume(changes).select("table_name", "hour_start", "changes")))
+    hours = hours.where(f"hours_in_feed >= {held_out_hours + _HOURS_PER_DAY}").selectExpr(
+        "*",
+        f"hours_before_last - {held_out_hours} AS age",
+        "hour(hour_start) AS hour",
+        "weekday(CAST(hour_start AS DATE)) >= 5 AS is_weekend",
     )
 
     def models(min_age: int, name: str) -> list[str]:
@@ -151,3 +156,18 @@ def volume_baseline(changes: DataFrame, held_out_hours: int = _HOURS_PER_WEEK) -
             "actual_changes > 3 * expected_changes + 10 AS is_burst",
         )
     )
+
+
+def _every_hour(counts: DataFrame) -> DataFrame:
+    """Each table's `actual_changes` in every hour from the whole feed's first to its last, 0 where it has none."""
+    span = counts.selectExpr("sequence(min(hour_start), max(hour_start), INTERVAL 1 HOUR)").scalar()
+    return (
+        counts.select("table_name")
+        .distinct()
+        .withColumn("span", span)
+        .selectExpr(
+            "table_name", "size(span) AS hours_in_feed", "posexplode(reverse(span)) AS (hours_before_last, hour_start)"
+        )
+        .join(counts, ["table_name", "hour_start"], "left")
+        .withColumn("actual_changes", F.expr("coalesce(changes, 0)"))
+    )

@@ -23,6 +23,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from rowkeep.functions.digests import DigestStyle, record_hash, record_uid, version_uid
 from rowkeep.functions.sql import name_list, quoted_all
 from rowkeep.operators.ordering import KeyOrder
+from rowkeep.operators.skew import HotKeys
 
 SYSTEM_COLUMNS = StructType(
     [
@@ -71,7 +72,9 @@ class RecordSpec:
 def add_digests(rows: DataFrame, spec: RecordSpec) -> DataFrame:
     """Add `record_hash` and `record_uid`. Columns outside `spec`, such as a file name, are not digested."""
     hashed = rows.withColumn("record_hash", record_hash(spec.columns, spec.digest))
-    return hashed.withColumn("record_uid", record_uid(spec.key_fields, spec.digest) if spec.keys else hashed.record_hash)
+    return hashed.withColumn(
+        "record_uid", record_uid(spec.key_fields, spec.digest) if spec.keys else hashed.record_hash
+    )
 
 
 def as_single_batch(rows: DataFrame) -> DataFrame:
@@ -99,7 +102,9 @@ def stamp_versions(batch: DataFrame, spec: RecordSpec, load_id: int, data_source
     """Complete the system columns of rows from `as_single_batch` or `replay_batches`, and put them first."""
     others = [name for name in batch.columns if name not in SYSTEM_COLUMNS.names]
     return (
-        batch.withColumns({"load_id": F.lit(load_id).cast("long"), "data_source_id": F.lit(data_source_id).cast("long")})
+        batch.withColumns(
+            {"load_id": F.lit(load_id).cast("long"), "data_source_id": F.lit(data_source_id).cast("long")}
+        )
         .withColumn("version_uid", version_uid(spec.key_fields))
         .selectExpr(*quoted_all([*SYSTEM_COLUMNS.names, *others]))
     )
@@ -114,9 +119,15 @@ def current_rows(history: DataFrame) -> DataFrame:
     return history.where("is_current = 1")
 
 
-def lookup_current(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The current versions of the keys in `batch`. A small batch thus keeps a large history out of every shuffle."""
-    return current_rows(history).join(batch.selectExpr(*quoted_all(keys)), list(keys), "left_semi")
+def lookup_current(history: DataFrame, batch: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
+    """The current versions of the keys in `batch`. A small batch thus keeps a large history out of every shuffle.
+
+    Only a damaged history has many current versions of one key; `hot` names such keys.
+    """
+    current, wanted = current_rows(history), batch.selectExpr(*quoted_all(keys))
+    if hot and hot.rows:
+        return hot.join(current, wanted, "left_semi", scatter_by=VERSION_ORDER)
+    return current.join(wanted, list(keys), "left_semi")
 
 
 def new_or_changed(batch: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -149,7 +160,9 @@ def merge_history(history: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     return expire_versions(history, expired).unionByName(appended, allowMissingColumns=True)
 
 
-def preview_merge(history: DataFrame, batch: DataFrame, keys: Sequence[str], version_id: str = "version_uid") -> DataFrame:
+def preview_merge(
+    history: DataFrame, batch: DataFrame, keys: Sequence[str], version_id: str = "version_uid"
+) -> DataFrame:
     """What merging would do with each row of `batch`, which has digests and distinct keys.
 
     Gives the key, `record_hash`, `action` (NEW, CHANGED or UNCHANGED), `current_versions`, `versions_to_expire`
@@ -162,7 +175,8 @@ def preview_merge(history: DataFrame, batch: DataFrame, keys: Sequence[str], ver
         f"struct({name_list(VERSION_ORDER)}, {name_list([version_id])} AS id) AS _stored",
     )
     compared = (
-        stored.join(incoming, list(keys))
+        HotKeys.find(stored, keys)
+        .join(stored, incoming, "inner", scatter_by=["_stored"])
         .groupBy(*quoted_all(keys))
         .agg(
             F.expr("count(*) AS _versions"),

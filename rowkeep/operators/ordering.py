@@ -7,16 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType
 
 from rowkeep.functions.json import json_options
 from rowkeep.functions.sql import name_list, quoted, quoted_all
 from rowkeep.functions.text import MICROSECONDS
-
-HOT_KEY_ROWS = "spark.rowkeep.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 50_000
-_SAMPLES_OF_A_HOT_KEY = 200
-_MAX_SLICES = 4096
+from rowkeep.operators.skew import HotKeys
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -33,7 +29,12 @@ def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pi
     others = [name for name in rows.columns if name not in keys]
     picked = F.expr(f"{pick}(struct({name_list(others)}), struct({name_list(order)})) AS _picked")
     columns = [quoted(name) if name in keys else f"_picked.{quoted(name)}" for name in rows.columns]
-    return rows.groupBy(*quoted_all(keys)).agg(picked).selectExpr(*columns)
+    return rows.groupBy(*quoted_all(_text_last(rows, keys))).agg(picked).selectExpr(*columns)
+
+
+def _text_last(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """Spark sorts fastest when the first 8 bytes of the first key tell rows apart, which names seldom do."""
+    return sorted(keys, key=lambda key: rows.schema[key].dataType == StringType())
 
 
 @dataclass(frozen=True, eq=False)
@@ -55,33 +56,22 @@ class KeyOrder:
     def fit(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_rows_per_key: int | None = None
     ) -> KeyOrder:
-        """Look for keys with more than `spark.rowkeep.hotKeyRows` rows, reading only the key columns.
+        """Find the hot keys and where to cut them, reading only the key and order columns.
 
         The result is valid for any DataFrame with these columns, so fit it where rows are cheapest to read.
-        No keys at all means one order over the whole table. A low enough `max_rows_per_key` saves the search.
+        No keys at all means one order over the whole table.
         """
-        settings = rows.sparkSession.conf
-        hot_rows = int(settings.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-        if max_rows_per_key is not None and max_rows_per_key <= hot_rows:
+        hot = HotKeys.find(rows, keys, max_rows_per_key)
+        if not hot.rows:
             return cls(keys, order)
-        slices = min(16 * int(settings.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
-        fraction = min(1.0, _SAMPLES_OF_A_HOT_KEY / hot_rows)
-        key_hash = f"xxhash64({name_list(keys)})" if keys else "0L"
-
-        # A key outside the largest `slices` has fewer rows than an even slice of the table, and needs no cut.
-        sizes = rows.selectExpr(f"{key_hash} AS key_hash").sample(fraction, seed=0).groupBy("key_hash").count()
-        hot = sizes.where(f"count > {hot_rows * fraction}").orderBy(F.desc("count")).take(slices)
-        if not hot:
-            return cls(keys, order)
-
-        is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{key.key_hash}L' for key in hot)})")
-        place = F.expr(f"struct({key_hash} AS _key_hash, {name_list(order)})")
-        cut_fraction = min(1.0, slices * fraction / sum(key["count"] for key in hot))
-        places = rows.where(is_hot).select(place.alias("place")).sample(cut_fraction, seed=0).limit(2 * slices)
+        place = F.expr(f"struct({hot.key_hash} AS _key_hash, {name_list(order)})")
+        fraction, max_cuts = min(1.0, hot.slices / sum(hot.rows.values())), 2 * hot.slices
+        places = rows.where(hot.is_hot).select(place.alias("place")).sample(fraction, seed=0).limit(max_cuts)
         text = places.select(F.to_json(F.collect_list("place"), json_options(MICROSECONDS))).first()[0]
         # The cuts enter the plan as a constant, so a task that runs again puts its rows in the same slices.
         cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(places.schema["place"].dataType)))
-        return cls(keys, order, F.when(is_hot, _count_at_or_below(cuts, place, 2 * slices) + 1).otherwise(0))
+        rank = F.transform(F.array(place), lambda once: _count_at_or_below(cuts, once, max_cuts))[0]
+        return cls(keys, order, F.when(F.expr(hot.is_hot), rank + 1).otherwise(0))
 
     def annotate(
         self,
@@ -98,18 +88,19 @@ class KeyOrder:
         including the row; `{"number": "1"}` numbers the rows. The order must have no ties within a key.
         """
         totals = {name: f"coalesce({value}, 0)" for name, value in (totals or {}).items()}
+        keys = _text_last(rows, self.keys)
         if self.slice_no is None:
-            return rows.selectExpr("*", *self._windows(self.keys, previous, following, totals))
+            return rows.selectExpr("*", *self._windows(keys, previous, following, totals))
 
         sliced = rows.withColumn("_slice", self.slice_no)
-        within = sliced.selectExpr("*", *self._windows([*self.keys, "_slice"], previous, following, totals))
+        within = sliced.selectExpr("*", *self._windows([*keys, "_slice"], previous, following, totals))
         edges = self._edges(sliced.where("_slice > 0"), previous, following, totals)
         same_slice = " AND ".join(f"{name} <=> _edge.{name}" for name in quoted_all([*self.keys, "_slice"]))
         stitched = {name: F.expr(f"{quoted(name)} + coalesce(_edge.{quoted(name)}, 0)") for name in totals}
         for side, names in (("previous", previous), ("following", following)):
             if names:
                 stitched[side] = F.expr(f"coalesce({side}, _edge.{side})")
-        # There is one edge for each hot key and each cut: 3 * _MAX_SLICES rows at most, whatever the table's size.
+        # There is one edge for each hot key and each cut: 3 * MAX_SLICES rows at most, whatever the table's size.
         return within.join(F.broadcast(edges), F.expr(same_slice), "left").withColumns(stitched).drop("_slice", "_edge")
 
     def _windows(

@@ -45,7 +45,9 @@ def profile_columns(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def discover_keys(records: DataFrame, columns: Sequence[str], min_percent: int = 90, max_width: int | None = None) -> DataFrame:
+def discover_keys(
+    records: DataFrame, columns: Sequence[str], min_percent: int = 90, max_width: int | None = None
+) -> DataFrame:
     """The smallest column sets with at least `min_percent` as many distinct values as there are distinct records.
 
     Gives `key_columns`, `width`, `combinations` and `distinct_records`. Every set of up to `max_width` columns is
@@ -61,11 +63,19 @@ def discover_keys(records: DataFrame, columns: Sequence[str], min_percent: int =
         .groupBy(F.expr("_left_out AS left_out"))
         .agg(F.expr("count(*) AS combinations"))
     )
-    names = (f"IF(getbit(left_out, {bit}) = 0, {literal(name)}, NULL)" for bit, name in zip(range(len(columns))[::-1], columns, strict=True))
+    names = (
+        f"IF(getbit(left_out, {bit}) = 0, {literal(name)}, NULL)"
+        for bit, name in zip(range(len(columns))[::-1], columns, strict=True)
+    )
     is_subset = "other.left_out != one.left_out AND other.left_out & one.left_out = one.left_out"
     return (
-        counts.selectExpr("collect_list(struct(left_out, combinations)) AS sets", "max(combinations) AS distinct_records")
-        .selectExpr(f"filter(sets, one -> one.combinations * 100 >= distinct_records * {min_percent}) AS sets", "distinct_records")
+        counts.selectExpr(
+            "collect_list(struct(left_out, combinations)) AS sets", "max(combinations) AS distinct_records"
+        )
+        .selectExpr(
+            f"filter(sets, one -> one.combinations * 100 >= distinct_records * {min_percent}) AS sets",
+            "distinct_records",
+        )
         .selectExpr(f"inline(filter(sets, one -> NOT exists(sets, other -> {is_subset})))", "distinct_records")
         .selectExpr(
             f"concat_ws(',', {', '.join(names)}) AS key_columns",

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from rowkeep.functions.parsing import matches_sql, parse_as
 from rowkeep.functions.sql import literal, literal_list, name_list, quoted, quoted_all
 from rowkeep.functions.types import spark_type
+from rowkeep.operators.skew import HotKeys
 from rowkeep.session import materialize
 from rowkeep.sources.files import SOURCE_FILE_NAME, FileScan
 
@@ -64,39 +65,37 @@ def with_valid_keys(records: DataFrame, keys: Sequence[KeyColumn]) -> DataFrame:
     return typed.where(" AND ".join(f"{quoted(key.name)} IS NOT NULL" for key in keys))
 
 
-def _key_groups(records: DataFrame, keys: Sequence[KeyColumn]) -> DataFrame:
-    """One row per file and valid key, with the least and the greatest of its records' other values.
+def key_groups(records: DataFrame, keys: Sequence[KeyColumn]) -> DataFrame:
+    """One record, with typed keys, for each file and valid key, and `is_conflict` if the file's records of it differ.
 
-    They are equal exactly if all its records are, and tasks can find both before the shuffle.
+    They are all equal exactly if their least and their greatest are, and tasks can find both before the shuffle.
     """
-    group = [SOURCE_FILE_NAME, *(key.name for key in keys)]
+    group = [*(key.name for key in keys), SOURCE_FILE_NAME]
     others = f"struct({name_list(name for name in records.columns if name not in group)})"
+    columns = [quoted(name) if name in group else f"_least.{quoted(name)}" for name in records.columns]
     return (
         with_valid_keys(records, keys)
         .groupBy(*quoted_all(group))
         .agg(F.expr(f"min({others}) AS _least"), F.expr(f"max({others}) AS _greatest"))
+        .selectExpr(*columns, "_least != _greatest AS is_conflict")
     )
 
 
-def accepted_records(records: DataFrame, keys: Sequence[KeyColumn]) -> DataFrame:
-    """One record, with typed keys, for each file and valid key on which the file does not contradict itself."""
-    groups = _key_groups(records, keys).where("_least = _greatest")
-    return groups.selectExpr(*(quoted(name) if name in groups.columns else f"_least.{quoted(name)}" for name in records.columns))
+def accepted_records(groups: DataFrame) -> DataFrame:
+    """The `key_groups` on which their file does not contradict itself."""
+    return groups.where("NOT is_conflict").drop("is_conflict")
 
 
-def rejected_records(records: DataFrame, keys: Sequence[KeyColumn]) -> DataFrame:
-    """The records that `accepted_records` does not cover, as they were read, with their `reject_reason`."""
-    conflicts = (
-        _key_groups(records, keys)
-        .where("_least != _greatest")
-        .selectExpr(SOURCE_FILE_NAME, f"struct({name_list(key.name for key in keys)}) AS typed_key")
-    )
-    checked = check_keys(records, keys)
-    invalid = checked.where(f"key_verdict != '{KEY_IS_VALID}'")
-    conflicting = checked.join(conflicts, [SOURCE_FILE_NAME, "typed_key"], "left_semi")
-    columns = quoted_all(records.columns)
-    return invalid.selectExpr(*columns, "key_verdict AS reject_reason").unionByName(
-        conflicting.selectExpr(*columns, f"'{CONFLICTING_KEY}' AS reject_reason")
+def rejected_records(records: DataFrame, keys: Sequence[KeyColumn], groups: DataFrame) -> DataFrame:
+    """The records with an invalid key or in conflicting `key_groups`, as they were read, with a `reject_reason`."""
+    typed_key = f"struct({name_list(key.name for key in keys)}) AS typed_key"
+    conflicts = groups.where("is_conflict").selectExpr(SOURCE_FILE_NAME, typed_key, "is_conflict")
+    # Both sides are shuffled afresh on the struct, so adaptive execution can split a key that fills a file.
+    return (
+        check_keys(records, keys)
+        .join(conflicts, [SOURCE_FILE_NAME, "typed_key"], "left")
+        .where(f"is_conflict OR key_verdict != '{KEY_IS_VALID}'")
+        .selectExpr(*quoted_all(records.columns), f"IF(is_conflict, '{CONFLICTING_KEY}', key_verdict) AS reject_reason")
     )
 
 
@@ -187,7 +186,9 @@ def resent_files(files: DataFrame, within: Sequence[str], order: Sequence[str])
     """
     carried = quoted_all(dict.fromkeys([*within, "file_name", *order]))
     prints = materialize(
-        files.selectExpr(*carried, "CAST(octet_length(content) AS BIGINT) AS size_bytes", "sha2(content, 256) AS digest")
+        files.selectExpr(
+            *carried, "CAST(octet_length(content) AS BIGINT) AS size_bytes", "sha2(content, 256) AS digest"
+        )
     ).where("size_bytes > 0")
     group, place = [*within, "size_bytes", "digest"], f"struct({name_list(order)})"
     originals = (
@@ -199,5 +200,5 @@ def resent_files(files: DataFrame, within: Sequence[str], order: Sequence[str])
         )
         .where("copies > 1")
     )
-    copies = prints.join(originals, group).where(f"{place} != _first")
+    copies = HotKeys.find(prints, group).join(prints, originals, "inner", scatter_by=order).where(f"{place} != _first")
     return copies.selectExpr(*quoted_all(within), "file_name", "original_name", "size_bytes", "copies")

@@ -11,6 +11,7 @@ from rowkeep.functions.sql import name_list, quoted_all
 from rowkeep.operators.changes import net_changes
 from rowkeep.operators.merge import VERSION_ORDER, flag_last_as_current
 from rowkeep.operators.ordering import KeyOrder
+from rowkeep.operators.skew import HotKeys
 
 
 def repaired(history: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -20,7 +21,9 @@ def repaired(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     return flag_last_as_current(compared.where("NOT record_hash <=> previous.record_hash").drop("previous"), order)
 
 
-def rolled_back(history: DataFrame, keys: Sequence[str], last_good_load: int | None, spared: str = "false") -> DataFrame:
+def rolled_back(
+    history: DataFrame, keys: Sequence[str], last_good_load: int | None, spared: str = "false"
+) -> DataFrame:
     """Drop what loads after `last_good_load` wrote, and make each affected key's last remaining version current.
 
     Other keys keep their flags. Versions that meet the SQL condition `spared` stay; without a good load, only they do.
@@ -29,9 +32,14 @@ def rolled_back(history: DataFrame, keys: Sequence[str], last_good_load: int | N
     place = f"struct({name_list(VERSION_ORDER)})"
     kept = history.where(is_kept)
     affected = history.where(f"NOT {is_kept}").selectExpr(*quoted_all(keys)).distinct()
-    restored = kept.join(affected, list(keys), "left_semi").groupBy(*quoted_all(keys)).agg(F.expr(f"max({place}) AS _last"))
+    hot = HotKeys.find(kept, keys)
+    restored = (
+        hot.join(kept, affected, "left_semi", scatter_by=VERSION_ORDER)
+        .groupBy(*quoted_all(keys))
+        .agg(F.expr(f"max({place}) AS _last"))
+    )
     flag = F.expr(f"IF(_last IS NULL, is_current, IF({place} = _last, 1, 0))")
-    return kept.join(restored, list(keys), "left").withColumn("is_current", flag).drop("_last")
+    return hot.join(kept, restored, "left", scatter_by=VERSION_ORDER).withColumn("is_current", flag).drop("_last")
 
 
 def deleted_keys(changes: DataFrame, keys: Sequence[str], order: Sequence[str] = ("change_version",)) -> DataFrame:

@@ -15,6 +15,7 @@ from rowkeep.functions.sql import literal, quoted, quoted_all
 from rowkeep.functions.text import text_sql
 from rowkeep.operators.merge import VERSION_ORDER, RecordSpec
 from rowkeep.operators.ordering import KeyOrder, latest_per_key
+from rowkeep.operators.skew import HotKeys
 
 
 def _with_load_start(versions: DataFrame, log: DataFrame, name: str) -> DataFrame:
@@ -82,9 +83,6 @@ def join_as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: st
     `versions` has the keys, `valid_from` and `valid_to`. This is an equi-join that tests each row against its key's
     versions, so it suits dimensions that gain one version per load at most.
     """
-    same_key = [f"fact.{name} = version.{name}" for name in quoted_all(keys)]
-    moment = f"fact.{quoted(at)}"
-    in_period = [f"version.valid_from <= {moment}", f"({moment} < version.valid_to) IS NOT FALSE"]
-    added = [f"version.{quoted(name)}" for name in versions.columns if name not in keys]
-    joined = rows.alias("fact").join(versions.alias("version"), F.expr(" AND ".join(same_key + in_period)), "left")
-    return joined.selectExpr("fact.*", *added)
+    moment = f"many.{quoted(at)}"
+    in_period = f"few.valid_from <= {moment} AND ({moment} < few.valid_to) IS NOT FALSE"
+    return HotKeys.find(rows, keys).join(rows, versions, "left", scatter_by=rows.columns, condition=in_period)

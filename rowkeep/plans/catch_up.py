@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rowkeep.functions.sql import quoted_all
-from rowkeep.operators.changes import changed_keys, changes_after, join_changed_keys
+from rowkeep.operators.changes import changes_after
 from rowkeep.operators.merge import RecordSpec
 from rowkeep.operators.ordering import KeyOrder
 from rowkeep.plans.table_load import promote_stage
-from rowkeep.session import materialize, run_together, temporary_folder
+from rowkeep.session import materialize, temporary_folder
 from rowkeep.sources.tables import ReplicatedTable
 from rowkeep.warehouse import Feed, Warehouse
 
@@ -28,57 +28,72 @@ class CatchUpStep:
     rows_staged: int
 
 
-def catch_up(warehouse: Warehouse, source: ReplicatedTable, parts: int, *, promote: bool = True) -> Iterator[CatchUpStep]:
+def catch_up(
+    warehouse: Warehouse, source: ReplicatedTable, parts: int, *, promote: bool = True
+) -> Iterator[CatchUpStep]:
     """Load the changes above the resume version, about one of `parts` at a time, and yield each step once committed.
 
     A step takes as many whole versions as fit its share, and one at least, so no transaction is split. It replaces
     the stage with the present rows of its keys, merges them if `promote` is set, and is logged at its last version.
-    Every step starts from the log, so stopping at any point loses nothing.
+    The log alone says which step is next, so stopping at any point loses nothing.
 
-    The feed and the source table are each read once. Steps read only their own range of the sorted backlog.
+    The source table is read and joined once for all steps; each step then reads only its own rows.
     """
-    feed, keys = Feed(source.database, source.name), source.keys
+    feed = Feed(source.database, source.name)
     stage = warehouse.stage(feed.stage_name)
     stage.create(source.schema)
     if promote:
-        warehouse.history(feed.history_name).create(RecordSpec(source.schema, keys))
+        warehouse.history(feed.history_name).create(RecordSpec(source.schema, source.keys))
     [registration] = warehouse.registry.register(feed)
 
     def resume_version() -> int | None:
         return warehouse.log.resume_version(source.database, source.name)
 
     with temporary_folder(warehouse.spark, "backlog") as folder:
-        waiting = changes_after(source.changes, resume_version()).selectExpr("change_version", *quoted_all(keys))
-        backlog = materialize(waiting.distinct().orderBy("change_version"), f"{folder}/changes")
-        versions, rows, total = run_together(
-            warehouse.spark,
-            [
-                lambda: materialize(_running_counts(backlog), f"{folder}/versions"),
-                lambda: materialize(join_changed_keys(source.rows, backlog, keys), f"{folder}/rows"),
-                backlog.count,
-            ],
-        )
-        budget, done = math.ceil(total / parts), 0
-        while done < total:
-            fitting = changes_after(versions, resume_version()).where(f"through <= {done + budget} OR before = {done}")
-            first, last, through = fitting.selectExpr("min(change_version)", "max(change_version)", "max(through)").first()
-            changes = backlog.where(f"change_version >= {first} AND change_version <= {last}")
+        start = resume_version()
+        backlog = changes_after(source.changes, start).selectExpr("change_version", *quoted_all(source.keys))
+        if not (sizes := _step_sizes(backlog, parts, folder)):
+            return
+        rows = materialize(_rows_by_step(source, backlog, list(sizes)), f"{folder}/rows", partition_by="_last_version")
+        facts = _step_facts(rows)
+        step_after = dict(zip([start, *sizes], sizes, strict=False))
+
+        while (last := step_after.get(resume_version())) is not None:
             with warehouse.log.load(source.database, source.name, last) as load:
-                staged, key_count = run_together(
-                    warehouse.spark,
-                    [
-                        lambda changes=changes: stage.replace(join_changed_keys(rows, changes, keys)),
-                        changed_keys(changes, keys).count,
-                    ],
-                )
+                own = rows.where(f"_last_version = {last} AND _is_present")
+                staged = stage.replace(own.selectExpr(*quoted_all(source.schema.names)))
                 if promote:
                     promote_stage(warehouse, registration.logical_id, load)
-            yield CatchUpStep(first, last, through - done, key_count, staged.rows)
-            done = through
+            yield CatchUpStep(facts[last].first_version, last, sizes[last], facts[last].keys, staged.rows)
+
+
+def _step_sizes(backlog: DataFrame, parts: int, folder: str) -> dict[int, int]:
+    """Each step's last version and its number of distinct changes, in order; 2 * `parts` steps at most."""
+    per_version = backlog.distinct().groupBy("change_version").agg(F.expr("count(*) AS changes"))
+    per_version = materialize(per_version, f"{folder}/versions")
+    running = KeyOrder.fit(per_version, [], ["change_version"]).annotate(per_version, totals={"through": "changes"})
+    running = materialize(running, f"{folder}/running")
+    total = running.selectExpr("coalesce(max(through), 0)").first()[0]
+    budget, done, sizes = math.ceil(total / parts), 0, {}
+    while done < total:
+        fitting = running.where(f"through > {done} AND (through <= {done + budget} OR through - changes = {done})")
+        last = fitting.orderBy(F.desc("through")).first()
+        sizes[last.change_version], done = last.through - done, last.through
+    return sizes
+
+
+def _rows_by_step(source: ReplicatedTable, backlog: DataFrame, last_versions: Sequence[int]) -> DataFrame:
+    """One row for each step and key, with the key's present row if `_is_present`."""
+    cases = " ".join(f"WHEN change_version <= {last} THEN {last}L" for last in last_versions)
+    return (
+        backlog.groupBy(*quoted_all(source.keys), F.expr(f"CASE {cases} END AS _last_version"))
+        .agg(F.expr("min(change_version) AS _first_version"))
+        .join(source.rows.selectExpr("*", "true AS _is_present"), list(source.keys), "left")
+    )
 
 
-def _running_counts(backlog: DataFrame) -> DataFrame:
-    """For each version, the number of changes `before` it and `through` it."""
-    sizes = backlog.groupBy("change_version").agg(F.expr("count(*) AS changes"))
-    counted = KeyOrder.fit(backlog, [], ["change_version"]).annotate(sizes, totals={"through": "changes"})
-    return counted.selectExpr("change_version", "through - changes AS before", "through")
+def _step_facts(rows: DataFrame) -> dict[int, Row]:
+    steps = rows.groupBy("_last_version").agg(
+        F.expr("min(_first_version) AS first_version"), F.expr("count(*) AS keys")
+    )
+    return {step["_last_version"]: step for step in steps.collect()}

@@ -23,7 +23,9 @@ class ConfigError(ValueError):
 
     def __init__(self, problems: list[tuple[int, int, str]]):
         self.problems = problems
-        super().__init__("; ".join(f"{problem} at source {source}, entry {entry}" for source, entry, problem in problems))
+        super().__init__(
+            "; ".join(f"{problem} at source {source}, entry {entry}" for source, entry, problem in problems)
+        )
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -34,6 +36,15 @@ class TableFeed(Feed):
     skip_stage: bool = False
 
 
+@dataclass(frozen=True)
+class Destination:
+    """The database to which a run can publish its tables, and the schema of the stages there."""
+
+    server: str
+    database: str
+    schema: str
+
+
 @dataclass(frozen=True)
 class LoadConfig:
     """The feeds of one run, in their configured order.
@@ -41,12 +52,14 @@ class LoadConfig:
     Attributes:
         promote: Whether staged rows are merged into the histories.
         digest: The digest style of database histories that the run creates.
+        destination: None unless the configuration names its server, database and schema.
         logging: The `file_path`, `file_name` and `log_level` for the run's log file.
     """
 
     feeds: tuple[TableFeed | FileFeed, ...]
     promote: bool = True
     digest: DigestStyle = DigestStyle.FRAMED
+    destination: Destination | None = None
     logging: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -60,22 +73,25 @@ def parse_config(spark: SparkSession, text: str) -> LoadConfig:
         raise ConfigError(sorted((row.source_no, row.entry_no, row.problem) for row in problems))
     settings = json.loads(text)
     destination = settings.get("destination") or {}
+    address = [destination.get(key) for key in ("server", "database", "schema")]
     entries.sort(key=lambda entry: (entry.source_no, entry.entry_no))
     return LoadConfig(
-        feeds=tuple(_table_feed(entry) if entry.type == DATABASE else file_feed(entry) for entry in entries),
+        feeds=tuple(_table_feed(entry) if entry.type == DATABASE else _file_feed(entry) for entry in entries),
         promote=destination.get("load_psa") is not False,
         digest=DigestStyle(destination.get("digest", DigestStyle.FRAMED)),
+        destination=Destination(*address) if all(address) else None,
         logging=settings.get("logging") or {},
     )
 
 
 def _table_feed(entry: Row) -> TableFeed:
     address = TableAddress(entry.server, entry.vendor, entry["schema"], entry.process)
-    return TableFeed(entry.vendor, entry.process, entry.psa_batch_size, address=address, skip_stage=bool(entry.psa_only))
+    return TableFeed(
+        entry.vendor, entry.process, entry.psa_batch_size, address=address, skip_stage=bool(entry.psa_only)
+    )
 
 
-def file_feed(entry: Row) -> FileFeed:
-    """The feed that a row of `config_entries` describes."""
+def _file_feed(entry: Row) -> FileFeed:
     layout = FileLayout(
         kind=entry.type,
         columns=tuple(entry.columns or ()),
@@ -98,5 +114,8 @@ def file_feed(entry: Row) -> FileFeed:
 
 
 def _key_column(key: Row) -> KeyColumn:
-    sizes = (int(size) if size and size.removeprefix("-").isdigit() else None for size in (key.length, key.precision, key.scale))
+    sizes = (
+        int(size) if size and size.removeprefix("-").isdigit() else None
+        for size in (key.length, key.precision, key.scale)
+    )
     return KeyColumn(key.column_name, key.data_type or KeyColumn.data_type, *sizes)

@@ -72,7 +72,9 @@ def summarize(warehouse: Warehouse, outcomes: list[FeedOutcome]) -> DataFrame:
         feed, result = outcome.feed, outcome.result
         kind = DATABASE if isinstance(feed, TableFeed) else feed.layout.kind
         counts = (result.files_rejected, result.rows_read, result.rows_quarantined) if result else (0, 0, 0)
-        records.append((feed_no, feed.vendor.upper(), feed.process.upper(), kind, "LOADED" if result else "MISSING", *counts))
+        records.append(
+            (feed_no, feed.vendor.upper(), feed.process.upper(), kind, "LOADED" if result else "MISSING", *counts)
+        )
         history = warehouse.history(feed.history_name)
         if result and history.may_have_versions():
             sizes.append(history.read().selectExpr(f"{feed_no} AS feed_no", "is_current"))

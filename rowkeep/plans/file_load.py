@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -14,7 +15,7 @@ from rowkeep import storage
 from rowkeep.operators.changes import changed_keys
 from rowkeep.operators.merge import RecordSpec
 from rowkeep.operators.ordering import KeyOrder
-from rowkeep.operators.records import KeyColumn, accepted_records, rejected_records, with_valid_keys
+from rowkeep.operators.records import KeyColumn, accepted_records, key_groups, rejected_records, with_valid_keys
 from rowkeep.plans.result import LoadResult
 from rowkeep.session import cached, run_together
 from rowkeep.sources.files import SOURCE_FILE_NAME, scan_listing
@@ -96,11 +97,37 @@ def commit_files(
         if listing.count:
             result = _stage_files(warehouse, feed, listing, result)
         if promote and result.rows_read:
-            result = _promote_records(warehouse, feed, order, result)
+            merged, quarantined = promote_files(warehouse, feed, load, order, file_count=result.files_loaded)
+            result = replace(result, merged=merged, rows_quarantined=quarantined)
     _LOG.info("Loaded %s: %s", feed.path, result)
     return result
 
 
+def promote_files(
+    warehouse: Warehouse, feed: FileFeed, load: Load, order: Sequence[str] = BY_NAME, *, file_count: int | None = None
+) -> tuple[MergeCounts, int]:
+    """Merge a file feed's stage into its history, and count what that changed and how many records it quarantined."""
+    feed = provision_feed(warehouse, feed)
+    staged, history = warehouse.stage(feed.stage_name).read(), warehouse.history(feed.history_name)
+    identity, source_id = history.spec.identity, warehouse.data_sources.id_of(feed.vendor)
+    merge = partial(history.merge, load=load, data_source_id=source_id, rows_per_file=feed.batch_size)
+    if not feed.keys:
+        return merge(staged, batch_order=KeyOrder(identity, order)), 0
+
+    typed = with_valid_keys(staged, feed.keys)
+    batch_order = KeyOrder.fit(typed, identity, order, max_rows_per_key=file_count)
+    with cached(key_groups(staged, feed.keys)) as groups:
+        rejected = rejected_records(staged, feed.keys, groups).selectExpr("*", f"{load.id}L AS load_id")
+        merged, quarantined = run_together(
+            warehouse.spark,
+            [
+                lambda: merge(accepted_records(groups), batch_order=batch_order, keys=changed_keys(typed, identity)),
+                lambda: warehouse.quarantine(feed.history_name).append(rejected, load.id),
+            ],
+        )
+    return merged, quarantined.rows
+
+
 def retire_files(warehouse: Warehouse, zone: LandingZone, feed: FileFeed, listing: Listing) -> None:
     """Archive or delete the listed files that a complete load covered, and move unsound ones aside."""
     ledger = warehouse.file_ledger(feed.history_name)
@@ -144,7 +171,9 @@ def _stage_files(warehouse: Warehouse, feed: FileFeed, listing: Listing, result:
     scan, counts = scan_listing(listing, feed.layout), Observation()
     with cached(scan.blocks):
         verdicts = scan.report().selectExpr(*FILE_IDENTITY, "fault", "records", f"{result.load.id}L AS load_id")
-        verdicts = verdicts.observe(counts, F.expr("count(fault) AS rejected"), F.expr("count_if(fault IS NULL) AS sound"))
+        verdicts = verdicts.observe(
+            counts, F.expr("count(fault) AS rejected"), F.expr("count_if(fault IS NULL) AS sound")
+        )
         warehouse.file_ledger(feed.history_name).append(verdicts, result.load.id)
         result = replace(result, files_loaded=counts.get["sound"], files_rejected=counts.get["rejected"])
         if not feed.layout.columns:
@@ -152,42 +181,3 @@ def _stage_files(warehouse: Warehouse, feed: FileFeed, listing: Listing, result:
         stage = warehouse.stage(feed.stage_name)
         staged = stage.replace(scan.records(f"arrived_at AS {ARRIVED_AT}")) if result.files_loaded else stage.truncate()
     return replace(result, rows_read=staged.rows)
-
-
-def _promote_records(warehouse: Warehouse, feed: FileFeed, order: Sequence[str], result: LoadResult) -> LoadResult:
-    staged = warehouse.stage(feed.stage_name).read()
-    merged, quarantined = run_together(
-        warehouse.spark,
-        [
-            lambda: _merge_records(warehouse, feed, staged, order, result),
-            lambda: _quarantine_records(warehouse, feed, staged, result.load),
-        ],
-    )
-    return replace(result, merged=merged, rows_quarantined=quarantined)
-
-
-def _merge_records(
-    warehouse: Warehouse, feed: FileFeed, staged: DataFrame, order: Sequence[str], result: LoadResult
-) -> MergeCounts:
-    history = warehouse.history(feed.history_name)
-    identity = history.spec.identity
-    records, keys, batch_order = staged, None, KeyOrder(identity, order)
-    if feed.keys:
-        typed = with_valid_keys(staged, feed.keys)
-        records, keys = accepted_records(staged, feed.keys), changed_keys(typed, identity)
-        batch_order = KeyOrder.fit(typed, identity, order, max_rows_per_key=result.files_loaded)
-    return history.merge(
-        records,
-        result.load,
-        data_source_id=warehouse.data_sources.id_of(feed.vendor),
-        batch_order=batch_order,
-        keys=keys,
-        rows_per_file=feed.batch_size,
-    )
-
-
-def _quarantine_records(warehouse: Warehouse, feed: FileFeed, staged: DataFrame, load: Load) -> int:
-    if not feed.keys:
-        return 0
-    rejected = rejected_records(staged, feed.keys).selectExpr("*", f"{load.id}L AS load_id")
-    return warehouse.quarantine(feed.history_name).append(rejected, load.id).rows

@@ -18,7 +18,9 @@ from rowkeep.session import cached
 from rowkeep.warehouse import Feed, MergeCounts, Warehouse
 
 
-def load_snapshots(warehouse: Warehouse, feed: Feed, snapshots: DataFrame, keys: Sequence[str], copy: str) -> MergeCounts:
+def load_snapshots(
+    warehouse: Warehouse, feed: Feed, snapshots: DataFrame, keys: Sequence[str], copy: str
+) -> MergeCounts:
     """Merge a backlog of copies, all newer than those loaded before, as if one after another."""
     history = warehouse.history(feed.history_name)
     columns = StructType([field for field in snapshots.schema if field.name != copy])
@@ -43,10 +45,14 @@ def backfill_snapshot(warehouse: Warehouse, feed: Feed, snapshots: DataFrame, co
     history = warehouse.history(feed.history_name)
     spec, versions, when = history.spec, history.read(), F.col(quoted(copy))
     keys, content = spec.identity, [*spec.identity, "record_hash"]
-    in_force = latest_per_key(versions.where(when < F.lit(late)).selectExpr(*quoted_all([*content, copy])), keys, [copy])
+    in_force = latest_per_key(
+        versions.where(when < F.lit(late)).selectExpr(*quoted_all([*content, copy])), keys, [copy]
+    )
     late_rows = add_digests(snapshots.where(when == F.lit(late)), spec)
     affected = late_rows.join(in_force, content, "left_anti").selectExpr(*quoted_all(keys))
-    with history.upkeep() as load, cached(affected):
-        replayed = replay_batches(add_digests(snapshots.join(affected, keys, "left_semi"), spec), KeyOrder(keys, [copy]))
+    with history.change() as load, cached(affected):
+        replayed = replay_batches(
+            add_digests(snapshots.join(affected, keys, "left_semi"), spec), KeyOrder(keys, [copy])
+        )
         corrected = stamp_versions(replayed, spec, load.id, warehouse.data_sources.id_of(feed.vendor))
         history.rewrite(versions.join(affected, keys, "left_anti").unionByName(corrected), load)

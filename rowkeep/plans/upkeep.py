@@ -14,18 +14,19 @@ from rowkeep.functions.sql import quoted_all
 from rowkeep.operators.merge import add_digests
 from rowkeep.operators.repair import repaired, rolled_back
 from rowkeep.operators.temporal import validity_periods
+from rowkeep.session import cached
 from rowkeep.warehouse import Feed, History, Load, Warehouse
 
 
 def compact(history: History) -> None:
     """Fold all loads and their expiries into one write, so that readers need no join and open fewer files."""
-    with history.upkeep() as load:
+    with history.change() as load:
         history.rewrite(history.read(), load)
 
 
 def repair(history: History) -> None:
     """Remove repeated versions, and leave every key with exactly one current version: its last."""
-    with history.upkeep() as load:
+    with history.change() as load:
         history.rewrite(repaired(history.read(), history.spec.identity), load)
 
 
@@ -37,13 +38,13 @@ def roll_back_incomplete_loads(warehouse: Warehouse, feed: Feed) -> None:
     history = warehouse.history(feed.history_name)
     last_good = warehouse.log.last_complete(feed.vendor, feed.process)
     remaining = rolled_back(history.read(), history.spec.identity, last_good and last_good.id, history.is_own_sql)
-    with history.upkeep() as load:
+    with history.change() as load:
         history.rewrite(remaining, load)
 
 
 def expire_keys(history: History, keys: DataFrame) -> Load:
     """Leave the given keys without a current version. Ordinary loads never do, not even for deleted rows."""
-    with history.upkeep() as load:
+    with history.change() as load:
         history.expire(history.current(keys), load)
     return load
 
@@ -51,7 +52,7 @@ def expire_keys(history: History, keys: DataFrame) -> Load:
 def rehash(history: History, digest: DigestStyle) -> None:
     """Move every version to another digest style, which later loads then use too."""
     spec = replace(history.spec, digest=digest)
-    with history.upkeep() as load:
+    with history.change() as load:
         history.rewrite(add_digests(history.read(), spec), load, spec)
 
 
@@ -65,7 +66,7 @@ def add_columns(warehouse: Warehouse, feed: Feed, columns: Sequence[StructField]
     if stage.exists():
         missing = [column for column in columns if column.name not in stage.schema.names]
         stage.replace(stage.read(), schema=StructType([*stage.schema, *missing]))
-    with history.upkeep() as load:
+    with history.change() as load:
         widened = history.read().to(StructType([*history.schema, *columns]).toNullable())
         history.rewrite(add_digests(widened, spec), load, spec)
 
@@ -77,14 +78,10 @@ def archive_expired(warehouse: Warehouse, history: History, replaced_before: dat
     """
     archive = warehouse.archive(history.name)
     archive.create(StructType([*history.schema, StructField("replaced_at", TimestampNTZType())]))
-    versions = history.read()
-    old = (
-        validity_periods(versions, warehouse.log.entries(), history.spec.identity)
-        .where(f"is_current != 1 AND valid_to < TIMESTAMP_NTZ '{replaced_before}'")
-        .selectExpr(*quoted_all(history.schema.names), "valid_to AS replaced_at")
-    )
-    with history.upkeep() as load:
-        moved = archive.append(old, load.id)
-        # Only what was really written to the archive leaves the history.
-        history.rewrite(versions.join(archive.read([moved]), "version_uid", "left_anti"), load)
+    periods = validity_periods(history.read(), warehouse.log.entries(), history.spec.identity)
+    dated = periods.selectExpr(*quoted_all(history.schema.names), "valid_to AS replaced_at")
+    is_old = f"(is_current != 1 AND replaced_at < TIMESTAMP_NTZ '{replaced_before}')"
+    with history.change() as load, cached(dated):
+        moved = archive.append(dated.where(is_old), load.id)
+        history.rewrite(dated.where(f"{is_old} IS NOT TRUE").drop("replaced_at"), load)
     return moved.rows

@@ -16,7 +16,11 @@ from pyspark.sql.types import StructType
 
 from rowkeep import storage
 
+# Left to itself, Spark starts one task for each file of a streaming batch only to look up its size.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _SETTINGS = {
+    LISTING_TASKS: "64",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -33,6 +37,19 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in, for the block, those of `settings` that the session leaves open. A stream keeps what it starts with."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
     master = spark.sparkContext.master
@@ -71,11 +88,11 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         filesystem.delete_dir(path)
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into a new Parquet folder and read them from there, which cuts their lineage."""
     spark = rows.sparkSession
     path = path or scratch_folder(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -10,116 +10,76 @@ at record boundaries so that many tasks share them. File contents are never shuf
 
 from __future__ import annotations
 
-import codecs
-import io
 import math
 import re
 from collections.abc import Iterator
+from dataclasses import replace
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from rowkeep.functions.parsing import matches_sql
 from rowkeep.functions.sql import literal, quoted_all
 from rowkeep.session import parallelism
-from rowkeep.sources.landing import Listing
+from rowkeep.sources.landing import Listing, write_out
 from rowkeep.sources.layout import FileLayout
+from rowkeep.sources.record_boundaries import QUOTED_BODY, closed_pattern, quote_pattern, record_ranges
 
 BLOCK_BYTES = "spark.rowkeep.files.blockBytes"
 _DEFAULT_BLOCK_BYTES = 4 << 20
 _BYTES_PER_ARROW_BATCH = 4 << 20
 
-_QUOTED_BODY = r'(?:[^"]++|"")*+'
 
+def content_blocks(files: DataFrame, layout: FileLayout) -> DataFrame:
+    """The blocks of files that are held in the column `content`.
 
-def _quote_pattern(delimiter: str) -> str:
-    """What a quote outside any quoted field starts: nothing in the middle of a field, else a quoted field."""
-    return rf'(?<=[^\n])(?<!{re.escape(delimiter)})"|"{_QUOTED_BODY}"'
+    Files above `spark.rowkeep.files.blockBytes` are first put into the shared scratch folder, where many tasks can
+    each read a part of them.
+    """
+    is_large = f"octet_length(content) > {_block_bytes(files)}"
+    if files.where(is_large).isEmpty():
+        return _whole_file_blocks(files, layout)
+    small = _whole_file_blocks(files.where(f"NOT {is_large}"), layout)
+    large = _large_file_blocks(write_out(files.where(is_large)), layout)
+    return small.union(large.selectExpr(*quoted_all(small.columns)))
 
 
-def _closed_pattern(delimiter: str) -> str:
-    """Text in which every quoted field is closed."""
-    return rf'(?:[^"]++|{_quote_pattern(delimiter)})*+'
+def listing_blocks(listing: Listing, layout: FileLayout) -> DataFrame:
+    """The blocks of files in a folder. Those above `spark.rowkeep.files.blockBytes` have several."""
+    limit = _block_bytes(listing.files)
+    small = listing.spread(listing.files.where(f"size <= {limit}")).selectExpr("*", "0L AS start", "size AS stop")
+    blocks = _whole_file_blocks(_with_content(small, listing.filesystem), layout)
+    if listing.largest_bytes > limit:
+        large = replace(listing, files=listing.files.where(f"size > {limit}"))
+        blocks = blocks.unionByName(_large_file_blocks(large, layout))
+    return blocks.drop("start", "stop")
 
 
-def _rows_sql(delimiter: str) -> str:
-    """SQL for the fields of each non-empty record in `text`."""
-    mark = re.escape(delimiter)
-    record = rf'\G(?:\r?\n)*+((?:[^"\r\n]++|\r(?!\n)|{_quote_pattern(delimiter)})++)'
-    field = rf'{mark}((?:"{_QUOTED_BODY}")?+[^{mark}]*+)'
-    parts = literal(rf'(?s)\A"({_QUOTED_BODY})"(.*)')
-    return f"""transform(
-        regexp_extract_all(text, {literal(record)}, 1),
-        record -> IF(
-            contains(record, '"'),
-            transform(
-                regexp_extract_all(concat({literal(delimiter)}, record), {literal(field)}, 1),
-                field -> IF(
-                    startswith(field, '"'),
-                    concat(replace(regexp_extract(field, {parts}, 1), '""', '"'), regexp_extract(field, {parts}, 2)),
-                    field
-                )
-            ),
-            split(record, {literal(mark)})
-        )
-    )"""
+def _block_bytes(files: DataFrame) -> int:
+    return int(files.sparkSession.conf.get(BLOCK_BYTES, str(_DEFAULT_BLOCK_BYTES)))
 
 
-def _parse(pieces: DataFrame, delimiter: str, text: str = "CAST(content AS STRING)") -> DataFrame:
-    """Turn each piece's `content` into a block that knows nothing of any other piece."""
-    carried = quoted_all(name for name in pieces.columns if name != "content")
-    is_closed = f"""NOT contains(text, '"') OR {matches_sql("text", _closed_pattern(delimiter))}"""
-    return (
-        pieces.selectExpr(*carried, f"{text} AS text", "is_valid_utf8(CAST(content AS STRING)) AS is_text")
-        # Behind a generator the parse stays where it is; the optimizer would copy it into each later filter.
-        .selectExpr(*carried, f"inline(array(struct({_rows_sql(delimiter)}, is_text AND ({is_closed})))) AS (rows, is_readable)")
-        .selectExpr(
-            "*",
-            "true AS is_first_block",
-            "0L AS rows_before",
-            "CAST(size(rows) AS BIGINT) AS file_rows",
-            "get(rows, 0) AS first_row",
-            "array_max(transform(rows, cells -> size(cells))) AS widest",
-        )
-    )
-
-
-def content_blocks(files: DataFrame, layout: FileLayout) -> DataFrame:
-    """One block for each row, whose `content` is a whole file."""
+def _whole_file_blocks(files: DataFrame, layout: FileLayout) -> DataFrame:
+    """One block for each row, whose `content` is a whole file with its byte order mark and banner lines."""
     preamble = rf"\A\x{{FEFF}}?+(?:[^\n]*+\n?+){{{layout.leading_rows}}}"
     return _parse(files, layout.delimiter, f"regexp_replace(CAST(content AS STRING), {literal(preamble)}, '')")
 
 
-def listing_blocks(listing: Listing, layout: FileLayout) -> DataFrame:
-    """The blocks of files in a folder. Those above `spark.rowkeep.files.blockBytes` have several."""
-    block_bytes = int(listing.files.sparkSession.conf.get(BLOCK_BYTES, str(_DEFAULT_BLOCK_BYTES)))
-    small = listing.spread(listing.files.where(f"size <= {block_bytes}")).selectExpr("*", "0L AS start", "size AS stop")
-    blocks = content_blocks(_with_content(small, listing.filesystem), layout)
-    if listing.largest_bytes > block_bytes:
-        blocks = blocks.unionByName(_large_file_blocks(listing, layout, block_bytes))
-    return blocks.drop("start", "stop")
+def _large_file_blocks(listing: Listing, layout: FileLayout) -> DataFrame:
+    """Read each range of whole records twice: first to size up its file, and then for its rows.
 
-
-def _large_file_blocks(listing: Listing, layout: FileLayout, block_bytes: int) -> DataFrame:
-    """Read large files in three parallel passes: find record boundaries, size up each file, and read its rows.
-
-    Between the passes, windows run over one small row per block.
+    In between, a window runs over one small row per range.
     """
-    chunk_count = math.ceil(listing.total_bytes / block_bytes)
-    tasks = max(listing.tasks, min(chunk_count, parallelism(listing.files.sparkSession)))
-    file_columns = listing.files.columns
+    block_bytes, file_columns = _block_bytes(listing.files), quoted_all(listing.files.columns)
+    block_count = math.ceil(listing.total_bytes / block_bytes)
+    tasks = max(listing.tasks, min(block_count, parallelism(listing.files.sparkSession)))
 
     def read(ranges: DataFrame) -> DataFrame:
         return _parse(_with_content(ranges.repartition(tasks), listing.filesystem), layout.delimiter)
 
-    chunks = listing.files.where(f"size > {block_bytes}").selectExpr(
-        "*", f"explode(sequence(0L, size - 1, {block_bytes}L)) AS offset"
-    )
-    ranges = _record_ranges(_with_quote_states(chunks.repartition(tasks), listing.filesystem, layout, block_bytes))
-    facts = read(ranges.selectExpr(*file_columns, "start", "stop", "is_closed")).selectExpr(
+    sized_up = read(record_ranges(listing, layout, block_bytes, tasks)).selectExpr(
         *file_columns,
         "start",
         "stop",
@@ -130,82 +90,9 @@ def _large_file_blocks(listing: Listing, layout: FileLayout, block_bytes: int) -
             sum(file_rows) OVER (PARTITION BY path) AS file_rows,
             min_by(first_row, IF(first_row IS NULL, NULL, start)) OVER (PARTITION BY path) AS first_row,
             max(widest) OVER (PARTITION BY path) AS widest
-        ) AS facts""",
-    )
-    return read(facts).selectExpr(*file_columns, "start", "stop", "rows", "facts.*")
-
-
-def _with_quote_states(chunks: DataFrame, filesystem: FileSystem, layout: FileLayout, block_bytes: int) -> DataFrame:
-    """Look at the lines that begin in each chunk, not knowing yet whether they begin inside a quoted field.
-
-    For both cases, tell where the chunk's first record starts and whether it ends inside a quoted field.
-    """
-    delimiter, leading_rows = layout.delimiter, layout.leading_rows
-    closed = re.compile(_closed_pattern(delimiter).encode())
-    rest_of_record = re.compile(rf'{_QUOTED_BODY}"(?:[^"\n]++|{_quote_pattern(delimiter)})*+(?:\n|\Z)'.encode())
-    added = [
-        StructField("start_if_outside", LongType()),
-        StructField("start_if_inside", LongType()),
-        StructField("ends_inside_if_outside", BooleanType()),
-        StructField("ends_inside_if_inside", BooleanType()),
-    ]
-    arrow_types = [pa.int64(), pa.int64(), pa.bool_(), pa.bool_()]
-
-    def read_lines(path: str, offset: int, size: int) -> tuple[int, bytes]:
-        stop = min(offset + block_bytes, size)
-        with io.BufferedReader(filesystem.open_input_file(path)) as file:
-            if file.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
-                file.seek(0)
-            for _ in range(leading_rows):
-                file.readline()
-            if file.tell() < offset:
-                file.seek(offset - 1)
-                file.readline(stop - offset + 1)
-            start = file.tell()
-            lines = file.read(max(stop - start, 0))
-            return start, lines + file.readline() if lines and not lines.endswith(b"\n") else lines
-
-    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            states = []
-            for chunk in batch.select(["path", "offset", "size"]).to_pylist():
-                start, lines = read_lines(**chunk)
-                rest = rest_of_record.match(lines)
-                states.append(
-                    (
-                        start if lines or chunk["offset"] == 0 else None,
-                        start + rest.end() if rest and rest.end() < len(lines) else None,
-                        b'"' in lines and not closed.fullmatch(lines),
-                        not (rest and closed.fullmatch(lines, rest.end())),
-                    )
-                )
-            for place, (field, arrow_type) in enumerate(zip(added, arrow_types, strict=True)):
-                batch = batch.append_column(field.name, pa.array([state[place] for state in states], arrow_type))
-            yield batch
-
-    return chunks.mapInArrow(inspect, StructType([*chunks.schema, *added]))
-
-
-def _record_ranges(chunks: DataFrame) -> DataFrame:
-    """Byte ranges `start` to `stop` of whole records. A file that ends inside a quoted field gets one empty range.
-
-    A chunk keeps the quote state, flips it, or sets it whatever it was. So the state after a chunk is the last one
-    that was set, flipped as often as chunks since have flipped it.
-    """
-    so_far = "OVER (PARTITION BY path ORDER BY offset)"
-    last_set = "IF(ends_inside_if_outside = ends_inside_if_inside, ends_inside_if_inside != is_flipped, NULL)"
-    return (
-        chunks.selectExpr("*", f"count_if(ends_inside_if_outside > ends_inside_if_inside) {so_far} % 2 = 1 AS is_flipped")
-        .selectExpr("*", f"coalesce(last({last_set}, true) {so_far}, false) != is_flipped AS ends_inside")
-        .selectExpr(
-            "*",
-            f"IF(lag(ends_inside) {so_far}, start_if_inside, start_if_outside) AS start",
-            "NOT max_by(ends_inside, offset) OVER (PARTITION BY path) AS is_closed",
-        )
-        .withColumn("data_start", F.expr("min(start) OVER (PARTITION BY path)"))
-        .where("offset = 0 OR (is_closed AND start > data_start)")
-        .selectExpr("*", f"IF(is_closed, coalesce(lead(start) {so_far}, size), start) AS stop")
+        ) AS file_facts""",
     )
+    return read(sized_up).selectExpr(*file_columns, "start", "stop", "rows", "file_facts.*")
 
 
 def _with_content(ranges: DataFrame, filesystem: FileSystem) -> DataFrame:
@@ -224,3 +111,41 @@ def _with_content(ranges: DataFrame, filesystem: FileSystem) -> DataFrame:
                     contents, held = [], 0
 
     return ranges.mapInArrow(read, StructType([*ranges.schema, StructField("content", BinaryType())]))
+
+
+def _parse(pieces: DataFrame, delimiter: str, text: str = "CAST(content AS STRING)") -> DataFrame:
+    """Turn each piece's `content` into a block, as if it were a file of its own."""
+    carried = quoted_all(name for name in pieces.columns if name != "content")
+    is_closed = f"""(NOT contains(text, '"') OR {matches_sql("text", closed_pattern(delimiter))})"""
+    # Behind a generator the parse stays where it is; the optimizer would copy it into each later filter.
+    parsed = f"inline(array(struct({_rows_sql(delimiter)} AS rows, is_text AND {is_closed} AS is_readable)))"
+    return (
+        pieces.selectExpr(*carried, f"{text} AS text", "is_valid_utf8(CAST(content AS STRING)) AS is_text")
+        .selectExpr(*carried, parsed)
+        .selectExpr(
+            "*",
+            "true AS is_first_block",
+            "0L AS rows_before",
+            "CAST(size(rows) AS BIGINT) AS file_rows",
+            "get(rows, 0) AS first_row",
+            "array_max(transform(rows, cells -> size(cells))) AS widest",
+        )
+    )
+
+
+def _rows_sql(delimiter: str) -> str:
+    """SQL for the fields of each non-empty record in `text`. Records without a quote take a plain split."""
+    mark = re.escape(delimiter)
+    record = rf'\G(?:\r?\n)*+((?:[^"\r\n]++|\r(?!\n)|{quote_pattern(delimiter)})++)'
+    field = rf'{mark}(?:"({QUOTED_BODY})")?+([^{mark}]*+)'
+    quoted_parts, bare_parts = (
+        f"regexp_extract_all(concat({literal(delimiter)}, record), {literal(field)}, {group})" for group in (1, 2)
+    )
+    return f"""transform(
+        regexp_extract_all(text, {literal(record)}, 1),
+        record -> IF(
+            contains(record, '"'),
+            zip_with({quoted_parts}, {bare_parts}, (quoted, bare) -> concat(replace(quoted, '""', '"'), bare)),
+            split(record, {literal(mark)})
+        )
+    )"""

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowkeep import storage
 from rowkeep.functions.sql import literal
-from rowkeep.session import from_records, parallelism, scratch_folder
+from rowkeep.session import from_records, materialize, parallelism, scratch_folder
 
 _LOG = logging.getLogger(__name__)
 
@@ -147,6 +147,25 @@ class ScratchLandingZone(LandingZone):
         _for_each_row(listing.spread(listing.files.select("path")), delete_file)
 
 
+def write_out(files: DataFrame) -> Listing:
+    """Write each row's `content` to a scratch file, and list these by `path`, `size` and the rows' other columns."""
+    filesystem, folder = storage.locate(scratch_folder(files.sparkSession, "files"))
+    filesystem.create_dir(folder)
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            paths = [f"{folder}/{uuid.uuid4().hex}" for _ in range(len(batch))]
+            for path, content in zip(paths, batch.column("content"), strict=True):
+                with filesystem.open_output_stream(path, compression=None) as file:
+                    file.write(content.as_buffer())
+            yield batch.drop_columns("content").append_column("path", pa.array(paths, pa.string()))
+
+    sized = files.selectExpr("*", "CAST(octet_length(content) AS BIGINT) AS size")
+    listed = materialize(sized.mapInArrow(write_files, sized.drop("content").selectExpr("*", "'' AS path").schema))
+    totals = listed.selectExpr("count(*)", "coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
+    return Listing(listed, filesystem, *totals)
+
+
 def _for_each_row(rows: DataFrame, action: Callable[..., None]) -> None:
     """Call `action` on the executors with each row's columns as keyword arguments."""
 

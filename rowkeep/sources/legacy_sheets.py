@@ -59,7 +59,9 @@ _XLSB_RECORDS = {
     156: "BundleSh",
     617: "BeginCellXFs",
 }
-_OFFICE, _TABLE, _TEXT = (f"{{urn:oasis:names:tc:opendocument:xmlns:{name}:1.0}}" for name in ("office", "table", "text"))
+_OFFICE, _TABLE, _TEXT = (
+    f"{{urn:oasis:names:tc:opendocument:xmlns:{name}:1.0}}" for name in ("office", "table", "text")
+)
 _CALC_VALUE_TYPE = "{urn:org:documentfoundation:names:experimental:calc:xmlns:calcext:1.0}value-type"
 
 
@@ -274,7 +276,9 @@ def _read_open_document(package: ZipFile) -> Iterator[SheetRow]:
             continue
         cells, next_column = [], 0
         for cell in element:
-            columns = range(next_column, next_column := next_column + int(cell.get(f"{_TABLE}number-columns-repeated", 1)))
+            columns = range(
+                next_column, next_column := next_column + int(cell.get(f"{_TABLE}number-columns-repeated", 1))
+            )
             for column in columns if cell.get(f"{_OFFICE}value-type") else ():
                 sheets.place_cell(cells, column, _open_document_value(cell))
         row_nos = range(next_row, next_row := next_row + int(element.get(f"{_TABLE}number-rows-repeated", 1)))
@@ -299,4 +303,6 @@ def _open_document_value(cell: Element) -> str | None:
 
 def _paragraph_text(node: Element) -> str:
     blanks = {f"{_TEXT}s": " " * int(node.get(f"{_TEXT}c", 1)), f"{_TEXT}tab": "\t", f"{_TEXT}line-break": "\n"}
-    return blanks.get(node.tag, node.text or "") + "".join(_paragraph_text(child) + (child.tail or "") for child in node)
+    return blanks.get(node.tag, node.text or "") + "".join(
+        _paragraph_text(child) + (child.tail or "") for child in node
+    )

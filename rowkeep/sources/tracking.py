@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+import time
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from rowkeep.operators.catalog import Descriptor, key_names
+from rowkeep.operators.catalog import Descriptor, key_names, split_columns
 from rowkeep.session import materialize
 from rowkeep.sources.jdbc import Database
 from rowkeep.sources.tables import TableAddress, TableOpener, in_catalog_shape
@@ -46,7 +47,9 @@ class SqlServerTracking:
     consistent_reads = "SET TRANSACTION ISOLATION LEVEL SNAPSHOT"
 
     def is_enabled(self, table: LiveTable) -> bool:
-        return bool(table.connection.query(f"SELECT 1 FROM sys.change_tracking_tables WHERE object_id = {self._id(table)}"))
+        return bool(
+            table.connection.query(f"SELECT 1 FROM sys.change_tracking_tables WHERE object_id = {self._id(table)}")
+        )
 
     def enable(self, table: LiveTable) -> None:
         table.connection.execute(f"ALTER TABLE {table.sql} ENABLE CHANGE_TRACKING")
@@ -79,9 +82,17 @@ class TriggerTracking:
     def enable(self, table: LiveTable) -> None:
         database, feed = table.connection, self._feed(table)
         key_columns = [column for column in table.descriptors if column.column_name in table.keys]
-        declared = ", ".join(f"{database.name_sql(column.column_name)} {_declared_type(column)}" for column in key_columns)
-        version = "change_version BIGINT GENERATED ALWAYS AS IDENTITY PRIMARY KEY"
-        statements = [f"CREATE TABLE {feed} ({version}, operation CHAR(1), {declared})"]
+        declared = ", ".join(
+            f"{database.name_sql(column.column_name)} {_declared_type(column)}" for column in key_columns
+        )
+        # Versions start at the clock and with a keyless row, so any logged before tracking was last off are invalid.
+        version = (
+            f"change_version BIGINT GENERATED ALWAYS AS IDENTITY (START WITH {time.time_ns() // 1000}) PRIMARY KEY"
+        )
+        statements = [
+            f"CREATE TABLE {feed} ({version}, operation CHAR(1), {declared})",
+            f"INSERT INTO {feed} (operation) VALUES (NULL)",
+        ]
         for event, image in (("INSERT", "NEW"), ("UPDATE", "NEW"), ("DELETE", "OLD")):
             trigger = database.table_sql(table.schema_name, f"{table.name}_track_{event.lower()}")
             values = ", ".join(f"changed.{key}" for key in table.keys_sql)
@@ -95,13 +106,15 @@ class TriggerTracking:
         with table.connection.transaction() as transaction:
             # The lock waits for open writers, so that no lower version can still commit after this one is taken.
             transaction.execute(f"LOCK TABLE {self._feed(table)} IN SHARE MODE")
-            return transaction.query(f"SELECT MAX(change_version) FROM {self._feed(table)}")[0][0] or 0
+            return transaction.query(f"SELECT MAX(change_version) FROM {self._feed(table)}")[0][0]
 
     def min_valid_version(self, table: LiveTable) -> int:
-        return (table.connection.query(f"SELECT MIN(change_version) FROM {self._feed(table)}")[0][0] or 1) - 1
+        return table.connection.query(f"SELECT MIN(change_version) FROM {self._feed(table)}")[0][0]
 
     def changed_keys_sql(self, table: LiveTable, since: int) -> str:
-        return f"(SELECT DISTINCT {', '.join(table.keys_sql)} FROM {self._feed(table)} WHERE change_version > {since:d})"
+        return (
+            f"(SELECT DISTINCT {', '.join(table.keys_sql)} FROM {self._feed(table)} WHERE change_version > {since:d})"
+        )
 
     def copy_sql(self, columns: str, source: str, target: str) -> list[str]:
         select = f"SELECT {columns} FROM {source}"
@@ -180,7 +193,7 @@ class LiveTable:
         if since is not None:
             same_key = " AND ".join(f"present.{key} = changed.{key}" for key in self.keys_sql)
             source += f" JOIN {self.tracking.changed_keys_sql(self, since)} changed ON {same_key}"
-        split_by = [*self.keys, *(column.column_name for column in self.descriptors)]
+        split_by = split_columns(self.descriptors)
         if not self.one_view:
             rows = self.connection.read(f"(SELECT present.* FROM {source}) extracted", split_by, setup)
             return in_catalog_shape(rows, self.descriptors)
@@ -203,12 +216,3 @@ def live_tables(connect: Callable[[TableAddress], Database], tracking: Tracking,
         return table
 
     return open_table
-
-
-def sql_server_tables(spark: SparkSession, properties: Mapping[str, str] | None = None) -> TableOpener:
-    """Open tables on the SQL Server that each address names. Its JDBC library must be among Spark's jars."""
-
-    def connect(address: TableAddress) -> Database:
-        return Database(spark, f"jdbc:sqlserver://{address.server}", {**(properties or {}), "databaseName": address.database})
-
-    return live_tables(connect, SqlServerTracking())

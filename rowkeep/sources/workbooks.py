@@ -71,7 +71,13 @@ def _decode(files: DataFrame, layout: FileLayout, source: str, fetch: Callable[.
             "widest": max(map(len, rows), default=None),
         }
         for start in range(0, max(len(rows), 1), _ROWS_PER_BLOCK):
-            yield {"rows": rows[start : start + _ROWS_PER_BLOCK], "is_first_block": not start, "rows_before": start} | facts
+            yield (
+                {
+                    "rows": rows[start : start + _ROWS_PER_BLOCK],
+                    "is_first_block": not start,
+                    "rows_before": start,
+                } | facts
+            )
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def output(batch: pa.RecordBatch, owners: list[int], blocks: list[dict]) -> pa.RecordBatch:

@@ -9,7 +9,7 @@ import re
 import uuid
 from typing import Any
 
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, LocalFileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import SparkSession
 
 _URI = re.compile(r"(?P<scheme>[A-Za-z][\w+.-]+):(?://(?P<authority>[^/]*))?(?P<path>/.*)?", re.DOTALL)
@@ -54,7 +54,9 @@ def locate(uri: str) -> tuple[FileSystem, str]:
 def list_folder(uri: str) -> list[FileInfo]:
     """What lies directly in a folder; nothing if the folder does not exist."""
     filesystem, path = locate(uri)
-    return filesystem.get_file_info(FileSelector(path, allow_not_found=True))
+    if filesystem.get_file_info(path).type == FileType.NotFound:
+        return []
+    return filesystem.get_file_info(FileSelector(path))
 
 
 def read_bytes(uri: str) -> bytes:

@@ -32,7 +32,7 @@ def stream_to_history(
     data_source_id = warehouse.data_sources.id_of(feed.vendor)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(join_changed_keys(present_rows(), batch, history.spec.keys)) as rows, history.upkeep() as load:
+        with cached(join_changed_keys(present_rows(), batch, history.spec.keys)) as rows, history.change() as load:
             history.merge(rows, load, data_source_id=data_source_id, keys=rows, rows_per_file=feed.batch_size)
 
     return (
@@ -69,7 +69,7 @@ class FeedReplay:
         self._outbox, self._inbox = f"{root}/outbox", f"{root}/inbox"
         changes.write.option("maxRecordsPerFile", math.ceil(changes.count() / deliveries)).parquet(self._outbox)
         names = sorted(file.base_name for file in storage.list_folder(self._outbox) if file.extension == "parquet")
-        self._files_per_delivery = max(len(names) // deliveries + bool(len(names) % deliveries), 1)
+        self._files_per_delivery = max(math.ceil(len(names) / deliveries), 1)
         self._waiting = names
 
     def deliver(self, everything: bool = False) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowkeep import storage
 from rowkeep.plans.file_load import BY_ARRIVAL, FileFeed, commit_files, provision_feed, retire_files
+from rowkeep.session import LISTING_TASKS, cached, default_settings, parallelism
 from rowkeep.sources.landing import LandingZone, Listing
 from rowkeep.streaming import AVAILABLE_NOW, Trigger
 from rowkeep.warehouse import Warehouse
@@ -40,15 +41,19 @@ def stream_feed(
     def load_batch(announced: DataFrame, batch_id: int) -> None:
         listing = _list_arrivals(zone, feed, arrivals)
         names = announced.selectExpr("substring_index(path, '/', -1) AS file_name")
-        latest = listing.files.join(names, "file_name", "left_semi").selectExpr("CAST(max(arrived_at) AS STRING)")
-        if until := latest.first()[0]:
-            _load(warehouse, zone, feed, replace(listing, files=listing.files.where(f"arrived_at <= TIMESTAMP_NTZ '{until}'")))
+        with cached(listing.files) as waiting:
+            latest = waiting.join(names, "file_name", "left_semi").selectExpr("CAST(max(arrived_at) AS STRING)")
+            if until := latest.first()[0]:
+                due = waiting.where(f"arrived_at <= TIMESTAMP_NTZ '{until}'")
+                _load(warehouse, zone, feed, replace(listing, files=due))
 
     provision_feed(warehouse, feed)
     folder = zone.uri(feed.path)
     filesystem, path = storage.locate(folder)
     filesystem.create_dir(path)
-    any_case = (re.sub("[a-z]", lambda letter: f"[{letter[0]}{letter[0].upper()}]", end) for end in feed.layout.extensions)
+    any_case = (
+        re.sub("[a-z]", lambda letter: f"[{letter[0]}{letter[0].upper()}]", end) for end in feed.layout.extensions
+    )
     options = {"pathGlobFilter": f"*{{{','.join(any_case)}}}", "ignoreMissingFiles": "true"}
     if max_files_per_trigger:
         options["maxFilesPerTrigger"] = str(max_files_per_trigger)
@@ -70,8 +75,12 @@ def drain_feed(
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Run `stream_feed` until nothing waits, including empty and hidden files that no later file has drawn in."""
-    stream_feed(warehouse, zone, feed, arrivals=arrivals, max_files_per_trigger=max_files_per_trigger).awaitTermination()
-    left = (file for file in storage.list_folder(zone.uri(feed.path)) if file.path.lower().endswith(feed.layout.extensions))
+    with default_settings(warehouse.spark, {LISTING_TASKS: str(parallelism(warehouse.spark))}):
+        query = stream_feed(warehouse, zone, feed, arrivals=arrivals, max_files_per_trigger=max_files_per_trigger)
+        query.awaitTermination()
+    left = (
+        file for file in storage.list_folder(zone.uri(feed.path)) if file.path.lower().endswith(feed.layout.extensions)
+    )
     if any(file.size == 0 or file.base_name.startswith(("_", ".")) for file in left):
         _load(warehouse, zone, feed, _list_arrivals(zone, feed, arrivals))
 
@@ -82,7 +91,9 @@ def _list_arrivals(zone: LandingZone, feed: FileFeed, arrivals: DataFrame | None
         return listing
     recorded = arrivals.groupBy("file_name").agg(F.expr("max(arrived_at) AS recorded_at"))
     files = listing.files.join(recorded, "file_name", "left")
-    return replace(listing, files=files.withColumn("arrived_at", F.expr("coalesce(recorded_at, arrived_at)")).drop("recorded_at"))
+    return replace(
+        listing, files=files.withColumn("arrived_at", F.expr("coalesce(recorded_at, arrived_at)")).drop("recorded_at")
+    )
 
 
 def _load(warehouse: Warehouse, zone: LandingZone, feed: FileFeed, listing: Listing) -> None:

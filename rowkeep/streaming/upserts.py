@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from rowkeep.operators.ordering import latest_per_key
+from rowkeep.session import default_settings
 from rowkeep.streaming import AVAILABLE_NOW, Trigger
 from rowkeep.warehouse import Table, Warehouse
 
@@ -22,6 +22,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -55,18 +56,5 @@ def stream_upserts(
     table = KeyedTable(warehouse.derived(name))
     table.create(results.schema, keys)
     writer = results.writeStream.outputMode("update").foreachBatch(lambda changed, batch_id: table.upsert(changed))
-    with _state_on_disk(results.sparkSession):
+    with default_settings(results.sparkSession, _STATE_SETTINGS):
         return writer.option("checkpointLocation", warehouse.checkpoint(name)).trigger(**trigger).start()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

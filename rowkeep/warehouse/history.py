@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +23,12 @@ from rowkeep.operators import merge
 from rowkeep.operators.columns import conform
 from rowkeep.operators.merge import SYSTEM_COLUMNS, RecordSpec
 from rowkeep.operators.ordering import KeyOrder, earliest_per_key
+from rowkeep.operators.skew import HotKeys
 from rowkeep.warehouse.load_log import Load, LoadLog
 from rowkeep.warehouse.table import Table
 
 _EXPIRIES_SCHEMA = StructType([SYSTEM_COLUMNS["version_uid"]])
-_UPKEEP = "(upkeep)"
+_OWN_DATABASE = "(history)"
 
 
 @dataclass(frozen=True)
@@ -72,9 +74,7 @@ class History:
 
     @property
     def spec(self) -> RecordSpec:
-        stored, schema = self._versions.properties, self.schema
-        columns = StructType([schema[name] for name in stored["columns"]])
-        return RecordSpec(columns, tuple(stored["keys"]), DigestStyle(stored["digest"]))
+        return _spec_of(self._versions)
 
     @property
     def is_own_sql(self) -> str:
@@ -84,26 +84,27 @@ class History:
 
     def read(self) -> DataFrame:
         """All versions that complete loads wrote."""
-        versions = self._as_written()
-        return merge.expire_versions(versions, self._expiries.read()) if self._expiries.may_have_rows() else versions
+        versions, expiries = self._snapshot()
+        rows = self._as_written(versions)
+        return merge.expire_versions(rows, expiries.read()) if expiries.may_have_rows() else rows
 
     def current(self, keys: DataFrame | None = None) -> DataFrame:
         """The current versions, of all records or only of those in `keys`."""
-        versions = self._as_written()
-        found = merge.current_rows(versions) if keys is None else merge.lookup_current(versions, keys, self.spec.identity)
-        return found.join(self._expiries.read(), "version_uid", "left_anti") if self._expiries.may_have_rows() else found
+        versions, expiries = self._snapshot()
+        rows = merge.current_rows(self._as_written(versions))
+        if keys is not None:
+            rows = merge.lookup_current(rows, keys, self.spec.identity, self._crowded_keys)
+        return rows.join(expiries.read(), "version_uid", "left_anti") if expiries.may_have_rows() else rows
 
     def touched_by(self, load: Load) -> DataFrame:
         """The versions that a complete load touched, with `action` APPENDED or EXPIRED, until the next rewrite."""
-
-        def written(table: Table) -> DataFrame:
-            return table.read([part for part in table.parts() if part.number == load.id])
-
-        expired = self._as_written().join(written(self._expiries), "version_uid", "left_semi")
-        return (
-            written(self._versions)
-            .withColumn("action", F.lit("APPENDED"))
-            .unionByName(expired.withColumns({"is_current": F.lit(0), "action": F.lit("EXPIRED")}))
+        versions, expiries = self._snapshot()
+        appended, expired_ids = (
+            table.read([part for part in table.parts() if part.number == load.id]) for table in (versions, expiries)
+        )
+        expired = self._as_written(versions).join(expired_ids, "version_uid", "left_semi")
+        return appended.withColumn("action", F.lit("APPENDED")).unionByName(
+            expired.withColumns({"is_current": F.lit(0), "action": F.lit("EXPIRED")})
         )
 
     def merge(
@@ -146,13 +147,21 @@ class History:
             schema, properties = StructType([*others, *spec.columns]), properties | _properties(spec)
         return self._versions.replace(versions, load.id, schema=schema, properties=properties).rows
 
-    def upkeep(self) -> AbstractContextManager[Load]:
-        """A log entry for work on this history that leaves its source's resume version alone."""
-        return self._log.load(_UPKEEP, self.name)
+    def change(self) -> AbstractContextManager[Load]:
+        """A log entry for a change to this history that leaves its source's resume version alone."""
+        return self._log.load(_OWN_DATABASE, self.name)
 
     def unused_folders(self) -> list[str]:
         return self._versions.unused_folders() + self._expiries.unused_folders()
 
+    @cached_property
+    def _crowded_keys(self) -> HotKeys | None:
+        """Keys with a great many current versions. Loads never make any, but an adopted history may come with them."""
+        first = self._versions.parts()[0]
+        if "version_id" not in first.properties:
+            return None
+        return HotKeys.find(merge.current_rows(self._versions.read([first])), self.spec.identity)
+
     def _as_batch(self, rows: DataFrame, spec: RecordSpec, batch_order: KeyOrder | None) -> DataFrame:
         stored_columns = StructType([field for field in self.schema if field.name not in SYSTEM_COLUMNS.names])
         digested = merge.add_digests(conform(rows, stored_columns), spec)
@@ -161,20 +170,32 @@ class History:
             return merge.as_single_batch(earliest_per_key(digested, spec.identity, first_seen))
         return merge.replay_batches(digested, batch_order) if batch_order else merge.as_single_batch(digested)
 
-    def _as_written(self) -> DataFrame:
+    def _snapshot(self) -> tuple[Table, Table]:
+        """The versions and the expiries after the same loads, even if another load completes meanwhile."""
+        completed = self._log.completed_ids()
+        return self._versions.after(completed), self._expiries.after(completed)
+
+    @staticmethod
+    def _as_written(versions: Table) -> DataFrame:
         """The versions with the flags that they were written with."""
-        first, *later = self._versions.parts()
+        first, *later = versions.parts()
         if not first.adopted_from:
-            return self._versions.read([first, *later])
+            return versions.read([first, *later])
         version_id = quoted(first.properties["version_id"])
-        adopted = merge.add_digests(self._versions.read([first]), self.spec).withColumns(
+        adopted = merge.add_digests(versions.read([first]), _spec_of(versions)).withColumns(
             {
-                "version_uid": F.expr(f"lpad(translate(hex({version_id}), 'ABCDEF', 'abcdef'), 40, '0')"),
+                "version_uid": F.expr(f"lpad(replace(CAST({version_id} AS STRING), '-', 'f'), 40, '0')"),
                 "load_seq": F.expr(version_id),
             }
         )
-        return adopted.unionByName(self._versions.read(later)) if later else adopted
+        return adopted.unionByName(versions.read(later)) if later else adopted
 
 
 def _properties(spec: RecordSpec) -> dict[str, Any]:
     return {"columns": spec.columns.names, "keys": list(spec.keys), "digest": spec.digest.value}
+
+
+def _spec_of(versions: Table) -> RecordSpec:
+    stored, schema = versions.properties, versions.schema
+    columns = StructType([schema[name] for name in stored["columns"]])
+    return RecordSpec(columns, tuple(stored["keys"]), DigestStyle(stored["digest"]))

@@ -48,6 +48,10 @@ class Table:
         self.path = path
         self._committed = committed
 
+    def after(self, load_ids: Container[int]) -> Table:
+        """The table as these loads, and no others, have left it."""
+        return Table(self.spark, self.path, lambda: load_ids)
+
     def exists(self) -> bool:
         return bool(self._visible_numbers())
 

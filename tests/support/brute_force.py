@@ -72,10 +72,15 @@ def sheet_rows(content, title_rows=0):
     def text(node, name):
         return "".join(child.data for holder in node.getElementsByTagName(name) for child in holder.childNodes)
 
-    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in tags("xl/_rels/workbook.xml.rels", "Relationship")}
+    targets = {
+        link.getAttribute("Id"): link.getAttribute("Target")
+        for link in tags("xl/_rels/workbook.xml.rels", "Relationship")
+    }
     sheet = "xl/" + targets[tags("xl/workbook.xml", "sheet")[0].getAttribute("r:id")].removeprefix("/xl/")
     strings = [text(item, "t") for item in tags("xl/sharedStrings.xml", "si")]
-    formats = [style.getAttribute("numFmtId") for style in tags("xl/styles.xml", "cellXfs")[0].getElementsByTagName("xf")]
+    formats = [
+        style.getAttribute("numFmtId") for style in tags("xl/styles.xml", "cellXfs")[0].getElementsByTagName("xf")
+    ]
     rows = []
     for row in tags(sheet, "row"):
         values = {}
@@ -114,7 +119,9 @@ def read_file(name, content, layout):
         return ReadFile(name, "LONG_RECORD")
     if layout.skip_rows < 0:
         rows = rows[: layout.skip_rows]
-    values = ({name: value for name, value in zip(names, row, strict=False) if value not in STR_NA_VALUES} for row in rows)
+    values = (
+        {name: value for name, value in zip(names, row, strict=False) if value not in STR_NA_VALUES} for row in rows
+    )
     return ReadFile(name, None, header, [tuple(record.get(column) for column in layout.columns) for record in values])
 
 

@@ -28,7 +28,21 @@ _ARROW_TYPES = {
 }
 _SOURCE_TYPES = {"STRING": "nvarchar", "BOOLEAN": "bit", "TIMESTAMP_NTZ": "datetime", "BINARY": "timestamp"}
 
-_TEXTS = [None, "", " ", "a", "A", "a ", "-", "1:a", 'say "hi"\\', "two\nlines\r\n", "é\N{GRINNING FACE}", "${x}", "\t\x01"]
+_TEXTS = [
+    None,
+    "",
+    " ",
+    "a",
+    "A",
+    "a ",
+    "-",
+    "1:a",
+    'say "hi"\\',
+    "two\nlines\r\n",
+    "é\N{GRINNING FACE}",
+    "${x}",
+    "\t\x01",
+]
 _AMOUNTS = [None, *map(Decimal, ("0.00", "-0.50", "9999999999999999.99"))]
 _DAYS = [None, date(1753, 1, 1), date(2024, 1, 1), date(2024, 2, 29), date(2024, 3, 1), date(9999, 12, 31)]
 _MOMENTS = [
@@ -56,10 +70,42 @@ _TYPED_DATES = [
     "2262-04-11",
 ]
 _CLAIM_IDS = [-7, 0, *range(1, 24), 111, 2**53 + 1, 2**63 - 1]
-_FIELDS = ["", "NA", "na", "x", "x", "x", "X ", "007", "a|b,c", 'mid"quote', "l1\nl2\r\n", "bare\rreturn", "back\\", "ü", "12.50"]
+_FIELDS = [
+    "",
+    "NA",
+    "na",
+    "x",
+    "x",
+    "x",
+    "X ",
+    "007",
+    "a|b,c",
+    'mid"quote',
+    "l1\nl2\r\n",
+    "bare\rreturn",
+    "back\\",
+    "ü",
+    "12.50",
+]
 _KEY_FIELDS = ["1", "1", "1", "2", "3", "003", " +4 ", "-5", "6.0", "", "NULL", "9223372036854775808", "12345"]
 _CELLS = [None, "x", "x", "x", "", "N/A", " padded ", "a<b", 40, 12.5, 1e-07, True, ERROR, datetime(2024, 3, 10, 2, 30)]
-_FILE_NAMES = ["a", "B", "_first", ".hidden", "b (2)", "b+fix", "c[1]", "d{x}", "e%20", "f:g", "h*", "é", "z", "zz", "zzz"]
+_FILE_NAMES = [
+    "a",
+    "B",
+    "_first",
+    ".hidden",
+    "b (2)",
+    "b+fix",
+    "c[1]",
+    "d{x}",
+    "e%20",
+    "f:g",
+    "h*",
+    "é",
+    "z",
+    "zz",
+    "zzz",
+]
 
 
 def columns_of(table):
@@ -84,13 +130,26 @@ def build(seed):
     images = {claim_id: _claim_images(rng, claim_id) for claim_id in _CLAIM_IDS}
     line_keys = [(claim_id, line_no) for claim_id in _CLAIM_IDS for line_no in (1, 11, 111)]
     history = [
-        (version_id, rng.randrange(1, 14), rng.choice([0, 0, 1, 1, 2]), 3, *rng.choice(images[_skewed(rng, _CLAIM_IDS[2:])]))
+        (
+            version_id,
+            rng.randrange(1, 14),
+            rng.choice([0, 0, 1, 1, 2]),
+            3,
+            *rng.choice(images[_skewed(rng, _CLAIM_IDS[2:])]),
+        )
         for version_id in rng.sample(range(-50, 900), 120)
     ]
     return {
         "claims": [rng.choice(images[claim_id]) for claim_id in _CLAIM_IDS if rng.random() < 0.85],
         "claim_lines": [
-            (*key, rng.choice([None, 1]), rng.choice(_TEXTS), rng.choice([None, -1]), rng.choice(_AMOUNTS), rng.choice(_MOMENTS))
+            (
+                *key,
+                rng.choice([None, 1]),
+                rng.choice(_TEXTS),
+                rng.choice([None, -1]),
+                rng.choice(_AMOUNTS),
+                rng.choice(_MOMENTS),
+            )
             for key in line_keys
             if rng.random() < 0.8
         ],
@@ -137,9 +196,23 @@ def _changes(rng, line_keys):
 
 
 def _snapshots(rng):
-    shapes = [("ab", None, "c"), ("a", None, "bc"), ("ab", None, "c"), ("é\N{GRINNING FACE}", _DAYS[1], ""), (None, None, None), ("", None, None)]
+    shapes = [
+        ("ab", None, "c"),
+        ("a", None, "bc"),
+        ("ab", None, "c"),
+        ("é\N{GRINNING FACE}", _DAYS[1], ""),
+        (None, None, None),
+        ("", None, None),
+    ]
     return [
-        (row_id, date(2024, rng.choice([1, 2, 3, 5, 6]), 1), _skewed(rng, range(1, 20)), *rng.choice(shapes), None, rng.choice(_AMOUNTS[:1] * 5 + _AMOUNTS))
+        (
+            row_id,
+            date(2024, rng.choice([1, 2, 3, 5, 6]), 1),
+            _skewed(rng, range(1, 20)),
+            *rng.choice(shapes),
+            None,
+            rng.choice(_AMOUNTS[:1] * 5 + _AMOUNTS),
+        )
         for row_id in rng.sample(range(1000), 150)
     ]
 
@@ -179,14 +252,21 @@ def _catalog():
     ]
     return [
         *rows,
-        *(("Billing", schema, table, *column, False) for schema, table in (("dbo", "odd"), ("audit", "odd"), ("dbo", "new/one")) for column in awkward),
+        *(
+            ("Billing", schema, table, *column, False)
+            for schema, table in (("dbo", "odd"), ("audit", "odd"), ("dbo", "new/one"))
+            for column in awkward
+        ),
         *(("warehouse", "stg", "stg_billing_odd", *column, False) for column in staged),
     ]
 
 
 def _configs():
     def entry(feed):
-        keys = [{"column_name": key.name.upper(), "data_type": key.data_type, "length": key.length or 8} for key in feed.keys]
+        keys = [
+            {"column_name": key.name.upper(), "data_type": key.data_type, "length": key.length or 8}
+            for key in feed.keys
+        ]
         return {
             "vendor_name": feed.vendor,
             "process_name": feed.process,
@@ -202,15 +282,26 @@ def _configs():
 
     tables = [{"name": "CLAIMS", "psa_only": True}, {"name": "absent"}, {"name": "claim_lines", "psa_batch_size": 20}]
     database = {"type": "mssql", "server": "source.invalid", "database": "careplan", "schema": "dbo", "tables": tables}
-    files = [{"type": kind, "files": [entry(feed) for feed in FILE_FEEDS if feed.layout.kind == kind]} for kind in FILE_TABLES]
+    files = [
+        {"type": kind, "files": [entry(feed) for feed in FILE_FEEDS if feed.layout.kind == kind]}
+        for kind in FILE_TABLES
+    ]
     faulty = [
         {"type": "CSV", "files": [{}]},
         {"files": []},
         None,
         {"type": "excel", "files": []},
-        {"type": "mssql", "database": "Billing", "schema": "", "tables": [{"name": "ODD", "psa_batch_size": -1}, {"name": ""}]},
+        {
+            "type": "mssql",
+            "database": "Billing",
+            "schema": "",
+            "tables": [{"name": "ODD", "psa_batch_size": -1}, {"name": ""}],
+        },
         {"type": "csv", "tables": [{"name": "x"}]},
-        {"type": "csv", "files": [{"archive_file": True}, None, {"vendor_name": " ", "process_name": "p", "path": None}]},
+        {
+            "type": "csv",
+            "files": [{"archive_file": True}, None, {"vendor_name": " ", "process_name": "p", "path": None}],
+        },
         {"type": "csv", "files": [{"vendor_name": "Lab", "process_name": "Results", "path": "x", "psa_batch_size": 7}]},
     ]
     documents = [
@@ -231,7 +322,9 @@ def _files(rng):
     tables = {table: [] for table in FILE_TABLES.values()}
     for feed in FILE_FEEDS:
         rows, is_text = tables[FILE_TABLES[feed.layout.kind]], feed.layout.kind == "csv"
-        endings = [".txt", ".txt", ".CSV", ".csv", ".txt.tmp"] if is_text else [".xlsx", ".xlsx", ".XLSM", ".xls", ".bak"]
+        endings = (
+            [".txt", ".txt", ".CSV", ".csv", ".txt.tmp"] if is_text else [".xlsx", ".xlsx", ".XLSM", ".xls", ".bak"]
+        )
         content = None
         for name in _FILE_NAMES:
             if content is None or rng.random() < 0.85:
@@ -249,7 +342,14 @@ def _file_rows(rng, feed, values):
     key_names = [key.name for key in feed.keys]
     usual = rng.random() < 0.6
     rows = [
-        [rng.choice(_KEY_FIELDS) if name in key_names else "x" if usual and rng.random() < 0.95 else rng.choice(values) for name in names]
+        [
+            rng.choice(_KEY_FIELDS)
+            if name in key_names
+            else "x"
+            if usual and rng.random() < 0.95
+            else rng.choice(values)
+            for name in names
+        ]
         for _ in range(rng.choice([0, 1, 4, 12]))
     ]
     rows = [row[: rng.randrange(1, len(row))] if rng.random() < 0.1 else row for row in rows]
@@ -274,7 +374,9 @@ def _text_file(rng, feed):
     for row in _file_rows(rng, feed, _FIELDS):
         lines += [""] * (rng.random() < 0.1) + [delimiter.join(map(field, row))]
     start = rng.choice(["", "", "\N{ZERO WIDTH NO-BREAK SPACE}"])
-    return start + ending.join(lines) + rng.choice([*["", ending, ending * 2] * 4, f'{ending}1{delimiter}"never closed'])
+    return start + ending.join(lines) + rng.choice(
+        [*["", ending, ending * 2] * 4, f'{ending}1{delimiter}"never closed']
+    )
 
 
 def _workbook(rng, feed):

@@ -10,8 +10,11 @@ RELATIONS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships
 
 # Style 1 is a built-in date, style 2 a custom one, and style 3 a number whose format has date letters in its text.
 _STYLES = f"""<styleSheet xmlns="{MAIN}"><numFmts>
-<numFmt numFmtId="164" formatCode="yyyy\\-mm\\-dd\\ hh:mm"/><numFmt numFmtId="165" formatCode="[Red]0.0&quot; days&quot;"/>
-</numFmts><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>"""
+<numFmt numFmtId="164" formatCode="yyyy\\-mm\\-dd\\ hh:mm"/>
+<numFmt numFmtId="165" formatCode="[Red]0.0&quot; days&quot;"/>
+</numFmts><cellXfs>
+<xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/>
+</cellXfs></styleSheet>"""
 
 
 class Raw(str):
@@ -35,7 +38,8 @@ def links(*targets):
         f'<Relationship Id="rId{number}" Type="{RELATIONS}/{kind}" Target="{target}"/>'
         for number, (kind, target) in enumerate(targets, 1)
     )
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{"".join(items)}</Relationships>'
+    namespace = "http://schemas.openxmlformats.org/package/2006/relationships"
+    return f'<Relationships xmlns="{namespace}">{"".join(items)}</Relationships>'
 
 
 def xlsx(rows, inline=False, book_settings="", sheet_data=None):
@@ -58,22 +62,28 @@ def xlsx(rows, inline=False, book_settings="", sheet_data=None):
         return f't="s"><v>{len(shared) - 1}</v>'
 
     def row(number, values):
-        cells = (f'<c r="{chr(65 + place)}{number}" {cell(value)}</c>' for place, value in enumerate(values) if value is not None)
+        cells = (
+            f'<c r="{chr(65 + place)}{number}" {cell(value)}</c>'
+            for place, value in enumerate(values)
+            if value is not None
+        )
         return f'<row r="{number}">{"".join(cells)}</row>' if values else ""
 
     data = sheet_data or "".join(row(number, values) for number, values in enumerate(rows, 1))
     tabs = '<sheet name="Data" sheetId="7" r:id="rId2"/><sheet name="Notes" sheetId="1" r:id="rId1"/>'
+    book = f'<workbook xmlns="{MAIN}" xmlns:r="{RELATIONS}">{book_settings}<sheets>{tabs}</sheets></workbook>'
+    notes = row(1, [1, 2])
     return zipped(
         {
             "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
-            "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{RELATIONS}">{book_settings}<sheets>{tabs}</sheets></workbook>',
+            "xl/workbook.xml": book,
             "xl/_rels/workbook.xml.rels": links(
                 ("worksheet", "worksheets/sheet1.xml"),
                 ("worksheet", "/xl/worksheets/sheet2.xml"),
                 ("styles", "styles.xml"),
                 ("sharedStrings", "sharedStrings.xml"),
             ),
-            "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{MAIN}"><sheetData>{row(1, [1, 2])}</sheetData></worksheet>',
+            "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{MAIN}"><sheetData>{notes}</sheetData></worksheet>',
             "xl/worksheets/sheet2.xml": f'<worksheet xmlns="{MAIN}"><sheetData>{data}</sheetData></worksheet>',
             "xl/styles.xml": _STYLES,
             "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{"".join(shared)}</sst>',

@@ -27,9 +27,14 @@ TABLES = {
 }
 TEXTS = {
     "type": "csv",
-    "files": [{"vendor_name": "v", "process_name": "text", "path": "text", "archive_file": True, "archive_file_path": "done"}],
+    "files": [
+        {"vendor_name": "v", "process_name": "text", "path": "text", "archive_file": True, "archive_file_path": "done"}
+    ],
+}
+WORKBOOKS = {
+    "type": "excel",
+    "files": [{"vendor_name": "v", "process_name": "book", "path": "book", "primary_key": KEY}],
 }
-WORKBOOKS = {"type": "excel", "files": [{"vendor_name": "v", "process_name": "book", "path": "book", "primary_key": KEY}]}
 
 
 def config_of(spark, *sources, **destination):
@@ -39,13 +44,24 @@ def config_of(spark, *sources, **destination):
 @pytest.fixture
 def open_table(spark, tmp_path):
     drop_files(tmp_path, {"text/a.txt": "x|y\n1|2\n1|2", "book/a.xlsx": xlsx([["id", "name"], [1, "a"], ["?", "b"]])})
-    return lambda address: None if address.name == "absent" else ReplicatedTable("shop", address.name, ("id",), spark.range(3))
+    return (
+        lambda address: None
+        if address.name == "absent"
+        else ReplicatedTable("shop", address.name, ("id",), spark.range(3))
+    )
 
 
 def test_every_problem_is_reported_before_anything_runs(spark):
     with pytest.raises(ConfigError) as refusal:
-        config_of(spark, {"type": "ftp"}, TABLES, {"type": "csv", "files": [{"vendor_name": "v", "archive_file": True}]})
-    assert refusal.value.problems == [(1, 0, "UNKNOWN_TYPE"), (3, 1, "MISSING_ARCHIVE_PATH"), (3, 1, "MISSING_PATH"), (3, 1, "MISSING_PROCESS")]
+        config_of(
+            spark, {"type": "ftp"}, TABLES, {"type": "csv", "files": [{"vendor_name": "v", "archive_file": True}]}
+        )
+    assert refusal.value.problems == [
+        (1, 0, "UNKNOWN_TYPE"),
+        (3, 1, "MISSING_ARCHIVE_PATH"),
+        (3, 1, "MISSING_PATH"),
+        (3, 1, "MISSING_PROCESS"),
+    ]
 
 
 def test_file_settings(spark):
@@ -106,7 +122,9 @@ def test_the_command_line_runs_a_configuration(spark, tmp_path, open_table, monk
     log = {"file_name": "run", "file_path": str(tmp_path / "logs"), "log_level": "INFO"}
     drop_files(tmp_path, {"config.json": json.dumps({"logging": log, "source": [TEXTS]})})
     folders = {"--warehouse": tmp_path / "warehouse", "--landing-root": tmp_path, "--output": tmp_path / "summary"}
-    command_line.main(["load", str(tmp_path / "config.json"), *(f"{option}={path}" for option, path in folders.items())])
+    command_line.main(
+        ["load", str(tmp_path / "config.json"), *(f"{option}={path}" for option, path in folders.items())]
+    )
 
     assert_rows(spark.read.parquet(str(tmp_path / "summary")), [("TEXT", 1)], "process", "versions")
     assert names_in(tmp_path / "done") == ["a.txt"]

@@ -13,7 +13,9 @@ def feed_with(spark, hourly_counts):
         for hour, count in enumerate(hourly_counts)
         for number in range(count)
     ]
-    return from_records(spark, changes, "table_name STRING, operation STRING, change_version INT, committed_at TIMESTAMP_NTZ")
+    return from_records(
+        spark, changes, "table_name STRING, operation STRING, change_version INT, committed_at TIMESTAMP_NTZ"
+    )
 
 
 def test_the_baseline_learns_quiet_weekends_and_is_blind_to_the_held_out_week(spark):
@@ -38,12 +40,18 @@ def test_bounds_stay_accurate_once_the_sketch_has_to_forget(spark):
 
 
 def test_key_counts_stay_accurate_once_the_sketch_has_to_forget(spark):
-    changes = spark.range(600_000).selectExpr("'t' AS table_name", "id div 2 AS key", "DATE '2024-03-01' + INT(id div 400000) AS committed_at")
+    changes = spark.range(600_000).selectExpr(
+        "'t' AS table_name", "id div 2 AS key", "DATE '2024-03-01' + INT(id div 400000) AS committed_at"
+    )
     first, second = changed_keys_per_day(changes, ["key"]).orderBy("change_day").collect()
     for estimate, exact in ((first.keys_that_day, 200_000), (first.keys_since, 300_000), (second.keys_since, 100_000)):
         assert abs(estimate - exact) < 0.02 * exact
 
 
 def test_wide_feeds_are_searched_up_to_a_width(spark):
-    records = spark.range(100).selectExpr("id div 10 AS tens", "id % 10 AS ones", "id AS whole", "0 AS same", "id % 2 AS odd")
-    assert_rows(discover_keys(records, records.columns, max_width=2), [("whole", 1, 100, 100), ("tens,ones", 2, 100, 100)])
+    records = spark.range(100).selectExpr(
+        "id div 10 AS tens", "id % 10 AS ones", "id AS whole", "0 AS same", "id % 2 AS odd"
+    )
+    assert_rows(
+        discover_keys(records, records.columns, max_width=2), [("whole", 1, 100, 100), ("tens,ones", 2, 100, 100)]
+    )

@@ -7,7 +7,7 @@ from pyspark.errors import PythonException
 
 from rowkeep.operators.records import KeyColumn
 from rowkeep.plans import file_load
-from rowkeep.plans.file_load import FileFeed, commit_files, load_feed
+from rowkeep.plans.file_load import FileFeed, commit_files, load_feed, promote_files
 from rowkeep.session import from_records
 from rowkeep.sources.landing import ScratchLandingZone
 from rowkeep.sources.layout import DELIMITED, FileLayout
@@ -92,10 +92,13 @@ def test_the_first_header_fixes_the_columns(warehouse, zone, tmp_path):
     assert_rows(warehouse.history(feed.history_name).current(), [(1, "5", None)], "`Item No.`", "Count", "rows")
 
 
-def test_staging_alone_leaves_the_history_empty(warehouse, zone, tmp_path):
-    drop_files(tmp_path / "in", {"1.txt": "id|name\n1|A"})
-    assert load_feed(warehouse, zone, FEED, promote=False).rows_read == 1
+def test_staged_files_reach_the_history_only_when_promoted(warehouse, zone, tmp_path):
+    drop_files(tmp_path / "in", {"1.txt": "id|name\n1|A\n?|B"})
+    assert load_feed(warehouse, zone, FEED, promote=False).rows_read == 2
     assert_versions(warehouse, [])
+    with warehouse.log.load(FEED.vendor, FEED.process) as load:
+        assert promote_files(warehouse, FEED, load) == (MergeCounts(1, 0), 1)
+    assert_versions(warehouse, [(1, "A", "1.txt", 1)])
 
 
 def test_files_of_others_are_never_deleted_and_never_loaded_twice(warehouse, zone, tmp_path):

@@ -71,11 +71,27 @@ def test_content_digests(spark):
 @pytest.mark.parametrize(
     ("data_type", "length", "cases"),
     [
-        (T.LongType(), None, {"007": 7, " -3 ": -3, "+1": 1, "7.5": None, "7\n": None, "\t7": None, "٣": None, str(2**63): None}),
+        (
+            T.LongType(),
+            None,
+            {"007": 7, " -3 ": -3, "+1": 1, "7.5": None, "7\n": None, "\t7": None, "٣": None, str(2**63): None},
+        ),
         (T.StringType(), 2, {"\N{GRINNING FACE}é": "\N{GRINNING FACE}é", " a": " a", "ab ": None}),
-        (T.DecimalType(5, 2), None, {"1.5": Decimal("1.50"), "1.500": Decimal("1.50"), "1.505": None, "1e2": None, "1234": None}),
-        (T.DateType(), None, {"02/29/2024": date(2024, 2, 29), "2024-03-01 00:00:00": date(2024, 3, 1), "2024-03-01 08:00:00": None}),
-        (T.TimestampNTZType(), None, {" 2024-03-10T02:30:00.5 ": datetime(2024, 3, 10, 2, 30, 0, 500000), "2024": None, "now": None}),
+        (
+            T.DecimalType(5, 2),
+            None,
+            {"1.5": Decimal("1.50"), "1.500": Decimal("1.50"), "1.505": None, "1e2": None, "1234": None},
+        ),
+        (
+            T.DateType(),
+            None,
+            {"02/29/2024": date(2024, 2, 29), "2024-03-01 00:00:00": date(2024, 3, 1), "2024-03-01 08:00:00": None},
+        ),
+        (
+            T.TimestampNTZType(),
+            None,
+            {" 2024-03-10T02:30:00.5 ": datetime(2024, 3, 10, 2, 30, 0, 500000), "2024": None, "now": None},
+        ),
     ],
 )
 def test_text_that_does_not_fit_becomes_null(spark, data_type, length, cases):
@@ -94,8 +110,12 @@ def test_any_text_survives_as_a_literal_and_as_json(spark):
 
 
 def test_json_rows_keep_nulls_and_microseconds(spark):
-    rows = from_records(spark, [(None, b"\x01", datetime(1753, 1, 1, microsecond=5))], "a INT, b BINARY, c TIMESTAMP_NTZ")
-    assert values(rows, row_to_json(rows.schema, MICROSECONDS)) == ['{"a":null,"b":"0x01","c":"1753-01-01T00:00:00.000005"}']
+    rows = from_records(
+        spark, [(None, b"\x01", datetime(1753, 1, 1, microsecond=5))], "a INT, b BINARY, c TIMESTAMP_NTZ"
+    )
+    assert values(rows, row_to_json(rows.schema, MICROSECONDS)) == [
+        '{"a":null,"b":"0x01","c":"1753-01-01T00:00:00.000005"}'
+    ]
 
 
 def test_table_names_agree_between_python_and_spark(spark):
@@ -111,7 +131,9 @@ def test_date_columns_are_chosen_by_type_or_by_name(spark):
 
 
 def test_normalizing_keeps_other_binary_columns(spark):
-    rows = from_records(spark, [(b"\x01", b"\x01", datetime(1753, 1, 1))], "counter BINARY, photo BINARY, at TIMESTAMP_NTZ")
+    rows = from_records(
+        spark, [(b"\x01", b"\x01", datetime(1753, 1, 1))], "counter BINARY, photo BINARY, at TIMESTAMP_NTZ"
+    )
     assert_rows(normalize_columns(rows, ["counter"]), [("0x0000000000000001", b"\x01", "1753-01-01 00:00:00.000")])
 
 

@@ -44,7 +44,9 @@ def nightly_entries(data_dir, list_name):
     ],
 )
 def test_scans(spark, data_dir, job, feed):
-    assert_rows(job(spark, data_dir), [(file.name, *record) for file in files_of(data_dir, feed) for record in file.records])
+    assert_rows(
+        job(spark, data_dir), [(file.name, *record) for file in files_of(data_dir, feed) for record in file.records]
+    )
 
 
 @pytest.mark.parametrize(
@@ -62,6 +64,18 @@ def test_loads(spark, data_dir, job, feed, by_arrival):
     assert_rows(job(spark, data_dir), versions)
 
 
+def test_quarantined_records(spark, data_dir):
+    feed, expected = dataset.PHARMACY_FILLS, []
+    for file in files_of(data_dir, feed):
+        groups = brute_force.records_by_key(file, feed)
+        for record in file.records:
+            if None in (key := brute_force.typed_key(record, feed)):
+                expected.append((file.name, "NULL_KEY" if record[0] is None else "NOT_A_NUMBER", *record))
+            elif len(set(groups[key])) > 1:
+                expected.append((file.name, "CONFLICTING_KEY", *record))
+    assert_rows(file_loads.list_quarantined_records(spark, data_dir), expected)
+
+
 def test_resumed_load_takes_each_file_once(spark, data_dir):
     feed = dataset.BROKER_ENROLMENTS
     stored = [file for file in stored_files(data_dir, feed) if file["folder"] == feed.path]
@@ -80,7 +94,9 @@ def test_nightly_run(spark, data_dir):
     for entry in nightly_entries(data_dir, "tables"):
         exists = entry["name"].lower() in dataset.TABLES
         rows = len(stored_rows(data_dir, entry["name"].lower())) if exists else 0
-        expected.append(("CAREPLAN", entry["name"].upper(), "mssql", "LOADED" if exists else "MISSING", 0, rows, 0, rows, rows))
+        expected.append(
+            ("CAREPLAN", entry["name"].upper(), "mssql", "LOADED" if exists else "MISSING", 0, rows, 0, rows, rows)
+        )
     for feed in dataset.FILE_FEEDS:
         files = files_of(data_dir, feed)
         versions, quarantined = brute_force.load_in_turn(files, feed)
@@ -104,7 +120,9 @@ def test_file_verdicts(spark, data_dir):
                 missing = ",".join(name for name in feed.layout.columns if name not in names)
                 verdict = ("OK", len(file.records), missing, names != sorted(names, key=feed.layout.columns.index))
             expected[feed.layout.kind, feed.path, file.name] = verdict
-    assert_rows(file_checks.validate_inbound_files(spark, data_dir), [file + verdict for file, verdict in expected.items()])
+    assert_rows(
+        file_checks.validate_inbound_files(spark, data_dir), [file + verdict for file, verdict in expected.items()]
+    )
 
 
 def test_file_descriptors(spark, data_dir):
@@ -127,7 +145,11 @@ def test_typed_keys(spark, data_dir):
     for file in files_of(data_dir, dataset.BROKER_ENROLMENTS):
         for record in file.records:
             member_id, plan_code = brute_force.typed_key(record, dataset.BROKER_ENROLMENTS)
-            failures = {"NULL_KEY": None in record[:2], "NOT_A_NUMBER": member_id is None, "TOO_LONG": plan_code is None}
+            failures = {
+                "NULL_KEY": None in record[:2],
+                "NOT_A_NUMBER": member_id is None,
+                "TOO_LONG": plan_code is None,
+            }
             verdict = next((name for name, applies in failures.items() if applies), "OK")
             expected.append((file.name, *record[:2], member_id, plan_code, verdict))
     assert_rows(file_checks.type_file_keys(spark, data_dir), expected)
@@ -172,7 +194,9 @@ def test_column_profiles(spark, data_dir):
         for place, name in enumerate(feed.layout.columns):
             values = [record[place] for record in records if record[place] is not None]
             lengths = [pick(map(len, values), default=None) for pick in (min, max)]
-            numbers = [sum(bool(re.fullmatch(shape, value)) for value in values) for shape in ("[+-]?[0-9]{1,18}", "0[0-9]+")]
+            numbers = [
+                sum(bool(re.fullmatch(shape, value)) for value in values) for shape in ("[+-]?[0-9]{1,18}", "0[0-9]+")
+            ]
             counts = (len(records), len(records) - len(values), len(set(values)))
             expected.append((f"{feed.vendor}/{feed.process}", name, *counts, *lengths, *numbers))
     assert_rows(file_checks.profile_feed_columns(spark, data_dir), expected)

@@ -17,7 +17,10 @@ def distinct_changes(data_dir):
 
 
 def is_quantile(value, ordered, share, error):
-    return bisect_left(ordered, value) / len(ordered) <= share + error and bisect_right(ordered, value) / len(ordered) >= share - error
+    return (
+        bisect_left(ordered, value) / len(ordered) <= share + error
+        and bisect_right(ordered, value) / len(ordered) >= share - error
+    )
 
 
 def test_changed_keys_are_within_five_percent(spark, data_dir):
@@ -54,12 +57,16 @@ def test_load_lag(spark, data_dir):
     lags = defaultdict(list)
     for change in distinct_changes(data_dir):
         for load in loads:
-            if load["table_name"].lower() == change["table_name"] and load["change_version"] >= change["change_version"]:
+            if load["table_name"].lower() == change["table_name"] and load[
+                "change_version"
+            ] >= change["change_version"]:
                 waited = (load["ended_at"] - change["committed_at"]) // timedelta(seconds=1)
                 lags[load["change_log_id"], change["table_name"]].append(waited)
                 break
     estimates = change_feed.estimate_load_lag(spark, data_dir).collect()
-    assert Counter((*row[:3], row.max_lag_s) for row in estimates) == Counter((*load, len(own), max(own)) for load, own in lags.items())
+    assert Counter((*row[:3], row.max_lag_s) for row in estimates) == Counter(
+        (*load, len(own), max(own)) for load, own in lags.items()
+    )
     for row in estimates:
         assert is_quantile(row.median_lag_s, sorted(lags[row[:2]]), 0.5, 0.01)
         assert is_quantile(row.p95_lag_s, sorted(lags[row[:2]]), 0.95, 0.01)
@@ -89,7 +96,9 @@ def test_wide_digests(spark, data_dir):
     for row in stored_rows(data_dir, "member_snapshots"):
         row_id, _, *values = row.values()
         text = "".join(str(value) for value in values if value is not None)
-        digests = (hashlib.sha1(data).hexdigest() for data in (str(row["member_id"]).encode(), text.encode("utf-16-le")))
+        digests = (
+            hashlib.sha1(data).hexdigest() for data in (str(row["member_id"]).encode(), text.encode("utf-16-le"))
+        )
         expected.append((row_id, *digests))
     assert_rows(member_history.wide_text_digests(spark, data_dir), expected)
 
@@ -104,4 +113,6 @@ def test_envelopes_hold_each_line_as_compact_json(spark, data_dir):
 
     lines = stored_rows(data_dir, "claim_lines")
     expected = [(True, "", "{" + ",".join(member(*item) for item in line.items()) + "}") for line in lines]
-    assert_rows(row_formats.stage_json_envelopes(spark, data_dir), expected, "change_dt IS NOT NULL", "metadata", "record")
+    assert_rows(
+        row_formats.stage_json_envelopes(spark, data_dir), expected, "change_dt IS NOT NULL", "metadata", "record"
+    )

@@ -6,9 +6,10 @@ from pyspark.sql.types import StructType
 from rowkeep.functions.digests import DigestStyle
 from rowkeep.operators import merge
 from rowkeep.operators.merge import RecordSpec
-from rowkeep.operators.ordering import HOT_KEY_ROWS, KeyOrder
+from rowkeep.operators.ordering import KeyOrder
+from rowkeep.operators.skew import HOT_KEY_ROWS
 from rowkeep.session import from_records, materialize
-from rowkeep.warehouse import MergeCounts, Warehouse
+from rowkeep.warehouse import MergeCounts, Table, Warehouse
 from tests.support.compare import assert_rows, rows_of
 
 COLUMNS = "id INT, name STRING"
@@ -49,6 +50,23 @@ def test_merge_rules_between_data_frames(spark):
     assert_rows(history, VERSIONS, "id", "name", "load_id", "is_current")
 
 
+def test_a_reader_sees_no_half_of_a_load_that_commits_meanwhile(spark, warehouse, monkeypatch):
+    history = new_history(warehouse)
+    merge_records(warehouse, history, [(1, "A")])
+    load = warehouse.log.start("a", "b")
+    history.merge(from_records(spark, [(1, "B")], COLUMNS), load)
+    read_table = Table.read
+
+    def read_and_commit(table, parts=None):
+        rows = read_table(table, parts)
+        warehouse.log.complete(load)
+        return rows
+
+    monkeypatch.setattr(Table, "read", read_and_commit)
+    assert_rows(history.read(), [("A", 1)], "name", "is_current")
+    assert_rows(history.read(), [("A", 0), ("B", 1)], "name", "is_current")
+
+
 def test_keys_that_share_a_plain_digest_stay_apart(warehouse):
     history = new_history(warehouse, "a INT, b INT, name STRING", ("a", "b"), DigestStyle.PLAIN)
     merge_records(warehouse, history, [(1, 11, "same"), (11, 1, "same")])
@@ -80,7 +98,10 @@ def test_unusable_specs_are_refused(spark, columns, keys, digest):
 
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.dictionaries(st.integers(0, 3), st.sampled_from([None, "", "A"])), min_size=8, max_size=12), st.booleans())
+@given(
+    st.lists(st.dictionaries(st.integers(0, 3), st.sampled_from([None, "", "A"])), min_size=8, max_size=12),
+    st.booleans(),
+)
 def test_replaying_batches_equals_merging_them_in_turn(spark, configure, batches, has_hot_keys):
     configure(HOT_KEY_ROWS, 1 if has_hot_keys else 1000)
     versions = {}

@@ -5,9 +5,10 @@ from itertools import groupby
 
 import pytest
 
-from rowkeep.operators.ordering import HOT_KEY_ROWS, KeyOrder, earliest_per_key, latest_per_key
+from rowkeep.operators.ordering import KeyOrder, earliest_per_key, latest_per_key
+from rowkeep.operators.skew import HOT_KEY_ROWS, HotKeys
 from rowkeep.session import from_records
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_of
 
 COLUMNS = "key STRING, at TIMESTAMP_NTZ, id BIGINT, value INT"
 
@@ -39,7 +40,9 @@ def test_neighbours_and_totals_are_exact(spark, configure, records, hot_rows):
 
     rows = from_records(spark, records, COLUMNS)
     order = KeyOrder.fit(rows, ["key"], ["at", "id"])
-    annotated = order.annotate(rows, previous=["id", "value"], following=["id"], totals={"number": "1", "total": "value"})
+    annotated = order.annotate(
+        rows, previous=["id", "value"], following=["id"], totals={"number": "1", "total": "value"}
+    )
 
     assert (order.slice_no is not None) == (hot_rows == 100)
     assert_rows(annotated, expected, *rows.columns, "previous.*", "following.id", "number", "total")
@@ -60,6 +63,21 @@ def test_an_order_over_the_whole_table(spark, configure):
 
 
 def test_first_and_last_rows_keep_their_nulls(spark):
-    rows = from_records(spark, [(1, 1, "a"), (1, 2, None), (None, 1, None), (None, 3, "b")], "key INT, at INT, value STRING")
+    rows = from_records(
+        spark, [(1, 1, "a"), (1, 2, None), (None, 1, None), (None, 3, "b")], "key INT, at INT, value STRING"
+    )
     assert_rows(latest_per_key(rows, ["key"], ["at"]), [(1, 2, None), (None, 3, "b")])
     assert_rows(earliest_per_key(rows, ["key"], ["at"]), [(1, 1, "a"), (None, 1, None)])
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_spreads_hot_keys_and_changes_no_row(spark, configure, how):
+    configure(HOT_KEY_ROWS, 100)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    many = spark.range(6000).selectExpr("CASE id % 3 WHEN 0 THEN 6 WHEN 1 THEN id END AS key", "id")
+    few = spark.range(3000).selectExpr("CAST(id div 2 AS INT) AS key", "id AS partner")
+    joined = HotKeys.find(many, ["key"]).join(many, few, how, scatter_by=["id"])
+    assert rows_of(joined) == rows_of(many.join(few, "key", how))
+    per_task = rows_of(joined, "spark_partition_id()")
+    assert max(per_task.values()) < per_task.total() / 4

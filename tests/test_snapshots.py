@@ -21,7 +21,13 @@ def copies(spark, **members):
 
 def test_leaving_and_returning_is_a_delete_and_an_insert(spark):
     changes = capture_changes(copies(spark, stays="AAAA", returns="A..A", changes=".AB."), ["name"], "copy")
-    expected = [("returns", 20, 2, "D"), ("returns", 40, 4, "I"), ("changes", 20, 2, "I"), ("changes", 30, 3, "U"), ("changes", 40, 4, "D")]
+    expected = [
+        ("returns", 20, 2, "D"),
+        ("returns", 40, 4, "I"),
+        ("changes", 20, 2, "I"),
+        ("changes", 30, 3, "U"),
+        ("changes", 40, 4, "D"),
+    ]
     assert_rows(changes, expected)
 
 
@@ -42,6 +48,13 @@ def test_a_late_copy_adds_and_removes_its_neighbours(spark, warehouse):
 
 def test_rows_join_the_version_in_force_and_are_never_lost(spark):
     versions = snapshot_versions(copies(spark, ann="A.AB"), ["name"], "copy")
-    expected = [("ann", 9, None), ("ann", 10, "A"), ("ann", 39, "A"), ("ann", 40, "B"), ("ann", None, None), (None, 40, None)]
+    expected = [
+        ("ann", 9, None),
+        ("ann", 10, "A"),
+        ("ann", 39, "A"),
+        ("ann", 40, "B"),
+        ("ann", None, None),
+        (None, 40, None),
+    ]
     visits = from_records(spark, [row[:2] for row in expected], "name STRING, day INT")
     assert_rows(join_as_of(visits, versions, ["name"], "day"), expected, "name", "day", "value")

@@ -16,7 +16,12 @@ from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.folders import drop_files, names_in
 
 FEED = FileFeed(
-    "shop", "items", path="in", layout=FileLayout(DELIMITED, ("id", "name")), keys=(KeyColumn("id", "int"),), archive_path="done"
+    "shop",
+    "items",
+    path="in",
+    layout=FileLayout(DELIMITED, ("id", "name")),
+    keys=(KeyColumn("id", "int"),),
+    archive_path="done",
 )
 
 
@@ -40,7 +45,9 @@ def assert_names(warehouse, expected):
 
 def test_files_merge_by_arrival_then_name_in_batches_of_one(warehouse, zone, tmp_path):
     drop_files(tmp_path / "in", {"z.txt": "id|name\n1|A"}, modified=100)
-    drop_files(tmp_path / "in", {"c[1].txt": "id|name\n1|D", "a.txt": "id|name\n1|B", "b b.TXT": "id|name\n1|C"}, modified=200)
+    drop_files(
+        tmp_path / "in", {"c[1].txt": "id|name\n1|D", "a.txt": "id|name\n1|B", "b b.TXT": "id|name\n1|C"}, modified=200
+    )
     drop_files(tmp_path / "in", {"_last.txt": "id|name\n1|A", "empty.txt": ""}, modified=300)
     files.drain_feed(warehouse, zone, FEED, max_files_per_trigger=1)
     assert_names(warehouse, "ABCDA")
@@ -78,11 +85,15 @@ def replay(spark, odd_dir):
 
 
 def test_a_repeated_batch_of_changes_adds_nothing(spark, odd_dir, replay, monkeypatch):
-    warehouse, claims = dataset.continued_warehouse(spark, odd_dir, "claim_history"), dataset.read_table(spark, odd_dir, "claims")
+    warehouse, claims = (
+        dataset.continued_warehouse(spark, odd_dir, "claim_history"), dataset.read_table(spark, odd_dir, "claims")
+    )
 
     def run():
         claim_changes = replay.stream().where("table_name = 'claims'")
-        changes.stream_to_history(warehouse.reopened(), dataset.CLAIMS, claim_changes, lambda: claims).awaitTermination()
+        changes.stream_to_history(
+            warehouse.reopened(), dataset.CLAIMS, claim_changes, lambda: claims
+        ).awaitTermination()
 
     fail_once_after(monkeypatch, LoadLog, "complete")
     with pytest.raises(StreamingQueryException):
@@ -102,7 +113,9 @@ def test_a_repeated_batch_of_changes_adds_nothing(spark, odd_dir, replay, monkey
     ],
     ids=["net", "volume"],
 )
-def test_aggregations_survive_a_failure_between_batches(warehouse, odd_dir, replay, monkeypatch, start, keys, statement):
+def test_aggregations_survive_a_failure_between_batches(
+    warehouse, odd_dir, replay, monkeypatch, start, keys, statement
+):
     upsert, calls = KeyedTable.upsert, iter([False, True, False, False])
 
     def upsert_and_fail_in_the_second_batch(table, rows):

@@ -21,7 +21,9 @@ CHANGE_COLUMNS = "change_version BIGINT, id INT, operation STRING, table_name ST
 def items(spark, rows, changed, columns="id INT, name STRING"):
     """A source table whose change of version n was committed on day n."""
     feed = [(*change, "items", datetime(2024, 1, 1) + timedelta(change[0])) for change in changed]
-    return ReplicatedTable("shop", "items", ("id",), from_records(spark, rows, columns), from_records(spark, feed, CHANGE_COLUMNS))
+    return ReplicatedTable(
+        "shop", "items", ("id",), from_records(spark, rows, columns), from_records(spark, feed, CHANGE_COLUMNS)
+    )
 
 
 @pytest.fixture
@@ -31,7 +33,9 @@ def first(spark):
 
 @pytest.fixture
 def later(spark):
-    return items(spark, [(1, "a"), (2, "x"), (4, "d")], [(1, 2, "U"), (2, 2, "U"), (2, 2, "U"), (3, 3, "D"), (9, 4, "I")])
+    return items(
+        spark, [(1, "a"), (2, "x"), (4, "d")], [(1, 2, "U"), (2, 2, "U"), (2, 2, "U"), (3, 3, "D"), (9, 4, "I")]
+    )
 
 
 def assert_both_states_are_kept(warehouse):
@@ -90,9 +94,19 @@ def test_a_new_source_column_is_refused_until_it_is_added(spark, warehouse, firs
 
 
 def test_catching_up_keeps_transactions_whole_and_resumes_from_the_log(spark, warehouse):
-    changed = [(1, 1, "I"), (2, 1, "U"), (2, 1, "U"), *((5, key, "I") for key in (2, 3, 4, 5)), (7, 5, "D"), (8, 6, "I")]
+    changed = [
+        (1, 1, "I"),
+        (2, 1, "U"),
+        (2, 1, "U"),
+        *((5, key, "I") for key in (2, 3, 4, 5)),
+        (7, 5, "D"),
+        (8, 6, "I"),
+    ]
     source = items(spark, [(key, "v") for key in (1, 2, 3, 4, 6)], changed)
-    assert list(islice(catch_up(warehouse, source, parts=4), 2)) == [CatchUpStep(1, 2, 2, 1, 1), CatchUpStep(5, 5, 4, 4, 3)]
+    assert list(islice(catch_up(warehouse, source, parts=4), 2)) == [
+        CatchUpStep(1, 2, 2, 1, 1),
+        CatchUpStep(5, 5, 4, 4, 3),
+    ]
     assert list(catch_up(warehouse.reopened(), source, parts=1)) == [CatchUpStep(7, 8, 2, 2, 1)]
     assert list(catch_up(warehouse, source, parts=4)) == []
     assert_rows(warehouse.history(FEED.history_name).read(), [(1,), (2,), (3,), (4,), (6,)], "id")

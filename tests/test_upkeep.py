@@ -51,7 +51,7 @@ def test_a_repaired_history_passes_the_audit_and_stays_as_it_is(warehouse):
 def test_an_unfinished_rewrite_never_shows(warehouse):
     history = dataset.claim_history(warehouse)
     before = everything(history)
-    with pytest.raises(ZeroDivisionError), history.upkeep() as load:
+    with pytest.raises(ZeroDivisionError), history.change() as load:
         history.rewrite(history.read().limit(0), load)
         raise ZeroDivisionError
     assert everything(history) == before
@@ -75,7 +75,7 @@ def test_archiving_puts_every_version_in_exactly_one_place(warehouse):
 def test_rolling_back_spares_whatever_this_library_committed(spark, odd_dir):
     warehouse = dataset.continued_warehouse(spark, odd_dir, "claim_history", "load_log")
     history = dataset.claim_history(warehouse)
-    with history.upkeep() as load:
+    with history.change() as load:
         streamed = history.merge(dataset.read_table(spark, odd_dir, "claims"), load).appended
     upkeep.roll_back_incomplete_loads(warehouse, dataset.CLAIMS)
     assert history.current().where(f"load_id = {load.id}").count() == streamed

@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from rowkeep import storage
-from rowkeep.session import from_records, run_together, scratch_folder, temporary_folder
+from rowkeep.session import run_together, scratch_folder, temporary_folder
 from rowkeep.warehouse import Feed, Registration, Warehouse
 from tests.support.compare import assert_rows
 
@@ -79,7 +79,12 @@ def test_only_complete_loads_move_the_resume_version(warehouse):
     with pytest.raises(ZeroDivisionError), log.load("db", "t", 300):
         raise ZeroDivisionError
     assert warehouse.reopened().log.resume_version("db", "t") == 0
-    expected = [(1, 0, "COMPLETE", True), (2, 150, "STARTED", None), (3, 200, "COMPLETE", True), (4, 300, "STARTED", None)]
+    expected = [
+        (1, 0, "COMPLETE", True),
+        (2, 150, "STARTED", None),
+        (3, 200, "COMPLETE", True),
+        (4, 300, "STARTED", None),
+    ]
     assert_rows(log.entries(), expected, "change_log_id", "change_version", "status", "ended_at >= started_at")
 
 

@@ -80,7 +80,9 @@ def test_faults(spark):
         "BAD_HEADER": xlsx([["id", None, "name"]]),
         "LONG_RECORD": xlsx([["id"], [1, ERROR]]),
     }
-    assert_rows(scan_workbooks(spark, contents).report(), [(name, name.split()[0]) for name in contents], "file_name", "fault")
+    assert_rows(
+        scan_workbooks(spark, contents).report(), [(name, name.split()[0]) for name in contents], "file_name", "fault"
+    )
 
 
 def compound_file(stream):
@@ -126,7 +128,10 @@ def xls():
 
 def xlsb():
     def records(*items):
-        return b"".join(bytes([code] if code < 128 else [code % 128 + 128, code // 128]) + bytes([len(data)]) + data for code, data in items)
+        return b"".join(
+            bytes([code] if code < 128 else [code % 128 + 128, code // 128]) + bytes([len(data)]) + data
+            for code, data in items
+        )
 
     def wide(text):
         return pack("<I", len(text)) + text.encode("utf-16-le")
@@ -137,10 +142,14 @@ def xlsb():
     return zipped(
         {
             "_rels/.rels": links(("officeDocument", "xl/workbook.bin")),
-            "xl/_rels/workbook.bin.rels": links(("worksheet", "sheet.bin"), ("styles", "styles.bin"), ("sharedStrings", "strings.bin")),
+            "xl/_rels/workbook.bin.rels": links(
+                ("worksheet", "sheet.bin"), ("styles", "styles.bin"), ("sharedStrings", "strings.bin")
+            ),
             "xl/workbook.bin": records((153, bytes(12)), (156, bytes(8) + wide("rId1") + wide("Data"))),
             "xl/strings.bin": records((19, b"\0" + wide("näm€"))),
-            "xl/styles.bin": records((44, pack("<H", 164) + wide("dd/mm/yy")), style(14), (617, bytes(4)), style(0), style(164)),
+            "xl/styles.bin": records(
+                (44, pack("<H", 164) + wide("dd/mm/yy")), style(14), (617, bytes(4)), style(0), style(164)
+            ),
             "xl/sheet.bin": records(
                 (145, b""),
                 (0, pack("<I13x", 0)),
@@ -160,10 +169,15 @@ def xlsb():
 
 
 def open_document(rows):
-    spaces = " ".join(f'xmlns:{short}="urn:oasis:names:tc:opendocument:xmlns:{name}:1.0"' for short, name in (("o", "office"), ("t", "table"), ("x", "text")))
+    spaces = " ".join(
+        f'xmlns:{short}="urn:oasis:names:tc:opendocument:xmlns:{name}:1.0"'
+        for short, name in (("o", "office"), ("t", "table"), ("x", "text"))
+    )
     spaces += ' xmlns:c="urn:org:documentfoundation:names:experimental:calc:xmlns:calcext:1.0"'
     second = '<t:table><t:table-row><t:table-cell o:value-type="float" o:value="9"/></t:table-row></t:table>'
-    return zipped({"content.xml": f"<o:document-content {spaces}><t:table>{rows}</t:table>{second}</o:document-content>"})
+    return zipped(
+        {"content.xml": f"<o:document-content {spaces}><t:table>{rows}</t:table>{second}</o:document-content>"}
+    )
 
 
 def ods():
@@ -195,7 +209,10 @@ def test_legacy_formats_give_the_same_text(build):
 @pytest.mark.parametrize("content", [xls(), xlsb(), ods(), xlsx([["id"], [1]])], ids=["xls", "xlsb", "ods", "xlsx"])
 def test_any_damage_raises_only_the_errors_that_mean_unreadable(content):
     for place in range(len(content)):
-        for damaged in (content[:place], *(content[:place] + byte + content[place + 1 :] for byte in (b"\0", b"\x0c", b"\x0e", b"\xff"))):
+        for damaged in (
+            content[:place],
+            *(content[:place] + byte + content[place + 1 :] for byte in (b"\0", b"\x0c", b"\x0e", b"\xff")),
+        ):
             try:
                 list(read_any_format(damaged))
             except DECODING_ERRORS:
