@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import astuple
+from dataclasses import astuple, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +25,7 @@ def load_table_first_time(spark: SparkSession, data_dir: str) -> DataFrame:
     address = TableAddress("", dataset.SOURCE_DATABASE, dataset.SOURCE_SCHEMA, "claims")
     if (claims := dataset.cataloged_tables(spark, data_dir)(address)) is None:
         raise LookupError(f"The catalog does not list {address}")
+    claims = replace(claims, keys=claims.keys or dataset.TRACKED_KEYS["claims"])
     warehouse = dataset.continued_warehouse(spark, data_dir, "data_sources")
     load_table(warehouse, claims, Route.HISTORY_ONLY, digest=DigestStyle.PLAIN)
     logged_version = warehouse.log.resume_version(claims.database, claims.name)

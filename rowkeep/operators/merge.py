@@ -141,9 +141,11 @@ def new_or_changed(batch: DataFrame, current: DataFrame, keys: Sequence[str]) ->
     return batch.alias("batch").join(stored.alias("stored"), F.expr(repeats), "left_anti")
 
 
-def superseded_versions(history: DataFrame, appended: DataFrame, keys: Sequence[str]) -> DataFrame:
+def superseded_versions(
+    history: DataFrame, appended: DataFrame, keys: Sequence[str], hot: HotKeys | None = None
+) -> DataFrame:
     """The `version_uid` of every current version that an appended row replaces."""
-    return lookup_current(history, appended, keys).select("version_uid")
+    return lookup_current(history, appended, keys, hot).select("version_uid")
 
 
 def expire_versions(history: DataFrame, expired: DataFrame) -> DataFrame:

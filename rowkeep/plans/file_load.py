@@ -76,6 +76,14 @@ def load_feed(warehouse: Warehouse, zone: LandingZone, feed: FileFeed, *, promot
     return result
 
 
+def new_files(warehouse: Warehouse, feed: FileFeed, listing: Listing) -> Listing:
+    """The listed files that no complete load has loaded or rejected."""
+    ledger = warehouse.file_ledger(feed.history_name)
+    if not ledger.may_have_rows():
+        return listing
+    return replace(listing, files=listing.files.join(ledger.read(), FILE_IDENTITY, "left_anti"))
+
+
 def commit_files(
     warehouse: Warehouse, feed: FileFeed, listing: Listing, order: Sequence[str] = BY_NAME, *, promote: bool = True
 ) -> LoadResult:
@@ -86,10 +94,8 @@ def commit_files(
     file is merged exactly once wherever a run stops.
     """
     [registration] = warehouse.registry.register(feed)
-    ledger = warehouse.file_ledger(feed.history_name)
-    ledger.create(_LEDGER_SCHEMA)
-    if ledger.may_have_rows():
-        listing = replace(listing, files=listing.files.join(ledger.read(), FILE_IDENTITY, "left_anti"))
+    warehouse.file_ledger(feed.history_name).create(_LEDGER_SCHEMA)
+    listing = new_files(warehouse, feed, listing)
     feed = provision_feed(warehouse, feed, listing)
 
     with warehouse.log.load(feed.vendor, feed.process) as load:

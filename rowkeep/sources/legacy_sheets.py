@@ -274,20 +274,25 @@ def _read_open_document(package: ZipFile) -> Iterator[SheetRow]:
             return
         if element.tag != f"{_TABLE}table-row":
             continue
-        cells, next_column = [], 0
-        for cell in element:
-            columns = range(
-                next_column, next_column := next_column + int(cell.get(f"{_TABLE}number-columns-repeated", 1))
-            )
-            for column in columns if cell.get(f"{_OFFICE}value-type") else ():
-                sheets.place_cell(cells, column, _open_document_value(cell))
-        row_nos = range(next_row, next_row := next_row + int(element.get(f"{_TABLE}number-rows-repeated", 1)))
-        element.clear()
+        cells, repeats = _open_document_cells(element), int(element.get(f"{_TABLE}number-rows-repeated", 1))
         if cells:
-            yield from ((row_no, cells) for row_no in row_nos)
+            yield from ((row_no, cells) for row_no in range(next_row, next_row + repeats))
+        next_row += repeats
+        element.clear()
     raise ValueError("The document has no sheet")
 
 
+def _open_document_cells(row: Element) -> list[str | None]:
+    cells, next_column = [], 0
+    for cell in row:
+        repeats = int(cell.get(f"{_TABLE}number-columns-repeated", 1))
+        if cell.get(f"{_OFFICE}value-type"):
+            for column in range(next_column, next_column + repeats):
+                sheets.place_cell(cells, column, _open_document_value(cell))
+        next_column += repeats
+    return cells
+
+
 def _open_document_value(cell: Element) -> str | None:
     match cell.get(_CALC_VALUE_TYPE) or cell.get(f"{_OFFICE}value-type"):
         case "error":

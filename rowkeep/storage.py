@@ -38,6 +38,11 @@ def folder_name(name: str) -> str:
     return re.sub(r"^_|[^A-Za-z0-9_-]", lambda found: f"~{ord(found[0]):x}~", name)
 
 
+def name_of_folder(folder: str) -> str:
+    """The name that `folder_name` turned into `folder`."""
+    return re.sub(r"~([0-9a-f]+)~", lambda found: chr(int(found[1], 16)), folder)
+
+
 def locate(uri: str) -> tuple[FileSystem, str]:
     """Split a qualified path into an Arrow file system, which tasks can use too, and a path on it."""
     parts = _URI.fullmatch(uri)

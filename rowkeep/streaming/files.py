@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowkeep import storage
-from rowkeep.plans.file_load import BY_ARRIVAL, FileFeed, commit_files, provision_feed, retire_files
+from rowkeep.plans.file_load import BY_ARRIVAL, FileFeed, commit_files, new_files, provision_feed, retire_files
 from rowkeep.session import LISTING_TASKS, cached, default_settings, parallelism
 from rowkeep.sources.landing import LandingZone, Listing
 from rowkeep.streaming import AVAILABLE_NOW, Trigger
 from rowkeep.warehouse import Warehouse
 
-_BINARY_FILE_COLUMNS = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_BINARY_FILE_COLUMNS = "path STRING, modificationTime TIMESTAMP_LTZ, length BIGINT, content BINARY"
 
 
 def stream_feed(
@@ -33,13 +33,13 @@ def stream_feed(
     A file arrives at its modification time, or at the `arrived_at` that `arrivals` gives for its `file_name`, where
     the transfer system keeps such a record.
 
-    Spark's file source announces new files, but breaks ties arbitrarily and passes over empty and hidden files. So a
-    batch loads every waiting file that arrived no later than the last one announced. The file ledger, which commits
-    with the history, keeps any of them from loading twice.
+    Spark's file source announces new files, but breaks ties arbitrarily, and passes over empty files, hidden files and
+    names that it has seen. So a batch loads every waiting file that arrived no later than the last one announced. The
+    file ledger, which commits with the history, keeps any of them from loading twice.
     """
 
     def load_batch(announced: DataFrame, batch_id: int) -> None:
-        listing = _list_arrivals(zone, feed, arrivals)
+        listing = _with_arrivals(zone.list(feed.path, feed.layout.extensions), arrivals)
         names = announced.selectExpr("substring_index(path, '/', -1) AS file_name")
         with cached(listing.files) as waiting:
             latest = waiting.join(names, "file_name", "left_semi").selectExpr("CAST(max(arrived_at) AS STRING)")
@@ -51,10 +51,7 @@ def stream_feed(
     folder = zone.uri(feed.path)
     filesystem, path = storage.locate(folder)
     filesystem.create_dir(path)
-    any_case = (
-        re.sub("[a-z]", lambda letter: f"[{letter[0]}{letter[0].upper()}]", end) for end in feed.layout.extensions
-    )
-    options = {"pathGlobFilter": f"*{{{','.join(any_case)}}}", "ignoreMissingFiles": "true"}
+    options = {"pathGlobFilter": _glob_ignoring_case(feed.layout.extensions), "ignoreMissingFiles": "true"}
     if max_files_per_trigger:
         options["maxFilesPerTrigger"] = str(max_files_per_trigger)
     paths = warehouse.spark.readStream.load(folder, "binaryFile", _BINARY_FILE_COLUMNS, **options).select("path")
@@ -74,26 +71,27 @@ def drain_feed(
     arrivals: DataFrame | None = None,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Run `stream_feed` until nothing waits, including empty and hidden files that no later file has drawn in."""
+    """Run `stream_feed` until nothing waits, including unannounced files that no later file has drawn in."""
     with default_settings(warehouse.spark, {LISTING_TASKS: str(parallelism(warehouse.spark))}):
         query = stream_feed(warehouse, zone, feed, arrivals=arrivals, max_files_per_trigger=max_files_per_trigger)
         query.awaitTermination()
-    left = (
-        file for file in storage.list_folder(zone.uri(feed.path)) if file.path.lower().endswith(feed.layout.extensions)
-    )
-    if any(file.size == 0 or file.base_name.startswith(("_", ".")) for file in left):
-        _load(warehouse, zone, feed, _list_arrivals(zone, feed, arrivals))
+    left = zone.list(feed.path, feed.layout.extensions)
+    if left.count and not new_files(warehouse, feed, left).files.isEmpty():
+        _load(warehouse, zone, feed, _with_arrivals(left, arrivals))
 
 
-def _list_arrivals(zone: LandingZone, feed: FileFeed, arrivals: DataFrame | None) -> Listing:
-    listing = zone.list(feed.path, feed.layout.extensions)
+def _with_arrivals(listing: Listing, arrivals: DataFrame | None) -> Listing:
     if arrivals is None:
         return listing
     recorded = arrivals.groupBy("file_name").agg(F.expr("max(arrived_at) AS recorded_at"))
     files = listing.files.join(recorded, "file_name", "left")
-    return replace(
-        listing, files=files.withColumn("arrived_at", F.expr("coalesce(recorded_at, arrived_at)")).drop("recorded_at")
-    )
+    files = files.withColumn("arrived_at", F.coalesce("recorded_at", "arrived_at")).drop("recorded_at")
+    return replace(listing, files=files)
+
+
+def _glob_ignoring_case(extensions: tuple[str, ...]) -> str:
+    endings = re.sub("[a-z]", lambda letter: f"[{letter[0]}{letter[0].upper()}]", ",".join(extensions))
+    return f"*{{{endings}}}"
 
 
 def _load(warehouse: Warehouse, zone: LandingZone, feed: FileFeed, listing: Listing) -> None:

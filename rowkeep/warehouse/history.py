@@ -1,14 +1,13 @@
 """A history table: every version of every record.
 
-A load writes only the versions that it adds and the ids of those that it replaces, so its cost follows the size of
-the change and not of the history. Readers apply the expiries to `is_current`. Both writes show when the load's log
-entry completes, and never before.
+A load writes only the versions that it adds and the ids of those that it replaces, however large the history is.
+Readers apply these expiries to `is_current`. Both writes show when the load's log entry completes, and never before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -18,14 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from rowkeep.functions.digests import DigestStyle
-from rowkeep.functions.sql import quoted
+from rowkeep.functions.sql import quoted, quoted_all
 from rowkeep.operators import merge
 from rowkeep.operators.columns import conform
 from rowkeep.operators.merge import SYSTEM_COLUMNS, RecordSpec
 from rowkeep.operators.ordering import KeyOrder, earliest_per_key
 from rowkeep.operators.skew import HotKeys
+from rowkeep.session import cached
 from rowkeep.warehouse.load_log import Load, LoadLog
-from rowkeep.warehouse.table import Table
+from rowkeep.warehouse.table import Part, Table
 
 _EXPIRIES_SCHEMA = StructType([SYSTEM_COLUMNS["version_uid"]])
 _OWN_DATABASE = "(history)"
@@ -124,15 +124,24 @@ class History:
         """
         spec = self.spec
         batch = self._as_batch(rows, spec, batch_order)
-        has_versions = self.may_have_versions()
-        if has_versions:
-            batch = merge.new_or_changed(batch, self.current(keys), spec.identity)
-        versions = merge.stamp_versions(batch, spec, load.id, data_source_id)
-        appended = self._versions.append(versions, load.id, rows_per_file)
-        if not (has_versions and appended.rows and spec.keys):
-            return MergeCounts(appended.rows)
-        # Expiries follow from the rows as written, so they agree with them even if the source has moved on.
-        return MergeCounts(appended.rows, self.expire(self.current(self._versions.read([appended])), load))
+
+        def append(new: DataFrame) -> Part:
+            versions = merge.stamp_versions(new, spec, load.id, data_source_id)
+            return self._versions.append(versions, load.id, rows_per_file)
+
+        if not self.may_have_versions():
+            return MergeCounts(append(batch).rows)
+        needed = dict.fromkeys([*spec.identity, *merge.VERSION_ORDER, "version_uid", "record_hash", "is_current"])
+        current = self.current(keys).selectExpr(*quoted_all(needed))
+        # A batch's keys have about as many current versions as it has rows. Keeping them saves a scan of the history.
+        with nullcontext() if keys is None else cached(current):
+            appended = append(merge.new_or_changed(batch, current, spec.identity))
+            if not (appended.rows and spec.keys):
+                return MergeCounts(appended.rows)
+            # Expiries follow from the rows as written, so they agree with them even if the source has moved on.
+            written = self._versions.read([appended])
+            replaced = merge.superseded_versions(current, written, spec.identity, self._crowded_keys)
+            return MergeCounts(appended.rows, self.expire(replaced, load))
 
     def expire(self, versions: DataFrame, load: Load) -> int:
         """Write `is_current` 0 for `versions`, which are current now, and count them."""

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rowkeep import storage
-from rowkeep.session import scratch_folder
+from rowkeep.session import from_records, scratch_folder
 from rowkeep.warehouse.history import History
 from rowkeep.warehouse.load_log import LoadLog
 from rowkeep.warehouse.registry import DataSources, Registry
@@ -31,6 +31,15 @@ class Warehouse:
         """The same warehouse as a new application would find it, with nothing held in memory."""
         return Warehouse(self.spark, self.root)
 
+    def tables(self) -> DataFrame:
+        """The `schema_name` (stg or psa) and `table_name` of every stage and history."""
+        names = [
+            (area, storage.name_of_folder(folder.base_name))
+            for area in ("stg", "psa")
+            for folder in storage.list_folder(f"{self.root}/{area}")
+        ]
+        return from_records(self.spark, names, "schema_name STRING, table_name STRING")
+
     def stage(self, name: str) -> Table:
         """A feed's latest extract. It shows as soon as it is written, since promotion has to read it."""
         return Table(self.spark, self._path("stg", name))

@@ -67,6 +67,13 @@ def test_a_running_stream_takes_files_with_any_name(warehouse, zone, tmp_path):
     assert_names(warehouse, "AB")
 
 
+def test_a_name_that_the_stream_has_seen_can_bring_a_new_file(warehouse, zone, tmp_path):
+    for modified, name in ((100, "A"), (200, "B")):
+        drop_files(tmp_path / "in", {"daily.txt": f"id|name\n1|{name}"}, modified)
+        files.drain_feed(warehouse, zone, FEED)
+    assert_names(warehouse, "AB")
+
+
 def test_a_repeated_batch_of_files_adds_nothing(warehouse, zone, tmp_path, monkeypatch):
     drop_files(tmp_path / "in", {"1.txt": "id|name\n1|A", "2.txt": "id|name\n1|B"}, modified=100)
     fail_once_after(monkeypatch, LoadLog, "complete")

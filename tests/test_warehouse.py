@@ -63,11 +63,13 @@ def test_one_load_changes_several_tables_together(spark, warehouse):
 @pytest.mark.parametrize("prefix", ["", "file:", "file://"])
 def test_any_table_name_and_root_will_do(spark, tmp_path, prefix):
     warehouse = Warehouse(spark, f"{prefix}{tmp_path}/with blank%20")
-    for number, name in enumerate(["../up", "a*[b]", "_x", "É:1"], 1):
+    names = ["../up", "a*[b]", "_x", "É:1", "~41~"]
+    for number, name in enumerate(names, 1):
         warehouse.stage(name).create(StructType.fromDDL("id BIGINT"))
         warehouse.stage(name).append(spark.range(number))
         assert warehouse.stage(name).read().count() == number
-    assert len(list((tmp_path / "with blank%20" / "stg").iterdir())) == 4
+    assert len(list((tmp_path / "with blank%20" / "stg").iterdir())) == len(names)
+    assert_rows(warehouse.tables(), [("stg", name) for name in names])
 
 
 def test_only_complete_loads_move_the_resume_version(warehouse):

@@ -208,6 +208,7 @@ def test_legacy_formats_give_the_same_text(build):
 
 @pytest.mark.parametrize("content", [xls(), xlsb(), ods(), xlsx([["id"], [1]])], ids=["xls", "xlsb", "ods", "xlsx"])
 def test_any_damage_raises_only_the_errors_that_mean_unreadable(content):
+    # The damage is made up for the test: every cut, and a few wrong values for every byte.
     for place in range(len(content)):
         for damaged in (
             content[:place],
