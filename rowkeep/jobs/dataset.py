@@ -220,10 +220,14 @@ def is_feed_file_sql(feed: FileFeed) -> str:
     return f"(folder = {literal(feed.path)} AND {has_extension_sql(feed.layout.kind)})"
 
 
+def feed_files(spark: SparkSession, data_dir: str, feed: FileFeed) -> DataFrame:
+    files = read_table(spark, data_dir, FILE_TABLES[feed.layout.kind])
+    return files.where(is_feed_file_sql(feed)).selectExpr("folder", "file_name", "content")
+
+
 def scan_feed(spark: SparkSession, data_dir: str, feed: FileFeed) -> FileScan:
     """Scan a feed's files straight from their table."""
-    files = read_table(spark, data_dir, FILE_TABLES[feed.layout.kind]).where(is_feed_file_sql(feed))
-    return scan_contents(files.selectExpr("folder", "file_name", "content"), feed.layout)
+    return scan_contents(feed_files(spark, data_dir, feed), feed.layout)
 
 
 def land_feeds(spark: SparkSession, data_dir: str, *feeds: FileFeed) -> ScratchLandingZone:

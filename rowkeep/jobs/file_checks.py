@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType
 
 from rowkeep.functions.parsing import parse_as
-from rowkeep.functions.sql import literal
 from rowkeep.jobs import dataset
 from rowkeep.jobs.nightly import nightly_config
 from rowkeep.operators import records
 from rowkeep.operators.audit import orphan_references
 from rowkeep.operators.profiling import discover_keys, profile_columns
 from rowkeep.plans.file_load import FileFeed
-from rowkeep.sources.files import SOURCE_FILE_NAME
+from rowkeep.session import from_records, run_together
+from rowkeep.sources.files import SOURCE_FILE_NAME, find_first_columns, scan_contents
+
+_FEED_COLUMNS = """
+    vendor STRING, process STRING, columns ARRAY<STRING>, keys ARRAY<STRUCT<name STRING, data_type STRING, length INT>>
+"""
 
 
 def validate_inbound_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,14 +80,16 @@ QUALIFY row_number() OVER deliveries > 1
 
 def describe_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column descriptors from which the tables of each nightly file feed are first created."""
+
+    def with_columns(feed: FileFeed) -> tuple:
+        scan = partial(scan_contents, layout=feed.layout)
+        columns = find_first_columns(dataset.feed_files(spark, data_dir, feed), scan) or None
+        keys = [(key.name, key.data_type, key.length) for key in feed.keys]
+        return feed.vendor.upper(), feed.process.upper(), columns, keys
+
     feeds = {feed.history_name: feed for feed in nightly_config(spark, data_dir).feeds if isinstance(feed, FileFeed)}
-    described = [
-        records.describe_file_columns(dataset.scan_feed(spark, data_dir, feed), feed.keys).selectExpr(
-            f"{literal(feed.vendor.upper())} AS vendor", f"{literal(feed.process.upper())} AS process", "*"
-        )
-        for feed in feeds.values()
-    ]
-    return reduce(DataFrame.union, described)
+    found = run_together(spark, [partial(with_columns, feed) for feed in feeds.values()])
+    return records.describe_file_columns(from_records(spark, found, _FEED_COLUMNS))
 
 
 def type_file_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowkeep.functions.parsing import matches_sql, parse_as
-from rowkeep.functions.sql import literal, literal_list, name_list, quoted, quoted_all
+from rowkeep.functions.sql import literal, name_list, quoted, quoted_all
 from rowkeep.functions.types import spark_type
 from rowkeep.operators.skew import HotKeys
 from rowkeep.session import materialize
@@ -148,32 +148,27 @@ def control_totals(scan: FileScan, label: str, count: str, amount: str, total_la
     )
 
 
-def describe_file_columns(scan: FileScan, keys: Sequence[KeyColumn]) -> DataFrame:
-    """The descriptors for a feed's tables, from the header of its first sound file by name.
+def describe_file_columns(feeds: DataFrame) -> DataFrame:
+    """The descriptors for the tables of file feeds, each a row with its `columns` and its configured `keys`.
 
-    The file name comes first. Nothing is inferred: only key columns have another type than `varchar`.
+    `keys` lists structs of `name`, `data_type` and `length`; any other columns are carried along. The file name comes
+    first. Nothing is inferred, so only key columns have another type than `varchar`.
     """
-    key_cases = " ".join(
-        f"WHEN {literal(key.name.lower())} THEN struct({literal(key.data_type)}, {key.length or 0}, {ordinal})"
-        for ordinal, key in enumerate(keys, 1)
-    )
-    text_column = "struct('varchar', 0, CAST(NULL AS INT))"
-    shape = f"CASE lower(column_name) {key_cases} ELSE {text_column} END" if keys else text_column
-    names = f"coalesce(header, array({literal_list(scan.layout.columns)}))"
+    carried = quoted_all(name for name in feeds.columns if name not in ("columns", "keys"))
+    names = f"array_prepend(columns, '{SOURCE_FILE_NAME.upper()}')"
+    key_ordinal = "nullif(array_position(transform(keys, key -> lower(key.name)), lower(column_name)), 0)"
     return (
-        scan.report()
-        .where("fault IS NULL")
-        .selectExpr(f"min_by({names}, file_name) AS names")
-        .selectExpr(f"posexplode(array_prepend(names, '{SOURCE_FILE_NAME.upper()}')) AS (position, column_name)")
-        .selectExpr("position + 1 AS column_id", "column_name", f"{shape} AS shape")
+        feeds.selectExpr(*carried, "keys", f"posexplode({names}) AS (position, column_name)")
+        .selectExpr("*", f"CAST({key_ordinal} AS INT) AS key_ordinal")
         .selectExpr(
-            "column_id",
+            *carried,
+            "position + 1 AS column_id",
             "column_name",
-            "shape.col1 AS data_type",
-            "shape.col2 AS max_length",
+            "coalesce(element_at(keys, key_ordinal).data_type, 'varchar') AS data_type",
+            "coalesce(element_at(keys, key_ordinal).length, 0) AS max_length",
             "0 AS num_precision",
             "0 AS num_scale",
-            "shape.col3 AS key_ordinal",
+            "key_ordinal",
         )
     )
 

@@ -31,10 +31,13 @@ def capture_changes(snapshots: DataFrame, keys: Sequence[str], copy: str) -> Dat
     Copies are numbered from 1, and each is compared with the one directly before it.
     """
     values = [name for name in snapshots.columns if name not in (*keys, copy)]
-    copies = KeyOrder([], [copy]).annotate(
-        snapshots.selectExpr(quoted(copy)).distinct(), following=[copy], totals={"change_version": "1"}
+    name = quoted(copy)
+    copies = (
+        snapshots.selectExpr(f"sort_array(collect_set({name})) AS copies")
+        .selectExpr("copies", f"posexplode(copies) AS (place, {name})")
+        .selectExpr(name, "place + 1L AS change_version", "get(copies, place + 1) AS _next_copy")
     )
-    numbered = snapshots.join(copies.withColumnRenamed("following", "_next_copy"), copy)
+    numbered = snapshots.join(copies, copy)
     compared = KeyOrder(keys, [copy]).annotate(
         numbered, previous=["change_version", *values], following=["change_version"]
     )
@@ -44,10 +47,9 @@ def capture_changes(snapshots: DataFrame, keys: Sequence[str], copy: str) -> Dat
         WHEN {_any_differs(values)} THEN 'U'
     END"""
     departure = "IF(_next_copy IS NOT NULL AND NOT following.change_version <=> change_version + 1, 'D', NULL)"
-    name = quoted(copy)
     events = f"""inline(array(
         struct({name}, change_version, {arrival} AS operation),
-        struct(_next_copy.{name} AS {name}, change_version + 1 AS change_version, {departure} AS operation)
+        struct(_next_copy AS {name}, change_version + 1 AS change_version, {departure} AS operation)
     ))"""
     return compared.selectExpr(*quoted_all(keys), events).where("operation IS NOT NULL")
 

@@ -18,7 +18,7 @@ from rowkeep.operators.ordering import KeyOrder
 from rowkeep.operators.records import KeyColumn, accepted_records, key_groups, rejected_records, with_valid_keys
 from rowkeep.plans.result import LoadResult
 from rowkeep.session import cached, run_together
-from rowkeep.sources.files import SOURCE_FILE_NAME, scan_listing
+from rowkeep.sources.files import SOURCE_FILE_NAME, find_first_columns, scan_listing
 from rowkeep.sources.landing import FILE_IDENTITY, LandingZone, Listing
 from rowkeep.sources.layout import FileLayout
 from rowkeep.warehouse import Feed, Load, MergeCounts, Warehouse
@@ -81,7 +81,7 @@ def new_files(warehouse: Warehouse, feed: FileFeed, listing: Listing) -> Listing
     ledger = warehouse.file_ledger(feed.history_name)
     if not ledger.may_have_rows():
         return listing
-    return replace(listing, files=listing.files.join(ledger.read(), FILE_IDENTITY, "left_anti"))
+    return listing.only(listing.files.join(ledger.read(), FILE_IDENTITY, "left_anti"))
 
 
 def commit_files(
@@ -144,8 +144,8 @@ def retire_files(warehouse: Warehouse, zone: LandingZone, feed: FileFeed, listin
     if feed.archive_path:
         places["fault IS NULL"] = feed.archive_path
     elif feed.delete_files:
-        zone.delete(replace(listing, files=done.where("fault IS NULL")))
-    zone.move(replace(listing, files=done), places)
+        zone.delete(listing.only(done.where("fault IS NULL")))
+    zone.move(listing.only(done), places)
 
 
 def provision_feed(warehouse: Warehouse, feed: FileFeed, listing: Listing | None = None) -> FileFeed:
@@ -157,7 +157,7 @@ def provision_feed(warehouse: Warehouse, feed: FileFeed, listing: Listing | None
     if not columns and history.exists():
         columns = tuple(history.spec.columns.names)
     if not columns and listing and listing.count:
-        columns = scan_listing(listing, feed.layout).first_columns()
+        columns = find_first_columns(listing.files, lambda files: scan_listing(listing.only(files), feed.layout))
     if not columns:
         return feed
 

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import logging
 from enum import Enum, auto
+from functools import partial
+
+from pyspark.sql import DataFrame
 
 from rowkeep.functions.digests import DigestStyle
 from rowkeep.operators.merge import RecordSpec
 from rowkeep.plans.result import LoadResult
 from rowkeep.session import cached
 from rowkeep.sources.tables import SourceTable
-from rowkeep.warehouse import Feed, Load, MergeCounts, Warehouse
+from rowkeep.warehouse import Feed, Load, MergeCounts, Registration, Warehouse
 
 _LOG = logging.getLogger(__name__)
 
@@ -49,24 +52,16 @@ def load_table(
     [registration] = warehouse.registry.register(feed)
 
     load = warehouse.log.start(source.database, source.name, source.current_version())
-    since = None if in_full else _version_to_resume_from(warehouse, source, load)
-    rows = source.extract(since)
+    starts_history = route != Route.STAGE_ONLY and not history.may_have_versions()
+    since = None if in_full or starts_history else _version_to_resume_from(warehouse, source, load)
+    rows, merged = source.extract(since), MergeCounts()
     if route == Route.HISTORY_ONLY:
-        settings = {"data_source_id": warehouse.data_sources.id_of(source.database), "rows_per_file": batch_size}
-        if since is None:
-            is_first_load = not history.may_have_versions() and bool(source.keys)
-            merged = history.merge(rows, load, **settings)
-            rows_read = merged.appended if is_first_load else rows.count()
-        else:
-            with cached(rows):
-                rows_read = rows.count()
-                merged = history.merge(rows, load, keys=rows, **settings) if rows_read else MergeCounts()
+        rows_read, merged = _merge_directly(warehouse, registration, rows, load, is_partial=since is not None)
     else:
         stage.truncate()
         rows_read = stage.append(rows).rows
-        merged = MergeCounts()
-        if route == Route.THROUGH_STAGE:
-            merged = promote_stage(warehouse, registration.logical_id, load, is_partial=since is not None)
+    if route == Route.THROUGH_STAGE:
+        merged = promote_stage(warehouse, registration.logical_id, load, is_partial=since is not None)
 
     if commit:
         warehouse.log.complete(load)
@@ -95,6 +90,21 @@ def can_resume(resume_version: int | None, min_valid_version: int) -> bool:
     return resume_version is not None and resume_version >= min_valid_version
 
 
+def _merge_directly(
+    warehouse: Warehouse, registration: Registration, rows: DataFrame, load: Load, *, is_partial: bool
+) -> tuple[int, MergeCounts]:
+    """Merge an extract without a stage, and count its rows. Only a partial extract is worth caching."""
+    history, source_id = warehouse.history(registration.history_name), warehouse.data_sources.id_of(load.database)
+    merge = partial(history.merge, rows, load, data_source_id=source_id, rows_per_file=registration.batch_size)
+    if is_partial:
+        with cached(rows):
+            count = rows.count()
+            return count, merge(keys=rows) if count else MergeCounts()
+    appends_every_row = bool(history.spec.keys) and not history.may_have_versions()
+    merged = merge()
+    return merged.appended if appends_every_row else rows.count(), merged
+
+
 def _version_to_resume_from(warehouse: Warehouse, source: SourceTable, load: Load) -> int | None:
     if load.change_version is None:
         return None

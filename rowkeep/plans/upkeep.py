@@ -19,9 +19,12 @@ from rowkeep.warehouse import Feed, History, Load, Warehouse
 
 
 def compact(history: History) -> None:
-    """Fold all loads and their expiries into one write, so that readers need no join and open fewer files."""
+    """Fold all loads and their expiries into one write, so that readers need no join and open fewer files.
+
+    Current versions end up together and in key order within each file, which lets scans skip the pages of the others.
+    """
     with history.change() as load:
-        history.rewrite(history.read(), load)
+        history.rewrite(history.read().sortWithinPartitions("is_current", *quoted_all(history.spec.identity)), load)
 
 
 def repair(history: History) -> None:

@@ -13,7 +13,6 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from dataclasses import replace
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -52,7 +51,7 @@ def listing_blocks(listing: Listing, layout: FileLayout) -> DataFrame:
     small = listing.spread(listing.files.where(f"size <= {limit}")).selectExpr("*", "0L AS start", "size AS stop")
     blocks = _whole_file_blocks(_with_content(small, listing.filesystem), layout)
     if listing.largest_bytes > limit:
-        large = replace(listing, files=listing.files.where(f"size > {limit}"))
+        large = listing.only(listing.files.where(f"size > {limit}"))
         blocks = blocks.unionByName(_large_file_blocks(large, layout))
     return blocks.drop("start", "stop")
 

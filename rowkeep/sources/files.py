@@ -14,9 +14,11 @@ and these facts about the whole file, which let every block be judged and bound
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowkeep.functions.parsing import matches_sql, without_null_markers_sql
 from rowkeep.functions.sql import literal, quoted, quoted_all
@@ -26,6 +28,7 @@ from rowkeep.sources.layout import DELIMITED, FileLayout
 
 SOURCE_FILE_NAME = "source_file_name"
 
+_FILES_TRIED_FIRST = 16
 _BLOCK_COLUMNS = ("rows", "rows_before", "is_first_block", "is_readable", "file_rows", "first_row", "widest")
 
 
@@ -95,11 +98,18 @@ class FileScan:
         )
 
     def first_columns(self) -> tuple[str, ...]:
-        """The columns of the first sound file by name that has any: its header, or `column_1` and so on."""
-        sound = self._judged().where("is_first_block AND fault IS NULL AND first_row IS NOT NULL")
-        first = sound.orderBy("file_name").select("first_row").first()
-        cells = first.first_row if first else []
-        return tuple(cells if self.layout.has_header else (f"column_{place}" for place in range(1, len(cells) + 1)))
+        """The columns of the first sound file by name, as its header spells them; none if there is no such file.
+
+        Without headers they are the layout's or, if it names none, `column_1` and so on for the first record found.
+        """
+        layout = self.layout
+        shows_columns = "true" if layout.columns else "first_row IS NOT NULL"
+        sound = self._judged().where(f"is_first_block AND fault IS NULL AND {shows_columns}")
+        if (first := sound.orderBy("file_name").select("first_row").first()) is None:
+            return ()
+        if layout.has_header:
+            return tuple(first.first_row)
+        return layout.columns or tuple(f"column_{place}" for place, _ in enumerate(first.first_row, 1))
 
     def _judged(self) -> DataFrame:
         """The blocks with `fault`, `records` and `column_nos`: for each field, its place among the feed's columns."""
@@ -142,3 +152,12 @@ def scan_listing(listing: Listing, layout: FileLayout) -> FileScan:
 def scan_folder(zone: LandingZone, folder: str, layout: FileLayout) -> FileScan:
     """Scan every file directly in `folder` that has one of the layout's extensions."""
     return scan_listing(zone.list(folder, layout.extensions), layout)
+
+
+def find_first_columns(files: DataFrame, scan: Callable[[DataFrame], FileScan]) -> tuple[str, ...]:
+    """`scan(files).first_columns()`, reading the whole feed only if none of its first few files is sound."""
+    first_names = [row.file_name for row in files.select("file_name").orderBy("file_name").take(_FILES_TRIED_FIRST)]
+    if not first_names:
+        return ()
+    is_early = F.col("file_name") <= first_names[-1]
+    return scan(files.where(is_early)).first_columns() or scan(files.where(~is_early)).first_columns()

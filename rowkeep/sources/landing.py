@@ -11,7 +11,7 @@ import math
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
@@ -30,7 +30,7 @@ _LISTING_COLUMNS = "path STRING, file_name STRING, size BIGINT, modified_ns BIGI
 _BYTES_PER_TASK = 32 << 20
 _FILES_PER_TASK = 2_000
 _BYTES_WORTH_A_TASK = 1 << 20
-_FILES_WORTH_A_TASK = 50
+_FILES_WORTH_A_TASK = 150
 
 
 @dataclass(frozen=True)
@@ -53,6 +53,10 @@ class Listing:
         useful = math.ceil(self.total_bytes / _BYTES_WORTH_A_TASK + self.count / _FILES_WORTH_A_TASK)
         return max(1, needed, min(useful, parallelism(self.files.sparkSession)))
 
+    def only(self, files: DataFrame) -> Listing:
+        """The listing of some of these files, or of all with other columns."""
+        return replace(self, files=files)
+
     def spread(self, files: DataFrame) -> DataFrame:
         """Share out rows that stand for some of these files."""
         return files.repartition(self.tasks)

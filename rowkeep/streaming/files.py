@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +44,7 @@ def stream_feed(
             latest = waiting.join(names, "file_name", "left_semi").selectExpr("CAST(max(arrived_at) AS STRING)")
             if until := latest.first()[0]:
                 due = waiting.where(f"arrived_at <= TIMESTAMP_NTZ '{until}'")
-                _load(warehouse, zone, feed, replace(listing, files=due))
+                _load(warehouse, zone, feed, listing.only(due))
 
     provision_feed(warehouse, feed)
     folder = zone.uri(feed.path)
@@ -86,7 +85,7 @@ def _with_arrivals(listing: Listing, arrivals: DataFrame | None) -> Listing:
     recorded = arrivals.groupBy("file_name").agg(F.expr("max(arrived_at) AS recorded_at"))
     files = listing.files.join(recorded, "file_name", "left")
     files = files.withColumn("arrived_at", F.coalesce("recorded_at", "arrived_at")).drop("recorded_at")
-    return replace(listing, files=files)
+    return listing.only(files)
 
 
 def _glob_ignoring_case(extensions: tuple[str, ...]) -> str:

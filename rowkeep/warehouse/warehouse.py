@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rowkeep import storage
+from rowkeep.functions.sql import quoted
 from rowkeep.session import from_records, scratch_folder
 from rowkeep.warehouse.history import History
 from rowkeep.warehouse.load_log import LoadLog
@@ -33,13 +34,15 @@ class Warehouse:
 
     def tables(self) -> DataFrame:
         """The `schema_name` (stg or psa) and `table_name` of every stage and history."""
-        names = [
-            (area, storage.name_of_folder(folder.base_name))
-            for area in ("stg", "psa")
-            for folder in storage.list_folder(f"{self.root}/{area}")
-        ]
+        names = [(area, name) for area in ("stg", "psa") for name in self._names(area)]
         return from_records(self.spark, names, "schema_name STRING, table_name STRING")
 
+    def create_views(self) -> None:
+        """Make every stage and history, as it is now, a temporary view of its own name for Spark SQL."""
+        for area, table in (("stg", self.stage), ("psa", self.history)):
+            for name in self._names(area):
+                table(name).read().createOrReplaceTempView(quoted(name))
+
     def stage(self, name: str) -> Table:
         """A feed's latest extract. It shows as soon as it is written, since promotion has to read it."""
         return Table(self.spark, self._path("stg", name))
@@ -67,6 +70,9 @@ class Warehouse:
         """The folder in which the stream `name` saves its progress."""
         return self._path("checkpoints", name)
 
+    def _names(self, area: str) -> list[str]:
+        return [storage.name_of_folder(folder.base_name) for folder in storage.list_folder(f"{self.root}/{area}")]
+
     def _committed_table(self, area: str, name: str) -> Table:
         return Table(self.spark, self._path(area, name), self.log.completed_ids)
 

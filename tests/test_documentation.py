@@ -13,6 +13,7 @@ def test_the_readme_example_runs(spark, odd_dir, tmp_path):
     exec(re.search(r"```python\n(.*?)```", (ROOT / "README.md").read_text(), re.DOTALL)[1], names)
     assert names["current_claims"].count() == names["claims"].count()
     assert names["every_fill"].count() == names["rejected_fills"].count() == 1
+    assert sum(claims for _, claims in names["by_status"].collect()) == names["claims"].count()
 
 
 def test_the_example_configuration_is_valid(spark):

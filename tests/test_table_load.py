@@ -72,6 +72,11 @@ def test_a_stage_can_be_promoted_later(warehouse, first, later):
     assert_both_states_are_kept(warehouse)
 
 
+def test_a_history_that_starts_after_staged_loads_gets_the_whole_table(warehouse, first, later):
+    load_table(warehouse, first, Route.STAGE_ONLY)
+    assert load_table(warehouse, later).merged == MergeCounts(3, 0)
+
+
 def test_changes_beyond_retention_force_a_full_load(warehouse, first, later):
     load_table(warehouse, first)
     assert load_table(warehouse, replace(later, retention=timedelta(days=7))).rows_read == 3
