@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from rowkeep.functions.sql import quoted
+from rowkeep.functions.sql import literal, quoted
 from rowkeep.functions.text import MICROSECONDS, text_sql
 
 
@@ -22,11 +22,13 @@ class DigestStyle(StrEnum):
     PLAIN joins the text forms with no separator and null as empty, like HASHBYTES over CONCAT in SQL Server. It
     cannot tell (1, 23) from (12, 3), or null from empty, and serves to continue histories that were made that way.
 
-    WIDE is PLAIN with the content in UTF-16, as SQL Server encodes it once a table has a Unicode column.
+    Both digest UTF-8, which SQL Server matches only for ASCII. The other two are PLAIN in its encodings: NARROW in
+    Windows-1252, its usual code page, and WIDE with the content in UTF-16, as for any table with a Unicode column.
     """
 
     FRAMED = "framed"
     PLAIN = "plain"
+    NARROW = "narrow"
     WIDE = "wide"
 
 
@@ -46,15 +48,30 @@ def digest_input(fields: Iterable[StructField], style: DigestStyle) -> str:
     return _framed(fields) if style == DigestStyle.FRAMED else _plain(fields)
 
 
-def record_uid(keys: Iterable[StructField], style: DigestStyle) -> Column:
-    """The digest of a row's key columns, as 40 hex digits. Keys are UTF-8 in every style."""
-    return F.expr(f"sha1({digest_input(keys, style)})")
+def _in_code_page(text: str) -> str:
+    """SQL for the Windows-1252 bytes of `text`, with `?` for any character that it lacks.
+
+    Spark encodes only Latin-1, which differs in the bytes 0x80 to 0x9F, so those characters are swapped first.
+    """
+    extra = bytes(range(0x80, 0xA0)).decode("cp1252", errors="ignore")
+    stand_ins = extra.encode("cp1252").decode("latin-1")
+    swapped = f"translate({text}, {literal(extra)}, {literal(stand_ins)})"
+    return rf"encode(regexp_replace({swapped}, r'[^\x00-\xFF]', '?'), 'ISO-8859-1')"
 
 
 def record_hash(columns: Iterable[StructField], style: DigestStyle) -> Column:
     """The digest of a row's content, as 40 hex digits."""
     text = digest_input(columns, style)
-    return F.expr(f"sha1(encode({text}, 'UTF-16LE'))" if style == DigestStyle.WIDE else f"sha1({text})")
+    if style == DigestStyle.NARROW:
+        text = _in_code_page(text)
+    elif style == DigestStyle.WIDE:
+        text = f"encode({text}, 'UTF-16LE')"
+    return F.expr(f"sha1({text})")
+
+
+def record_uid(keys: Iterable[StructField], style: DigestStyle) -> Column:
+    """The digest of a row's key columns, as 40 hex digits. Keys are never wide."""
+    return record_hash(keys, DigestStyle.PLAIN if style == DigestStyle.WIDE else style)
 
 
 def version_uid(keys: Iterable[StructField]) -> Column:

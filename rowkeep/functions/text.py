@@ -1,6 +1,7 @@
 """The text form of a value: what digests cover and what audits show.
 
-It matches what SQL Server prints for the same value, and depends on no session setting.
+It depends on no session setting. Integers, decimals, bits, dates, `datetime` values and row versions read as SQL Server
+prints them; floating-point numbers and `money` do not.
 """
 
 from __future__ import annotations

@@ -8,7 +8,7 @@ The source database `careplan` has the tracked tables `claims` and `claim_lines`
 from __future__ import annotations
 
 from datetime import datetime
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,6 +20,7 @@ from rowkeep.operators.merge import RecordSpec
 from rowkeep.operators.ordering import latest_per_key
 from rowkeep.operators.records import KeyColumn
 from rowkeep.plans.file_load import FileFeed
+from rowkeep.session import run_together
 from rowkeep.sources.files import FileScan, scan_contents
 from rowkeep.sources.landing import ScratchLandingZone
 from rowkeep.sources.layout import DELIMITED, WORKBOOK, FileLayout, has_extension_sql
@@ -233,7 +234,7 @@ def scan_feed(spark: SparkSession, data_dir: str, feed: FileFeed) -> FileScan:
 def land_feeds(spark: SparkSession, data_dir: str, *feeds: FileFeed) -> ScratchLandingZone:
     """A new landing zone with everything that was delivered to these feeds' folders."""
     zone = ScratchLandingZone(spark)
-    for kind in FILE_TABLES:
-        if folders := [feed.path for feed in feeds if feed.layout.kind == kind]:
-            zone.deliver(folder_files(spark, data_dir, kind, *folders))
+    folders = {kind: [feed.path for feed in feeds if feed.layout.kind == kind] for kind in FILE_TABLES}
+    deliveries = [folder_files(spark, data_dir, kind, *paths) for kind, paths in folders.items() if paths]
+    run_together(spark, [partial(zone.deliver, files) for files in deliveries])
     return zone

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from rowkeep.functions.digests import DigestStyle, digest_input
 from rowkeep.functions.sql import literal, name_list, quoted, quoted_all
@@ -63,7 +64,7 @@ def reconcile(
     )
     present = source.selectExpr(*quoted_all(keys), f"struct({name_list(values)}) AS _present")
 
-    def name_if_different(field) -> str:
+    def name_if_different(field: StructField) -> str:
         ours, theirs = f"_stored.{quoted(field.name)}", f"_present.{quoted(field.name)}"
         same_text = f"{text_sql(ours, field.dataType)} <=> {text_sql(theirs, field.dataType)}"
         return f"IF({ours} <=> {theirs} OR {same_text}, NULL, {literal(field.name)})"

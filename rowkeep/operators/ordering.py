@@ -50,6 +50,7 @@ class KeyOrder:
 
     keys: Sequence[str]
     order: Sequence[str]
+    is_hot: str = "false"
     slice_no: Column | None = None
 
     @classmethod
@@ -71,7 +72,7 @@ class KeyOrder:
         # The cuts enter the plan as a constant, so a task that runs again puts its rows in the same slices.
         cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(places.schema["place"].dataType)))
         rank = F.transform(F.array(place), lambda once: _count_at_or_below(cuts, once, max_cuts))[0]
-        return cls(keys, order, F.when(F.expr(hot.is_hot), rank + 1).otherwise(0))
+        return cls(keys, order, hot.is_hot, F.when(F.expr(hot.is_hot), rank + 1).otherwise(0))
 
     def annotate(
         self,
@@ -94,7 +95,7 @@ class KeyOrder:
 
         sliced = rows.withColumn("_slice", self.slice_no)
         within = sliced.selectExpr("*", *self._windows([*keys, "_slice"], previous, following, totals))
-        edges = self._edges(sliced.where("_slice > 0"), previous, following, totals)
+        edges = self._edges(sliced.where(self.is_hot), previous, following, totals)
         same_slice = " AND ".join(f"{name} <=> _edge.{name}" for name in quoted_all([*self.keys, "_slice"]))
         stitched = {name: F.expr(f"{quoted(name)} + coalesce(_edge.{quoted(name)}, 0)") for name in totals}
         for side, names in (("previous", previous), ("following", following)):

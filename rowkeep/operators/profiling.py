@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowkeep.functions.parsing import matches_sql
@@ -24,7 +24,7 @@ def profile_columns(records: DataFrame, columns: Sequence[str]) -> DataFrame:
         f"SELECT explode(array({literal_list(columns)})) AS column_name, CAST(NULL AS STRING) AS value, 0L AS copies"
     )
 
-    def copies(condition: str, name: str):
+    def copies(condition: str, name: str) -> Column:
         return F.expr(f"sum(IF({condition}, copies, 0)) AS {name}")
 
     # Grouping by value first spreads a column over all tasks, and tests each distinct value only once.

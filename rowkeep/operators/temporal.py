@@ -10,8 +10,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from rowkeep.functions.sql import literal, quoted, quoted_all
+from rowkeep.functions.sql import literal, name_list, quoted, quoted_all
 from rowkeep.functions.text import text_sql
 from rowkeep.operators.merge import VERSION_ORDER, RecordSpec
 from rowkeep.operators.ordering import KeyOrder, latest_per_key
@@ -46,7 +47,7 @@ def column_changes(history: DataFrame, spec: RecordSpec, carried: Sequence[str])
     order = KeyOrder.fit(history, spec.identity, VERSION_ORDER)
     compared = order.annotate(history, previous=[field.name for field in fields]).where("previous IS NOT NULL")
 
-    def change(field) -> str:
+    def change(field: StructField) -> str:
         old, new = f"previous.{quoted(field.name)}", quoted(field.name)
         texts = f"{text_sql(old, field.dataType)} AS old_value, {text_sql(new, field.dataType)} AS new_value"
         return f"IF({old} <=> {new}, NULL, struct({literal(field.name)} AS column_name, {texts}))"
@@ -58,23 +59,25 @@ def column_changes(history: DataFrame, spec: RecordSpec, carried: Sequence[str])
 def versions_per_load(history: DataFrame, log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each `load_id`: its `status` and `started_at`, `versions_added`, `keys_touched`, `new_keys` and
     how many of its versions are `still_current`."""
-    touches = history.groupBy(*quoted_all(keys), "load_id").agg(
-        F.expr("count(*) AS versions"), F.expr("count_if(is_current = 1) AS current_versions")
+    added = history.groupBy("load_id").agg(
+        F.expr("count(*) AS versions_added"),
+        F.expr(f"count(DISTINCT {name_list(keys)}) AS keys_touched"),
+        F.expr("count_if(is_current = 1) AS still_current"),
     )
-    # After that aggregation a key has one row per load at most, however many versions it has.
-    per_load = (
-        KeyOrder(keys, ["load_id"])
-        .annotate(touches, previous=["load_id"])
-        .groupBy("load_id")
-        .agg(
-            F.expr("sum(versions) AS versions_added"),
-            F.expr("count(*) AS keys_touched"),
-            F.expr("count_if(previous IS NULL) AS new_keys"),
-            F.expr("sum(current_versions) AS still_current"),
+    first_loads = history.groupBy(*quoted_all(keys)).agg(F.expr("min(load_id) AS load_id"))
+    return (
+        added.join(first_loads.groupBy("load_id").count(), "load_id", "left")
+        .join(log.selectExpr("change_log_id AS load_id", "status", "started_at"), "load_id", "left")
+        .selectExpr(
+            "load_id",
+            "status",
+            "started_at",
+            "versions_added",
+            "keys_touched",
+            "coalesce(count, 0) AS new_keys",
+            "still_current",
         )
     )
-    entries = log.selectExpr("change_log_id AS load_id", "status", "started_at")
-    return per_load.join(entries, "load_id", "left").select(*entries.columns, *per_load.columns[1:])
 
 
 def join_as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: str) -> DataFrame:

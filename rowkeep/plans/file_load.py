@@ -105,7 +105,9 @@ def commit_files(
         if promote and result.rows_read:
             merged, quarantined = promote_files(warehouse, feed, load, order, file_count=result.files_loaded)
             result = replace(result, merged=merged, rows_quarantined=quarantined)
-    _LOG.info("Loaded %s: %s", feed.path, result)
+    _LOG.info(
+        "Loaded %s (%d files, %d more rejected): %s", feed.path, result.files_loaded, result.files_rejected, result
+    )
     return result
 
 

@@ -16,3 +16,9 @@ class LoadResult:
     rows_quarantined: int = 0
     files_loaded: int = 0
     files_rejected: int = 0
+
+    def __str__(self) -> str:
+        return (
+            f"load {self.load.id} read {self.rows_read} rows, quarantined {self.rows_quarantined},"
+            f" appended {self.merged.appended} versions and expired {self.merged.expired}"
+        )

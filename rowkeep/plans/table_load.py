@@ -65,8 +65,9 @@ def load_table(
 
     if commit:
         warehouse.log.complete(load)
-    _LOG.info("Load %d read %d rows of %s since version %s: %s", load.id, rows_read, source.name, since, merged)
-    return LoadResult(load, registration, rows_read, merged)
+    result = LoadResult(load, registration, rows_read, merged)
+    _LOG.info("Loaded %s %s: %s", source.name, "in full" if since is None else f"since version {since}", result)
+    return result
 
 
 def promote_stage(warehouse: Warehouse, logical_id: int, load: Load, *, is_partial: bool = True) -> MergeCounts:

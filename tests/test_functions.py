@@ -68,6 +68,14 @@ def test_content_digests(spark):
     assert values(rows, record_hash(rows.schema, DigestStyle.FRAMED)) == [sha1(framed)]
 
 
+def test_narrow_digests_use_the_windows_code_page(spark):
+    text = "café – 5 € Ÿ ヌ \N{GRINNING FACE}"
+    rows = from_records(spark, [(text,)], "note STRING")
+    expected = [hashlib.sha1(text.encode("cp1252", errors="replace")).hexdigest()]
+    assert values(rows, record_hash(rows.schema, DigestStyle.NARROW)) == expected
+    assert values(rows, record_uid(rows.schema, DigestStyle.NARROW)) == expected
+
+
 @pytest.mark.parametrize(
     ("data_type", "length", "cases"),
     [
