@@ -102,11 +102,11 @@ def key_digest_collisions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def orphan_references(referring: DataFrame, reference: str, referred: DataFrame, key: str) -> DataFrame:
-    """Each `missing_id` that the column `reference` holds and the column `key` lacks, with its `referring_rows`."""
+def orphan_references(referring: DataFrame, foreign_key: str, referred: DataFrame, key: str) -> DataFrame:
+    """Each `missing_id` that the column `foreign_key` holds and the column `key` lacks, with its `referring_rows`."""
     wanted = (
-        referring.where(f"{quoted(reference)} IS NOT NULL")
-        .groupBy(F.expr(f"{quoted(reference)} AS missing_id"))
+        referring.where(f"{quoted(foreign_key)} IS NOT NULL")
+        .groupBy(F.expr(f"{quoted(foreign_key)} AS missing_id"))
         .agg(F.expr("count(*) AS referring_rows"))
     )
     return wanted.join(referred.selectExpr(f"{quoted(key)} AS missing_id").distinct(), "missing_id", "left_anti")

@@ -1,4 +1,4 @@
-"""Records from delimited files and workbooks: judge each file, then bind its fields to the feed's columns.
+"""Records from delimited files and workbooks: check each file, then bind its fields to the feed's columns.
 
 Both kinds are first read into blocks. A block is a row with the columns of its file and
 
@@ -6,7 +6,7 @@ Both kinds are first read into blocks. A block is a row with the columns of its
     rows_before     how many such rows the file has before them
     is_first_block  true for exactly one block of every file, also of an empty one
 
-and these facts about the whole file, which let every block be judged and bound where it is, with no shuffle:
+and these facts about the whole file, which let every block be checked and bound where it is, with no shuffle:
 
     is_readable, file_rows, first_row, widest (the most cells in a row)
 """
@@ -63,7 +63,7 @@ class FileScan:
             "is_reordered": "column_nos != sort_array(column_nos)",
         }
         return (
-            self._judged()
+            self._checked()
             .where("is_first_block")
             .selectExpr(
                 *quoted_all(name for name in self.blocks.columns if name not in _BLOCK_COLUMNS),
@@ -88,7 +88,7 @@ class FileScan:
         ]
         stands_for_empty_file = f"{keep_empty_files} AND records = 0 AND is_first_block"
         return (
-            self._judged()
+            self._checked()
             .where("fault IS NULL")
             .selectExpr("*", *places)
             .selectExpr("* EXCEPT (rows)", "posexplode_outer(IF(records > 0, rows, NULL)) AS (row_no, cells)")
@@ -104,14 +104,14 @@ class FileScan:
         """
         layout = self.layout
         shows_columns = "true" if layout.columns else "first_row IS NOT NULL"
-        sound = self._judged().where(f"is_first_block AND fault IS NULL AND {shows_columns}")
+        sound = self._checked().where(f"is_first_block AND fault IS NULL AND {shows_columns}")
         if (first := sound.orderBy("file_name").select("first_row").first()) is None:
             return ()
         if layout.has_header:
             return tuple(first.first_row)
         return layout.columns or tuple(f"column_{place}" for place, _ in enumerate(first.first_row, 1))
 
-    def _judged(self) -> DataFrame:
+    def _checked(self) -> DataFrame:
         """The blocks with `fault`, `records` and `column_nos`: for each field, its place among the feed's columns."""
         layout = self.layout
         if not layout.has_header:

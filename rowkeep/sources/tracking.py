@@ -19,6 +19,8 @@ from rowkeep.sources.tables import TableAddress, TableOpener, in_catalog_shape
 
 _LOG = logging.getLogger(__name__)
 
+_KEY_HASH = "_key_hash"
+
 
 class Tracking(Protocol):
     """How one kind of database tracks changed keys."""
@@ -40,6 +42,9 @@ class Tracking(Protocol):
     def copy_sql(self, columns: str, source: str, target: str) -> list[str]:
         """Statements that create `target` from `SELECT columns FROM source`."""
 
+    def hash_sql(self, columns: str) -> str | None:
+        """An integer that `columns` determine, to slice a table with no whole-number key; None if there is none."""
+
 
 class SqlServerTracking:
     """SQL Server's change tracking. The database must have it, and snapshot isolation, switched on."""
@@ -66,6 +71,9 @@ class SqlServerTracking:
     def copy_sql(self, columns: str, source: str, target: str) -> list[str]:
         return [f"SELECT {columns} INTO {target} FROM {source}"]
 
+    def hash_sql(self, columns: str) -> str | None:
+        return f"CHECKSUM({columns})"
+
     @staticmethod
     def _id(table: LiveTable) -> str:
         return "OBJECT_ID(N'" + table.sql.replace("'", "''") + "')"
@@ -120,6 +128,9 @@ class TriggerTracking:
         select = f"SELECT {columns} FROM {source}"
         return [f"CREATE TABLE {target} AS {select} WITH NO DATA", f"INSERT INTO {target} {select}"]
 
+    def hash_sql(self, columns: str) -> str | None:
+        return None
+
     @staticmethod
     def _feed(table: LiveTable) -> str:
         return table.connection.table_sql(table.schema_name, f"{table.name}_changes")
@@ -189,19 +200,30 @@ class LiveTable:
         return self.tracking.min_valid_version(self)
 
     def extract(self, since: int | None) -> DataFrame:
-        source, setup = f"{self.sql} present", self.tracking.consistent_reads
+        source = f"{self.sql} present"
         if since is not None:
             same_key = " AND ".join(f"present.{key} = changed.{key}" for key in self.keys_sql)
             source += f" JOIN {self.tracking.changed_keys_sql(self, since)} changed ON {same_key}"
-        split_by = split_columns(self.descriptors)
-        if not self.one_view:
-            rows = self.connection.read(f"(SELECT present.* FROM {source}) extracted", split_by, setup)
-            return in_catalog_shape(rows, self.descriptors)
+        rows = self._read_copy(source) if self.one_view else self._read_live(source)
+        return in_catalog_shape(rows, self.descriptors)
+
+    def _read_live(self, source: str) -> DataFrame:
+        """Slices follow the key alone. By any other column, an update could move a row into two of them."""
+        columns, split_by = "present.*", split_columns(self.descriptors)
+        if self.keys:
+            split_by = split_by[: len(self.keys)]
+            if key_hash := self.tracking.hash_sql(", ".join(f"present.{key}" for key in self.keys_sql)):
+                columns += f", {key_hash} AS {self.connection.name_sql(_KEY_HASH)}"
+                split_by.append(_KEY_HASH)
+        query = f"(SELECT {columns} FROM {source}) extracted"
+        return self.connection.read(query, split_by, self.tracking.consistent_reads)
+
+    def _read_copy(self, source: str) -> DataFrame:
         with self.connection.scratch_table(self.schema_name) as copy:
-            with self.connection.transaction(setup) as transaction:
+            with self.connection.transaction(self.tracking.consistent_reads) as transaction:
                 for statement in self.tracking.copy_sql("present.*", source, copy):
                     transaction.execute(statement)
-            return materialize(in_catalog_shape(self.connection.read(copy, split_by), self.descriptors))
+            return materialize(self.connection.read(copy, split_columns(self.descriptors)))
 
 
 def live_tables(connect: Callable[[TableAddress], Database], tracking: Tracking, one_view: bool = False) -> TableOpener:

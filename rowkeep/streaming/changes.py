@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -57,7 +58,14 @@ def stream_hourly_volume(
 
     To count a row once however late it is delivered again, the state remembers every distinct row.
     """
-    return stream_upserts(warehouse, name, hourly_volume(changes), ["table_name", "hour_start"], trigger)
+    volume = hourly_volume(changes.mapInArrow(_drop_nearby_repeats, changes.schema))
+    return stream_upserts(warehouse, name, volume, ["table_name", "hour_start"], trigger)
+
+
+def _drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's `distinct` has no step before its shuffle, so a flood of one row would all reach one task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
 
 class FeedReplay:

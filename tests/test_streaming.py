@@ -137,6 +137,17 @@ def test_aggregations_survive_a_failure_between_batches(
     assert_matches_sql(KeyedTable(warehouse.derived("result")).read(), odd_dir, statement)
 
 
+def test_a_flood_of_one_row_is_thinned_out_before_the_shuffle(spark, warehouse):
+    change = ["'t' AS table_name", "'U' AS operation", "TIMESTAMP_NTZ '2024-03-10 02:30:00' AS committed_at"]
+    replay = changes.FeedReplay(spark.range(90_000).selectExpr("least(id, 2) AS change_version", *change), deliveries=1)
+    replay.deliver()
+    query = changes.stream_hourly_volume(warehouse, "result", replay.stream())
+    query.awaitTermination()
+    assert_rows(KeyedTable(warehouse.derived("result")).read(), [("t", datetime(2024, 3, 10, 2), 3, 0, 3, 0, 2)])
+    operators = query.lastProgress.stateOperators
+    assert 0 < sum(state.customMetrics.get("numDroppedDuplicateRows", 0) for state in operators) < 1000
+
+
 def test_upserts_keep_the_newest_row_through_compaction(spark, warehouse, monkeypatch):
     monkeypatch.setattr(upserts, "_WRITES_BETWEEN_COMPACTIONS", 3)
     table, schema = KeyedTable(warehouse.derived("seen")), StructType.fromDDL("id INT, at TIMESTAMP_NTZ")
