@@ -66,10 +66,9 @@ def empty_dir(tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("empty"), odd_tables.build_empty())
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
+@pytest.fixture(params=odd_tables.TABLE_SETS)
 def data_dir(request, configure):
-    """Each set of tables in turn. The odd one also takes the paths for hot keys and for large files."""
-    if request.param == "odd":
-        configure("spark.rowkeep.hotKeyRows", 4)
-        configure("spark.rowkeep.files.blockBytes", 96)
+    """Each set of tables in turn."""
+    for key, value in odd_tables.TABLE_SETS[request.param].items():
+        configure(key, value)
     return request.getfixturevalue(f"{request.param}_dir")
