@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowkeep.llm import exact_dedup, line_dedup, mixing, pii
+from rowkeep.llm import exact_dedup, language, line_dedup, mixing, packing, pii, quality, tokens
 from rowkeep.llm.frames import save, text_of
-from rowkeep.llm.tables import read_table
+from rowkeep.llm.tables import in_fold, read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
+TOKENIZER_FILE = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 1
 
 COMMON_LINES_SQL = r"""
 WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents),
@@ -75,3 +80,30 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the largest id among those with the very same text, and how many these are."""
     docs = read_table(spark, sf_dir, "documents").withColumn("text_sha256", F.sha2(text_of("text"), 256))
     return exact_dedup.find_exact_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per piece of a document, its place in a training sequence of 4,096 tokens, and a checksum of its ids."""
+    pieces = pieces_of(read_table(spark, sf_dir, "documents"))
+    return packing.pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
+
+
+def pieces_of(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token pieces of `docs` with `ids_crc32`. The tokenizer's folder defaults to the variable TOKENIZER_DIR."""
+    path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}"
+    pieces = tokens.token_pieces(docs, path, piece_tokens=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its predicted language. A quarter of the documents is held out from learning."""
+    docs = read_table(spark, sf_dir, "documents").withColumn("held_out", in_fold(2, 4))
+    automata = language.learn_languages(docs.where("NOT held_out"))
+    return language.identify_languages(docs, automata).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, how likely it is to be labelled good. A third of the labels is held out from learning."""
+    docs = read_table(spark, sf_dir, "documents").withColumn("held_out", in_fold(1, 3))
+    forest = quality.learn_quality(docs, read_table(spark, sf_dir, "labels").where(~in_fold(1, 3)))
+    return quality.score_quality(docs, forest).select("doc_id", "held_out", "score", "predicted")
