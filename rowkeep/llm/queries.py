@@ -7,7 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowkeep.llm import exact_dedup, language, line_dedup, mixing, packing, pii, quality, tokens
+from rowkeep.llm import (
+    embedding_dedup,
+    exact_dedup,
+    language,
+    line_dedup,
+    mixing,
+    near_dedup,
+    packing,
+    pii,
+    quality,
+    substring_dedup,
+    tokens,
+)
 from rowkeep.llm.frames import save, text_of
 from rowkeep.llm.tables import in_fold, read_table
 
@@ -50,6 +62,31 @@ def common_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the bytes it loses to 100-byte strings that occur earlier, and a digest of the rest."""
+    cleaned = substring_dedup.remove_repeats(read_table(spark, sf_dir, "documents"), window_bytes=100)
+    removed = F.aggregate("removed_spans", F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    return cleaned.select(
+        "doc_id",
+        F.octet_length(text_of("text")).cast("long").alias("n_bytes"),
+        removed.cast("long").alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its class of near copies: five-word shingles that align with a similarity of 0.8 or more."""
+    docs = read_table(spark, sf_dir, "documents")
+    return near_dedup.find_near_copies(docs, shingle_words=5, threshold=0.8).select("doc_id", "class_id", "kept")
+
+
+def near_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per embedding, its links to others of its label at a cosine of 0.98 or more, and the component that they form."""
+    linked = embedding_dedup.find_near_vectors(read_table(spark, sf_dir, "embeddings"), threshold=0.98)
+    return linked.select("vec_id", "n_links", "component_id", "kept", "audited_recall")
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the words that a mix as large as the corpus takes of it, with sources weighted 5, 2, 1 in turn."""
     docs = read_table(spark, sf_dir, "documents")
