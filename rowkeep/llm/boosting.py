@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,13 +36,17 @@ class Forest:
 
 @dataclass(frozen=True)
 class Booster:
-    """How a forest is grown: by Newton steps on the logistic loss, over features binned at their quantiles."""
+    """How a forest is grown: by Newton steps on the logistic loss, over features binned at their quantiles.
+
+    Each tree sees only a random `feature_share` of the features, so that the forest does not lean on a single one.
+    """
 
     trees: int = 60
     depth: int = 4
     bins: int = 128
     learning_rate: float = 0.2
     ridge: float = 1.0
+    feature_share: float = 0.4
 
     def fit(self, rows: np.ndarray, classes: np.ndarray) -> Forest:
         """With no rows the forest predicts 0.5, and with one class only it predicts that class."""
@@ -56,13 +61,15 @@ class Booster:
             return forest
         edges = np.array([self._upper_edges(values) for values in rows.T])
         binned = np.array([np.searchsorted(own, values) for own, values in zip(edges, rows.T, strict=True)])
-        log_odds = np.full(len(rows), forest.prior)
+        log_odds, generator = np.full(len(rows), forest.prior), np.random.default_rng(0)
         for tree in range(self.trees):
             probability = _sigmoid(log_odds)
             gradient, curvature = classes - probability, probability * (1 - probability)
             places = np.zeros(len(rows), np.intp)
+            seen = generator.permutation(len(binned))[: math.ceil(self.feature_share * len(binned))]
             for width in (2**level for level in range(self.depth)):
-                feature, last_left = self._best_splits(binned, places, width, gradient, curvature)
+                choice, last_left = self._best_splits(binned[seen], places, width, gradient, curvature)
+                feature = seen[choice]
                 forest.features[tree, width - 1 : 2 * width - 1] = feature
                 forest.thresholds[tree, width - 1 : 2 * width - 1] = edges[feature, last_left]
                 places = 2 * places + (binned[feature[places], np.arange(len(rows))] > last_left[places])

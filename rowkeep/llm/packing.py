@@ -60,16 +60,35 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def fill_bins(lengths: Sequence[int], capacity: int) -> list[list[int]]:
-    """The indexes of `lengths`, divided into bins."""
-    return improve_by_swaps(best_fit_decreasing(lengths, capacity), lengths, capacity)
+def fill_bins(lengths: Sequence[int], capacity: int, restarts: int = 4) -> list[list[int]]:
+    """The indexes of `lengths`, divided into bins: best fit from the longest down, improved by swaps.
+
+    Where the search gets stuck with room for a whole bin to spare, the underfull bins and as many full ones are filled
+    anew in random order and searched again. The result is kept if it needs fewer bins.
+    """
+
+    def pack(items: Sequence[int]) -> list[list[int]]:
+        return improve_by_swaps(best_fit(items, lengths, capacity), lengths, capacity)
+
+    def room(members: Sequence[int]) -> int:
+        return max(capacity - sum(lengths[item] for item in members), 0)
+
+    bins, generator = pack(sorted(range(len(lengths)), key=lambda item: -lengths[item])), np.random.default_rng(0)
+    for _ in range(restarts):
+        if sum(map(room, bins)) < capacity:
+            break
+        generator.shuffle(bins)
+        bins.sort(key=room, reverse=True)
+        opened = bins[: 2 * sum(room(members) > 0 for members in bins)]
+        bins[: len(opened)] = min(opened, pack(generator.permutation(np.concatenate(opened)).tolist()), key=len)
+    return bins
 
 
-def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[list[int]]:
-    """Longest first, each item goes to the bin that it leaves with the least room."""
+def best_fit(items: Sequence[int], lengths: Sequence[int], capacity: int) -> list[list[int]]:
+    """Each item in turn goes to the bin that it leaves with the least room."""
     bins: list[list[int]] = []
     rooms: list[tuple[int, int]] = []
-    for item in sorted(range(len(lengths)), key=lambda item: -lengths[item]):
+    for item in items:
         place = bisect.bisect_left(rooms, (lengths[item], 0))
         room, number = rooms.pop(place) if place < len(rooms) else (capacity, len(bins))
         if number == len(bins):

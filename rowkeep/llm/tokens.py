@@ -22,7 +22,7 @@ _REMEMBERED_WORDS = 1 << 21
 
 _IS_LETTER = byte_class(string.ascii_letters)
 _IS_MARK = byte_class("!#$%&*,.:;?")
-_PROBE = " It's a  Café,\tisn't it?!\n\nYes: 12,345.6 $ (naïve) \r\n don't...end. "
+_PROBE = " It's a  Café,\tisn't it?!\n\nYes: 12,345.6 $ (naïve) \r\n don't...end. some thing in to , ! . . "
 
 
 def token_pieces(

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
 from rowkeep.llm import tokens
-from rowkeep.llm.packing import assemble_sequences, best_fit_decreasing, fill_bins, pack_pieces
+from rowkeep.llm.packing import assemble_sequences, best_fit, fill_bins, pack_pieces
 from tests.llm.support import assert_own_columns_kept, make_docs, prose, with_clashing_columns
 
 
@@ -17,6 +17,10 @@ def tokenizer_path(name="word_bpe_49k.json"):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def best_fit_decreasing(lengths, capacity):
+    return best_fit(sorted(range(len(lengths)), key=lambda item: -lengths[item]), lengths, capacity)
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 60), max_size=60))
 def test_bins_hold_every_item_once_and_are_no_more_than_best_fit_needs(lengths):
