@@ -98,7 +98,6 @@ def _file_feed(entry: Row) -> FileFeed:
         delimiter=entry.delimiter or FileLayout.delimiter,
         has_header=entry.first_row_header is not False,
         skip_rows=entry.skip_rows or 0,
-        legacy_formats=bool(entry.legacy_formats),
     )
     return FileFeed(
         entry.vendor,

@@ -25,7 +25,6 @@ class FileLayout:
         has_header: Whether the first row names the columns. If not, fields bind by position.
         skip_rows: If positive, that many lines or sheet rows before the header are dropped, empty or not. If
             negative, that many records at the end, such as a total.
-        legacy_formats: Whether to read xls, xlsb and OpenDocument workbooks rather than reject them.
     """
 
     kind: str
@@ -33,7 +32,6 @@ class FileLayout:
     delimiter: str = "|"
     has_header: bool = True
     skip_rows: int = 0
-    legacy_formats: bool = False
 
     def __post_init__(self) -> None:
         if self.kind not in EXTENSIONS:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
@@ -79,71 +78,6 @@ class SqlServerTracking:
         return "OBJECT_ID(N'" + table.sql.replace("'", "''") + "')"
 
 
-class TriggerTracking:
-    """Tracking by row triggers that write keys to a table beside the source, for Apache Derby and its SQL dialect."""
-
-    consistent_reads = "SET ISOLATION SERIALIZABLE"
-
-    def is_enabled(self, table: LiveTable) -> bool:
-        return bool(table.connection.describe(table.schema_name, f"{table.name}_changes"))
-
-    def enable(self, table: LiveTable) -> None:
-        database, feed = table.connection, self._feed(table)
-        key_columns = [column for column in table.descriptors if column.column_name in table.keys]
-        declared = ", ".join(
-            f"{database.name_sql(column.column_name)} {_declared_type(column)}" for column in key_columns
-        )
-        # Versions start at the clock and with a keyless row, so any logged before tracking was last off are invalid.
-        version = (
-            f"change_version BIGINT GENERATED ALWAYS AS IDENTITY (START WITH {time.time_ns() // 1000}) PRIMARY KEY"
-        )
-        statements = [
-            f"CREATE TABLE {feed} ({version}, operation CHAR(1), {declared})",
-            f"INSERT INTO {feed} (operation) VALUES (NULL)",
-        ]
-        for event, image in (("INSERT", "NEW"), ("UPDATE", "NEW"), ("DELETE", "OLD")):
-            trigger = database.table_sql(table.schema_name, f"{table.name}_track_{event.lower()}")
-            values = ", ".join(f"changed.{key}" for key in table.keys_sql)
-            statements.append(
-                f"CREATE TRIGGER {trigger} AFTER {event} ON {table.sql} REFERENCING {image} AS changed FOR EACH ROW"
-                f" INSERT INTO {feed} (operation, {', '.join(table.keys_sql)}) VALUES ('{event[0]}', {values})"
-            )
-        database.execute(*statements)
-
-    def current_version(self, table: LiveTable) -> int:
-        with table.connection.transaction() as transaction:
-            # The lock waits for open writers, so that no lower version can still commit after this one is taken.
-            transaction.execute(f"LOCK TABLE {self._feed(table)} IN SHARE MODE")
-            return transaction.query(f"SELECT MAX(change_version) FROM {self._feed(table)}")[0][0]
-
-    def min_valid_version(self, table: LiveTable) -> int:
-        return table.connection.query(f"SELECT MIN(change_version) FROM {self._feed(table)}")[0][0]
-
-    def changed_keys_sql(self, table: LiveTable, since: int) -> str:
-        return (
-            f"(SELECT DISTINCT {', '.join(table.keys_sql)} FROM {self._feed(table)} WHERE change_version > {since:d})"
-        )
-
-    def copy_sql(self, columns: str, source: str, target: str) -> list[str]:
-        select = f"SELECT {columns} FROM {source}"
-        return [f"CREATE TABLE {target} AS {select} WITH NO DATA", f"INSERT INTO {target} {select}"]
-
-    def hash_sql(self, columns: str) -> str | None:
-        return None
-
-    @staticmethod
-    def _feed(table: LiveTable) -> str:
-        return table.connection.table_sql(table.schema_name, f"{table.name}_changes")
-
-
-def _declared_type(column: Descriptor) -> str:
-    if column.data_type in ("char", "varchar"):
-        return f"{column.data_type}({column.max_length})"
-    if column.data_type in ("decimal", "numeric"):
-        return f"{column.data_type}({column.num_precision}, {column.num_scale})"
-    return column.data_type
-
-
 @dataclass(frozen=True)
 class LiveTable:
     """A `SourceTable` in a running database, which joins its changed keys to its rows itself.

@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 from rowkeep.session import parallelism
 from rowkeep.sources.landing import Listing
 from rowkeep.sources.layout import FileLayout
-from rowkeep.sources.legacy_sheets import read_any_format
 from rowkeep.sources.sheets import DECODING_ERRORS, read_xlsx
 
 _ROWS_PER_BLOCK = 20_000
@@ -57,11 +56,10 @@ def _decode(files: DataFrame, layout: FileLayout, source: str, fetch: Callable[.
     carried = [field for field in files.schema if field.name != "content"]
     carried_names = [field.name for field in carried]
     leading_rows = layout.leading_rows
-    read_sheet = read_any_format if layout.legacy_formats else read_xlsx
 
     def blocks_of(content: bytes) -> Iterator[dict]:
         try:
-            rows, is_readable = [cells for row_no, cells in read_sheet(content) if row_no > leading_rows], True
+            rows, is_readable = [cells for row_no, cells in read_xlsx(content) if row_no > leading_rows], True
         except DECODING_ERRORS:
             rows, is_readable = [], False
         facts = {

@@ -1,15 +1,13 @@
 from datetime import datetime
-from struct import pack
 
 import pytest
 
 from rowkeep.session import from_records
 from rowkeep.sources.files import scan_contents
 from rowkeep.sources.layout import WORKBOOK, FileLayout
-from rowkeep.sources.legacy_sheets import read_any_format
 from rowkeep.sources.sheets import DECODING_ERRORS, read_xlsx
 from tests.support.compare import assert_rows
-from tests.support.workbooks import ERROR, FORMATTED_BLANK, Raw, links, xlsx, zipped
+from tests.support.workbooks import ERROR, FORMATTED_BLANK, Raw, xlsx, zipped
 
 
 def scan_workbooks(spark, contents, **options):
@@ -75,7 +73,6 @@ def test_faults(spark):
     contents = {
         "UNREADABLE": xlsx([["id"]])[:-30],
         "UNREADABLE sheet": xlsx([], sheet_data="<row"),
-        "UNREADABLE legacy": open_document(""),
         "NO_HEADER": xlsx([[FORMATTED_BLANK]]),
         "BAD_HEADER": xlsx([["id", None, "name"]]),
         "LONG_RECORD": xlsx([["id"], [1, ERROR]]),
@@ -85,129 +82,18 @@ def test_faults(spark):
     )
 
 
-def compound_file(stream):
-    """A compound file that keeps a short stream in 64-byte sectors, stored back to front."""
-    pieces = [stream[start : start + 64].ljust(64, b"\0") for start in range(0, len(stream), 64)]
-    entries = [("Root Entry", 3, 4096), ("Workbook", len(pieces) - 1, len(stream))]
-    sectors = [
-        bytes.fromhex("d0cf11e0a1b11ae1") + pack("<22xH12x9i", 9, 1, 1, 0, 4096, 2, 1, -2, 0, 0),
-        pack("<11i", -3, -2, -2, *range(4, 11), -2),
-        b"".join(pack("<116siQ", name.encode("utf-16-le"), start, size) for name, start, size in entries),
-        pack(f"<{len(pieces)}i", -2, *range(len(pieces) - 1)),
-    ]
-    return b"".join(sector.ljust(512, b"\xff") for sector in sectors) + b"".join(pieces[::-1]).ljust(4096, b"\0")
-
-
-def xls():
-    def records(*items):
-        return b"".join(pack("<HH", code, len(data)) + data for code, data in items)
-
-    start, end = (0x0809, pack("<H14x", 0x0600)), (0x000A, b"")
-    book = records(
-        start,
-        (0x041E, pack("<HHB", 164, 8, 0) + b"dd/mm/yy"),
-        (0x00E0, pack("<HH16x", 0, 0)),
-        (0x00E0, pack("<HH16x", 0, 164)),
-        (0x00FC, pack("<IIHBH", 2, 2, 2, 8, 1) + b"id" + bytes(4) + pack("<HB", 4, 0) + b"n\xe4"),
-        (0x003C, b"\x01" + "m€".encode("utf-16-le")),
-    )
-    sheet = records(
-        start,
-        (0x00FD, pack("<3HI", 0, 0, 0, 0)),
-        (0x00FD, pack("<3HI", 0, 1, 0, 1)),
-        (0x00BD, pack("<HHHiHiH", 2, 0, 0, -1250 << 2 | 3, 1, 45352 << 2 | 2, 1)),
-        (0x027E, pack("<3HI", 2, 2, 0, 0x40440000)),
-        (0x0205, pack("<3HBB", 2, 4, 0, 1, 0)),
-        (0x0006, pack("<3HB5xH8x", 2, 5, 0, 0, 0xFFFF)),
-        (0x0207, pack("<HB", 4, 0) + b"a  b"),
-        (0x0205, pack("<3HBB", 2, 6, 0, 7, 1)),
-        end,
-    )
-    return compound_file(book + records((0x0085, pack("<I4x", len(book) + 16)), end) + sheet)
-
-
-def xlsb():
-    def records(*items):
-        return b"".join(
-            bytes([code] if code < 128 else [code % 128 + 128, code // 128]) + bytes([len(data)]) + data
-            for code, data in items
-        )
-
-    def wide(text):
-        return pack("<I", len(text)) + text.encode("utf-16-le")
-
-    def style(format_id):
-        return 47, pack("<HH12x", 0, format_id)
-
-    return zipped(
-        {
-            "_rels/.rels": links(("officeDocument", "xl/workbook.bin")),
-            "xl/_rels/workbook.bin.rels": links(
-                ("worksheet", "sheet.bin"), ("styles", "styles.bin"), ("sharedStrings", "strings.bin")
-            ),
-            "xl/workbook.bin": records((153, bytes(12)), (156, bytes(8) + wide("rId1") + wide("Data"))),
-            "xl/strings.bin": records((19, b"\0" + wide("näm€"))),
-            "xl/styles.bin": records(
-                (44, pack("<H", 164) + wide("dd/mm/yy")), style(14), (617, bytes(4)), style(0), style(164)
-            ),
-            "xl/sheet.bin": records(
-                (145, b""),
-                (0, pack("<I13x", 0)),
-                (6, bytes(8) + wide("id")),
-                (7, pack("<3I", 1, 0, 0)),
-                (0, pack("<I13x", 2)),
-                (5, pack("<IId", 0, 0, -12.5)),
-                (2, pack("<IIi", 1, 1, 45352 << 2 | 2)),
-                (9, pack("<IId6x", 2, 0, 40)),
-                (1, pack("<II", 3, 0)),
-                (4, pack("<IIB", 4, 0, 1)),
-                (8, pack("<II", 5, 0) + wide("a  b")),
-                (3, pack("<IIB", 6, 0, 7)),
-            ),
-        }
-    )
-
-
-def open_document(rows):
-    spaces = " ".join(
-        f'xmlns:{short}="urn:oasis:names:tc:opendocument:xmlns:{name}:1.0"'
-        for short, name in (("o", "office"), ("t", "table"), ("x", "text"))
-    )
-    spaces += ' xmlns:c="urn:org:documentfoundation:names:experimental:calc:xmlns:calcext:1.0"'
-    second = '<t:table><t:table-row><t:table-cell o:value-type="float" o:value="9"/></t:table-row></t:table>'
-    return zipped(
-        {"content.xml": f"<o:document-content {spaces}><t:table>{rows}</t:table>{second}</o:document-content>"}
-    )
+def test_older_workbook_formats_are_unreadable(spark):
+    # Only the outer shape of each format, made up for the test.
+    contents = {
+        "a.xls": bytes.fromhex("d0cf11e0a1b11ae1") + bytes(504),
+        "a.xlsb": zipped({"xl/workbook.bin": b"\x83\x01\x00"}),
+        "a.obf": zipped({"mimetype": "application/vnd.oasis.opendocument.spreadsheet", "content.xml": "<content/>"}),
+    }
+    assert_rows(scan_workbooks(spark, contents).report(), [("UNREADABLE",)] * 3, "fault")
 
 
-def ods():
-    return open_document("""
-        <t:table-header-rows><t:table-row>
-            <t:table-cell o:value-type="string"><x:p>id</x:p></t:table-cell>
-            <t:table-cell o:value-type="string"><x:p>nä<x:span>m</x:span>€</x:p></t:table-cell>
-            <t:table-cell t:number-columns-repeated="16382"/>
-        </t:table-row></t:table-header-rows>
-        <t:table-row/>
-        <t:table-row>
-            <t:table-cell o:value-type="currency" o:value="-12.50"/>
-            <t:table-cell o:value-type="date" o:date-value="2024-03-01"/>
-            <t:table-cell o:value-type="float" o:value="40"/><t:covered-table-cell/>
-            <t:table-cell o:value-type="boolean" o:boolean-value="true"/>
-            <t:table-cell o:value-type="string"><x:p>a<x:s x:c="2"/>b</x:p></t:table-cell>
-            <t:table-cell o:value-type="string" c:value-type="error"><x:p>#DIV/0!</x:p></t:table-cell>
-        </t:table-row>
-        <t:table-row t:number-rows-repeated="1048573"><t:table-cell t:number-columns-repeated="16384"/></t:table-row>
-    """)
-
-
-@pytest.mark.parametrize("build", [xls, xlsb, ods])
-def test_legacy_formats_give_the_same_text(build):
-    expected = [(1, ["id", "näm€"]), (3, ["-12.5", "2024-03-01 00:00:00", "40", None, "True", "a  b", None])]
-    assert list(read_any_format(build())) == expected
-
-
-@pytest.mark.parametrize("content", [xls(), xlsb(), ods(), xlsx([["id"], [1]])], ids=["xls", "xlsb", "ods", "xlsx"])
-def test_any_damage_raises_only_the_errors_that_mean_unreadable(content):
+def test_any_damage_raises_only_the_errors_that_mean_unreadable():
+    content = xlsx([["id"], [1]])
     # The damage is made up for the test: every cut, and a few wrong values for every byte.
     for place in range(len(content)):
         for damaged in (
@@ -215,6 +101,6 @@ def test_any_damage_raises_only_the_errors_that_mean_unreadable(content):
             *(content[:place] + byte + content[place + 1 :] for byte in (b"\0", b"\x0c", b"\x0e", b"\xff")),
         ):
             try:
-                list(read_any_format(damaged))
+                list(read_xlsx(damaged))
             except DECODING_ERRORS:
                 continue
