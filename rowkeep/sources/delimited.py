@@ -17,11 +17,13 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from rowkeep.functions.parsing import matches_sql
 from rowkeep.functions.sql import literal, quoted_all
-from rowkeep.session import parallelism
+from rowkeep.operators.sieve import broadcast_if_few
+from rowkeep.session import materialize, parallelism
 from rowkeep.sources.landing import Listing, write_out
 from rowkeep.sources.layout import FileLayout
 from rowkeep.sources.record_boundaries import QUOTED_BODY, closed_pattern, quote_pattern, record_ranges
@@ -61,27 +63,30 @@ def _block_bytes(files: DataFrame) -> int:
 
 
 def _whole_file_blocks(files: DataFrame, layout: FileLayout) -> DataFrame:
-    """One block for each row, whose `content` is a whole file with its byte order mark and banner lines."""
-    preamble = rf"\A\x{{FEFF}}?+(?:[^\n]*+\n?+){{{layout.leading_rows}}}"
-    return _parse(files, layout.delimiter, f"regexp_replace(CAST(content AS STRING), {literal(preamble)}, '')")
+    """One block for each row, whose `content` is a whole file with its byte order mark and banner lines.
+
+    These are cut off as bytes, as they are for large files, so a banner in another encoding does no harm.
+    """
+    preamble = literal(rf"\A(?:\xEF\xBB\xBF)?+(?:[^\n]*+\n?+){{{layout.leading_rows}}}")
+    head = "content" if layout.leading_rows else "substring(content, 1, 3)"
+    body = f"substring(content, length(regexp_extract(decode({head}, 'ISO-8859-1'), {preamble}, 0)) + 1)"
+    as_bytes = files.withColumn("content", F.col("content").cast("binary"))
+    return _parse(as_bytes.withColumn("content", F.expr(body)), layout.delimiter)
 
 
 def _large_file_blocks(listing: Listing, layout: FileLayout) -> DataFrame:
-    """Read each range of whole records twice: first to size up its file, and then for its rows.
+    """Parse each range of whole records once, into shared storage, and give it the facts about its whole file.
 
-    In between, a window runs over one small row per range.
+    Those come from a window over one small row per range.
     """
     block_bytes, file_columns = _block_bytes(listing.files), quoted_all(listing.files.columns)
     block_count = math.ceil(listing.total_bytes / block_bytes)
     tasks = max(listing.tasks, min(block_count, parallelism(listing.files.sparkSession)))
-
-    def read(ranges: DataFrame) -> DataFrame:
-        return _parse(_with_content(ranges.repartition(tasks), listing.filesystem), layout.delimiter)
-
-    sized_up = read(record_ranges(listing, layout, block_bytes, tasks)).selectExpr(
-        *file_columns,
+    ranges = record_ranges(listing, layout, block_bytes, tasks).repartition(tasks)
+    blocks = materialize(_parse(_with_content(ranges, listing.filesystem), layout.delimiter))
+    facts = blocks.selectExpr(
+        "path",
         "start",
-        "stop",
         """struct(
             bool_and(is_readable AND is_closed) OVER (PARTITION BY path) AS is_readable,
             start = min(start) OVER (PARTITION BY path) AS is_first_block,
@@ -91,7 +96,9 @@ def _large_file_blocks(listing: Listing, layout: FileLayout) -> DataFrame:
             max(widest) OVER (PARTITION BY path) AS widest
         ) AS file_facts""",
     )
-    return read(sized_up).selectExpr(*file_columns, "start", "stop", "rows", "file_facts.*")
+    # Every file here fills a block, so the files' last, partial blocks at most double their number.
+    with_facts = blocks.join(broadcast_if_few(facts, at_most=2 * block_count), ["path", "start"])
+    return with_facts.selectExpr(*file_columns, "start", "stop", "rows", "file_facts.*")
 
 
 def _with_content(ranges: DataFrame, filesystem: FileSystem) -> DataFrame:
@@ -112,14 +119,14 @@ def _with_content(ranges: DataFrame, filesystem: FileSystem) -> DataFrame:
     return ranges.mapInArrow(read, StructType([*ranges.schema, StructField("content", BinaryType())]))
 
 
-def _parse(pieces: DataFrame, delimiter: str, text: str = "CAST(content AS STRING)") -> DataFrame:
+def _parse(pieces: DataFrame, delimiter: str) -> DataFrame:
     """Turn each piece's `content` into a block, as if it were a file of its own."""
     carried = quoted_all(name for name in pieces.columns if name != "content")
     is_closed = f"""(NOT contains(text, '"') OR {matches_sql("text", closed_pattern(delimiter))})"""
     # Behind a generator the parse stays where it is; the optimizer would copy it into each later filter.
-    parsed = f"inline(array(struct({_rows_sql(delimiter)} AS rows, is_text AND {is_closed} AS is_readable)))"
+    parsed = f"inline(array(struct({_rows_sql(delimiter)} AS rows, is_valid_utf8(text) AND {is_closed} AS is_readable)))"
     return (
-        pieces.selectExpr(*carried, f"{text} AS text", "is_valid_utf8(CAST(content AS STRING)) AS is_text")
+        pieces.selectExpr(*carried, "CAST(content AS STRING) AS text")
         .selectExpr(*carried, parsed)
         .selectExpr(
             "*",
