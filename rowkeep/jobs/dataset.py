@@ -1,8 +1,9 @@
 """The health plan's tables and feeds.
 
 The source database `careplan` has the tracked tables `claims` and `claim_lines`, with their change feed in
-`tracked_changes`. Members arrive as monthly copies in `member_snapshots`, and vendors' files are kept whole in
-`inbound_files` and `inbound_workbooks`. The other tables are what the plan's earlier loads have left.
+`tracked_changes`; `claims_altered` is a later copy of the claims, with other columns. Members arrive as monthly copies
+in `member_snapshots`, and vendors' files are kept whole in `inbound_files` and `inbound_workbooks`. The other tables
+are what the plan's earlier loads have left.
 """
 
 from __future__ import annotations
@@ -45,6 +46,12 @@ TABLES = {
         committed_at TIMESTAMP_NTZ
     """,
     "claim_history": f"version_id BIGINT, load_id BIGINT, is_current INT, data_source_id BIGINT, {_CLAIM_COLUMNS}",
+    "claims_altered": """
+        claim_id BIGINT, member_id BIGINT, provider_id BIGINT, status STRING, denial_code STRING, is_electronic BOOLEAN,
+        charged_amt DECIMAL(18, 2), paid_amt DECIMAL(18, 2), service_date DATE, received_dt TIMESTAMP_NTZ,
+        closed_dt TIMESTAMP_NTZ, onset_dt STRING, note STRING, row_version BINARY, copay_amt DECIMAL(18, 2),
+        reviewed_dt TIMESTAMP_NTZ, load_id BIGINT, load_seq INT
+    """,
     "member_snapshots": """
         row_id BIGINT, snapshot_date DATE, member_id BIGINT, full_name STRING, birth_date DATE, plan_code STRING,
         region_code STRING, premium_amt DECIMAL(18, 2)

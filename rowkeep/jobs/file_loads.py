@@ -13,7 +13,7 @@ from rowkeep.sources.files import SOURCE_FILE_NAME, scan_folder
 from rowkeep.sources.landing import ScratchLandingZone
 from rowkeep.warehouse import Warehouse
 
-_ARRIVED_BEFORE_THE_STOP = "arrived_at < TIMESTAMP_NTZ '2024-03-15'"
+_ARRIVED_FOR_THE_FIRST_RUN = "arrived_at < TIMESTAMP_NTZ '2024-03-15'"
 
 
 def _scan(spark: SparkSession, data_dir: str, feed: FileFeed) -> DataFrame:
@@ -92,16 +92,16 @@ def resume_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     feed, zone, warehouse = dataset.BROKER_ENROLMENTS, ScratchLandingZone(spark), Warehouse.scratch(spark)
     files = dataset.folder_files(spark, data_dir, feed.layout.kind, feed.path)
-    zone.deliver(files.where(_ARRIVED_BEFORE_THE_STOP))
+    zone.deliver(files.where(_ARRIVED_FOR_THE_FIRST_RUN))
     first_run = commit_files(warehouse, feed, zone.list(feed.path, feed.layout.extensions))
-    zone.deliver(files.where(f"NOT {_ARRIVED_BEFORE_THE_STOP}"))
+    zone.deliver(files.where(f"NOT {_ARRIVED_FOR_THE_FIRST_RUN}"))
     load_feed(warehouse.reopened(), zone, feed)
 
     folders = {"LANDING": feed.path, "ARCHIVED": feed.archive_path, "REJECTED": feed.rejected_folder}
     places = [
         zone.list(folder).files.selectExpr("file_name", f"'{place}' AS place") for place, folder in folders.items()
     ]
-    loaded = warehouse.file_ledger(feed.history_name).read().where("fault IS NULL")
+    loaded = warehouse.file_ledger(feed.history_name).read().where("fault IS NULL AND NOT is_repeat")
     runs = loaded.selectExpr("file_name", f"IF(load_id = {first_run.load.id}, 1, 2) AS loaded_in_run")
     versions = warehouse.history(feed.history_name).read().groupBy(F.expr(f"{SOURCE_FILE_NAME} AS file_name")).count()
     return (
@@ -110,3 +110,19 @@ def resume_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(versions, "file_name", "left")
         .selectExpr("file_name", "place", "loaded_in_run", "coalesce(count, 0) AS versions_added")
     )
+
+
+def load_folder_left_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the bank's folder, which is never emptied, three times, and list each version with the run that added it.
+
+    Before the second and third run, all files are restored with new modification times. That must bring no old value
+    back: the second run loads only the files that have arrived since the first, and the third loads nothing.
+    """
+    feed, zone, warehouse = dataset.BANK_PAYMENTS, ScratchLandingZone(spark), Warehouse.scratch(spark)
+    files, load_ids = dataset.folder_files(spark, data_dir, feed.layout.kind, feed.path), []
+    for present in (files.where(_ARRIVED_FOR_THE_FIRST_RUN), files, files):
+        zone.deliver(present)
+        load_ids.append(load_feed(warehouse.reopened(), zone, feed).load.id)
+    key, *others = feed.layout.columns
+    run_no = F.array_position(F.lit(load_ids), F.col("load_id")).cast("int").alias("loaded_in_run")
+    return warehouse.history(feed.history_name).read().select(key, SOURCE_FILE_NAME, *others, run_no, "is_current")

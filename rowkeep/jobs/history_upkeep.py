@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rowkeep.functions.digests import DigestStyle, record_hash
 from rowkeep.jobs import dataset
 from rowkeep.jobs import sql_fragments as sql
+from rowkeep.operators.columns import normalize_columns
 from rowkeep.operators.repair import deleted_keys
-from rowkeep.operators.temporal import validity_periods
 from rowkeep.plans import upkeep
 from rowkeep.plans.table_load import Route, load_table
 from rowkeep.session import materialize
+from rowkeep.sources.tables import ReplicatedTable
+
+# A moment before the reporting cut-off, so that the state at it needs archived versions.
+AUDITED_MOMENT = datetime(2024, 3, 8)
+
+_PLACE = "IF(is_archived, 'ARCHIVE', 'HISTORY') AS place"
 
 
 def _flags_compared(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -114,14 +122,9 @@ FROM {sql.HASHED_HISTORY}
 def archive_expired_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the versions that were replaced before the reporting cut-off to the archive, and tell where each now is."""
     warehouse = dataset.continued_warehouse(spark, data_dir, "claim_history", "load_log")
-    history, log = dataset.claim_history(warehouse), warehouse.log.entries()
+    history = dataset.claim_history(warehouse)
     upkeep.archive_expired(warehouse, history, dataset.REPORTING_CUT_OFF)
-    columns = ["version_id", "claim_id", "load_id", "load_seq"]
-    archived = warehouse.archive(history.name).read().selectExpr(*columns, "'ARCHIVE' AS place")
-    everywhere = archived.union(history.read().selectExpr(*columns, "'HISTORY' AS place"))
-    return validity_periods(everywhere, log, ["claim_id"]).selectExpr(
-        "version_id", "claim_id", "load_id", "valid_to AS replaced_at", "place"
-    )
+    return history.validity_periods().selectExpr("version_id", "claim_id", "load_id", "valid_to AS replaced_at", _PLACE)
 
 
 VERSION_PLACES_SQL = f"""
@@ -131,6 +134,62 @@ FROM claim_history LEFT JOIN load_log ON load_id = change_log_id
 """
 
 
+def read_history_across_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive old versions, then rebuild the claims as known at a moment before the cut-off, from both tables."""
+    warehouse = dataset.continued_warehouse(spark, data_dir, "claim_history", "load_log")
+    upkeep.archive_expired(warehouse, dataset.claim_history(warehouse), dataset.REPORTING_CUT_OFF)
+    known = dataset.claim_history(warehouse.reopened()).as_of(AUDITED_MOMENT)
+    return dataset.published_claims(known, "version_id", "load_id", _PLACE)
+
+
+CLAIMS_ACROSS_ARCHIVE_SQL = f"""
+SELECT version_id, load_id, place, {sql.PUBLISHED_CLAIM}
+FROM claim_history JOIN ({VERSION_PLACES_SQL}) USING (version_id, claim_id, load_id)
+WHERE load_id IN (SELECT change_log_id FROM load_log WHERE started_at <= '{AUDITED_MOMENT}')
+QUALIFY lead(version_id) OVER {sql.IN_VERSION_ORDER} IS NULL
+"""
+
+
+def follow_added_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the later copy of the claims, which has gained and lost columns, and list every version afterwards.
+
+    Two of the added columns have the names of system columns, so the history calls them `source_load_id` and
+    `source_load_seq`. `stored_version_id` and `stored_load_id` are null for the versions that this load added.
+    """
+    warehouse = dataset.continued_warehouse(spark, data_dir, "claim_history")
+    old_columns, stage = dataset.table_schema("claims"), warehouse.stage(dataset.CLAIMS.stage_name)
+    stage.create(old_columns)
+    stage.append(dataset.read_table(spark, data_dir, "claims"))
+    rows = dataset.read_table(spark, data_dir, "claims_altered")
+    altered = ReplicatedTable(dataset.SOURCE_DATABASE, "claims", dataset.TRACKED_KEYS["claims"], rows)
+    load_table(warehouse, altered, Route.THROUGH_STAGE, follows_columns=True)
+
+    history = dataset.claim_history(warehouse)
+    origin = ("version_id AS stored_version_id", "IF(version_id IS NULL, NULL, load_id) AS stored_load_id", "is_current")
+    versions = history.read().selectExpr(*origin, *dict.fromkeys([*old_columns.names, *history.spec.columns.names]))
+    return normalize_columns(versions, row_versions=["row_version"])
+
+
+WIDENED_HISTORY_SQL = f"""
+WITH both_shapes AS (
+    SELECT *, {sql.plain_digest(sql.ALTERED_CLAIM_TEXTS.values())} AS record_hash FROM (
+        SELECT * FROM claim_history
+        UNION ALL BY NAME
+        SELECT * RENAME (load_id AS source_load_id, load_seq AS source_load_seq) FROM claims_altered
+    )
+),
+appended AS (
+    SELECT * FROM both_shapes ANTI JOIN (SELECT * FROM both_shapes WHERE is_current = 1) USING (claim_id, record_hash)
+    WHERE version_id IS NULL
+)
+SELECT version_id AS stored_version_id, load_id AS stored_load_id,
+       if(is_current = 1 AND claim_id IN (SELECT claim_id FROM appended), 0, coalesce(is_current, 1)) AS is_current,
+       {sql.PUBLISHED_CLAIM}, denial_code, copay_amt, {sql.millisecond_text("reviewed_dt")} AS reviewed_dt,
+       source_load_id, source_load_seq
+FROM (SELECT * FROM both_shapes WHERE version_id IS NOT NULL UNION ALL SELECT * FROM appended)
+"""
+
+
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the changed claims, fold the history and that load's expiries into one write, and size it by load."""
     warehouse = dataset.continued_warehouse(spark, data_dir, "claim_history", "load_log")

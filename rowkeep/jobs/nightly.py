@@ -3,17 +3,25 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowkeep.jobs import dataset
-from rowkeep.plans.config import LoadConfig, parse_config
+from rowkeep.plans.config import LoadConfig, Predecessor, parse_config
 from rowkeep.plans.configured_load import load_sources, summarize
-from rowkeep.plans.file_load import FileFeed
+from rowkeep.plans.file_load import FileFeed, load_feed
+from rowkeep.plans.table_load import Route, load_table
+from rowkeep.session import run_together, scratch_folder
+from rowkeep.sources.landing import ScratchLandingZone
 from rowkeep.warehouse import Warehouse
 
 NIGHTLY = "nightly"
 
+_RUN_OF_A_FILE = """CASE
+    WHEN arrived_at < TIMESTAMP_NTZ '2024-03-10' THEN 1 WHEN arrived_at < TIMESTAMP_NTZ '2024-03-20' THEN 2 ELSE 3
+END"""
+
 
 def nightly_config(spark: SparkSession, data_dir: str) -> LoadConfig:
     """The checked nightly configuration. File feeds that list no columns get the ones agreed with their vendor."""
@@ -38,7 +46,59 @@ def nightly_config(spark: SparkSession, data_dir: str) -> LoadConfig:
 
 def run_configured_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every table and feed of the nightly configuration into an empty warehouse; one summary row for each."""
-    config = nightly_config(spark, data_dir)
+    return _run(spark, data_dir, nightly_config(spark, data_dir)).drop("versions_added", "files_left")
+
+
+def continue_configured_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the nightly configuration on top of the earlier system's histories, log and registry; one row per feed.
+
+    Each table resumes where its last complete load stopped. The stored ids stay, and missing feeds are registered.
+    """
+    stored = {name: dataset.table_path(data_dir, name) for name in ("load_log", "table_registry", "data_sources")}
+    histories = {
+        dataset.CLAIMS.history_name: dataset.table_path(data_dir, "claim_history"),
+        dataset.CLAIM_LINES.history_name: _export_line_history(spark, data_dir),
+    }
+    config = replace(nightly_config(spark, data_dir), predecessor=Predecessor(**stored, histories=histories))
+    summary = _run(spark, data_dir, config)
+    return summary.select("vendor", "process", "rows_read", "versions_added", "versions", "current_versions")
+
+
+def _run(spark: SparkSession, data_dir: str, config: LoadConfig) -> DataFrame:
     zone = dataset.land_feeds(spark, data_dir, *(feed for feed in config.feeds if isinstance(feed, FileFeed)))
     warehouse = Warehouse.scratch(spark)
     return summarize(warehouse, load_sources(warehouse, config, dataset.cataloged_tables(spark, data_dir), zone))
+
+
+def _export_line_history(spark: SparkSession, data_dir: str) -> str:
+    """The earlier system left no history of the claim lines. It held, as current, those that have not changed since."""
+    lines = dataset.tracked_table(spark, data_dir, "claim_lines")
+    last = dataset.continued_warehouse(spark, data_dir, "load_log").log.last_complete(lines.database, lines.name)
+    settled = lines.rows.join(lines.extract(last and last.change_version), list(lines.keys), "left_anti")
+    stamps = ("monotonically_increasing_id() AS version_id", f"{last.id if last else 0}L AS load_id", "1 AS is_current")
+    path = scratch_folder(spark, "line_history")
+    settled.selectExpr(*stamps, "*").write.parquet(path)
+    return path
+
+
+def promote_after_stage_only_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a night without promotion between two ordinary ones, and size two histories after each of the runs.
+
+    The pharmacy's files arrive over all three runs, and the claims join in from the second. The third run must merge
+    what the second only staged.
+    """
+    feed, zone = dataset.PHARMACY_FILLS, ScratchLandingZone(spark)
+    warehouse = dataset.continued_warehouse(spark, data_dir, "claim_history", "load_log")
+    files, sizes = dataset.folder_files(spark, data_dir, feed.layout.kind, feed.path), []
+    for run_no, claims_route in enumerate((None, Route.STAGE_ONLY, Route.THROUGH_STAGE), 1):
+        warehouse = warehouse.reopened()
+        zone.deliver(files.where(f"{_RUN_OF_A_FILE} = {run_no}"))
+        loads = [partial(load_feed, warehouse, zone, feed, promote=claims_route != Route.STAGE_ONLY)]
+        if claims_route:
+            loads.append(partial(load_table, warehouse, dataset.tracked_table(spark, data_dir, "claims"), claims_route))
+        run_together(spark, loads)
+        for loaded in (dataset.CLAIMS, feed):
+            labels = (f"{run_no} AS run_no", f"'{loaded.process.upper()}' AS process")
+            versions = warehouse.history(loaded.history_name).read()
+            sizes.append(versions.selectExpr(*labels, "count(*) AS versions", "count_if(is_current = 1) AS current_versions"))
+    return reduce(DataFrame.union, sizes)

@@ -21,6 +21,12 @@ CLAIM_TEXTS = _texts(
     closed_dt=millisecond_text("closed_dt"),
     row_version="'0x' || hex(row_version)",
 )
+ALTERED_CLAIM_TEXTS = _texts(
+    "claim_id member_id provider_id status denial_code is_electronic charged_amt paid_amt service_date received_dt"
+    " closed_dt onset_dt note row_version copay_amt reviewed_dt source_load_id source_load_seq",
+    **CLAIM_TEXTS,
+    reviewed_dt=millisecond_text("reviewed_dt"),
+)
 LINE_TEXTS = _texts(
     "claim_id line_no provider_id service_code units charged_amt service_dt", service_dt=millisecond_text("service_dt")
 )

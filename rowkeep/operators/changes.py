@@ -12,7 +12,7 @@ from datetime import timedelta
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowkeep.functions.sql import name_list, quoted, quoted_all
@@ -113,13 +113,17 @@ def key_churn(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def hour_start() -> Column:
+    """The start of the clock hour of `committed_at`, whatever the session's time zone."""
+    midnight = "CAST(CAST(committed_at AS DATE) AS TIMESTAMP_NTZ)"
+    return F.expr(f"{midnight} + CAST(committed_at - {midnight} AS INTERVAL HOUR)")
+
+
 def hourly_volume(changes: DataFrame) -> DataFrame:
-    """Distinct changes per `table_name` and clock hour, by operation. `changes` may be a stream."""
-    hour_start = """CAST(CAST(committed_at AS DATE) AS TIMESTAMP_NTZ)
-        + CAST(committed_at - CAST(CAST(committed_at AS DATE) AS TIMESTAMP_NTZ) AS INTERVAL HOUR)"""
+    """Distinct changes per `table_name` and clock hour, by operation."""
     return (
         changes.distinct()
-        .groupBy("table_name", F.expr(f"{hour_start} AS hour_start"))
+        .groupBy("table_name", hour_start().alias("hour_start"))
         .agg(
             F.expr("count(*) AS changes"),
             F.expr("count_if(operation = 'I') AS inserts"),

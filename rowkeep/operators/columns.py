@@ -32,18 +32,27 @@ def normalize_columns(rows: DataFrame, row_versions: Collection[str] = ()) -> Da
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Fit `rows` to a table by column name, ignoring case.
 
-    Columns that `rows` lacks become null, and values bound for a text column take their text form. A column that
-    the table lacks is an error, since dropping it would lose data unnoticed.
+    Columns that `rows` lacks become null, and values bound for a text column take their text form. A row version in
+    text form goes back into a binary column as its bytes. A column that the table lacks is an error, since dropping it
+    would lose data unnoticed.
     """
     targets = {field.name.lower(): field.dataType for field in schema}
     if unknown := [name for name in rows.columns if name.lower() not in targets]:
         raise ValueError(f"The table has no columns {unknown}; it has {schema.names}")
-    texts = {
-        field.name: text_form(field)
-        for field in rows.schema
-        if targets[field.name.lower()] == T.StringType() != field.dataType
-    }
-    return (rows.withColumns(texts) if texts else rows).to(schema)
+    converted = {}
+    for field in rows.schema:
+        target, name = targets[field.name.lower()], quoted(field.name)
+        if target == T.StringType() != field.dataType:
+            converted[field.name] = text_form(field)
+        elif (field.dataType, target) == (T.StringType(), T.BinaryType()):
+            converted[field.name] = F.expr(f"to_binary(regexp_replace({name}, '^0x', ''), 'hex')")
+    return (rows.withColumns(converted) if converted else rows).to(schema)
+
+
+def as_stored(columns: T.StructType, stored: T.StructType) -> T.StructType:
+    """`columns`, each with the spelling and type that it has in `stored` if it is there."""
+    known = {field.name.lower(): field for field in stored}
+    return T.StructType([known.get(field.name.lower(), field) for field in columns])
 
 
 def coerce_datetimes(

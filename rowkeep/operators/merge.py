@@ -23,6 +23,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from rowkeep.functions.digests import DigestStyle, record_hash, record_uid, version_uid
 from rowkeep.functions.sql import name_list, quoted_all
 from rowkeep.operators.ordering import KeyOrder
+from rowkeep.operators.sieve import sieved_join
 from rowkeep.operators.skew import HotKeys
 
 SYSTEM_COLUMNS = StructType(
@@ -39,6 +40,21 @@ SYSTEM_COLUMNS = StructType(
 VERSION_ORDER = ("load_id", "load_seq")
 
 
+def stored_names(columns: Sequence[str]) -> dict[str, str]:
+    """What a history calls each source column: its own name, with `source_` in front if a system column has that."""
+    names, taken = {}, {*SYSTEM_COLUMNS.names, *map(str.lower, columns)}
+    for name in columns:
+        names[name] = name
+        while name.lower() in SYSTEM_COLUMNS.names and names[name].lower() in taken:
+            names[name] = f"source_{names[name]}"
+    return names
+
+
+def with_stored_names(rows: DataFrame) -> DataFrame:
+    renamed = {name: stored for name, stored in stored_names(rows.columns).items() if name != stored}
+    return rows.withColumnsRenamed(renamed) if renamed else rows
+
+
 @dataclass(frozen=True)
 class RecordSpec:
     """What a history keeps: the source columns in table order, their key, and how they are digested.
@@ -54,10 +70,17 @@ class RecordSpec:
         if unknown := [key for key in self.keys if key not in self.columns.names]:
             raise ValueError(f"Key columns {unknown} are not among {self.columns.names}")
         if taken := [name for name in self.columns.names if name.lower() in SYSTEM_COLUMNS.names]:
-            raise ValueError(f"Rename the source columns {taken}: histories use these names themselves")
+            raise ValueError(f"Histories use the names {taken} themselves; `RecordSpec.of_source` renames them")
         if not self.keys and self.digest != DigestStyle.FRAMED:
             raise ValueError("Records without a key are told apart by their digest, which must be framed")
 
+    @classmethod
+    def of_source(cls, columns: StructType, keys: Sequence[str], digest: DigestStyle = DigestStyle.FRAMED) -> RecordSpec:
+        """The spec for a source with any column names; see `stored_names`. Without a key, digests are always framed."""
+        names = stored_names(columns.names)
+        stored = StructType([StructField(names[field.name], field.dataType, True, field.metadata) for field in columns])
+        return cls(stored, tuple(names.get(key, key) for key in keys), digest if keys else DigestStyle.FRAMED)
+
     @property
     def key_fields(self) -> list[StructField]:
         """The key columns in table order, which is the order that digests use."""
@@ -119,15 +142,20 @@ def current_rows(history: DataFrame) -> DataFrame:
     return history.where("is_current = 1")
 
 
-def lookup_current(history: DataFrame, batch: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
-    """The current versions of the keys in `batch`. A small batch thus keeps a large history out of every shuffle.
+def lookup_current(
+    history: DataFrame, batch: DataFrame, keys: Sequence[str], hot: HotKeys | None = None, at_most: int | None = None
+) -> DataFrame:
+    """The current versions of the keys in `batch`. If it is known to have `at_most` so many rows, no others are shuffled.
 
     Only a damaged history has many current versions of one key; `hot` names such keys.
     """
-    current, wanted = current_rows(history), batch.selectExpr(*quoted_all(keys))
-    if hot and hot.rows:
-        return hot.join(current, wanted, "left_semi", scatter_by=VERSION_ORDER)
-    return current.join(wanted, list(keys), "left_semi")
+
+    def join(current: DataFrame, wanted: DataFrame) -> DataFrame:
+        if hot and hot.rows:
+            return hot.join(current, wanted, "left_semi", scatter_by=VERSION_ORDER)
+        return current.join(wanted, list(keys), "left_semi")
+
+    return sieved_join(current_rows(history), batch.selectExpr(*quoted_all(keys)), at_most, join, keeps_others=False)
 
 
 def new_or_changed(batch: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -142,17 +170,29 @@ def new_or_changed(batch: DataFrame, current: DataFrame, keys: Sequence[str]) ->
 
 
 def superseded_versions(
-    history: DataFrame, appended: DataFrame, keys: Sequence[str], hot: HotKeys | None = None
+    history: DataFrame, appended: DataFrame, keys: Sequence[str], hot: HotKeys | None = None, at_most: int | None = None
 ) -> DataFrame:
     """The `version_uid` of every current version that an appended row replaces."""
-    return lookup_current(history, appended, keys, hot).select("version_uid")
+    return lookup_current(history, appended, keys, hot, at_most).select("version_uid")
+
+
+def expire_versions(history: DataFrame, expired: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Set `is_current` to 0 on the versions that `expired` names in `version_uid`, once each and `at_most` so many."""
+
+    def join(versions: DataFrame, ids: DataFrame) -> DataFrame:
+        marked = versions.join(ids.toDF("_expired_uid"), F.expr("version_uid = _expired_uid"), "left")
+        return marked.withColumn("is_current", F.expr("IF(_expired_uid IS NULL, is_current, 0)")).drop("_expired_uid")
+
+    return sieved_join(history, expired.select("version_uid"), at_most, join, keeps_others=True)
+
+
+def without_versions(history: DataFrame, expired: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Leave out the versions that `expired` names in `version_uid`."""
 
+    def join(versions: DataFrame, ids: DataFrame) -> DataFrame:
+        return versions.join(ids, "version_uid", "left_anti")
 
-def expire_versions(history: DataFrame, expired: DataFrame) -> DataFrame:
-    """Set `is_current` to 0 on the versions that `expired` names, once each, in `version_uid`."""
-    marks = expired.selectExpr("version_uid AS _expired_uid")
-    marked = history.join(marks, F.expr("version_uid = _expired_uid"), "left")
-    return marked.withColumn("is_current", F.expr("IF(_expired_uid IS NULL, is_current, 0)")).drop("_expired_uid")
+    return sieved_join(history, expired.select("version_uid"), at_most, join, keeps_others=True)
 
 
 def merge_history(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rowkeep.functions.parsing import matches_sql
 from rowkeep.functions.sql import literal, literal_list, quoted, quoted_all
+from rowkeep.session import cached, from_records
 
 
 def profile_columns(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -50,37 +51,29 @@ def discover_keys(
 ) -> DataFrame:
     """The smallest column sets with at least `min_percent` as many distinct values as there are distinct records.
 
-    Gives `key_columns`, `width`, `combinations` and `distinct_records`. Every set of up to `max_width` columns is
-    counted exactly, so give a width for feeds with many columns.
+    Gives `key_columns`, `width`, `combinations` and `distinct_records`. The distinct records are counted exactly, one
+    width after the other, and no set is tried that contains a key already found. Give a `max_width` for wide feeds.
     """
-    widths = sorted({*range(1, (max_width or len(columns)) + 1), len(columns)})
-    candidates = [quoted_all(subset) for width in widths for subset in combinations(columns, width)]
-    # A set is identified by its grouping id: one bit per column, the last column lowest, set if it is left out.
-    counts = (
-        records.selectExpr(*quoted_all(columns))
-        .groupingSets(candidates, *quoted_all(columns))
-        .agg(F.expr("grouping_id() AS _left_out"))
-        .groupBy(F.expr("_left_out AS left_out"))
-        .agg(F.expr("count(*) AS combinations"))
-    )
-    names = (
-        f"IF(getbit(left_out, {bit}) = 0, {literal(name)}, NULL)"
-        for bit, name in zip(range(len(columns))[::-1], columns, strict=True)
-    )
-    is_subset = "other.left_out != one.left_out AND other.left_out & one.left_out = one.left_out"
-    return (
-        counts.selectExpr(
-            "collect_list(struct(left_out, combinations)) AS sets", "max(combinations) AS distinct_records"
-        )
-        .selectExpr(
-            f"filter(sets, one -> one.combinations * 100 >= distinct_records * {min_percent}) AS sets",
-            "distinct_records",
-        )
-        .selectExpr(f"inline(filter(sets, one -> NOT exists(sets, other -> {is_subset})))", "distinct_records")
-        .selectExpr(
-            f"concat_ws(',', {', '.join(names)}) AS key_columns",
-            f"{len(columns)} - bit_count(left_out) AS width",
-            "combinations",
-            "distinct_records",
-        )
-    )
+    spark, keys = records.sparkSession, {}
+    with cached(records.selectExpr(*quoted_all(columns)).distinct()) as distinct:
+        total = distinct.count()
+        for width in range(1, (max_width or len(columns)) + 1):
+            candidates = [subset for subset in combinations(columns, width) if not any(set(key) <= set(subset) for key in keys)]
+            if not (total and candidates):
+                break
+            counts = _combination_counts(distinct, candidates)
+            keys |= {key: count for key, count in counts.items() if 100 * count >= min_percent * total}
+    if total and not keys:
+        keys[tuple(columns)] = total
+    found = [(",".join(key), len(key), count, total) for key, count in keys.items()]
+    return from_records(spark, found, "key_columns STRING, width INT, combinations BIGINT, distinct_records BIGINT")
+
+
+def _combination_counts(records: DataFrame, candidates: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], int]:
+    """The distinct values of each column set, in one pass."""
+    used = [name for name in records.columns if any(name in subset for subset in candidates)]
+    # A set's grouping id has one bit per column, the last column lowest, which is set if the column is left out.
+    by_id = {sum(1 << bit for bit, name in enumerate(reversed(used)) if name not in subset): subset for subset in candidates}
+    grouped = records.groupingSets([quoted_all(subset) for subset in candidates], *quoted_all(used))
+    counts = grouped.agg(F.expr("grouping_id() AS _set")).groupBy("_set").agg(F.expr("count(*)"))
+    return {by_id[set_id]: count for set_id, count in counts.collect()}

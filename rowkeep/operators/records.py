@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowkeep.functions.digests import DigestStyle, record_hash
 from rowkeep.functions.parsing import matches_sql, parse_as
 from rowkeep.functions.sql import literal, name_list, quoted, quoted_all
 from rowkeep.functions.types import spark_type
@@ -65,19 +66,24 @@ def with_valid_keys(records: DataFrame, keys: Sequence[KeyColumn]) -> DataFrame:
     return typed.where(" AND ".join(f"{quoted(key.name)} IS NOT NULL" for key in keys))
 
 
-def key_groups(records: DataFrame, keys: Sequence[KeyColumn]) -> DataFrame:
-    """One record, with typed keys, for each file and valid key, and `is_conflict` if the file's records of it differ.
+def key_groups(records: DataFrame, keys: Sequence[KeyColumn], file: Sequence[str] = (SOURCE_FILE_NAME,)) -> DataFrame:
+    """One record, with typed keys, for each `file` and valid key, and `is_conflict` if the file's records of it differ.
 
-    They are all equal exactly if their least and their greatest are, and tasks can find both before the shuffle.
+    They are all equal exactly if their least and greatest digests are, and tasks can find both before the shuffle.
     """
-    group = [*(key.name for key in keys), SOURCE_FILE_NAME]
-    others = f"struct({name_list(name for name in records.columns if name not in group)})"
-    columns = [quoted(name) if name in group else f"_least.{quoted(name)}" for name in records.columns]
+    group = [*(key.name for key in keys), *file]
+    others = [field for field in records.schema if field.name not in group]
+    digest = F.unhex(record_hash(others, DigestStyle.FRAMED)) if others else F.lit(0)
+    columns = [quoted(name) if name in group else f"_record.{quoted(name)}" for name in records.columns]
     return (
         with_valid_keys(records, keys)
+        .withColumn("_digest", digest)
         .groupBy(*quoted_all(group))
-        .agg(F.expr(f"min({others}) AS _least"), F.expr(f"max({others}) AS _greatest"))
-        .selectExpr(*columns, "_least != _greatest AS is_conflict")
+        .agg(
+            F.expr(f"any_value(struct({name_list(field.name for field in others)})) AS _record"),
+            F.expr("min(_digest) != max(_digest) AS is_conflict"),
+        )
+        .selectExpr(*columns, "is_conflict")
     )
 
 
@@ -86,14 +92,16 @@ def accepted_records(groups: DataFrame) -> DataFrame:
     return groups.where("NOT is_conflict").drop("is_conflict")
 
 
-def rejected_records(records: DataFrame, keys: Sequence[KeyColumn], groups: DataFrame) -> DataFrame:
+def rejected_records(
+    records: DataFrame, keys: Sequence[KeyColumn], groups: DataFrame, file: Sequence[str] = (SOURCE_FILE_NAME,)
+) -> DataFrame:
     """The records with an invalid key or in conflicting `key_groups`, as they were read, with a `reject_reason`."""
     typed_key = f"struct({name_list(key.name for key in keys)}) AS typed_key"
-    conflicts = groups.where("is_conflict").selectExpr(SOURCE_FILE_NAME, typed_key, "is_conflict")
+    conflicts = groups.where("is_conflict").selectExpr(*file, typed_key, "is_conflict")
     # Both sides are shuffled afresh on the struct, so adaptive execution can split a key that fills a file.
     return (
         check_keys(records, keys)
-        .join(conflicts, [SOURCE_FILE_NAME, "typed_key"], "left")
+        .join(conflicts, [*file, "typed_key"], "left")
         .where(f"is_conflict OR key_verdict != '{KEY_IS_VALID}'")
         .selectExpr(*quoted_all(records.columns), f"IF(is_conflict, '{CONFLICTING_KEY}', key_verdict) AS reject_reason")
     )

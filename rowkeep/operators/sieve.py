@@ -52,3 +52,8 @@ def sieved_join(
     passes = F.col("_word").bitwiseAND(bits).eqNullSafe(bits)
     candidates, others = (probed.where(side).drop(*words.columns) for side in (passes, ~passes))
     return join(candidates, keys).unionByName(others) if keeps_others else join(candidates, keys)
+
+
+def having_keys(table: DataFrame, keys: DataFrame, at_most: int | None) -> DataFrame:
+    """The rows of `table` that have one of `keys`."""
+    return sieved_join(table, keys, at_most, lambda rows, few: rows.join(few, few.columns, "left_semi"), keeps_others=False)

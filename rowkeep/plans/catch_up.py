@@ -43,11 +43,11 @@ def catch_up(
     stage = warehouse.stage(feed.stage_name)
     stage.create(source.schema)
     if promote:
-        warehouse.history(feed.history_name).create(RecordSpec(source.schema, source.keys))
+        warehouse.history(feed.history_name).create(RecordSpec.of_source(source.schema, source.keys))
     [registration] = warehouse.registry.register(feed)
 
     def resume_version() -> int | None:
-        return warehouse.log.resume_version(source.database, source.name)
+        return warehouse.log.resume_version(source.database, source.name, merged=promote)
 
     with temporary_folder(warehouse.spark, "backlog") as folder:
         start = resume_version()
@@ -59,7 +59,7 @@ def catch_up(
         step_after = dict(zip([start, *sizes], sizes, strict=False))
 
         while (last := step_after.get(resume_version())) is not None:
-            with warehouse.log.load(source.database, source.name, last) as load:
+            with warehouse.log.load(source.database, source.name, last, merges=promote) as load:
                 own = rows.where(f"_last_version = {last} AND _is_present")
                 staged = stage.replace(own.selectExpr(*quoted_all(source.schema.names)))
                 if promote:

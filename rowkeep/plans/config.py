@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import Row, SparkSession
 
@@ -45,6 +46,24 @@ class Destination:
     schema: str
 
 
+@dataclass(frozen=True)
+class Predecessor:
+    """Where an earlier system's tables lie as Parquet. A warehouse continues each of them that it does not have yet.
+
+    Attributes:
+        histories: The path of each history of a database table, by its name.
+        digest: The digest style that these histories keep.
+        version_id: Their column that numbers the versions.
+    """
+
+    load_log: str | None = None
+    table_registry: str | None = None
+    data_sources: str | None = None
+    histories: Mapping[str, str] = field(default_factory=dict)
+    digest: DigestStyle = DigestStyle.PLAIN
+    version_id: str = "version_id"
+
+
 @dataclass(frozen=True)
 class LoadConfig:
     """The feeds of one run, in their configured order.
@@ -52,6 +71,8 @@ class LoadConfig:
     Attributes:
         promote: Whether staged rows are merged into the histories.
         digest: The digest style of database histories that the run creates.
+        follows_columns: Whether the tables of a source that has gained columns are widened, rather than its load refused.
+        predecessor: What the run takes over before it loads.
         destination: None unless the configuration names its server, database and schema.
         logging: The `file_path`, `file_name` and `log_level` for the run's log file.
     """
@@ -59,6 +80,8 @@ class LoadConfig:
     feeds: tuple[TableFeed | FileFeed, ...]
     promote: bool = True
     digest: DigestStyle = DigestStyle.FRAMED
+    follows_columns: bool = False
+    predecessor: Predecessor = field(default_factory=Predecessor)
     destination: Destination | None = None
     logging: Mapping[str, str] = field(default_factory=dict)
 
@@ -79,11 +102,19 @@ def parse_config(spark: SparkSession, text: str) -> LoadConfig:
         feeds=tuple(_table_feed(entry) if entry.type == DATABASE else _file_feed(entry) for entry in entries),
         promote=destination.get("load_psa") is not False,
         digest=DigestStyle(destination.get("digest", DigestStyle.FRAMED)),
+        follows_columns=bool(destination.get("follow_columns")),
+        predecessor=_predecessor(destination.get("continue_from") or {}),
         destination=Destination(*address) if all(address) else None,
         logging=settings.get("logging") or {},
     )
 
 
+def _predecessor(settings: Mapping[str, Any]) -> Predecessor:
+    histories = {name.upper(): path for name, path in (settings.get("histories") or {}).items()}
+    digest = DigestStyle(settings.get("digest", Predecessor.digest))
+    return Predecessor(**{**settings, "histories": histories, "digest": digest})
+
+
 def _table_feed(entry: Row) -> TableFeed:
     address = TableAddress(entry.server, entry.vendor, entry["schema"], entry.process)
     return TableFeed(

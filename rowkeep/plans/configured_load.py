@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from rowkeep.operators.configs import DATABASE
 from rowkeep.plans.config import LoadConfig, TableFeed
+from rowkeep.plans.database_load import publish_feed
 from rowkeep.plans.file_load import FileFeed, load_feed
 from rowkeep.plans.result import LoadResult
 from rowkeep.plans.table_load import Route, load_table
+from rowkeep.plans.takeover import take_over_control_tables, take_over_history
 from rowkeep.session import from_records, run_together
+from rowkeep.sources.jdbc import Database
 from rowkeep.sources.landing import LandingZone
 from rowkeep.sources.tables import TableOpener
 from rowkeep.warehouse import Warehouse
@@ -24,7 +27,7 @@ _LOG = logging.getLogger(__name__)
 
 _SUMMARY_COLUMNS = """
     feed_no INT, vendor STRING, process STRING, source_type STRING, status STRING,
-    files_rejected BIGINT, rows_read BIGINT, rows_quarantined BIGINT
+    files_rejected BIGINT, rows_read BIGINT, rows_quarantined BIGINT, versions_added BIGINT, files_left BIGINT
 """
 
 
@@ -37,13 +40,21 @@ class FeedOutcome:
 
 
 def load_sources(
-    warehouse: Warehouse, config: LoadConfig, open_table: TableOpener, zone: LandingZone, feeds_at_once: int = 8
+    warehouse: Warehouse,
+    config: LoadConfig,
+    open_table: TableOpener,
+    zone: LandingZone,
+    *,
+    destination: Database | None = None,
+    feeds_at_once: int = 8,
 ) -> list[FeedOutcome]:
     """Load all feeds of `config`, several at a time. Entries that share a history keep their order.
 
     Each feed commits on its own. One that fails does not stop the others; the errors are raised together at the end,
-    and running the configuration again picks up what is left.
+    and running the configuration again picks up what is left. With a connection to the configured `destination`, each
+    feed's stage and the changes to its history go there as soon as it has committed.
     """
+    take_over_control_tables(warehouse, config.predecessor)
     warehouse.data_sources.register(feed.vendor for feed in config.feeds)
     warehouse.registry.register(*config.feeds)
     results: dict[int, LoadResult | None] = {}
@@ -54,6 +65,8 @@ def load_sources(
             feed = config.feeds[feed_no]
             try:
                 results[feed_no] = _load(warehouse, config, feed, open_table, zone)
+                if destination:
+                    publish_feed(warehouse, feed, destination, config.destination.schema)
             except Exception as error:
                 _LOG.exception("Loading %s failed", feed.history_name)
                 error.add_note(f"while loading {feed.history_name}")
@@ -71,7 +84,7 @@ def summarize(warehouse: Warehouse, outcomes: list[FeedOutcome]) -> DataFrame:
     for feed_no, outcome in enumerate(outcomes):
         feed, result = outcome.feed, outcome.result
         kind = DATABASE if isinstance(feed, TableFeed) else feed.layout.kind
-        counts = (result.files_rejected, result.rows_read, result.rows_quarantined) if result else (0, 0, 0)
+        counts = _counts(result) if result else (0,) * 5
         records.append(
             (feed_no, feed.vendor.upper(), feed.process.upper(), kind, "LOADED" if result else "MISSING", *counts)
         )
@@ -87,6 +100,10 @@ def summarize(warehouse: Warehouse, outcomes: list[FeedOutcome]) -> DataFrame:
     return summary.fillna(0, ["versions", "current_versions"]).drop("feed_no")
 
 
+def _counts(result: LoadResult) -> tuple[int, ...]:
+    return result.files_rejected, result.rows_read, result.rows_quarantined, result.merged.appended, result.files_left
+
+
 def _load(
     warehouse: Warehouse, config: LoadConfig, feed: TableFeed | FileFeed, open_table: TableOpener, zone: LandingZone
 ) -> LoadResult | None:
@@ -97,7 +114,9 @@ def _load(
         return None
     staged_route = Route.THROUGH_STAGE if config.promote else Route.STAGE_ONLY
     route = Route.HISTORY_ONLY if feed.skip_stage else staged_route
-    return load_table(warehouse, source, route, digest=config.digest, batch_size=feed.batch_size)
+    take_over_history(warehouse, config.predecessor, source)
+    options = {"digest": config.digest, "batch_size": feed.batch_size, "follows_columns": config.follows_columns}
+    return load_table(warehouse, source, route, **options)
 
 
 def _lanes(config: LoadConfig) -> list[list[int]]:

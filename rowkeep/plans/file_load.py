@@ -7,26 +7,26 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from rowkeep import storage
-from rowkeep.operators.changes import changed_keys
-from rowkeep.operators.merge import RecordSpec
+from rowkeep.operators.merge import RecordSpec, stored_names, with_stored_names
 from rowkeep.operators.ordering import KeyOrder
 from rowkeep.operators.records import KeyColumn, accepted_records, key_groups, rejected_records, with_valid_keys
+from rowkeep.operators.sieve import having_keys
 from rowkeep.plans.result import LoadResult
 from rowkeep.session import cached, run_together
 from rowkeep.sources.files import SOURCE_FILE_NAME, find_first_columns, scan_listing
 from rowkeep.sources.landing import FILE_IDENTITY, LandingZone, Listing
 from rowkeep.sources.layout import FileLayout
-from rowkeep.warehouse import Feed, Load, MergeCounts, Warehouse
+from rowkeep.warehouse import Feed, Load, Table, Warehouse
 
 _LOG = logging.getLogger(__name__)
 
 ARRIVED_AT = "source_arrived_at"
-BY_NAME = (SOURCE_FILE_NAME,)
+BY_NAME = (SOURCE_FILE_NAME, ARRIVED_AT)
 BY_ARRIVAL = (ARRIVED_AT, SOURCE_FILE_NAME)
 
 _FILE_TAGS = [StructField(SOURCE_FILE_NAME, StringType()), StructField(ARRIVED_AT, TimestampNTZType())]
@@ -37,8 +37,10 @@ _LEDGER_SCHEMA = StructType(
         StructField("file_name", StringType()),
         StructField("size", LongType()),
         StructField("modified_ns", LongType()),
+        StructField("digest", StringType()),
         StructField("fault", StringType()),
         StructField("records", LongType()),
+        StructField("is_repeat", BooleanType()),
         _LOAD_ID,
     ]
 )
@@ -72,16 +74,15 @@ def load_feed(warehouse: Warehouse, zone: LandingZone, feed: FileFeed, *, promot
     """Load the feed's new files in name order, then retire them and any that an earlier run left behind."""
     listing = zone.list(feed.path, feed.layout.extensions)
     result = commit_files(warehouse, feed, listing, promote=promote)
-    retire_files(warehouse, zone, feed, listing)
-    return result
+    return replace(result, files_left=retire_files(warehouse, zone, feed, listing))
 
 
-def new_files(warehouse: Warehouse, feed: FileFeed, listing: Listing) -> Listing:
-    """The listed files that no complete load has loaded or rejected."""
+def unknown_files(warehouse: Warehouse, feed: FileFeed, listing: Listing) -> Listing:
+    """The listed files that no complete load has met with this size and modification time."""
     ledger = warehouse.file_ledger(feed.history_name)
-    if not ledger.may_have_rows():
+    if not (listing.count and ledger.may_have_rows()):
         return listing
-    return listing.only(listing.files.join(ledger.read(), FILE_IDENTITY, "left_anti"))
+    return listing.only(listing.files.join(_entries_of(ledger, listing), FILE_IDENTITY, "left_anti")).stored()
 
 
 def commit_files(
@@ -89,73 +90,64 @@ def commit_files(
 ) -> LoadResult:
     """Stage the listed files that were not loaded before and, with `promote`, merge them in the given order.
 
+    A file is known by its name and content, so one that was only touched or restored never brings old values back.
     Unsound files are rejected whole. Records go to the quarantine if their key is invalid or if their file holds a
-    different record with the same key. The history, the quarantine and the ledger of files commit together, so every
+    different record with the same key. Without `promote`, the records also go to a backlog, which the next load that
+    promotes takes along. The history, the quarantine, the backlog and the ledger of files commit together, so every
     file is merged exactly once wherever a run stops.
     """
     [registration] = warehouse.registry.register(feed)
-    warehouse.file_ledger(feed.history_name).create(_LEDGER_SCHEMA)
-    listing = new_files(warehouse, feed, listing)
-    feed = provision_feed(warehouse, feed, listing)
+    ledger, backlog = warehouse.file_ledger(feed.history_name), warehouse.backlog(feed.history_name)
+    ledger.create(_LEDGER_SCHEMA)
 
-    with warehouse.log.load(feed.vendor, feed.process) as load:
-        result = LoadResult(load, registration)
+    with warehouse.log.load(feed.vendor, feed.process, merges=promote) as load:
+        listing = _without_repeats(ledger, unknown_files(warehouse, feed, listing), load)
+        feed = replace(provision_feed(warehouse, feed, listing), batch_size=registration.batch_size)
+        result, stage = LoadResult(load, registration), warehouse.stage(feed.stage_name)
         if listing.count:
             result = _stage_files(warehouse, feed, listing, result)
-        if promote and result.rows_read:
-            merged, quarantined = promote_files(warehouse, feed, load, order, file_count=result.files_loaded)
-            result = replace(result, merged=merged, rows_quarantined=quarantined)
+        if promote and backlog.may_have_rows():
+            (stage.append if result.rows_read else stage.replace)(backlog.read())
+            backlog.truncate(load.id)
+            result = _promote(warehouse, feed, result, order, file_count=None)
+        elif promote and result.rows_read:
+            result = _promote(warehouse, feed, result, order, result.files_loaded)
+        elif result.rows_read:
+            backlog.append(stage.read(), load.id)
     _LOG.info(
         "Loaded %s (%d files, %d more rejected): %s", feed.path, result.files_loaded, result.files_rejected, result
     )
     return result
 
 
-def promote_files(
-    warehouse: Warehouse, feed: FileFeed, load: Load, order: Sequence[str] = BY_NAME, *, file_count: int | None = None
-) -> tuple[MergeCounts, int]:
-    """Merge a file feed's stage into its history, and count what that changed and how many records it quarantined."""
-    feed = provision_feed(warehouse, feed)
-    staged, history = warehouse.stage(feed.stage_name).read(), warehouse.history(feed.history_name)
-    identity, source_id = history.spec.identity, warehouse.data_sources.id_of(feed.vendor)
-    merge = partial(history.merge, load=load, data_source_id=source_id, rows_per_file=feed.batch_size)
-    if not feed.keys:
-        return merge(staged, batch_order=KeyOrder(identity, order)), 0
-
-    typed = with_valid_keys(staged, feed.keys)
-    batch_order = KeyOrder.fit(typed, identity, order, max_rows_per_key=file_count)
-    with cached(key_groups(staged, feed.keys)) as groups:
-        rejected = rejected_records(staged, feed.keys, groups).selectExpr("*", f"{load.id}L AS load_id")
-        merged, quarantined = run_together(
-            warehouse.spark,
-            [
-                lambda: merge(accepted_records(groups), batch_order=batch_order, keys=changed_keys(typed, identity)),
-                lambda: warehouse.quarantine(feed.history_name).append(rejected, load.id),
-            ],
-        )
-    return merged, quarantined.rows
-
+def retire_files(warehouse: Warehouse, zone: LandingZone, feed: FileFeed, listing: Listing) -> int:
+    """Archive or delete the listed files that a complete load covered, and move unsound ones aside.
 
-def retire_files(warehouse: Warehouse, zone: LandingZone, feed: FileFeed, listing: Listing) -> None:
-    """Archive or delete the listed files that a complete load covered, and move unsound ones aside."""
+    Returns the number of loaded files that stay in the folder.
+    """
     ledger = warehouse.file_ledger(feed.history_name)
     if not (listing.count and ledger.may_have_rows()):
-        return
-    done = listing.files.join(ledger.read(), FILE_IDENTITY)
-    places = {"fault IS NOT NULL": feed.rejected_folder}
+        return 0
+    done = listing.files.join(_entries_of(ledger, listing), FILE_IDENTITY)
+    rejected, loaded = {"fault IS NOT NULL": feed.rejected_folder}, listing.only(done.where("fault IS NULL"))
     if feed.archive_path:
-        places["fault IS NULL"] = feed.archive_path
-    elif feed.delete_files:
-        zone.delete(listing.only(done.where("fault IS NULL")))
-    zone.move(listing.only(done), places)
+        zone.move(listing.only(done), rejected | {"fault IS NULL": feed.archive_path})
+        return 0
+    count_left = partial(zone.delete, loaded) if feed.delete_files else loaded.files.count
+    left, _ = run_together(warehouse.spark, [count_left, partial(zone.move, listing.only(done), rejected)])
+    if left and feed.delete_files:
+        _LOG.warning("%d loaded files stay in %s, since this run did not create them", left, feed.path)
+    return left
 
 
 def provision_feed(warehouse: Warehouse, feed: FileFeed, listing: Listing | None = None) -> FileFeed:
     """Create the feed's missing tables once its columns are known, and return it with those columns.
 
-    They are the layout's, or else the existing history's, or else those of the first sound file in `listing`.
+    They are the layout's, or else those of its existing stage or history, or of the first sound file in `listing`.
     """
-    columns, history = feed.layout.columns, warehouse.history(feed.history_name)
+    columns, stage, history = feed.layout.columns, warehouse.stage(feed.stage_name), warehouse.history(feed.history_name)
+    if not columns and stage.exists():
+        columns = tuple(stage.schema.names[len(_FILE_TAGS) :])
     if not columns and history.exists():
         columns = tuple(history.spec.columns.names)
     if not columns and listing and listing.count:
@@ -167,18 +159,45 @@ def provision_feed(warehouse: Warehouse, feed: FileFeed, listing: Listing | None
     keys = tuple(replace(key, name=spelling.get(key.name.lower(), key.name)) for key in feed.keys)
     key_types = {key.name: key.spark_type for key in keys}
     typed = StructType([StructField(name, key_types.get(name, StringType())) for name in columns])
-    as_read = [*_FILE_TAGS, *(StructField(name, StringType()) for name in columns)]
-    history.create(RecordSpec(typed, tuple(key_types)), _FILE_TAGS)
-    warehouse.stage(feed.stage_name).create(StructType(as_read))
-    warehouse.quarantine(feed.history_name).create(StructType([*as_read, _REJECT_REASON, _LOAD_ID]))
+    as_read, as_stored = (
+        [*_FILE_TAGS, *(StructField(name, StringType()) for name in names)]
+        for names in (columns, stored_names(columns).values())
+    )
+    history.create(RecordSpec.of_source(typed, tuple(key_types)), _FILE_TAGS)
+    warehouse.backlog(feed.history_name).create(StructType(as_read))
+    warehouse.quarantine(feed.history_name).create(StructType([*as_stored, _REJECT_REASON, _LOAD_ID]))
+    stage.create(StructType(as_read))
     return replace(feed, layout=replace(feed.layout, columns=columns), keys=keys)
 
 
+def _entries_of(ledger: Table, listing: Listing) -> DataFrame:
+    """The ledger's lines about the listed names. The rest of it, which grows for ever, is not shuffled."""
+    return having_keys(ledger.read(), listing.files.select("file_name"), listing.count)
+
+
+def _without_repeats(ledger: Table, listing: Listing, load: Load) -> Listing:
+    """The files, with their `digest`, that the ledger does not know by name and content.
+
+    The others get a line of their own in it, so that they are retired like their originals and never read again.
+    """
+    files = listing.with_digests()
+    if not (listing.count and ledger.may_have_rows()):
+        return listing.only(files)
+    originals = _entries_of(ledger, listing).where("NOT is_repeat").select("file_name", "digest", "fault", "load_id")
+    compared = listing.only(files.join(originals, ["file_name", "digest"], "left")).stored().files
+    repeats = compared.where("load_id IS NOT NULL").select(*FILE_IDENTITY, "digest", "fault")
+    noted = ledger.append(repeats.selectExpr("*", "true AS is_repeat", f"{load.id}L AS load_id"), load.id)
+    new = compared.where("load_id IS NULL").drop("fault", "load_id")
+    return replace(listing, files=new, count=listing.count - noted.rows)
+
+
 def _stage_files(warehouse: Warehouse, feed: FileFeed, listing: Listing, result: LoadResult) -> LoadResult:
     """Decode each file once, for both its line in the ledger and its records in the stage."""
     scan, counts = scan_listing(listing, feed.layout), Observation()
     with cached(scan.blocks):
-        verdicts = scan.report().selectExpr(*FILE_IDENTITY, "fault", "records", f"{result.load.id}L AS load_id")
+        verdicts = scan.report().selectExpr(
+            *FILE_IDENTITY, "digest", "fault", "records", "false AS is_repeat", f"{result.load.id}L AS load_id"
+        )
         verdicts = verdicts.observe(
             counts, F.expr("count(fault) AS rejected"), F.expr("count_if(fault IS NULL) AS sound")
         )
@@ -187,5 +206,32 @@ def _stage_files(warehouse: Warehouse, feed: FileFeed, listing: Listing, result:
         if not feed.layout.columns:
             return result
         stage = warehouse.stage(feed.stage_name)
-        staged = stage.replace(scan.records(f"arrived_at AS {ARRIVED_AT}")) if result.files_loaded else stage.truncate()
-    return replace(result, rows_read=staged.rows)
+        stage.truncate()
+        if result.files_loaded:
+            result = replace(result, rows_read=stage.append(scan.records(f"arrived_at AS {ARRIVED_AT}")).rows)
+    return result
+
+
+def _promote(
+    warehouse: Warehouse, feed: FileFeed, result: LoadResult, order: Sequence[str], file_count: int | None
+) -> LoadResult:
+    """Merge the stage into the history, and add what that changed and how many records it quarantined to `result`."""
+    stage, history, load = warehouse.stage(feed.stage_name), warehouse.history(feed.history_name), result.load
+    staged, names = with_stored_names(stage.read()), stored_names(stage.schema.names)
+    keys = [replace(key, name=names[key.name]) for key in feed.keys]
+    identity, source_id = history.spec.identity, warehouse.data_sources.id_of(feed.vendor)
+    merge = partial(history.merge, load=load, data_source_id=source_id, rows_per_file=feed.batch_size)
+    if not keys:
+        return replace(result, merged=merge(staged, batch_order=KeyOrder(identity, order)))
+
+    batch_order = KeyOrder.fit(with_valid_keys(staged, keys), identity, order, max_rows_per_key=file_count)
+    with cached(key_groups(staged, keys, BY_NAME)) as groups:
+        rejected = rejected_records(staged, keys, groups, BY_NAME).selectExpr("*", f"{load.id}L AS load_id")
+        merged, quarantined = run_together(
+            warehouse.spark,
+            [
+                lambda: merge(accepted_records(groups), batch_order=batch_order, key_count=stage.manifest().written_rows),
+                lambda: warehouse.quarantine(feed.history_name).append(rejected, load.id),
+            ],
+        )
+    return replace(result, merged=merged, rows_quarantined=quarantined.rows)

@@ -9,6 +9,8 @@ from rowkeep.warehouse import Load, MergeCounts, Registration
 
 @dataclass(frozen=True)
 class LoadResult:
+    """`files_left` counts the loaded files, of this load or an earlier one, that stay in the landing folder."""
+
     load: Load
     registration: Registration
     rows_read: int = 0
@@ -16,6 +18,7 @@ class LoadResult:
     rows_quarantined: int = 0
     files_loaded: int = 0
     files_rejected: int = 0
+    files_left: int = 0
 
     def __str__(self) -> str:
         return (

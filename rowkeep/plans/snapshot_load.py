@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowkeep.functions.sql import quoted, quoted_all
-from rowkeep.operators.merge import RecordSpec, add_digests, replay_batches, stamp_versions
+from rowkeep.operators.merge import RecordSpec, add_digests, replay_batches, stamp_versions, with_stored_names
 from rowkeep.operators.ordering import KeyOrder, latest_per_key
 from rowkeep.session import cached
 from rowkeep.warehouse import Feed, MergeCounts, Warehouse
@@ -24,15 +24,15 @@ def load_snapshots(
     """Merge a backlog of copies, all newer than those loaded before, as if one after another."""
     history = warehouse.history(feed.history_name)
     columns = StructType([field for field in snapshots.schema if field.name != copy])
-    history.create(RecordSpec(columns, tuple(keys)), tags=[snapshots.schema[copy]])
-    warehouse.registry.register(feed)
+    history.create(RecordSpec.of_source(columns, keys), tags=[snapshots.schema[copy]])
+    [registration] = warehouse.registry.register(feed)
     with warehouse.log.load(feed.vendor, feed.process) as load:
         return history.merge(
             snapshots,
             load,
             data_source_id=warehouse.data_sources.id_of(feed.vendor),
-            batch_order=KeyOrder(keys, [copy]),
-            rows_per_file=feed.batch_size,
+            batch_order=KeyOrder(history.spec.identity, [copy]),
+            rows_per_file=registration.batch_size,
         )
 
 
@@ -42,7 +42,7 @@ def backfill_snapshot(warehouse: Warehouse, feed: Feed, snapshots: DataFrame, co
     A late row that equals the version in force at its time changes nothing. Only the other keys are replayed. That
     takes their rows of all copies, since a later row that once repeated its predecessor may now be a version.
     """
-    history = warehouse.history(feed.history_name)
+    history, snapshots = warehouse.history(feed.history_name), with_stored_names(snapshots)
     spec, versions, when = history.spec, history.read(), F.col(quoted(copy))
     keys, content = spec.identity, [*spec.identity, "record_hash"]
     in_force = latest_per_key(

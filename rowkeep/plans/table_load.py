@@ -6,11 +6,13 @@ import logging
 from enum import Enum, auto
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from rowkeep.functions.digests import DigestStyle
 from rowkeep.operators.merge import RecordSpec
 from rowkeep.plans.result import LoadResult
+from rowkeep.plans.upkeep import follow_columns
 from rowkeep.session import cached
 from rowkeep.sources.tables import SourceTable
 from rowkeep.warehouse import Feed, Load, MergeCounts, Registration, Warehouse
@@ -34,6 +36,7 @@ def load_table(
     digest: DigestStyle = DigestStyle.FRAMED,
     batch_size: int | None = None,
     in_full: bool = False,
+    follows_columns: bool = False,
     commit: bool = True,
 ) -> LoadResult:
     """Load `source`, creating and registering its tables if need be. `digest` applies only to a new history.
@@ -42,18 +45,25 @@ def load_table(
     the next load, where the merge ignores it if nothing is new. Completing the log entry, the last step, both shows
     the merge to readers and moves the resume version. With `commit` false that step is left to the caller, who may
     look at the counts first; if it never comes, the next load covers the same changes.
+
+    A load that merges resumes from the last one that did, so it also covers what was only staged in between. A source
+    that has gained columns is refused, unless the load `follows_columns`: then its tables are widened first, and it is
+    read in full, since filling a new column need not count as a change.
     """
     feed = Feed(source.database, source.name, batch_size)
     stage, history = warehouse.stage(feed.stage_name), warehouse.history(feed.history_name)
     if route != Route.HISTORY_ONLY:
         stage.create(source.schema)
     if route != Route.STAGE_ONLY:
-        history.create(RecordSpec(source.schema, source.keys, digest if source.keys else DigestStyle.FRAMED))
+        history.create(RecordSpec.of_source(source.schema, source.keys, digest))
+    if follows_columns:
+        follow_columns(warehouse, feed, source.schema)
     [registration] = warehouse.registry.register(feed)
 
-    load = warehouse.log.start(source.database, source.name, source.current_version())
-    starts_history = route != Route.STAGE_ONLY and not history.may_have_versions()
-    since = None if in_full or starts_history else _version_to_resume_from(warehouse, source, load)
+    merges = route != Route.STAGE_ONLY
+    load = warehouse.log.start(source.database, source.name, source.current_version(), merges=merges)
+    starts_history = merges and not history.may_have_versions()
+    since = None if in_full or starts_history else _version_to_resume_from(warehouse, source, load, merges)
     rows, merged = source.extract(since), MergeCounts()
     if route == Route.HISTORY_ONLY:
         rows_read, merged = _merge_directly(warehouse, registration, rows, load, is_partial=since is not None)
@@ -76,12 +86,11 @@ def promote_stage(warehouse: Warehouse, logical_id: int, load: Load, *, is_parti
     stage, history = warehouse.stage(registration.stage_name), warehouse.history(registration.history_name)
     if not stage.may_have_rows():
         return MergeCounts()
-    staged = stage.read()
     return history.merge(
-        staged,
+        stage.read(),
         load,
         data_source_id=warehouse.data_sources.id_of(load.database),
-        keys=staged if is_partial and history.spec.keys else None,
+        key_count=stage.manifest().written_rows if is_partial else None,
         rows_per_file=registration.batch_size,
     )
 
@@ -96,18 +105,18 @@ def _merge_directly(
 ) -> tuple[int, MergeCounts]:
     """Merge an extract without a stage, and count its rows. Only a partial extract is worth caching."""
     history, source_id = warehouse.history(registration.history_name), warehouse.data_sources.id_of(load.database)
-    merge = partial(history.merge, rows, load, data_source_id=source_id, rows_per_file=registration.batch_size)
+    merge = partial(history.merge, load=load, data_source_id=source_id, rows_per_file=registration.batch_size)
     if is_partial:
         with cached(rows):
             count = rows.count()
-            return count, merge(keys=rows) if count else MergeCounts()
-    appends_every_row = bool(history.spec.keys) and not history.may_have_versions()
-    merged = merge()
-    return merged.appended if appends_every_row else rows.count(), merged
+            return count, merge(rows, key_count=count) if count else MergeCounts()
+    extracted = Observation()
+    merged = merge(rows.observe(extracted, F.expr("count(*) AS rows")))
+    return extracted.get["rows"], merged
 
 
-def _version_to_resume_from(warehouse: Warehouse, source: SourceTable, load: Load) -> int | None:
+def _version_to_resume_from(warehouse: Warehouse, source: SourceTable, load: Load, merges: bool) -> int | None:
     if load.change_version is None:
         return None
-    version = warehouse.log.resume_version(source.database, source.name)
+    version = warehouse.log.resume_version(source.database, source.name, merged=merges)
     return version if can_resume(version, source.min_valid_version()) else None

@@ -2,29 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from rowkeep.functions.digests import DigestStyle
 from rowkeep.functions.sql import quoted_all
-from rowkeep.operators.merge import add_digests
+from rowkeep.operators.columns import as_stored
+from rowkeep.operators.merge import RecordSpec, add_digests
 from rowkeep.operators.repair import repaired, rolled_back
-from rowkeep.operators.temporal import validity_periods
 from rowkeep.session import cached
 from rowkeep.warehouse import Feed, History, Load, Warehouse
 
 
 def compact(history: History) -> None:
-    """Fold all loads and their expiries into one write, so that readers need no join and open fewer files.
+    """Fold all loads and their expiries at once, where merges do so bit by bit, so that readers need no join.
 
-    Current versions end up together and in key order within each file, which lets scans skip the pages of the others.
+    Versions end up in key order within each file, which lets a scan for some keys skip the pages of the others.
     """
     with history.change() as load:
-        history.rewrite(history.read().sortWithinPartitions("is_current", *quoted_all(history.spec.identity)), load)
+        history.rewrite(history.read().sortWithinPartitions(*quoted_all(history.spec.identity)), load)
 
 
 def repair(history: History) -> None:
@@ -59,32 +59,41 @@ def rehash(history: History, digest: DigestStyle) -> None:
         history.rewrite(add_digests(history.read(), spec), load, spec)
 
 
-def add_columns(warehouse: Warehouse, feed: Feed, columns: Sequence[StructField]) -> None:
-    """Follow a source table that gained columns, which its loads refuse until then.
+def follow_columns(warehouse: Warehouse, feed: Feed, source_columns: StructType) -> None:
+    """Fit a feed's stage and history to a source table that has gained or lost columns. Names match ignoring case.
 
-    Stored versions get null in them and new digests, so rows that have no value there yet count as unchanged.
+    Stored versions get null in the added columns and keep their values in the dropped ones. Their digests are taken
+    again over the source's present columns, so that neither change makes a new version of an unchanged row. The step
+    is logged without a version, which makes the table's next load a full one.
     """
-    history, stage = warehouse.history(feed.history_name), warehouse.stage(feed.stage_name)
-    spec = replace(history.spec, columns=StructType([*history.spec.columns, *columns]))
+    stage, history = warehouse.stage(feed.stage_name), warehouse.history(feed.history_name)
     if stage.exists():
-        missing = [column for column in columns if column.name not in stage.schema.names]
-        stage.replace(stage.read(), schema=StructType([*stage.schema, *missing]))
-    with history.change() as load:
-        widened = history.read().to(StructType([*history.schema, *columns]).toNullable())
-        history.rewrite(add_digests(widened, spec), load, spec)
+        added = [field for field in as_stored(source_columns, stage.schema) if field.name not in stage.schema.names]
+        stage.alter(schema=StructType([*stage.schema, *added]))
+    if not history.exists():
+        return
+    old = history.spec
+    spec = replace(old, columns=as_stored(RecordSpec.of_source(source_columns, ()).columns, history.schema))
+    if set(spec.columns.names) != set(old.columns.names):
+        nulls = {field.name: F.lit(None).cast(field.dataType) for field in spec.columns if field not in history.schema}
+        with warehouse.log.load(feed.vendor, feed.process) as load:
+            history.rewrite(add_digests(history.read().withColumns(nulls), spec), load, spec)
 
 
 def archive_expired(warehouse: Warehouse, history: History, replaced_before: datetime) -> int:
     """Move versions that were replaced before a moment to the history's archive table, and count them.
 
     A version is replaced when the load that wrote the next one starts. Current and last versions always stay.
+    `History.as_of` and `History.validity_periods` read both tables, so no past state changes.
     """
     archive = warehouse.archive(history.name)
-    archive.create(StructType([*history.schema, StructField("replaced_at", TimestampNTZType())]))
-    periods = validity_periods(history.read(), warehouse.log.entries(), history.spec.identity)
+    schema = StructType([*history.schema, StructField("replaced_at", TimestampNTZType())])
+    archive.create(schema)
+    periods = history.validity_periods().where("NOT is_archived")
     dated = periods.selectExpr(*quoted_all(history.schema.names), "valid_to AS replaced_at")
     is_old = f"(is_current != 1 AND replaced_at < TIMESTAMP_NTZ '{replaced_before}')"
     with history.change() as load, cached(dated):
+        archive.alter(load.id, schema)
         moved = archive.append(dated.where(is_old), load.id)
         history.rewrite(dated.where(f"{is_old} IS NOT TRUE").drop("replaced_at"), load)
     return moved.rows

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -65,16 +68,19 @@ def parallelism(spark: SparkSession) -> int:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder below `spark.checkpoint.dir`, which outlives any executor.
 
-    Only a session on one machine may leave that setting out; it then gets a temporary folder.
+    Only a session in one process may leave that setting out; it then gets a folder that lasts until Python exits.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="rowkeep-")
-        context.setCheckpointDir(root)
-    return storage.resolve(storage.qualify(spark, root), f"{label}-{uuid.uuid4().hex}")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not (root or is_single_process(spark)):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    return storage.resolve(storage.qualify(spark, root or _own_scratch_root()), f"{label}-{uuid.uuid4().hex}")
+
+
+@cache
+def _own_scratch_root() -> str:
+    root = tempfile.mkdtemp(prefix="rowkeep-")
+    atexit.register(shutil.rmtree, root, ignore_errors=True)
+    return root
 
 
 @contextmanager

@@ -1,32 +1,46 @@
 """Landing folders: list the files that wait there, and retire them once they are loaded.
 
 Spark's own file index passes over empty files and names that start with `_` or `.`, but a load must account for
-every file. So folders are listed here. Only names and sizes reach the application; tasks touch the files.
+every file. So folders are listed here, into a manifest in shared storage. The application keeps only its totals, and
+tasks touch the files.
 """
 
 from __future__ import annotations
 
-import logging
+import hashlib
 import math
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyarrow.fs import FileInfo, FileSystem, FileType
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rowkeep import storage
-from rowkeep.functions.sql import literal
+from rowkeep.functions.sql import literal, quoted_all
 from rowkeep.session import from_records, materialize, parallelism, scratch_folder
 
-_LOG = logging.getLogger(__name__)
-
-# A file that is delivered again under the same name has another modification time, and so counts as new.
+# What a listing shows of a file. If all of it is known, the file need not be opened to recognize it.
 FILE_IDENTITY = ["file_name", "size", "modified_ns"]
 
-_LISTING_COLUMNS = "path STRING, file_name STRING, size BIGINT, modified_ns BIGINT, arrived_at TIMESTAMP_NTZ"
+_LISTING_SCHEMA = pa.schema(
+    {
+        "path": pa.string(),
+        "file_name": pa.string(),
+        "size": pa.int64(),
+        "modified_ns": pa.int64(),
+        "arrived_at": pa.timestamp("us"),
+    }
+)
+_LISTING_COLUMNS = from_arrow_schema(_LISTING_SCHEMA, prefer_timestamp_ntz=True)
+_FILES_PER_MANIFEST_PART = 100_000
+# Stored digests depend on this size.
+_DIGEST_CHUNK_BYTES = 32 << 20
 _BYTES_PER_TASK = 32 << 20
 _FILES_PER_TASK = 2_000
 _BYTES_WORTH_A_TASK = 1 << 20
@@ -57,10 +71,35 @@ class Listing:
         """The listing of some of these files, or of all with other columns."""
         return replace(self, files=files)
 
+    def stored(self) -> Listing:
+        """These files, worked out once into a manifest of their own, with exact totals."""
+        return _stored_listing(self.files, self.filesystem)
+
     def spread(self, files: DataFrame) -> DataFrame:
         """Share out rows that stand for some of these files."""
         return files.repartition(self.tasks)
 
+    def with_digests(self) -> DataFrame:
+        """The files with the SHA-256 `digest` of their content. That of a large file covers the digests of its chunks."""
+        filesystem = self.filesystem
+
+        @F.arrow_udf("string")
+        def chunk_digest(paths: pa.Array, offsets: pa.Array) -> pa.Array:
+            digests = []
+            for path, offset in zip(paths.to_pylist(), offsets.to_pylist(), strict=True):
+                with filesystem.open_input_file(path) as file:
+                    chunk = file.read_at(min(_DIGEST_CHUNK_BYTES, file.size() - offset), offset)
+                digests.append(hashlib.sha256(chunk).hexdigest())
+            return pa.array(digests, pa.string())
+
+        chunks = self.files.selectExpr("*", f"explode(sequence(0L, greatest(size - 1, 0), {_DIGEST_CHUNK_BYTES}L)) AS offset")
+        digested = self.spread(chunks).withColumn("digest", chunk_digest("path", "offset"))
+        if self.largest_bytes <= _DIGEST_CHUNK_BYTES:
+            return digested.drop("offset")
+        joined = "array_join(sort_array(collect_list(struct(offset, digest))).digest, '')"
+        whole = F.expr(f"IF(count(*) = 1, min(digest), sha2({joined}, 256)) AS digest")
+        return digested.groupBy(*quoted_all(self.files.columns)).agg(whole)
+
 
 class LandingZone:
     """The folders in which vendors drop their files. Relative folders lie below `root`."""
@@ -77,12 +116,29 @@ class LandingZone:
 
         A file's `arrived_at` is its modification time in UTC.
         """
-        uri = self.uri(folder)
-        files = [file for file in storage.list_folder(uri) if file.is_file and file.path.lower().endswith(extensions)]
-        records = [(file.path, file.base_name, file.size, file.mtime_ns, file.mtime_ns // 1000) for file in files]
-        sizes = [file.size for file in files]
-        rows = from_records(self.spark, records, _LISTING_COLUMNS)
-        return Listing(rows, storage.locate(uri)[0], len(files), sum(sizes), max(sizes, default=0))
+        uri, manifest, sizes = self.uri(folder), scratch_folder(self.spark, "listing"), []
+        for batch in storage.list_in_batches(uri, _FILES_PER_MANIFEST_PART):
+            if files := [file for file in batch if file.is_file and file.path.lower().endswith(extensions)]:
+                content = pa.BufferOutputStream()
+                pq.write_table(pa.table(_listing_rows(files)), content)
+                storage.publish_bytes(f"{manifest}/{len(sizes)}.parquet", content.getvalue().to_pybytes())
+                sizes.append((len(files), sum(file.size for file in files), max(file.size for file in files)))
+        if not sizes:
+            return Listing(from_records(self.spark, [], _LISTING_COLUMNS), storage.locate(uri)[0], 0, 0, 0)
+        counts, totals, largest = zip(*sizes, strict=True)
+        rows = self.spark.read.schema(_LISTING_COLUMNS).parquet(manifest)
+        return Listing(rows, storage.locate(uri)[0], sum(counts), sum(totals), max(largest))
+
+    def look_up(self, folder: str, names: DataFrame) -> Listing:
+        """The files in `folder` that have a `file_name` in `names`. Tasks ask for each, and nobody lists the folder."""
+        filesystem, path = storage.locate(self.uri(folder))
+
+        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = filesystem.get_file_info([f"{path}/{name}" for name in batch["file_name"].to_pylist()])
+                yield _listing_rows(file for file in found if file.is_file)
+
+        return _stored_listing(names.select("file_name").distinct().mapInArrow(describe, _LISTING_COLUMNS), filesystem)
 
     def move(self, listing: Listing, places: Mapping[str, str]) -> None:
         """Move files under their base names. `places` maps SQL conditions on the files to the folder for them.
@@ -109,12 +165,9 @@ class LandingZone:
         moves = listing.files.selectExpr("path", "file_name", "modified_ns", f"CASE {' '.join(cases)} END AS place")
         _for_each_row(listing.spread(moves.where("place IS NOT NULL")), move_file)
 
-    def delete(self, listing: Listing) -> None:
-        """Leave the files to their owner: this library deletes nothing that it did not write itself.
-
-        They are never loaded again, and the feed's file ledger tells a clean-up job which ones can go.
-        """
-        _LOG.warning("Loaded files stay in %s, which this run did not create; see the file ledger", self.root)
+    def delete(self, listing: Listing) -> int:
+        """Count the files that stay, which is all of them: this library deletes nothing that it did not write itself."""
+        return listing.files.count()
 
 
 class ScratchLandingZone(LandingZone):
@@ -140,15 +193,17 @@ class ScratchLandingZone(LandingZone):
 
         _for_each_row(files.selectExpr("folder", "file_name", "CAST(content AS BINARY) AS content"), write_file)
 
-    def delete(self, listing: Listing) -> None:
-        """Delete those of the files that lie in this zone, where only `deliver` can have put them."""
+    def delete(self, listing: Listing) -> int:
+        """Delete those of the files that lie in this zone, where only `deliver` can have put them; count the others."""
         filesystem, root = storage.locate(self.root)
 
-        def delete_file(path: str) -> None:
-            if posixpath.normpath(path).startswith(f"{root}/") and filesystem.get_file_info(path).is_file:
+        def delete_file(path: str) -> bool:
+            is_own = posixpath.normpath(path).startswith(f"{root}/")
+            if is_own and filesystem.get_file_info(path).is_file:
                 filesystem.delete_file(path)
+            return not is_own
 
-        _for_each_row(listing.spread(listing.files.select("path")), delete_file)
+        return _for_each_row(listing.spread(listing.files.select("path")), delete_file)
 
 
 def write_out(files: DataFrame) -> Listing:
@@ -165,18 +220,26 @@ def write_out(files: DataFrame) -> Listing:
             yield batch.drop_columns("content").append_column("path", pa.array(paths, pa.string()))
 
     sized = files.selectExpr("*", "CAST(octet_length(content) AS BIGINT) AS size")
-    listed = materialize(sized.mapInArrow(write_files, sized.drop("content").selectExpr("*", "'' AS path").schema))
-    totals = listed.selectExpr("count(*)", "coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
-    return Listing(listed, filesystem, *totals)
+    written = sized.mapInArrow(write_files, sized.drop("content").selectExpr("*", "'' AS path").schema)
+    return _stored_listing(written, filesystem)
+
+
+def _listing_rows(files: Iterable[FileInfo]) -> pa.RecordBatch:
+    records = ((file.path, file.base_name, file.size, file.mtime_ns, file.mtime_ns // 1000) for file in files)
+    rows = [dict(zip(_LISTING_SCHEMA.names, record, strict=True)) for record in records]
+    return pa.RecordBatch.from_pylist(rows, _LISTING_SCHEMA)
 
 
-def _for_each_row(rows: DataFrame, action: Callable[..., None]) -> None:
-    """Call `action` on the executors with each row's columns as keyword arguments."""
+def _stored_listing(files: DataFrame, filesystem: FileSystem) -> Listing:
+    totals, measures = Observation(), ("count(*)", "coalesce(sum(size), 0)", "coalesce(max(size), 0)")
+    stored = materialize(files.observe(totals, *map(F.expr, measures)))
+    return Listing(stored, filesystem, *totals.get.values())
+
+
+def _for_each_row(rows: DataFrame, action: Callable[..., bool | None]) -> int:
+    """Call `action` on the executors with each row's columns as keyword arguments, and count its true answers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                action(**row)
-        yield from ()
+        yield pa.record_batch({"answers": [sum(bool(action(**row)) for batch in batches for row in batch.to_pylist())]})
 
-    rows.mapInArrow(run, "done BOOLEAN").write.format("noop").mode("append").save()
+    return sum(task.answers for task in rows.mapInArrow(run, "answers BIGINT").collect())

@@ -7,6 +7,8 @@ import os
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator, Sequence
+from itertools import batched
 from typing import Any
 
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
@@ -56,6 +58,11 @@ def locate(uri: str) -> tuple[FileSystem, str]:
     return filesystem, root.rstrip("/") + path
 
 
+def exists(uri: str) -> bool:
+    filesystem, path = locate(uri)
+    return filesystem.get_file_info(path).type != FileType.NotFound
+
+
 def list_folder(uri: str) -> list[FileInfo]:
     """What lies directly in a folder; nothing if the folder does not exist."""
     filesystem, path = locate(uri)
@@ -64,6 +71,17 @@ def list_folder(uri: str) -> list[FileInfo]:
     return filesystem.get_file_info(FileSelector(path))
 
 
+def list_in_batches(uri: str, batch_size: int) -> Iterator[Sequence[FileInfo]]:
+    """`list_folder` a part at a time. Arrow lists a remote folder at once; a mounted one is never held whole."""
+    filesystem, path = locate(uri)
+    if isinstance(filesystem, LocalFileSystem) and exists(uri):
+        with os.scandir(path) as entries:
+            for batch in batched(entries, batch_size):
+                yield filesystem.get_file_info([entry.path for entry in batch])
+    else:
+        yield from batched(list_folder(uri), batch_size)
+
+
 def read_bytes(uri: str) -> bytes:
     filesystem, path = locate(uri)
     with filesystem.open_input_file(path) as file:

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowkeep import storage
-from rowkeep.operators.changes import hourly_volume, join_changed_keys, net_changes
+from rowkeep.operators.changes import hour_start, hourly_volume, join_changed_keys, net_changes
+from rowkeep.operators.sieve import broadcast_if_few
 from rowkeep.session import cached, scratch_folder
 from rowkeep.streaming import AVAILABLE_NOW, Trigger
-from rowkeep.streaming.upserts import stream_upserts
+from rowkeep.streaming.upserts import KeyedTable, stream_upserts
 from rowkeep.warehouse import Feed, Warehouse
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def stream_to_history(
     warehouse: Warehouse,
@@ -34,7 +37,8 @@ def stream_to_history(
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(join_changed_keys(present_rows(), batch, history.spec.keys)) as rows, history.change() as load:
-            history.merge(rows, load, data_source_id=data_source_id, keys=rows, rows_per_file=feed.batch_size)
+            if count := rows.count():
+                history.merge(rows, load, data_source_id=data_source_id, key_count=count, rows_per_file=feed.batch_size)
 
     return (
         changes.writeStream.foreachBatch(merge_batch)
@@ -56,16 +60,26 @@ def stream_hourly_volume(
 ) -> StreamingQuery:
     """Keep the distinct changes per table and hour in the derived table `name`.
 
-    To count a row once however late it is delivered again, the state remembers every distinct row.
+    To count a row once however late it is delivered again, the changes are kept in a table with a folder for each day,
+    and a batch recounts just the hours that it touches. The stream has no state, and a repeated batch changes no count.
     """
-    volume = hourly_volume(changes.mapInArrow(_drop_nearby_repeats, changes.schema))
-    return stream_upserts(warehouse, name, volume, ["table_name", "hour_start"], trigger)
-
-
-def _drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stream's `distinct` has no step before its shuffle, so a flood of one row would all reach one task."""
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+    table = KeyedTable(warehouse.derived(name))
+    table.create(hourly_volume(changes).schema, ["table_name", "hour_start"])
+    kept = f"{warehouse.derived(name).path}/changes"
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.distinct()) as arrived:
+            dated = arrived.withColumn("day", F.expr("unix_date(CAST(committed_at AS DATE))"))
+            dated.hint("rebalance", "day").write.mode("append").parquet(kept, partitionBy="day")
+            if days := [row.day for row in dated.select("day").distinct().collect()]:
+                folders = (f"{kept}/day={_NULL_PARTITION if day is None else day}" for day in days)
+                stored = batch.sparkSession.read.schema(batch.schema).parquet(*folders)
+                hours = arrived.select(hour_start().alias("_hour")).distinct()
+                touched = hour_start().eqNullSafe(F.col("_hour"))
+                table.upsert(hourly_volume(stored.join(broadcast_if_few(hours, 24 * len(days)), touched, "left_semi")))
+
+    writer = changes.writeStream.foreachBatch(count_batch)
+    return writer.option("checkpointLocation", warehouse.checkpoint(name)).trigger(**trigger).start()
 
 
 class FeedReplay:

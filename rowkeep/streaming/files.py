@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowkeep import storage
-from rowkeep.plans.file_load import BY_ARRIVAL, FileFeed, commit_files, new_files, provision_feed, retire_files
-from rowkeep.session import LISTING_TASKS, cached, default_settings, parallelism
+from rowkeep.plans.file_load import BY_ARRIVAL, FileFeed, commit_files, provision_feed, retire_files, unknown_files
+from rowkeep.session import LISTING_TASKS, default_settings, parallelism
 from rowkeep.sources.landing import LandingZone, Listing
 from rowkeep.streaming import AVAILABLE_NOW, Trigger
 from rowkeep.warehouse import Warehouse
@@ -33,19 +33,23 @@ def stream_feed(
     the transfer system keeps such a record.
 
     Spark's file source announces new files, but breaks ties arbitrarily, and passes over empty files, hidden files and
-    names that it has seen. So a batch loads every waiting file that arrived no later than the last one announced. The
-    file ledger, which commits with the history, keeps any of them from loading twice.
+    names that it has seen. So the folder is listed once at the start, and a batch takes, besides the files announced,
+    all those of that list that arrived no later. One that lands unannounced after the start waits for the next run.
+    The file ledger, which commits with the history, keeps any of them from loading twice.
     """
+    waiting = _with_arrivals(unknown_files(warehouse, feed, zone.list(feed.path, feed.layout.extensions)), arrivals).files
 
     def load_batch(announced: DataFrame, batch_id: int) -> None:
-        listing = _with_arrivals(zone.list(feed.path, feed.layout.extensions), arrivals)
+        nonlocal taken_until
         names = announced.selectExpr("substring_index(path, '/', -1) AS file_name")
-        with cached(listing.files) as waiting:
-            latest = waiting.join(names, "file_name", "left_semi").selectExpr("CAST(max(arrived_at) AS STRING)")
-            if until := latest.first()[0]:
-                due = waiting.where(f"arrived_at <= TIMESTAMP_NTZ '{until}'")
-                _load(warehouse, zone, feed, listing.only(due))
-
+        untaken = waiting.where(f"arrived_at > TIMESTAMP_NTZ '{taken_until}'").select("file_name")
+        listing = _with_arrivals(zone.look_up(feed.path, untaken.union(names)), arrivals)
+        latest = listing.files.join(names, "file_name", "left_semi").selectExpr("CAST(max(arrived_at) AS STRING)")
+        if until := latest.first()[0]:
+            _load(warehouse, zone, feed, listing.only(listing.files.where(f"arrived_at <= TIMESTAMP_NTZ '{until}'")))
+            taken_until = max(taken_until, until)
+
+    taken_until = "0001-01-01"
     provision_feed(warehouse, feed)
     folder = zone.uri(feed.path)
     filesystem, path = storage.locate(folder)
@@ -75,8 +79,9 @@ def drain_feed(
         query = stream_feed(warehouse, zone, feed, arrivals=arrivals, max_files_per_trigger=max_files_per_trigger)
         query.awaitTermination()
     left = zone.list(feed.path, feed.layout.extensions)
-    if left.count and not new_files(warehouse, feed, left).files.isEmpty():
-        _load(warehouse, zone, feed, _with_arrivals(left, arrivals))
+    if (unknown := unknown_files(warehouse, feed, left)).count:
+        commit_files(warehouse, feed, _with_arrivals(unknown, arrivals), BY_ARRIVAL)
+    retire_files(warehouse, zone, feed, left)
 
 
 def _with_arrivals(listing: Listing, arrivals: DataFrame | None) -> Listing:

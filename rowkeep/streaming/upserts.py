@@ -12,9 +12,10 @@ from rowkeep.operators.ordering import latest_per_key
 from rowkeep.session import default_settings
 from rowkeep.streaming import AVAILABLE_NOW, Trigger
 from rowkeep.warehouse import Table, Warehouse
+from rowkeep.warehouse.table import PARTS_BEFORE_FOLDING, Part
 
 _WRITE_NO = "_write_no"
-_WRITES_BETWEEN_COMPACTIONS = 32
+_WRITES_BETWEEN_COMPACTIONS = PARTS_BEFORE_FOLDING
 
 # State that must outlast any lateness grows with the keys, so it belongs on disk and not on the heap.
 _STATE_SETTINGS = {
@@ -37,16 +38,17 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace `rows`, which hold each key once. Doing so twice changes nothing."""
-        parts = self._table.parts()
-        self._table.append(rows.selectExpr("*", f"{parts[-1].number + 1}L AS {_WRITE_NO}"))
-        if len(parts) >= _WRITES_BETWEEN_COMPACTIONS:
-            self._table.replace(self._newest())
+        write_no = max((part.number for part in self._table.parts()), default=0) + 1
+        self._table.append(rows.selectExpr("*", f"{write_no}L AS {_WRITE_NO}"))
+        manifest = self._table.manifest()
+        if len(manifest.parts) >= _WRITES_BETWEEN_COMPACTIONS and (recent := manifest.parts_worth_folding):
+            self._table.fold(recent, self._newest(recent))
 
     def read(self) -> DataFrame:
-        return self._newest().drop(_WRITE_NO)
+        return self._newest(self._table.parts()).drop(_WRITE_NO)
 
-    def _newest(self) -> DataFrame:
-        return latest_per_key(self._table.read(), self._table.properties["keys"], [_WRITE_NO])
+    def _newest(self, parts: Sequence[Part]) -> DataFrame:
+        return latest_per_key(self._table.read(parts), self._table.properties["keys"], [_WRITE_NO])
 
 
 def stream_upserts(

@@ -2,6 +2,9 @@
 
 A load writes only the versions that it adds and the ids of those that it replaces, however large the history is.
 Readers apply these expiries to `is_current`. Both writes show when the load's log entry completes, and never before.
+
+Every few loads, a merge first folds the expiries into the recent versions and moves the replaced ones to a table of
+their own. Merges and readers of current rows never open that table, so their cost does not grow with the past.
 """
 
 from __future__ import annotations
@@ -9,23 +12,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
-from functools import cached_property
-from typing import Any
+from datetime import datetime
+from functools import partial
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from rowkeep.functions.digests import DigestStyle
 from rowkeep.functions.sql import quoted, quoted_all
-from rowkeep.operators import merge
+from rowkeep.operators import merge, temporal
 from rowkeep.operators.columns import conform
 from rowkeep.operators.merge import SYSTEM_COLUMNS, RecordSpec
 from rowkeep.operators.ordering import KeyOrder, earliest_per_key
+from rowkeep.operators.sieve import are_few
 from rowkeep.operators.skew import HotKeys
-from rowkeep.session import cached
+from rowkeep.session import cached, run_together
 from rowkeep.warehouse.load_log import Load, LoadLog
-from rowkeep.warehouse.table import Part, Table
+from rowkeep.warehouse.table import PARTS_BEFORE_FOLDING, Manifest, Part, Table
 
 _EXPIRIES_SCHEMA = StructType([SYSTEM_COLUMNS["version_uid"]])
 _OWN_DATABASE = "(history)"
@@ -37,35 +42,45 @@ class MergeCounts:
     expired: int = 0
 
 
+class _State(NamedTuple):
+    """A history's tables after the same loads."""
+
+    versions: Manifest
+    expiries: Manifest
+    replaced: Manifest
+    archive: Manifest | None
+
+
 class History:
     """The system columns, the source columns, and tags: columns such as a file name that are kept but not compared."""
 
-    def __init__(self, spark: SparkSession, name: str, path: str, log: LoadLog):
+    def __init__(self, name: str, log: LoadLog, versions: Table, expiries: Table, replaced: Table, archive: Table):
         self.name = name
+        self._spark = versions.spark
         self._log = log
-        self._versions = Table(spark, f"{path}/versions", log.completed_ids)
-        self._expiries = Table(spark, f"{path}/expiries", log.completed_ids)
+        self._versions = versions
+        self._expiries = expiries
+        self._replaced = replaced
+        self._archive = archive
 
     def exists(self) -> bool:
         return self._versions.exists()
 
     def may_have_versions(self) -> bool:
-        return self._versions.may_have_rows()
+        return self._versions.may_have_rows() or self._replaced.may_have_rows()
 
     def create(self, spec: RecordSpec, tags: Sequence[StructField] = ()) -> bool:
         """Create the empty history unless it exists, and tell whether it did so."""
-        self._expiries.create(_EXPIRIES_SCHEMA)
-        return self._versions.create(StructType([*SYSTEM_COLUMNS, *tags, *spec.columns]), _properties(spec))
+        return self._versions.create(self._create_side_tables(spec, tags), _properties(spec))
 
     def adopt(self, location: str, spec: RecordSpec, version_id: str = "version_id") -> None:
         """Continue a history that an earlier system left as Parquet, where it lies.
 
         It needs the source columns, `load_id`, `is_current`, `data_source_id`, and a unique number `version_id`
         that orders versions within a load and stays on as a tag. Its digests are computed when they are read,
-        until the history is first rewritten.
+        until it is first folded or rewritten.
         """
-        schema = StructType([*SYSTEM_COLUMNS, StructField(version_id, LongType()), *spec.columns])
-        self._expiries.create(_EXPIRIES_SCHEMA)
+        schema = self._create_side_tables(spec, [StructField(version_id, LongType())])
         self._versions.adopt(location, schema, _properties(spec) | {"version_id": version_id})
 
     @property
@@ -74,7 +89,7 @@ class History:
 
     @property
     def spec(self) -> RecordSpec:
-        return _spec_of(self._versions)
+        return _spec_of(self._versions.manifest())
 
     @property
     def is_own_sql(self) -> str:
@@ -82,29 +97,49 @@ class History:
         version_id = self._versions.properties.get("version_id")
         return f"{quoted(version_id)} IS NULL" if version_id else "true"
 
+    def only_merged_since(self, load_id: int) -> bool:
+        """Whether `load_id` is a complete load of this warehouse that nothing but merges have followed."""
+        return load_id > self._versions.properties.get("last_revision", 0) and self._log.is_complete(load_id)
+
     def read(self) -> DataFrame:
-        """All versions that complete loads wrote."""
-        versions, expiries = self._snapshot()
-        rows = self._as_written(versions)
-        return merge.expire_versions(rows, expiries.read()) if expiries.may_have_rows() else rows
-
-    def current(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current versions, of all records or only of those in `keys`."""
-        versions, expiries = self._snapshot()
-        rows = merge.current_rows(self._as_written(versions))
-        if keys is not None:
-            rows = merge.lookup_current(rows, keys, self.spec.identity, self._crowded_keys)
-        return rows.join(expiries.read(), "version_uid", "left_anti") if expiries.may_have_rows() else rows
+        """All versions that complete loads wrote, except those that were archived."""
+        return self._unarchived(self._state())
+
+    def read_with_archive(self) -> DataFrame:
+        """All versions, archived or not, and whether each `is_archived`. Anything about the past must start here."""
+        state = self._state()
+        versions = self._unarchived(state).withColumn("is_archived", F.lit(False))
+        if not (state.archive and state.archive.parts):
+            return versions
+        archived = conform(self._archive.read(state.archive.parts).drop("replaced_at"), state.versions.schema)
+        # The history may have taken other columns or another digest style since these versions left it.
+        archived = merge.add_digests(archived, _spec_of(state.versions))
+        return versions.unionByName(archived.withColumn("is_archived", F.lit(True)))
+
+    def as_of(self, moment: datetime) -> DataFrame:
+        """Each record's last version among the loads that had started by `moment`, wherever it lies now."""
+        return temporal.as_of(self.read_with_archive(), self._log.entries(), self.spec.identity, moment)
+
+    def validity_periods(self) -> DataFrame:
+        """Every version, wherever it lies now, with its number and the period in which it was the newest."""
+        return temporal.validity_periods(self.read_with_archive(), self._log.entries(), self.spec.identity)
+
+    def current(self, keys: DataFrame | None = None, key_count: int | None = None) -> DataFrame:
+        """The current versions of all records, or only of those in `keys`, which has `key_count` rows at most."""
+        return self._current(self._state(), keys, key_count)
 
     def touched_by(self, load: Load) -> DataFrame:
-        """The versions that a complete load touched, with `action` APPENDED or EXPIRED, until the next rewrite."""
-        versions, expiries = self._snapshot()
-        appended, expired_ids = (
-            table.read([part for part in table.parts() if part.number == load.id]) for table in (versions, expiries)
+        """The versions that the latest complete load touched, with `action` APPENDED or EXPIRED."""
+        state = self._state()
+        appended, expiries = (
+            [part for part in manifest.parts if part.load_id == load.id] for manifest in (state.versions, state.expiries)
         )
-        expired = self._as_written(versions).join(expired_ids, "version_uid", "left_semi")
-        return appended.withColumn("action", F.lit("APPENDED")).unionByName(
-            expired.withColumns({"is_current": F.lit(0), "action": F.lit("EXPIRED")})
+        stored, count = self._as_written(state.versions, state.versions.parts), sum(part.rows for part in expiries)
+        expired = merge.lookup_current(stored, self._expiries.read(expiries), ["version_uid"], at_most=count)
+        return (
+            self._versions.read(appended)
+            .withColumn("action", F.lit("APPENDED"))
+            .unionByName(expired.withColumns({"is_current": F.lit(0), "action": F.lit("EXPIRED")}))
         )
 
     def merge(
@@ -114,62 +149,124 @@ class History:
         *,
         data_source_id: int | None = None,
         batch_order: KeyOrder | None = None,
-        keys: DataFrame | None = None,
+        key_count: int | None = None,
         rows_per_file: int | None = None,
     ) -> MergeCounts:
         """Write what `rows` change, by the rules of `rowkeep.operators.merge`. A load merges once.
 
-        `rows` hold each key once, or once per batch if `batch_order` orders several batches. If they are a small
-        part of the table, pass their `keys`, or a superset, to leave all other versions out of the comparison.
+        `rows` hold each key once, or once per batch if `batch_order` orders several batches. If they are a small part
+        of the table, and cheap to read twice, pass a `key_count` that bounds their number. The versions of all other
+        keys then stay out of every shuffle.
         """
-        spec = self.spec
+        self._fold_if_due(load)
+        state, rows = self._state(load.id), merge.with_stored_names(rows)
+        spec = _spec_of(state.versions)
         batch = self._as_batch(rows, spec, batch_order)
 
         def append(new: DataFrame) -> Part:
             versions = merge.stamp_versions(new, spec, load.id, data_source_id)
             return self._versions.append(versions, load.id, rows_per_file)
 
-        if not self.may_have_versions():
+        if not state.versions.parts:
             return MergeCounts(append(batch).rows)
+        keys = rows if spec.keys and key_count is not None else None
         needed = dict.fromkeys([*spec.identity, *merge.VERSION_ORDER, "version_uid", "record_hash", "is_current"])
-        current = self.current(keys).selectExpr(*quoted_all(needed))
+        current = self._current(state, keys, key_count).selectExpr(*quoted_all(needed))
         # A batch's keys have about as many current versions as it has rows. Keeping them saves a scan of the history.
         with nullcontext() if keys is None else cached(current):
             appended = append(merge.new_or_changed(batch, current, spec.identity))
             if not (appended.rows and spec.keys):
                 return MergeCounts(appended.rows)
             # Expiries follow from the rows as written, so they agree with them even if the source has moved on.
-            written = self._versions.read([appended])
-            replaced = merge.superseded_versions(current, written, spec.identity, self._crowded_keys)
-            return MergeCounts(appended.rows, self.expire(replaced, load))
+            written, hot = self._versions.read([appended]), self._crowded_keys(state, appended.rows)
+            replaced = merge.superseded_versions(current, written, spec.identity, hot, appended.rows)
+            return MergeCounts(appended.rows, self._expiries.append(replaced, load.id).rows)
 
     def expire(self, versions: DataFrame, load: Load) -> int:
         """Write `is_current` 0 for `versions`, which are current now, and count them."""
+        self._versions.alter(load.id, last_revision=load.id)
         return self._expiries.append(versions.select("version_uid"), load.id).rows
 
-    def rewrite(self, versions: DataFrame, load: Load, spec: RecordSpec | None = None) -> int:
-        """Write `versions`, with their flags, in place of the whole history, and count them."""
+    def rewrite(self, versions: DataFrame, load: Load, spec: RecordSpec | None = None) -> None:
+        """Write `versions`, with their flags, in place of the whole history. Columns that `spec` drops stay as tags."""
+        spec, stored = spec or self.spec, self.schema
+        schema = StructType([*stored, *(field for field in spec.columns if field.name not in stored.names)])
+        self._versions.alter(load.id, schema, last_revision=load.id, **_properties(spec))
+        self._replaced.alter(load.id, schema)
+        self._replaced.truncate(load.id)
         self._expiries.truncate(load.id)
-        schema, properties = self.schema, self._versions.properties
-        if spec is not None:
-            others = [field for field in schema if field.name not in properties["columns"]]
-            schema, properties = StructType([*others, *spec.columns]), properties | _properties(spec)
-        return self._versions.replace(versions, load.id, schema=schema, properties=properties).rows
+        with cached(versions):
+            self._divide(versions, self._versions.parts(), load)
 
     def change(self) -> AbstractContextManager[Load]:
         """A log entry for a change to this history that leaves its source's resume version alone."""
         return self._log.load(_OWN_DATABASE, self.name)
 
     def unused_folders(self) -> list[str]:
-        return self._versions.unused_folders() + self._expiries.unused_folders()
+        tables = (self._versions, self._expiries, self._replaced)
+        return [folder for table in tables for folder in table.unused_folders()]
 
-    @cached_property
-    def _crowded_keys(self) -> HotKeys | None:
-        """Keys with a great many current versions. Loads never make any, but an adopted history may come with them."""
-        first = self._versions.parts()[0]
-        if "version_id" not in first.properties:
+    def _create_side_tables(self, spec: RecordSpec, tags: Sequence[StructField]) -> StructType:
+        schema = StructType([*SYSTEM_COLUMNS, *tags, *spec.columns])
+        self._expiries.create(_EXPIRIES_SCHEMA)
+        self._replaced.create(schema)
+        return schema
+
+    def _state(self, load_id: int | None = None) -> _State:
+        """Read until two readings agree, since a load may complete between one table and the next."""
+        tables, earlier = (self._versions, self._expiries, self._replaced, self._archive), None
+        while (state := _State(*(table.manifest(load_id) if table.exists() else None for table in tables))) != earlier:
+            earlier = state
+        if state.versions is None:
+            raise FileNotFoundError(f"History {self.name} does not exist")
+        return state
+
+    def _unarchived(self, state: _State) -> DataFrame:
+        versions = self._flagged(state, state.versions.parts)
+        return versions.unionByName(self._replaced.read(state.replaced.parts)) if state.replaced.parts else versions
+
+    def _flagged(self, state: _State, parts: Sequence[Part]) -> DataFrame:
+        rows, pending = self._as_written(state.versions, parts), state.expiries
+        if not pending.parts:
+            return rows
+        return merge.expire_versions(rows, self._expiries.read(pending.parts), pending.written_rows)
+
+    def _current(self, state: _State, keys: DataFrame | None, key_count: int | None) -> DataFrame:
+        rows, pending = merge.current_rows(self._as_written(state.versions, state.versions.parts)), state.expiries
+        if keys is not None:
+            identity, hot = _spec_of(state.versions).identity, self._crowded_keys(state, key_count)
+            rows = merge.lookup_current(rows, keys, identity, hot, key_count)
+        if not pending.parts:
+            return rows
+        return merge.without_versions(rows, self._expiries.read(pending.parts), pending.written_rows)
+
+    def _fold_if_due(self, load: Load) -> None:
+        """A part that is left alone has lost less than a quarter of its rows to the parts after it."""
+        state = self._state()
+        parts, pending = state.versions.parts_worth_folding, state.expiries
+        is_due = len(state.versions.parts) >= PARTS_BEFORE_FOLDING or not are_few(self._spark, pending.written_rows)
+        if not (parts and is_due):
+            return
+        self._divide(self._flagged(state, parts), parts, load)
+        if parts == state.versions.parts or not pending.parts:
+            self._expiries.truncate(load.id)
+        else:
+            folded = self._versions.read(parts)
+            self._expiries.replace(self._expiries.read().join(folded, "version_uid", "left_anti"), load.id)
+
+    def _divide(self, versions: DataFrame, in_place_of: Sequence[Part], load: Load) -> None:
+        writes = [
+            partial(self._versions.fold, in_place_of, merge.current_rows(versions), load.id),
+            partial(self._replaced.append, versions.where("is_current IS DISTINCT FROM 1"), load.id),
+        ]
+        run_together(self._spark, writes)
+
+    def _crowded_keys(self, state: _State, joined_rows: int | None) -> HotKeys | None:
+        """Keys with a great many current versions. Only adopted versions can have them, and only a shuffle minds."""
+        adopted = [part for part in state.versions.parts if part.load_id is None]
+        if are_few(self._spark, joined_rows) or "version_id" not in state.versions.properties:
             return None
-        return HotKeys.find(merge.current_rows(self._versions.read([first])), self.spec.identity)
+        return HotKeys.find(merge.current_rows(self._versions.read(adopted)), _spec_of(state.versions).identity)
 
     def _as_batch(self, rows: DataFrame, spec: RecordSpec, batch_order: KeyOrder | None) -> DataFrame:
         stored_columns = StructType([field for field in self.schema if field.name not in SYSTEM_COLUMNS.names])
@@ -179,32 +276,25 @@ class History:
             return merge.as_single_batch(earliest_per_key(digested, spec.identity, first_seen))
         return merge.replay_batches(digested, batch_order) if batch_order else merge.as_single_batch(digested)
 
-    def _snapshot(self) -> tuple[Table, Table]:
-        """The versions and the expiries after the same loads, even if another load completes meanwhile."""
-        completed = self._log.completed_ids()
-        return self._versions.after(completed), self._expiries.after(completed)
-
-    @staticmethod
-    def _as_written(versions: Table) -> DataFrame:
-        """The versions with the flags that they were written with."""
-        first, *later = versions.parts()
-        if not first.adopted_from:
-            return versions.read([first, *later])
-        version_id = quoted(first.properties["version_id"])
-        adopted = merge.add_digests(versions.read([first]), _spec_of(versions)).withColumns(
+    def _as_written(self, manifest: Manifest, parts: Sequence[Part]) -> DataFrame:
+        """The versions in `parts`, with the flags that they were written with."""
+        if not (parts and parts[0].adopted_from):
+            return self._versions.read(parts)
+        version_id = quoted(manifest.properties["version_id"])
+        adopted = merge.add_digests(self._versions.read(parts[:1]), _spec_of(manifest)).withColumns(
             {
                 "version_uid": F.expr(f"lpad(replace(CAST({version_id} AS STRING), '-', 'f'), 40, '0')"),
                 "load_seq": F.expr(version_id),
             }
         )
-        return adopted.unionByName(versions.read(later)) if later else adopted
+        return adopted.unionByName(self._versions.read(parts[1:])) if parts[1:] else adopted
 
 
 def _properties(spec: RecordSpec) -> dict[str, Any]:
     return {"columns": spec.columns.names, "keys": list(spec.keys), "digest": spec.digest.value}
 
 
-def _spec_of(versions: Table) -> RecordSpec:
-    stored, schema = versions.properties, versions.schema
-    columns = StructType([schema[name] for name in stored["columns"]])
+def _spec_of(versions: Manifest) -> RecordSpec:
+    stored = versions.properties
+    columns = StructType([versions.schema[name] for name in stored["columns"]])
     return RecordSpec(columns, tuple(stored["keys"]), DigestStyle(stored["digest"]))

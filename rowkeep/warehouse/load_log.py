@@ -9,8 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import cached_property
-from typing import NamedTuple
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from rowkeep.functions.sql import literal
 from rowkeep.operators.control import COMPLETE, STARTED
 from rowkeep.operators.ordering import latest_per_key
 from rowkeep.session import from_records
+from rowkeep.warehouse.journal import Journal
 from rowkeep.warehouse.table import Table
 
 LOG_SCHEMA = StructType(
@@ -47,59 +47,64 @@ class Load:
     started_at: datetime
 
 
-class _Event(NamedTuple):
-    """The parts of an event's file name, which answer most questions without opening the file."""
-
-    load_id: int
-    table_tag: str
-    status: str
-
-
 class LoadLog:
-    """An append-only log with one small file for the start of each load and one for its completion."""
+    """An append-only log with one small file for the start of each load and one for its completion.
+
+    Starts are also noted per table, so that no question but `entries` lists or reads the whole log.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._events_folder = f"{path}/events"
+        self._starts = Journal(f"{path}/starts")
+        self._ends_folder = f"{path}/ends"
+        self._starts_by_tag = cache(lambda tag: Journal(f"{path}/tables/{tag}"))
         self._adopted = Table(spark, f"{path}/adopted")
         self._numbering = threading.Lock()
 
+    def exists(self) -> bool:
+        return bool(self._starts) or self._adopted.exists()
+
     def adopt(self, location: str) -> None:
         """Continue the log that an earlier system left as Parquet, with its ids and resume versions."""
-        if self._events():
+        if self._starts:
             raise RuntimeError("A log can only be adopted before the first load")
         self._adopted.adopt(location, LOG_SCHEMA)
 
-    def start(self, database: str, table: str, change_version: int | None = None) -> Load:
+    def start(self, database: str, table: str, change_version: int | None = None, *, merges: bool = True) -> Load:
+        """Open an entry. A load that only stages its rows must say so, or the history would later skip them."""
         with self._numbering:
-            own_ids = [event.load_id for event in self._events()]
-            load = Load(max(own_ids or [self._highest_adopted_id]) + 1, database, table, change_version, _now())
-            self._record(load, STARTED, None)
+            latest = next(self._starts.newest_first(), None)
+            load_id = (latest["change_log_id"] if latest else self._highest_adopted_id) + 1
+            load = Load(load_id, database, table, change_version, _now())
+            self._starts.append(_entry(load, STARTED))
+            self._starts_by_tag(_table_tag(database, table)).append(_entry(load, STARTED) | {"merges": merges})
         return load
 
     def complete(self, load: Load) -> None:
-        self._record(load, COMPLETE, _now())
+        storage.publish_json(self._end_file(load.id), _entry(load, COMPLETE, _now()))
 
     @contextmanager
-    def load(self, database: str, table: str, change_version: int | None = None) -> Iterator[Load]:
+    def load(
+        self, database: str, table: str, change_version: int | None = None, *, merges: bool = True
+    ) -> Iterator[Load]:
         """Start an entry, and complete it if the block ends without an error."""
-        load = self.start(database, table, change_version)
+        load = self.start(database, table, change_version, merges=merges)
         yield load
         self.complete(load)
 
-    def completed_ids(self) -> set[int]:
-        """The loads that were completed in this warehouse, adopted entries aside."""
-        return {event.load_id for event in self._events() if event.status == COMPLETE}
+    def is_complete(self, load_id: int) -> bool:
+        """Whether a load of this warehouse, as opposed to an adopted entry, was completed."""
+        return storage.exists(self._end_file(load_id))
 
     def status(self, load: Load) -> str:
-        return COMPLETE if load.id in self.completed_ids() else STARTED
-
-    def last_complete(self, database: str, table: str) -> Load | None:
-        """The table's latest complete load. Names match ignoring case."""
-        wanted = (_table_tag(database, table), COMPLETE)
-        if own := [event for event in self._events() if (event.table_tag, event.status) == wanted]:
-            entry = storage.read_json(self._file(max(own)))
-            entry["started_at"] = datetime.fromisoformat(entry["started_at"])
+        return COMPLETE if self.is_complete(load.id) else STARTED
+
+    def last_complete(self, database: str, table: str, *, merged: bool = False) -> Load | None:
+        """The table's latest complete load, or the latest that `merged` its rows. Names match ignoring case."""
+        for entry in self._starts_by_tag(_table_tag(database, table)).newest_first():
+            if (entry["merges"] or not merged) and self.is_complete(entry["change_log_id"]):
+                entry = entry | {"started_at": datetime.fromisoformat(entry["started_at"])}
+                break
         else:
             entry = self._latest_adopted(
                 f"status = '{COMPLETE}' AND lower(database_name) = {literal(database.lower())}"
@@ -107,17 +112,17 @@ class LoadLog:
             )
         return entry and Load(entry["change_log_id"], database, table, entry["change_version"], entry["started_at"])
 
-    def resume_version(self, database: str, table: str) -> int | None:
-        """The version that the table's next load resumes from; None calls for a full load."""
-        last = self.last_complete(database, table)
+    def resume_version(self, database: str, table: str, *, merged: bool = False) -> int | None:
+        """The version up to which the table was extracted, or also `merged`; None calls for a full load."""
+        last = self.last_complete(database, table, merged=merged)
         return last and last.change_version
 
     def entries(self) -> DataFrame:
         """One row per load, with its latest status."""
         entries = self._adopted.read() if self._adopted.exists() else from_records(self._spark, [], LOG_SCHEMA)
-        if not self._events():
+        if not (folders := list(filter(storage.exists, (self._starts.folder, self._ends_folder)))):
             return entries
-        events = self._spark.read.schema(LOG_SCHEMA).json(self._events_folder)
+        events = self._spark.read.schema(LOG_SCHEMA).json(folders)
         return entries.unionByName(latest_per_key(events, ["change_log_id"], ["ended_at"]))
 
     @cached_property
@@ -131,18 +136,14 @@ class LoadLog:
         entry = self._adopted.read().where(condition).orderBy(F.desc("change_log_id")).first()
         return entry and entry.asDict()
 
-    def _events(self) -> list[_Event]:
-        names = (entry.base_name.split(".") for entry in storage.list_folder(self._events_folder))
-        return [_Event(int(name[0]), name[1], name[2]) for name in names if name[-1] == "json"]
+    def _end_file(self, load_id: int) -> str:
+        return f"{self._ends_folder}/{load_id:010d}.json"
 
-    def _file(self, event: _Event) -> str:
-        return f"{self._events_folder}/{event.load_id:010d}.{event.table_tag}.{event.status}.json"
 
-    def _record(self, load: Load, status: str, ended_at: datetime | None) -> None:
-        times = [load.started_at.isoformat(), ended_at and ended_at.isoformat()]
-        values = [load.id, load.database, load.table, load.change_version, status, *times]
-        event = _Event(load.id, _table_tag(load.database, load.table), status)
-        storage.publish_json(self._file(event), dict(zip(LOG_SCHEMA.names, values, strict=True)))
+def _entry(load: Load, status: str, ended_at: datetime | None = None) -> dict:
+    times = [load.started_at.isoformat(), ended_at and ended_at.isoformat()]
+    values = [load.id, load.database, load.table, load.change_version, status, *times]
+    return dict(zip(LOG_SCHEMA.names, values, strict=True))
 
 
 def _table_tag(database: str, table: str) -> str:

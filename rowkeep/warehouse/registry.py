@@ -66,6 +66,9 @@ class Registry:
         self._known: dict[str, Registration] = {}
         self._writing = threading.RLock()
 
+    def exists(self) -> bool:
+        return self._table.exists()
+
     def adopt(self, location: str) -> None:
         """Continue the registry that an earlier system left as Parquet."""
         self._table.adopt(location, REGISTRY_SCHEMA)
@@ -82,13 +85,14 @@ class Registry:
             self._known.clear()
 
     def register(self, *feeds: Feed) -> list[Registration]:
-        """Find or create the row of each feed, by its exact table names, and bring its batch size up to date."""
+        """Find or create the row of each feed, by its exact table names. One that names no batch size keeps its own."""
         wanted = {feed.stage_name: feed for feed in feeds}
         with self._writing:
             found = {name: self._known[name] for name in wanted if name in self._known}
             found |= self._stored([feed for name, feed in wanted.items() if name not in found])
             found |= self._insert([feed for name, feed in sorted(wanted.items()) if name not in found])
-            updated = {name: replace(found[name], batch_size=feed.batch_size) for name, feed in wanted.items()}
+            sizes = {name: feed.batch_size for name, feed in wanted.items() if feed.batch_size is not None}
+            updated = found | {name: replace(found[name], batch_size=size) for name, size in sizes.items()}
             if resized := [astuple(row)[1:] for name, row in updated.items() if row != found[name]]:
                 columns = "stage_name STRING, history_name STRING, batch_size INT"
                 self.sync(from_records(self._table.spark, resized, columns))
@@ -136,6 +140,9 @@ class DataSources:
         self._known: dict[str, int] = {}
         self._writing = threading.RLock()
 
+    def exists(self) -> bool:
+        return self._table.exists()
+
     def adopt(self, location: str) -> None:
         """Continue the data sources that an earlier system left as Parquet."""
         self._table.adopt(location, DATA_SOURCES_SCHEMA)

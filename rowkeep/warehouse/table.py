@@ -1,14 +1,14 @@
 """A Parquet table whose writes appear all at once.
 
 Parquet has no update, and overwriting a folder loses it if the job dies halfway. So every write goes to a new
-numbered folder, and counts once a small marker file is put beside it. Nothing is ever changed or deleted: a
-DataFrame read earlier keeps its rows, and a failed write leaves the table as it was.
+numbered folder, and counts once a new manifest names it. Nothing is ever changed or deleted: a DataFrame read earlier
+keeps its rows, and a failed write leaves the table as it was.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Container, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 import pyarrow as pa
@@ -20,169 +20,193 @@ from pyspark.sql.types import StructType
 from rowkeep import storage
 from rowkeep.operators.columns import conform
 from rowkeep.session import arrow_table, from_records
+from rowkeep.warehouse.journal import Journal
 
-_CREATION = 0
+PARTS_BEFORE_FOLDING = 8
+
+_SIZE_RATIO = 4
 
 
 @dataclass(frozen=True)
 class Part:
-    """The marker of one write. A part that `replaces` hides all before it; `rows` is None if it was adopted."""
+    """The rows of one write. `rows` is None if they were adopted, and `load_id` is None unless one load added them."""
 
     number: int
-    replaces: bool
     rows: int | None
-    schema: dict[str, Any]
-    properties: dict[str, Any]
+    load_id: int | None = None
     adopted_from: str | None = None
 
 
+@dataclass(frozen=True)
+class Manifest:
+    """One state of a table: its definition, and the parts that hold its rows, oldest first."""
+
+    schema: StructType
+    properties: Mapping[str, Any]
+    parts: tuple[Part, ...] = ()
+
+    @property
+    def written_rows(self) -> int:
+        return sum(part.rows or 0 for part in self.parts)
+
+    @property
+    def parts_worth_folding(self) -> tuple[Part, ...]:
+        """The parts from the first one that does not dwarf all later ones together.
+
+        Folding only these rewrites each row a logarithmic number of times, however many writes follow.
+        """
+        later_rows = self.written_rows
+        for place, part in enumerate(self.parts[:-1]):
+            later_rows -= part.rows or 0
+            if (part.rows or 0) <= _SIZE_RATIO * later_rows:
+                return self.parts[place:]
+        return ()
+
+
 class Table:
     """A table in the folder `path`, with one writer at a time.
 
-    With `committed`, parts are numbered by load and show only once their load is among those that it returns.
-    That lets one load change several tables together.
+    With `is_complete`, every write belongs to a load and shows to others only once that load is complete. That lets
+    one load change several tables together.
     """
 
-    def __init__(self, spark: SparkSession, path: str, committed: Callable[[], Container[int]] | None = None):
+    def __init__(self, spark: SparkSession, path: str, is_complete: Callable[[int], bool] | None = None):
         self.spark = spark
         self.path = path
-        self._committed = committed
-
-    def after(self, load_ids: Container[int]) -> Table:
-        """The table as these loads, and no others, have left it."""
-        return Table(self.spark, self.path, lambda: load_ids)
+        self._is_complete = is_complete
+        self._manifests = Journal(f"{path}/manifests")
+        self._known_complete: int | None = None
 
     def exists(self) -> bool:
-        return bool(self._visible_numbers())
+        return bool(self._manifests)
 
     def create(self, schema: StructType, properties: Mapping[str, Any] | None = None) -> bool:
         """Create the empty table unless it exists, and tell whether it did so."""
         if self.exists():
             return False
-        self._write_records([], schema.toNullable(), _CREATION)
-        self._publish(Part(_CREATION, True, 0, schema.toNullable().jsonValue(), dict(properties or {})))
+        self._write_records([], schema.toNullable(), 0)
+        self._publish(Manifest(schema.toNullable(), properties or {}))
         return True
 
     def adopt(self, location: str, schema: StructType, properties: Mapping[str, Any] | None = None) -> None:
         """Create the table from Parquet data that already lies at `location`, without copying or changing it."""
         if self.exists():
             raise FileExistsError(f"Table {self.path} already exists")
-        location = storage.qualify(self.spark, location)
-        self._publish(Part(_CREATION, True, None, schema.toNullable().jsonValue(), dict(properties or {}), location))
+        adopted = Part(0, None, adopted_from=storage.qualify(self.spark, location))
+        self._publish(Manifest(schema.toNullable(), properties or {}, (adopted,)))
+
+    def manifest(self, load_id: int | None = None) -> Manifest:
+        """The table as complete loads have left it, and with what the running load `load_id` has written so far."""
+        for stored in self._manifests.newest_first():
+            if stored["load_id"] in (None, load_id) or self._has_completed(stored["load_id"]):
+                parts = tuple(Part(**part) for part in stored["parts"])
+                return Manifest(StructType.fromJson(stored["schema"]), stored["properties"], parts)
+        raise FileNotFoundError(f"Table {self.path} does not exist")
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromJson(self._newest().schema)
+        return self.manifest().schema
 
     @property
-    def properties(self) -> dict[str, Any]:
-        return self._newest().properties
+    def properties(self) -> Mapping[str, Any]:
+        return self.manifest().properties
 
-    def parts(self) -> list[Part]:
-        """The writes that make up the table now, oldest first."""
-        parts = [self._newest()]
-        earlier = [number for number in self._visible_numbers() if number < parts[0].number]
-        while not parts[-1].replaces:
-            parts.append(self._marker(earlier.pop()))
-        return parts[::-1]
+    def parts(self) -> tuple[Part, ...]:
+        return self.manifest().parts
 
     def may_have_rows(self) -> bool:
-        """False if the markers prove the table empty, which saves planning and running a job to find out."""
-        return self.exists() and any(part.rows != 0 for part in self.parts())
+        """False if the manifest proves the table empty, which saves planning and running a job to find out."""
+        return self.exists() and bool(self.parts())
 
     def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
         """The table as it is now, or only the given parts, which need not be committed yet."""
-        parts = self.parts() if parts is None else parts
-        schema = StructType.fromJson(parts[-1].schema) if parts else self.schema
-        reader = self.spark.read.schema(schema)
+        manifest = self.manifest()
+        parts, reader = manifest.parts if parts is None else parts, self.spark.read.schema(manifest.schema)
         pieces = [reader.parquet(part.adopted_from) for part in parts if part.adopted_from]
         if written := [self._folder(part.number) for part in parts if part.rows]:
             pieces.append(reader.parquet(*written))
         if not pieces:
-            return from_records(self.spark, [], schema)
+            return from_records(self.spark, [], manifest.schema)
         return pieces[0] if len(pieces) == 1 else pieces[1].unionByName(pieces[0])
 
     def append(self, rows: DataFrame, load_id: int | None = None, rows_per_file: int | None = None) -> Part:
-        """Add `rows`, matching columns by name."""
-        return self._write(rows, self.schema, self.properties, False, load_id, rows_per_file)
-
-    def replace(
-        self,
-        rows: DataFrame,
-        load_id: int | None = None,
-        *,
-        schema: StructType | None = None,
-        properties: Mapping[str, Any] | None = None,
-    ) -> Part:
+        """Add `rows`, matching columns by name. If earlier writes have left many parts, the small ones are folded."""
+        manifest = self.manifest(load_id)
+        if len(manifest.parts) > PARTS_BEFORE_FOLDING and (small := manifest.parts_worth_folding):
+            self.fold(small, self.read(small), load_id)
+            manifest = self.manifest(load_id)
+        return self._add(manifest, replace(self._write(rows, manifest, rows_per_file), load_id=load_id), load_id)
+
+    def replace(self, rows: DataFrame, load_id: int | None = None) -> Part:
         """Put `rows`, which may derive from the table itself, in place of all it holds, matching columns by name."""
-        properties = self.properties if properties is None else dict(properties)
-        return self._write(rows, (schema or self.schema).toNullable(), properties, True, load_id, None)
+        return self.fold(self.manifest(load_id).parts, rows, load_id)
+
+    def fold(self, parts: Sequence[Part], rows: DataFrame, load_id: int | None = None) -> Part:
+        """Put `rows` in place of some of the parts."""
+        manifest = self.manifest(load_id)
+        others = tuple(part for part in manifest.parts if part not in parts)
+        return self._add(replace(manifest, parts=others), self._write(rows, manifest), load_id)
 
-    def truncate(self, load_id: int | None = None) -> Part:
+    def truncate(self, load_id: int | None = None) -> None:
         """Empty the table and keep its definition."""
-        newest = self._newest()
-        return self._publish(Part(self._next_number(load_id), True, 0, newest.schema, newest.properties))
+        if (manifest := self.manifest(load_id)).parts:
+            self._publish(replace(manifest, parts=()), load_id)
+
+    def alter(self, load_id: int | None = None, schema: StructType | None = None, **properties: Any) -> None:
+        """Change the definition without touching a row. Stored rows read as null in columns that are new."""
+        old = self.manifest(load_id)
+        new = Manifest((schema or old.schema).toNullable(), {**old.properties, **properties}, old.parts)
+        if new != old:
+            self._publish(new, load_id)
 
     def append_records(self, records: Sequence[Sequence]) -> Part:
         """Add a few control records that the application holds, without the cost of a Spark job."""
-        newest, number = self._newest(), self._next_number(None)
-        self._write_records(records, StructType.fromJson(newest.schema), number)
-        return self._publish(Part(number, False, len(records), newest.schema, newest.properties))
+        manifest = self.manifest()
+        number = self._free_number(manifest)
+        self._write_records(records, manifest.schema, number)
+        return self._add(manifest, Part(number, len(records)), None)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced and failed writes. Their owner may remove them once no reader is that old."""
         used = {part.number for part in self.parts()}
         present = [int(entry.base_name) for entry in storage.list_folder(self.path) if entry.base_name.isdigit()]
-        return [self._folder(number) for number in sorted(present) if number not in used and number < max(used)]
-
-    def _write(
-        self,
-        rows: DataFrame,
-        schema: StructType,
-        properties: dict[str, Any],
-        replaces: bool,
-        load_id: int | None,
-        rows_per_file: int | None,
-    ) -> Part:
-        number, written = self._next_number(load_id), Observation()
-        writer = conform(rows, schema).observe(written, F.expr("count(*) AS rows")).write
+        return [self._folder(number) for number in sorted(set(present) - used) if number < max(used, default=0)]
+
+    def _has_completed(self, load_id: int) -> bool:
+        is_complete = load_id == self._known_complete or self._is_complete(load_id)
+        if is_complete:
+            self._known_complete = load_id
+        return is_complete
+
+    def _write(self, rows: DataFrame, manifest: Manifest, rows_per_file: int | None = None) -> Part:
+        number, written = self._free_number(manifest), Observation()
+        writer = conform(rows, manifest.schema).observe(written, F.expr("count(*) AS rows")).write
         if rows_per_file and rows_per_file > 0:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
         writer.parquet(self._folder(number))
-        return self._publish(Part(number, replaces, written.get["rows"], schema.jsonValue(), properties))
+        return Part(number, written.get["rows"])
 
     def _write_records(self, records: Sequence[Sequence], schema: StructType, number: int) -> None:
         content = pa.BufferOutputStream()
         pq.write_table(arrow_table(records, schema), content)
         storage.publish_bytes(f"{self._folder(number)}/records.parquet", content.getvalue().to_pybytes())
 
-    def _next_number(self, load_id: int | None) -> int:
-        if (load_id is None) != (self._committed is None):
-            raise ValueError(f"Table {self.path} takes {'a' if self._committed else 'no'} load id with each write")
-        if load_id is not None:
-            return load_id
-        stems = (entry.base_name.removesuffix(".json") for entry in storage.list_folder(self.path))
-        return max(int(stem) for stem in stems if stem.isdigit()) + 1
-
-    def _visible_numbers(self) -> list[int]:
-        names = (entry.base_name for entry in storage.list_folder(self.path))
-        numbers = sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
-        if self._committed is None:
-            return numbers
-        committed = self._committed()
-        return [number for number in numbers if number == _CREATION or number in committed]
-
-    def _newest(self) -> Part:
-        if not (numbers := self._visible_numbers()):
-            raise FileNotFoundError(f"Table {self.path} does not exist")
-        return self._marker(numbers[-1])
+    def _add(self, manifest: Manifest, part: Part, load_id: int | None) -> Part:
+        self._publish(replace(manifest, parts=(*manifest.parts, part)) if part.rows else manifest, load_id)
+        return part
 
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/{number:010d}"
+    def _publish(self, manifest: Manifest, load_id: int | None = None) -> None:
+        if self.exists() and (load_id is None) != (self._is_complete is None):
+            raise ValueError(f"Table {self.path} takes {'a' if self._is_complete else 'no'} load id with each write")
+        stored = {"schema": manifest.schema.jsonValue(), "properties": dict(manifest.properties), "load_id": load_id}
+        self._manifests.append(stored | {"parts": [asdict(part) for part in manifest.parts]})
 
-    def _marker(self, number: int) -> Part:
-        return Part(**storage.read_json(f"{self._folder(number)}.json"))
+    def _free_number(self, manifest: Manifest) -> int:
+        """A number above those of all parts, skipping the folders that failed writes have left."""
+        number = max([len(self._manifests), *(part.number + 1 for part in manifest.parts)])
+        while storage.exists(self._folder(number)):
+            number += 1
+        return number
 
-    def _publish(self, part: Part) -> Part:
-        storage.publish_json(f"{self._folder(part.number)}.json", asdict(part))
-        return part
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/{number:010d}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rowkeep import storage
@@ -22,6 +24,8 @@ class Warehouse:
         self.log = LoadLog(spark, f"{self.root}/control/load_log")
         self.registry = Registry(Table(spark, f"{self.root}/control/table_registry"))
         self.data_sources = DataSources(Table(spark, f"{self.root}/control/data_sources"))
+        # An open table remembers how far it has read its manifests.
+        self._open = cache(partial(Table, spark))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -45,15 +49,21 @@ class Warehouse:
 
     def stage(self, name: str) -> Table:
         """A feed's latest extract. It shows as soon as it is written, since promotion has to read it."""
-        return Table(self.spark, self._path("stg", name))
+        return self._open(self._path("stg", name))
 
     def history(self, name: str) -> History:
-        return History(self.spark, name, self._path("psa", name), self.log)
+        folders = (f"{self._path('psa', name)}/{table}" for table in ("versions", "expiries", "replaced"))
+        tables = (self._open(folder, self.log.is_complete) for folder in folders)
+        return History(name, self.log, *tables, archive=self.archive(name))
 
     def file_ledger(self, history_name: str) -> Table:
         """The files that were loaded into a history or rejected. It commits together with the history."""
         return self._committed_table("files", history_name)
 
+    def backlog(self, history_name: str) -> Table:
+        """The records of files that were staged but not merged yet. Their files may be gone, so they wait here."""
+        return self._committed_table("backlog", history_name)
+
     def quarantine(self, history_name: str) -> Table:
         """The records that were kept out of a history, with their file and the reason."""
         return self._committed_table("quarantine", history_name)
@@ -64,7 +74,7 @@ class Warehouse:
 
     def derived(self, name: str) -> Table:
         """A table that a job or stream derives from the others."""
-        return Table(self.spark, self._path("derived", name))
+        return self._open(self._path("derived", name))
 
     def checkpoint(self, name: str) -> str:
         """The folder in which the stream `name` saves its progress."""
@@ -74,7 +84,7 @@ class Warehouse:
         return [storage.name_of_folder(folder.base_name) for folder in storage.list_folder(f"{self.root}/{area}")]
 
     def _committed_table(self, area: str, name: str) -> Table:
-        return Table(self.spark, self._path(area, name), self.log.completed_ids)
+        return self._open(self._path(area, name), self.log.is_complete)
 
     def _path(self, area: str, name: str) -> str:
         return f"{self.root}/{area}/{storage.folder_name(name)}"

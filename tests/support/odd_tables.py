@@ -174,6 +174,7 @@ def build(seed):
         "data_sources": [(8, "CAREPLAN"), (5, "CAREPLAN"), (2, "careplan"), (1, None), (3, "LAB ")],
         "load_configs": _configs(),
         **_files(rng),
+        "claims_altered": [_altered(rng, rng.choice(images[claim_id])) for claim_id in _CLAIM_IDS[1:]],
     }
 
 
@@ -190,6 +191,13 @@ def _claim_images(rng, claim_id):
     return [(claim_id, *image) for image in images]
 
 
+def _altered(rng, claim):
+    """The claim without its priority, and mostly with nothing in the added columns."""
+    pools = [["", "D1"], _AMOUNTS, _MOMENTS, [0, 77], [0, 1]]
+    denial_code, *last = (rng.choice([*[None] * 8, rng.choice(pool)]) for pool in pools)
+    return (*claim[:4], denial_code, *claim[5:], *last)
+
+
 def _changes(rng, line_keys):
     keys = [*(("claims", claim_id, 0) for claim_id in _CLAIM_IDS[3:]), *(("claim_lines", *key) for key in line_keys)]
     changes = {}

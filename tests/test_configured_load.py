@@ -5,7 +5,7 @@ import pytest
 
 from rowkeep import __main__ as command_line
 from rowkeep.functions.digests import DigestStyle
-from rowkeep.jobs import dataset
+from rowkeep.jobs import dataset, table_loads
 from rowkeep.operators.merge import SYSTEM_COLUMNS
 from rowkeep.operators.records import KeyColumn
 from rowkeep.plans.config import ConfigError, parse_config
@@ -13,7 +13,7 @@ from rowkeep.plans.configured_load import load_sources, summarize
 from rowkeep.plans.provisioning import provision
 from rowkeep.sources.layout import FileLayout
 from rowkeep.sources.tables import ReplicatedTable
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.folders import drop_files, names_in
 from tests.support.workbooks import xlsx
 
@@ -76,15 +76,15 @@ def test_file_settings(spark):
 def test_one_configuration_loads_all_kinds_and_running_it_again_adds_nothing(spark, warehouse, zone, open_table):
     config = config_of(spark, TABLES, TEXTS, WORKBOOKS)
     expected = [
-        ("SHOP", "ABSENT", "mssql", "MISSING", 0, 0, 0, 0, 0),
-        ("SHOP", "DIRECT", "mssql", "LOADED", 0, 3, 0, 3, 3),
-        ("SHOP", "STAGED", "mssql", "LOADED", 0, 3, 0, 3, 3),
-        ("V", "TEXT", "csv", "LOADED", 0, 2, 0, 1, 1),
-        ("V", "BOOK", "excel", "LOADED", 0, 2, 1, 1, 1),
+        ("SHOP", "ABSENT", "mssql", "MISSING", 0, 0, 0, 0, 0, 0, 0),
+        ("SHOP", "DIRECT", "mssql", "LOADED", 0, 3, 0, 3, 0, 3, 3),
+        ("SHOP", "STAGED", "mssql", "LOADED", 0, 3, 0, 3, 0, 3, 3),
+        ("V", "TEXT", "csv", "LOADED", 0, 2, 0, 1, 0, 1, 1),
+        ("V", "BOOK", "excel", "LOADED", 0, 2, 1, 1, 1, 1, 1),
     ]
     assert_rows(summarize(warehouse, load_sources(warehouse, config, open_table, zone)), expected)
     again = summarize(warehouse, load_sources(warehouse.reopened(), config, open_table, zone))
-    assert_rows(again, [(row[1], row[-2]) for row in expected], "process", "versions")
+    assert_rows(again, [(row[1], 0, row[-2]) for row in expected], "process", "versions_added", "versions")
     assert [warehouse.stage(f"STG_SHOP_{name}").exists() for name in ("DIRECT", "STAGED")] == [False, True]
     assert_rows(warehouse.history("PSA_V_BOOK").read(), [(warehouse.data_sources.id_of("v"),)], "data_source_id")
 
@@ -116,6 +116,18 @@ def test_provisioned_tables_take_their_first_load(spark, warehouse, zone, odd_di
     assert history.read().count() == dataset.read_table(spark, odd_dir, "claims").count()
 
 
+def test_a_configuration_continues_the_tables_of_an_earlier_system(spark, warehouse, zone, sample_dir):
+    stored = {name: dataset.table_path(sample_dir, name) for name in ("load_log", "table_registry", "data_sources")}
+    stored["histories"] = {"psa_careplan_claims": dataset.table_path(sample_dir, "claim_history")}
+    config = config_of(spark, TABLES | {"database": "careplan", "tables": [{"name": "claims"}]}, continue_from=stored)
+    for _ in range(2):
+        load_sources(warehouse.reopened(), config, dataset.cataloged_tables(spark, sample_dir), zone)
+        versions = dataset.claim_history(warehouse).read().withColumnRenamed("version_id", "stored_version_id")
+        listed = ("claim_id", "stored_version_id", "load_id", "data_source_id", "record_uid", "record_hash", "is_current")
+        assert_matches_sql(versions.select(*listed), sample_dir, table_loads.CONTINUED_HISTORY_SQL)
+    assert_matches_sql(warehouse.registry.read().drop("action"), sample_dir, "SELECT * FROM table_registry")
+
+
 def test_the_command_line_runs_a_configuration(spark, tmp_path, open_table, monkeypatch):
     monkeypatch.setattr(command_line, "get_session", lambda: spark)
     monkeypatch.setattr(logging.getLogger("rowkeep"), "handlers", [])

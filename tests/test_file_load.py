@@ -7,8 +7,9 @@ from pyspark.errors import PythonException
 
 from rowkeep.operators.records import KeyColumn
 from rowkeep.plans import file_load
-from rowkeep.plans.file_load import FileFeed, commit_files, load_feed, promote_files
+from rowkeep.plans.file_load import FileFeed, commit_files, load_feed
 from rowkeep.session import from_records
+from rowkeep.sources import landing
 from rowkeep.sources.landing import ScratchLandingZone
 from rowkeep.sources.layout import DELIMITED, FileLayout
 from rowkeep.warehouse import MergeCounts
@@ -92,22 +93,58 @@ def test_the_first_header_fixes_the_columns(warehouse, zone, tmp_path):
     assert_rows(warehouse.history(feed.history_name).current(), [(1, "5", None)], "`Item No.`", "Count", "rows")
 
 
-def test_staged_files_reach_the_history_only_when_promoted(warehouse, zone, tmp_path):
-    drop_files(tmp_path / "in", {"1.txt": "id|name\n1|A\n?|B"})
-    assert load_feed(warehouse, zone, FEED, promote=False).rows_read == 2
-    assert_versions(warehouse, [])
-    with warehouse.log.load(FEED.vendor, FEED.process) as load:
-        assert promote_files(warehouse, FEED, load) == (MergeCounts(1, 0), 1)
+def test_files_that_were_only_staged_reach_the_history_with_the_next_promotion(warehouse, zone, tmp_path):
+    drop_files(tmp_path / "in", {"1.txt": "id|name\n1|A"})
+    load_feed(warehouse, zone, FEED)
+    for second, name in enumerate("BC", 1):
+        drop_files(tmp_path / "in", {"daily.txt": f"id|name\n1|{name}\n?|X"}, modified=second)
+        assert load_feed(warehouse, zone, FEED, promote=False).rows_read == 2
     assert_versions(warehouse, [(1, "A", "1.txt", 1)])
+    assert_rows(warehouse.stage(FEED.stage_name).read(), [("C",), ("X",)], "name")
 
+    results = [load_feed(warehouse.reopened(), zone, FEED) for _ in range(2)]
+    assert [(result.merged, result.rows_quarantined) for result in results] == [(MergeCounts(2, 1), 2), (MergeCounts(), 0)]
+    assert_versions(warehouse, [(1, "A", "1.txt", 0), (1, "B", "daily.txt", 0), (1, "C", "daily.txt", 1)])
 
-def test_files_of_others_are_never_deleted_and_never_loaded_twice(warehouse, zone, tmp_path):
+
+def test_files_of_others_are_never_deleted_and_show_in_the_result(warehouse, zone, tmp_path):
     feed = replace(FEED, archive_path=None, delete_files=True)
     drop_files(tmp_path / "in", {"1.txt": "id|name\n1|A", "2.txt": "id|name\n1|B"})
-    assert [load_feed(warehouse, zone, feed).files_loaded for _ in range(2)] == [2, 0]
+    results = [load_feed(warehouse, zone, feed) for _ in range(2)]
+    assert [(result.files_loaded, result.files_left) for result in results] == [(2, 2), (0, 2)]
     assert names_in(tmp_path / "in") == ["1.txt", "2.txt"]
 
 
+@pytest.mark.parametrize("chunk_bytes", [4, 1000])
+def test_touching_a_loaded_file_adds_no_version_but_changing_it_does(warehouse, zone, tmp_path, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(landing, "_DIGEST_CHUNK_BYTES", chunk_bytes)
+    feed = replace(FEED, archive_path=None)
+    drop_files(tmp_path / "in", {"a.txt": "id|name\n1|old", "b.txt": "id|name\n1|new"}, modified=1)
+    load_feed(warehouse, zone, feed)
+    drop_files(tmp_path / "in", {"a.txt": "id|name\n1|old"}, modified=2)
+    touched = load_feed(warehouse, zone, feed)
+    assert (touched.files_loaded, touched.merged, touched.files_left) == (0, MergeCounts(), 2)
+    drop_files(tmp_path / "in", {"a.txt": "id|name\n1|odd"}, modified=3)
+    load_feed(warehouse, zone, feed)
+    assert_versions(warehouse, [(1, "old", "a.txt", 0), (1, "new", "b.txt", 0), (1, "odd", "a.txt", 1)])
+
+
+def test_a_listing_lies_in_shared_storage_in_parts(zone, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "_FILES_PER_MANIFEST_PART", 2)
+    drop_files(tmp_path / "in", {f"{size}.txt": "x" * size for size in range(5)})
+    listing = zone.list("in")
+    assert (listing.count, listing.total_bytes, listing.largest_bytes, len(listing.files.inputFiles())) == (5, 10, 4, 3)
+    assert_rows(listing.files, [(f"{size}.txt", size) for size in range(5)], "file_name", "size")
+
+
+def test_a_feed_may_have_columns_named_like_the_system_columns(warehouse, zone, tmp_path):
+    feed = replace(FEED, layout=FileLayout(DELIMITED), keys=(KeyColumn("load_id", "int"),))
+    for name in "AB":
+        drop_files(tmp_path / "in", {f"{name}.txt": f"load_id|is_current\n7|{name}\n?|{name}"})
+        assert load_feed(warehouse, zone, feed).rows_quarantined == 1
+    assert_rows(warehouse.history(feed.history_name).current(), [(2, 7, "B")], "load_id", "source_load_id", "source_is_current")
+
+
 def test_a_zone_deletes_only_the_sound_files_that_it_delivered(spark, warehouse, tmp_path):
     zone, feed = ScratchLandingZone(spark), replace(FEED, archive_path=None, delete_files=True)
     files = [("in", "1.txt", "id|name\n1|A"), ("in", "2.txt", "unknown")]

@@ -11,8 +11,9 @@ from itertools import combinations
 import pytest
 
 from rowkeep.jobs import dataset, file_checks, file_loads, nightly, streams
+from rowkeep.jobs import sql_fragments as sql
 from tests.support import brute_force
-from tests.support.compare import assert_rows, stored_rows
+from tests.support.compare import assert_rows, run_sql, stored_rows
 
 
 def stored_files(data_dir, feed):
@@ -106,6 +107,60 @@ def test_nightly_run(spark, data_dir):
     assert_rows(nightly.run_configured_load(spark, data_dir), expected)
 
 
+def in_two_runs(data_dir, feed, second_run_from):
+    """The feed's files that arrived before a moment, and the others."""
+    stored = stored_files(data_dir, feed)
+    return [
+        brute_force.read_feed([file for file in stored if (file["arrived_at"] >= second_run_from) == is_late], feed)
+        for is_late in (False, True)
+    ]
+
+
+def sizes_after(files, feed):
+    versions, _ = brute_force.load_in_turn(files, feed)
+    return len(versions), sum(version[-1] for version in versions)
+
+
+def merged_table_counts(data_dir):
+    statement = f"""
+        WITH {sql.merged_claims(sql.EXTRACTED_CLAIMS)}
+        SELECT (SELECT count(*) FROM {sql.EXTRACTED_CLAIMS}), (SELECT count(*) FROM appended) AS added,
+               count(*), count(*) FILTER (is_current = 1),
+               count(*) + added, count(*) FILTER (is_current = 1 AND NOT is_expired) + added,
+               (SELECT count(*) FROM {sql.EXTRACTED_LINES}), (SELECT count(*) FROM claim_lines)
+        FROM kept
+    """
+    return [column[0].as_py() for column in run_sql(data_dir, statement).columns]
+
+
+def test_the_nightly_run_continues_the_stored_warehouse(spark, data_dir):
+    read, added, _, _, versions, current, due_lines, lines = merged_table_counts(data_dir)
+    tables = {"CLAIMS": (read, added, versions, current), "CLAIM_LINES": (due_lines, due_lines, lines, lines)}
+    names = [entry["name"].upper() for entry in nightly_entries(data_dir, "tables")]
+    expected = [("CAREPLAN", name, *tables.get(name, (0, 0, 0, 0))) for name in names]
+    for feed in dataset.FILE_FEEDS:
+        sizes = sizes_after(files_of(data_dir, feed), feed)
+        expected.append((feed.vendor.upper(), feed.process.upper(), len(records_of(data_dir, feed)), sizes[0], *sizes))
+    assert_rows(nightly.continue_configured_load(spark, data_dir), expected)
+
+
+def test_a_run_without_promotion_changes_nothing_in_the_end(spark, data_dir):
+    feed, counts = dataset.PHARMACY_FILLS, merged_table_counts(data_dir)
+    early, late = in_two_runs(data_dir, feed, datetime(2024, 3, 10))
+    before = [("CLAIMS", *counts[2:4]), ("FILLS", *sizes_after(early, feed))]
+    after = [("CLAIMS", *counts[4:6]), ("FILLS", *sizes_after(early + late, feed))]
+    expected = [(run_no, *sizes) for run_no, state in enumerate((before, before, after), 1) for sizes in state]
+    assert_rows(nightly.promote_after_stage_only_run(spark, data_dir), expected)
+
+
+def test_restored_files_load_only_once(spark, data_dir):
+    early, late = in_two_runs(data_dir, dataset.BANK_PAYMENTS, datetime(2024, 3, 15))
+    runs = {file.name: run_no for run_no, files in enumerate((early, late), 1) for file in files}
+    versions, _ = brute_force.load_in_turn(early + late, dataset.BANK_PAYMENTS)
+    expected = [(*version[:-1], runs[version[1]], version[-1]) for version in versions]
+    assert_rows(file_loads.load_folder_left_in_place(spark, data_dir), expected)
+
+
 def test_file_verdicts(spark, data_dir):
     expected = {
         (kind, file["folder"], file["file_name"]): ("IGNORED", None, None, None)

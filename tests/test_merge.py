@@ -117,7 +117,7 @@ def test_replaying_batches_equals_merging_them_in_turn(spark, configure, batches
         records = [(batch_no, *item) for batch_no, batch in part for item in batch.items()]
         rows = from_records(spark, records, f"batch_no INT, {COLUMNS}")
         with warehouse.log.load("a", "b") as load:
-            history.merge(rows, load, batch_order=KeyOrder.fit(rows, ["id"], ["batch_no"]), keys=rows)
+            history.merge(rows, load, batch_order=KeyOrder.fit(rows, ["id"], ["batch_no"]), key_count=rows.count())
 
     expected = [(key, *version, int(version == kept[-1])) for key, kept in versions.items() for version in kept]
     assert_rows(history.read(), expected, "id", "batch_no", "name", "is_current")

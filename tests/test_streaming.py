@@ -1,4 +1,5 @@
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -55,6 +56,16 @@ def test_files_merge_by_arrival_then_name_in_batches_of_one(warehouse, zone, tmp
     assert names_in(tmp_path / "rejected") == ["shop/items/empty.txt"]
 
 
+def test_no_batch_lists_the_folder(warehouse, zone, tmp_path, monkeypatch):
+    for modified, name in enumerate("ABC", 1):
+        drop_files(tmp_path / "in", {f"{name}.txt": f"id|name\n1|{name}"}, modified)
+    monkeypatch.setattr(zone, "list", Mock(wraps=zone.list))
+    query = files.stream_feed(warehouse, zone, FEED, max_files_per_trigger=1)
+    query.awaitTermination()
+    assert_names(warehouse, "ABC")
+    assert (query.lastProgress.batchId, zone.list.call_count) == (2, 1)
+
+
 def test_a_running_stream_takes_files_with_any_name(warehouse, zone, tmp_path):
     query = files.stream_feed(warehouse, zone, FEED, trigger={"processingTime": "100 milliseconds"})
     try:
@@ -106,7 +117,7 @@ def test_a_repeated_batch_of_changes_adds_nothing(spark, odd_dir, replay, monkey
     with pytest.raises(StreamingQueryException):
         run()
     run()
-    assert len(warehouse.log.completed_ids()) == 4
+    assert warehouse.log.entries().where("status = 'COMPLETE'").count() == 4
     versions = dataset.claim_history(warehouse).read()
     listed = versions.selectExpr("claim_id", "version_id AS stored_version_id", "record_hash", "is_current")
     assert_matches_sql(listed, odd_dir, streams.STREAMED_HISTORY_SQL)
@@ -137,15 +148,14 @@ def test_aggregations_survive_a_failure_between_batches(
     assert_matches_sql(KeyedTable(warehouse.derived("result")).read(), odd_dir, statement)
 
 
-def test_a_flood_of_one_row_is_thinned_out_before_the_shuffle(spark, warehouse):
+def test_a_flood_of_one_row_counts_once_and_leaves_no_state(spark, warehouse):
     change = ["'t' AS table_name", "'U' AS operation", "TIMESTAMP_NTZ '2024-03-10 02:30:00' AS committed_at"]
     replay = changes.FeedReplay(spark.range(90_000).selectExpr("least(id, 2) AS change_version", *change), deliveries=1)
     replay.deliver()
     query = changes.stream_hourly_volume(warehouse, "result", replay.stream())
     query.awaitTermination()
     assert_rows(KeyedTable(warehouse.derived("result")).read(), [("t", datetime(2024, 3, 10, 2), 3, 0, 3, 0, 2)])
-    operators = query.lastProgress.stateOperators
-    assert 0 < sum(state.customMetrics.get("numDroppedDuplicateRows", 0) for state in operators) < 1000
+    assert query.lastProgress.stateOperators == []
 
 
 def test_upserts_keep_the_newest_row_through_compaction(spark, warehouse, monkeypatch):

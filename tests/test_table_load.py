@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 
 from rowkeep.operators import changes
-from rowkeep.plans import upkeep
 from rowkeep.plans.catch_up import CatchUpStep, catch_up
 from rowkeep.plans.table_load import Route, load_table, promote_stage
 from rowkeep.session import from_records
@@ -72,6 +71,29 @@ def test_a_stage_can_be_promoted_later(warehouse, first, later):
     assert_both_states_are_kept(warehouse)
 
 
+@pytest.mark.parametrize("route", [Route.HISTORY_ONLY, Route.THROUGH_STAGE])
+def test_changes_that_were_only_staged_reach_the_history_with_the_next_merge(spark, warehouse, first, later, route):
+    load_table(warehouse, first)
+    between = items(spark, [(1, "a"), (2, "x"), (3, "c")], [(2, 2, "U")])
+    assert [load_table(warehouse, state, Route.STAGE_ONLY).rows_read for state in (between, later)] == [1, 1]
+    assert load_table(warehouse.reopened(), later, route).rows_read == 2
+    assert_both_states_are_kept(warehouse)
+
+
+def test_source_columns_may_be_named_like_the_system_columns(spark, warehouse):
+    columns = "id INT, load_id STRING, source_load_id STRING, LOAD_SEQ STRING"
+    load_table(warehouse, items(spark, [(1, "a", "b", "c")], [], columns))
+    load_table(warehouse, items(spark, [(1, "x", "b", "c")], [(1, 1, "U")], columns), Route.HISTORY_ONLY)
+    shown = ("load_id", "source_source_load_id", "source_load_id", "source_LOAD_SEQ", "is_current")
+    assert_rows(warehouse.history(FEED.history_name).read(), [(1, "a", "b", "c", 0), (2, "x", "b", "c", 1)], *shown)
+
+
+def test_a_load_that_names_no_batch_size_keeps_the_registered_one(warehouse, first):
+    load_table(warehouse, first, batch_size=10_000)
+    assert load_table(warehouse.reopened(), first).registration.batch_size == 10_000
+    assert_rows(warehouse.registry.read(), [(10_000,)], "batch_size")
+
+
 def test_a_history_that_starts_after_staged_loads_gets_the_whole_table(warehouse, first, later):
     load_table(warehouse, first, Route.STAGE_ONLY)
     assert load_table(warehouse, later).merged == MergeCounts(3, 0)
@@ -88,13 +110,13 @@ def test_the_batch_size_limits_rows_per_file(spark, warehouse):
     assert len(list(Path(warehouse.root).glob("psa/*/versions/*1/*.parquet"))) == 4
 
 
-def test_a_new_source_column_is_refused_until_it_is_added(spark, warehouse, first):
+def test_a_new_source_column_is_refused_until_a_load_follows_it(spark, warehouse, first):
     load_table(warehouse, first)
-    wider = items(spark, [(1, "a", None), (2, "b", 5)], [(1, 1, "U"), (1, 2, "U")], "id INT, name STRING, size INT")
+    wider = items(spark, [(1, "a", None), (2, "b", 5)], [(1, 1, "U")], "id INT, name STRING, size INT")
     with pytest.raises(ValueError, match="size"):
         load_table(warehouse, wider)
-    upkeep.add_columns(warehouse, FEED, [wider.schema["size"]])
-    assert load_table(warehouse, wider).merged == MergeCounts(1, 1)
+    results = [load_table(warehouse, wider, follows_columns=True) for _ in range(2)]
+    assert [(result.rows_read, result.merged) for result in results] == [(2, MergeCounts(1, 1)), (0, MergeCounts())]
     assert_rows(warehouse.history(FEED.history_name).current(), [(1, None), (2, 5), (3, None)], "id", "size")
 
 

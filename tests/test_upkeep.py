@@ -7,6 +7,7 @@ from rowkeep.jobs import dataset
 from rowkeep.operators.audit import history_faults
 from rowkeep.plans import upkeep
 from rowkeep.plans.table_load import Route, load_table
+from rowkeep.sources.tables import TableAddress
 from rowkeep.warehouse import MergeCounts
 from tests.support.compare import rows_of
 
@@ -72,6 +73,27 @@ def test_archiving_puts_every_version_in_exactly_one_place(warehouse):
     assert everything(history) + everything(history, warehouse.archive(history.name).read()) == before
 
 
+def test_archiving_changes_no_past_state(warehouse):
+    history = dataset.claim_history(warehouse)
+
+    def past():
+        states = [history.as_of(datetime(2024, 3, 10)), history.validity_periods()]
+        return [rows_of(state, *sorted(state.drop("is_archived").columns)) for state in states]
+
+    before = past()
+    assert upkeep.archive_expired(warehouse, history, datetime(2024, 3, 24))
+    assert past() == before
+
+
+def test_a_row_version_as_text_continues_a_history_that_holds_it_as_bytes(spark, warehouse, odd_dir):
+    claims = dataset.cataloged_tables(spark, odd_dir)(TableAddress("", "careplan", "dbo", "claims"))
+    assert load_table(warehouse, claims, in_full=True).merged == MergeCounts()
+    history, stored = dataset.claim_history(warehouse), dataset.read_table(spark, odd_dir, "claims")
+    upkeep.expire_keys(history, history.read())
+    load_table(warehouse, claims, in_full=True)
+    assert rows_of(history.current(), *stored.columns) == rows_of(stored)
+
+
 def test_rolling_back_spares_whatever_this_library_committed(spark, odd_dir):
     warehouse = dataset.continued_warehouse(spark, odd_dir, "claim_history", "load_log")
     history = dataset.claim_history(warehouse)
