@@ -165,9 +165,9 @@ def follow_added_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     load_table(warehouse, altered, Route.THROUGH_STAGE, follows_columns=True)
 
     history = dataset.claim_history(warehouse)
-    origin = ("version_id AS stored_version_id", "IF(version_id IS NULL, NULL, load_id) AS stored_load_id", "is_current")
-    versions = history.read().selectExpr(*origin, *dict.fromkeys([*old_columns.names, *history.spec.columns.names]))
-    return normalize_columns(versions, row_versions=["row_version"])
+    origin = ("version_id AS stored_version_id", f"IF({history.is_own_sql}, NULL, load_id) AS stored_load_id")
+    columns = dict.fromkeys([*old_columns.names, *history.spec.columns.names])
+    return normalize_columns(history.read().selectExpr(*origin, "is_current", *columns), row_versions=["row_version"])
 
 
 WIDENED_HISTORY_SQL = f"""

@@ -49,15 +49,17 @@ def run_configured_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, nightly_config(spark, data_dir)).drop("versions_added", "files_left")
 
 
-def continue_configured_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def take_over_nightly_run(spark: SparkSession, data_dir: str, line_history: DataFrame) -> DataFrame:
     """Run the nightly configuration on top of the earlier system's histories, log and registry; one row per feed.
 
     Each table resumes where its last complete load stopped. The stored ids stay, and missing feeds are registered.
+    `line_history` is the history of the claim lines, which is not among the stored tables.
     """
+    line_history.write.parquet(line_history_path := scratch_folder(spark, "line_history"))
     stored = {name: dataset.table_path(data_dir, name) for name in ("load_log", "table_registry", "data_sources")}
     histories = {
         dataset.CLAIMS.history_name: dataset.table_path(data_dir, "claim_history"),
-        dataset.CLAIM_LINES.history_name: _export_line_history(spark, data_dir),
+        dataset.CLAIM_LINES.history_name: line_history_path,
     }
     config = replace(nightly_config(spark, data_dir), predecessor=Predecessor(**stored, histories=histories))
     summary = _run(spark, data_dir, config)
@@ -70,17 +72,6 @@ def _run(spark: SparkSession, data_dir: str, config: LoadConfig) -> DataFrame:
     return summarize(warehouse, load_sources(warehouse, config, dataset.cataloged_tables(spark, data_dir), zone))
 
 
-def _export_line_history(spark: SparkSession, data_dir: str) -> str:
-    """The earlier system left no history of the claim lines. It held, as current, those that have not changed since."""
-    lines = dataset.tracked_table(spark, data_dir, "claim_lines")
-    last = dataset.continued_warehouse(spark, data_dir, "load_log").log.last_complete(lines.database, lines.name)
-    settled = lines.rows.join(lines.extract(last and last.change_version), list(lines.keys), "left_anti")
-    stamps = ("monotonically_increasing_id() AS version_id", f"{last.id if last else 0}L AS load_id", "1 AS is_current")
-    path = scratch_folder(spark, "line_history")
-    settled.selectExpr(*stamps, "*").write.parquet(path)
-    return path
-
-
 def promote_after_stage_only_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a night without promotion between two ordinary ones, and size two histories after each of the runs.
 
@@ -99,6 +90,6 @@ def promote_after_stage_only_run(spark: SparkSession, data_dir: str) -> DataFram
         run_together(spark, loads)
         for loaded in (dataset.CLAIMS, feed):
             labels = (f"{run_no} AS run_no", f"'{loaded.process.upper()}' AS process")
-            versions = warehouse.history(loaded.history_name).read()
-            sizes.append(versions.selectExpr(*labels, "count(*) AS versions", "count_if(is_current = 1) AS current_versions"))
+            counts = ("count(*) AS versions", "count_if(is_current = 1) AS current_versions")
+            sizes.append(warehouse.history(loaded.history_name).read().selectExpr(*labels, *counts))
     return reduce(DataFrame.union, sizes)

@@ -75,7 +75,9 @@ class RecordSpec:
             raise ValueError("Records without a key are told apart by their digest, which must be framed")
 
     @classmethod
-    def of_source(cls, columns: StructType, keys: Sequence[str], digest: DigestStyle = DigestStyle.FRAMED) -> RecordSpec:
+    def of_source(
+        cls, columns: StructType, keys: Sequence[str], digest: DigestStyle = DigestStyle.FRAMED
+    ) -> RecordSpec:
         """The spec for a source with any column names; see `stored_names`. Without a key, digests are always framed."""
         names = stored_names(columns.names)
         stored = StructType([StructField(names[field.name], field.dataType, True, field.metadata) for field in columns])
@@ -145,7 +147,7 @@ def current_rows(history: DataFrame) -> DataFrame:
 def lookup_current(
     history: DataFrame, batch: DataFrame, keys: Sequence[str], hot: HotKeys | None = None, at_most: int | None = None
 ) -> DataFrame:
-    """The current versions of the keys in `batch`. If it is known to have `at_most` so many rows, no others are shuffled.
+    """The current versions of the keys in `batch`. Given that it has `at_most` so many rows, no others are shuffled.
 
     Only a damaged history has many current versions of one key; `hot` names such keys.
     """

@@ -58,7 +58,8 @@ def discover_keys(
     with cached(records.selectExpr(*quoted_all(columns)).distinct()) as distinct:
         total = distinct.count()
         for width in range(1, (max_width or len(columns)) + 1):
-            candidates = [subset for subset in combinations(columns, width) if not any(set(key) <= set(subset) for key in keys)]
+            subsets = combinations(columns, width)
+            candidates = [subset for subset in subsets if not any(set(key) <= set(subset) for key in keys)]
             if not (total and candidates):
                 break
             counts = _combination_counts(distinct, candidates)
@@ -73,7 +74,8 @@ def _combination_counts(records: DataFrame, candidates: Sequence[tuple[str, ...]
     """The distinct values of each column set, in one pass."""
     used = [name for name in records.columns if any(name in subset for subset in candidates)]
     # A set's grouping id has one bit per column, the last column lowest, which is set if the column is left out.
-    by_id = {sum(1 << bit for bit, name in enumerate(reversed(used)) if name not in subset): subset for subset in candidates}
+    bits = {name: 1 << place for place, name in enumerate(reversed(used))}
+    by_id = {sum(bits[name] for name in used if name not in subset): subset for subset in candidates}
     grouped = records.groupingSets([quoted_all(subset) for subset in candidates], *quoted_all(used))
     counts = grouped.agg(F.expr("grouping_id() AS _set")).groupBy("_set").agg(F.expr("count(*)"))
     return {by_id[set_id]: count for set_id, count in counts.collect()}

@@ -6,7 +6,7 @@ that pass it are shuffled into the exact join.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,4 +56,8 @@ def sieved_join(
 
 def having_keys(table: DataFrame, keys: DataFrame, at_most: int | None) -> DataFrame:
     """The rows of `table` that have one of `keys`."""
-    return sieved_join(table, keys, at_most, lambda rows, few: rows.join(few, few.columns, "left_semi"), keeps_others=False)
+
+    def semi_join(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        return rows.join(wanted, wanted.columns, "left_semi")
+
+    return sieved_join(table, keys, at_most, semi_join, keeps_others=False)

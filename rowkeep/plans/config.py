@@ -71,7 +71,7 @@ class LoadConfig:
     Attributes:
         promote: Whether staged rows are merged into the histories.
         digest: The digest style of database histories that the run creates.
-        follows_columns: Whether the tables of a source that has gained columns are widened, rather than its load refused.
+        follows_columns: Whether a source that has gained columns has its tables widened, or its load refused.
         predecessor: What the run takes over before it loads.
         destination: None unless the configuration names its server, database and schema.
         logging: The `file_path`, `file_name` and `log_level` for the run's log file.

@@ -17,7 +17,7 @@ from rowkeep.operators.ordering import KeyOrder
 from rowkeep.operators.records import KeyColumn, accepted_records, key_groups, rejected_records, with_valid_keys
 from rowkeep.operators.sieve import having_keys
 from rowkeep.plans.result import LoadResult
-from rowkeep.session import cached, run_together
+from rowkeep.session import cached, run_together, scratch_scope
 from rowkeep.sources.files import SOURCE_FILE_NAME, find_first_columns, scan_listing
 from rowkeep.sources.landing import FILE_IDENTITY, LandingZone, Listing
 from rowkeep.sources.layout import FileLayout
@@ -72,9 +72,10 @@ class FileFeed(Feed):
 
 def load_feed(warehouse: Warehouse, zone: LandingZone, feed: FileFeed, *, promote: bool = True) -> LoadResult:
     """Load the feed's new files in name order, then retire them and any that an earlier run left behind."""
-    listing = zone.list(feed.path, feed.layout.extensions)
-    result = commit_files(warehouse, feed, listing, promote=promote)
-    return replace(result, files_left=retire_files(warehouse, zone, feed, listing))
+    with scratch_scope(warehouse.spark):
+        listing = zone.list(feed.path, feed.layout.extensions)
+        result = commit_files(warehouse, feed, listing, promote=promote)
+        return replace(result, files_left=retire_files(warehouse, zone, feed, listing))
 
 
 def unknown_files(warehouse: Warehouse, feed: FileFeed, listing: Listing) -> Listing:
@@ -145,7 +146,8 @@ def provision_feed(warehouse: Warehouse, feed: FileFeed, listing: Listing | None
 
     They are the layout's, or else those of its existing stage or history, or of the first sound file in `listing`.
     """
-    columns, stage, history = feed.layout.columns, warehouse.stage(feed.stage_name), warehouse.history(feed.history_name)
+    stage, history = warehouse.stage(feed.stage_name), warehouse.history(feed.history_name)
+    columns = feed.layout.columns
     if not columns and stage.exists():
         columns = tuple(stage.schema.names[len(_FILE_TAGS) :])
     if not columns and history.exists():
@@ -224,13 +226,14 @@ def _promote(
     if not keys:
         return replace(result, merged=merge(staged, batch_order=KeyOrder(identity, order)))
 
+    record_count = stage.manifest().written_rows
     batch_order = KeyOrder.fit(with_valid_keys(staged, keys), identity, order, max_rows_per_key=file_count)
     with cached(key_groups(staged, keys, BY_NAME)) as groups:
         rejected = rejected_records(staged, keys, groups, BY_NAME).selectExpr("*", f"{load.id}L AS load_id")
         merged, quarantined = run_together(
             warehouse.spark,
             [
-                lambda: merge(accepted_records(groups), batch_order=batch_order, key_count=stage.manifest().written_rows),
+                lambda: merge(accepted_records(groups), batch_order=batch_order, key_count=record_count),
                 lambda: warehouse.quarantine(feed.history_name).append(rejected, load.id),
             ],
         )

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 import pyarrow as pa
@@ -34,6 +35,8 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_scoped_root: ContextVar[str | None] = ContextVar("scoped_root", default=None)
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library gives the same results in any other session."""
@@ -70,7 +73,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
     Only a session in one process may leave that setting out; it then gets a folder that lasts until Python exits.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = _scoped_root.get() or spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not (root or is_single_process(spark)):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     return storage.resolve(storage.qualify(spark, root or _own_scratch_root()), f"{label}-{uuid.uuid4().hex}")
@@ -95,6 +98,17 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         filesystem.delete_dir(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in the block when it ends, for work that returns no rows."""
+    with temporary_folder(spark, "scope") as folder:
+        outer = _scoped_root.set(folder)
+        try:
+            yield
+        finally:
+            _scoped_root.reset(outer)
+
+
 def materialize(rows: DataFrame, path: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into a new Parquet folder and read them from there, which cuts their lineage."""
     spark = rows.sparkSession

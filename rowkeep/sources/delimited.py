@@ -123,8 +123,9 @@ def _parse(pieces: DataFrame, delimiter: str) -> DataFrame:
     """Turn each piece's `content` into a block, as if it were a file of its own."""
     carried = quoted_all(name for name in pieces.columns if name != "content")
     is_closed = f"""(NOT contains(text, '"') OR {matches_sql("text", closed_pattern(delimiter))})"""
+    is_readable = f"is_valid_utf8(text) AND {is_closed}"
     # Behind a generator the parse stays where it is; the optimizer would copy it into each later filter.
-    parsed = f"inline(array(struct({_rows_sql(delimiter)} AS rows, is_valid_utf8(text) AND {is_closed} AS is_readable)))"
+    parsed = f"inline(array(struct({_rows_sql(delimiter)} AS rows, {is_readable} AS is_readable)))"
     return (
         pieces.selectExpr(*carried, "CAST(content AS STRING) AS text")
         .selectExpr(*carried, parsed)

@@ -80,7 +80,7 @@ class Listing:
         return files.repartition(self.tasks)
 
     def with_digests(self) -> DataFrame:
-        """The files with the SHA-256 `digest` of their content. That of a large file covers the digests of its chunks."""
+        """The files with the SHA-256 `digest` of their content, or for a large one of its chunks' digests."""
         filesystem = self.filesystem
 
         @F.arrow_udf("string")
@@ -92,7 +92,8 @@ class Listing:
                 digests.append(hashlib.sha256(chunk).hexdigest())
             return pa.array(digests, pa.string())
 
-        chunks = self.files.selectExpr("*", f"explode(sequence(0L, greatest(size - 1, 0), {_DIGEST_CHUNK_BYTES}L)) AS offset")
+        offsets = f"sequence(0L, greatest(size - 1, 0), {_DIGEST_CHUNK_BYTES}L)"
+        chunks = self.files.selectExpr("*", f"explode({offsets}) AS offset")
         digested = self.spread(chunks).withColumn("digest", chunk_digest("path", "offset"))
         if self.largest_bytes <= _DIGEST_CHUNK_BYTES:
             return digested.drop("offset")
@@ -166,7 +167,7 @@ class LandingZone:
         _for_each_row(listing.spread(moves.where("place IS NOT NULL")), move_file)
 
     def delete(self, listing: Listing) -> int:
-        """Count the files that stay, which is all of them: this library deletes nothing that it did not write itself."""
+        """Count the files that stay, which all do: this library deletes nothing that it did not write itself."""
         return listing.files.count()
 
 

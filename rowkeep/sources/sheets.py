@@ -43,7 +43,7 @@ DECODING_ERRORS = (
 )
 
 
-def number_text(stored: str) -> str:
+def _number_text(stored: str) -> str:
     """Whole numbers with all their digits and no point, others as the shortest plain decimal."""
     if stored.removeprefix("-").isdigit():
         return str(int(stored))
@@ -51,32 +51,32 @@ def number_text(stored: str) -> str:
     return str(int(number)) if number == int(number) else f"{number:f}"
 
 
-def moment_text(days: float, epoch: datetime) -> str:
+def _moment_text(days: float, epoch: datetime) -> str:
     """A count of days as `yyyy-MM-dd HH:mm:ss`, to the nearest second; as a number if no calendar holds it."""
     try:
         return (epoch + timedelta(seconds=math.floor(days * 86_400 + 0.5))).isoformat(" ")
     except OverflowError:
-        return number_text(repr(days))
+        return _number_text(repr(days))
 
 
-def iso_moment_text(stored: str) -> str:
-    return moment_text((datetime.fromisoformat(stored).replace(tzinfo=None) - EPOCH_1900) / timedelta(1), EPOCH_1900)
+def _iso_moment_text(stored: str) -> str:
+    return _moment_text((datetime.fromisoformat(stored).replace(tzinfo=None) - EPOCH_1900) / timedelta(1), EPOCH_1900)
 
 
-def is_date_format(format_id: int, codes: dict[int, str]) -> bool:
+def _is_date_format(format_id: int, codes: dict[int, str]) -> bool:
     if format_id not in codes:
         return format_id in _DATE_FORMAT_IDS
     return bool(re.search("[dmyhs]", _FORMAT_DECORATION.sub("", codes[format_id]), re.IGNORECASE))
 
 
-def place_cell(cells: list[str | None], column: int, text: str | None) -> None:
+def _place_cell(cells: list[str | None], column: int, text: str | None) -> None:
     if not 0 <= column < _MAX_COLUMNS:
         raise ValueError(f"No sheet has a column {column + 1}")
     cells.extend([None] * (column + 1 - len(cells)))
     cells[column] = text
 
 
-def related_parts(package: ZipFile, part: str) -> dict[str, str]:
+def _related_parts(package: ZipFile, part: str) -> dict[str, str]:
     """The parts that `part` refers to, both by relationship id and by kind, such as `styles`."""
     folder, name = posixpath.split(part)
     parts = {}
@@ -89,8 +89,8 @@ def related_parts(package: ZipFile, part: str) -> dict[str, str]:
 def read_xlsx(content: bytes) -> Iterator[SheetRow]:
     """The rows that have a value in the first sheet, by tab order, of an xlsx or xlsm workbook."""
     package = ZipFile(io.BytesIO(content))
-    book_part = related_parts(package, "")["officeDocument"]
-    book, parts = fromstring(package.read(book_part)), related_parts(package, book_part)
+    book_part = _related_parts(package, "")["officeDocument"]
+    book, parts = fromstring(package.read(book_part)), _related_parts(package, book_part)
     namespace = book.tag.removesuffix("workbook")
     first_tab = book.findall("{*}sheets/{*}sheet")[0]
     sheet_part = [parts[value] for name, value in first_tab.items() if name.endswith("}id")][0]
@@ -103,13 +103,13 @@ def read_xlsx(content: bytes) -> Iterator[SheetRow]:
     def cell_text(kind: str, style: str, stored: str) -> str | None:
         match kind:
             case "n":
-                return moment_text(float(stored), epoch) if style in date_styles else number_text(stored)
+                return _moment_text(float(stored), epoch) if style in date_styles else _number_text(stored)
             case "s":
                 return strings[int(stored)]
             case "b":
                 return str(stored in ("1", "true"))
             case "d":
-                return iso_moment_text(stored)
+                return _iso_moment_text(stored)
             case "e":
                 return None
         return stored
@@ -124,9 +124,9 @@ def read_xlsx(content: bytes) -> Iterator[SheetRow]:
             column = _column_index(cell.get("r")) if cell.get("r") else column + 1
             kind, stored = cell.get("t", "n"), cell.findtext(value_tag)
             if (inline := cell.find(inline_tag)) is not None:
-                place_cell(cells, column, _string_text(inline, namespace))
+                _place_cell(cells, column, _string_text(inline, namespace))
             elif stored or (stored == "" and kind == "str"):
-                place_cell(cells, column, cell_text(kind, cell.get("s", "0"), stored))
+                _place_cell(cells, column, cell_text(kind, cell.get("s", "0"), stored))
         row.clear()
         if cells:
             yield row_no, cells
@@ -141,7 +141,7 @@ def _string_text(item: Element, namespace: str) -> str:
 def _date_styles(styles: Element) -> set[str]:
     codes = {int(code.attrib["numFmtId"]): code.attrib["formatCode"] for code in styles.findall("{*}numFmts/{*}numFmt")}
     formats = (int(style.get("numFmtId", 0)) for style in styles.findall("{*}cellXfs/{*}xf"))
-    return {str(style_no) for style_no, format_id in enumerate(formats) if is_date_format(format_id, codes)}
+    return {str(style_no) for style_no, format_id in enumerate(formats) if _is_date_format(format_id, codes)}
 
 
 def _column_index(address: str) -> int:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowkeep import storage
 from rowkeep.plans.file_load import BY_ARRIVAL, FileFeed, commit_files, provision_feed, retire_files, unknown_files
-from rowkeep.session import LISTING_TASKS, default_settings, parallelism
+from rowkeep.session import LISTING_TASKS, default_settings, parallelism, scratch_scope
 from rowkeep.sources.landing import LandingZone, Listing
 from rowkeep.streaming import AVAILABLE_NOW, Trigger
 from rowkeep.warehouse import Warehouse
@@ -37,8 +37,10 @@ def stream_feed(
     all those of that list that arrived no later. One that lands unannounced after the start waits for the next run.
     The file ledger, which commits with the history, keeps any of them from loading twice.
     """
-    waiting = _with_arrivals(unknown_files(warehouse, feed, zone.list(feed.path, feed.layout.extensions)), arrivals).files
+    at_start = unknown_files(warehouse, feed, zone.list(feed.path, feed.layout.extensions))
+    waiting, taken_until = _with_arrivals(at_start, arrivals).files, "0001-01-01"
 
+    @scratch_scope(warehouse.spark)
     def load_batch(announced: DataFrame, batch_id: int) -> None:
         nonlocal taken_until
         names = announced.selectExpr("substring_index(path, '/', -1) AS file_name")
@@ -49,7 +51,6 @@ def stream_feed(
             _load(warehouse, zone, feed, listing.only(listing.files.where(f"arrived_at <= TIMESTAMP_NTZ '{until}'")))
             taken_until = max(taken_until, until)
 
-    taken_until = "0001-01-01"
     provision_feed(warehouse, feed)
     folder = zone.uri(feed.path)
     filesystem, path = storage.locate(folder)
@@ -78,10 +79,11 @@ def drain_feed(
     with default_settings(warehouse.spark, {LISTING_TASKS: str(parallelism(warehouse.spark))}):
         query = stream_feed(warehouse, zone, feed, arrivals=arrivals, max_files_per_trigger=max_files_per_trigger)
         query.awaitTermination()
-    left = zone.list(feed.path, feed.layout.extensions)
-    if (unknown := unknown_files(warehouse, feed, left)).count:
-        commit_files(warehouse, feed, _with_arrivals(unknown, arrivals), BY_ARRIVAL)
-    retire_files(warehouse, zone, feed, left)
+    with scratch_scope(warehouse.spark):
+        left = zone.list(feed.path, feed.layout.extensions)
+        if (unknown := unknown_files(warehouse, feed, left)).count:
+            commit_files(warehouse, feed, _with_arrivals(unknown, arrivals), BY_ARRIVAL)
+        retire_files(warehouse, zone, feed, left)
 
 
 def _with_arrivals(listing: Listing, arrivals: DataFrame | None) -> Listing:

@@ -131,9 +131,8 @@ class History:
     def touched_by(self, load: Load) -> DataFrame:
         """The versions that the latest complete load touched, with `action` APPENDED or EXPIRED."""
         state = self._state()
-        appended, expiries = (
-            [part for part in manifest.parts if part.load_id == load.id] for manifest in (state.versions, state.expiries)
-        )
+        appended = [part for part in state.versions.parts if part.load_id == load.id]
+        expiries = [part for part in state.expiries.parts if part.load_id == load.id]
         stored, count = self._as_written(state.versions, state.versions.parts), sum(part.rows for part in expiries)
         expired = merge.lookup_current(stored, self._expiries.read(expiries), ["version_uid"], at_most=count)
         return (

@@ -123,7 +123,7 @@ def test_a_configuration_continues_the_tables_of_an_earlier_system(spark, wareho
     for _ in range(2):
         load_sources(warehouse.reopened(), config, dataset.cataloged_tables(spark, sample_dir), zone)
         versions = dataset.claim_history(warehouse).read().withColumnRenamed("version_id", "stored_version_id")
-        listed = ("claim_id", "stored_version_id", "load_id", "data_source_id", "record_uid", "record_hash", "is_current")
+        listed = "claim_id stored_version_id load_id data_source_id record_uid record_hash is_current".split()
         assert_matches_sql(versions.select(*listed), sample_dir, table_loads.CONTINUED_HISTORY_SQL)
     assert_matches_sql(warehouse.registry.read().drop("action"), sample_dir, "SELECT * FROM table_registry")
 

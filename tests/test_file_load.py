@@ -103,7 +103,8 @@ def test_files_that_were_only_staged_reach_the_history_with_the_next_promotion(w
     assert_rows(warehouse.stage(FEED.stage_name).read(), [("C",), ("X",)], "name")
 
     results = [load_feed(warehouse.reopened(), zone, FEED) for _ in range(2)]
-    assert [(result.merged, result.rows_quarantined) for result in results] == [(MergeCounts(2, 1), 2), (MergeCounts(), 0)]
+    assert [result.merged for result in results] == [MergeCounts(2, 1), MergeCounts()]
+    assert [result.rows_quarantined for result in results] == [2, 0]
     assert_versions(warehouse, [(1, "A", "1.txt", 0), (1, "B", "daily.txt", 0), (1, "C", "daily.txt", 1)])
 
 
@@ -116,7 +117,7 @@ def test_files_of_others_are_never_deleted_and_show_in_the_result(warehouse, zon
 
 
 @pytest.mark.parametrize("chunk_bytes", [4, 1000])
-def test_touching_a_loaded_file_adds_no_version_but_changing_it_does(warehouse, zone, tmp_path, monkeypatch, chunk_bytes):
+def test_touching_a_file_adds_no_version_but_changing_it_does(warehouse, zone, tmp_path, monkeypatch, chunk_bytes):
     monkeypatch.setattr(landing, "_DIGEST_CHUNK_BYTES", chunk_bytes)
     feed = replace(FEED, archive_path=None)
     drop_files(tmp_path / "in", {"a.txt": "id|name\n1|old", "b.txt": "id|name\n1|new"}, modified=1)
@@ -137,12 +138,22 @@ def test_a_listing_lies_in_shared_storage_in_parts(zone, tmp_path, monkeypatch):
     assert_rows(listing.files, [(f"{size}.txt", size) for size in range(5)], "file_name", "size")
 
 
+def test_loads_leave_no_scratch_data_behind(spark, warehouse, zone, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    for name in "AB":
+        drop_files(tmp_path / "in", {f"{name}.txt": f"id|name\n1|{name}"})
+        load_feed(warehouse, zone, FEED)
+    assert set(shared.iterdir()) == before
+
+
 def test_a_feed_may_have_columns_named_like_the_system_columns(warehouse, zone, tmp_path):
     feed = replace(FEED, layout=FileLayout(DELIMITED), keys=(KeyColumn("load_id", "int"),))
     for name in "AB":
         drop_files(tmp_path / "in", {f"{name}.txt": f"load_id|is_current\n7|{name}\n?|{name}"})
         assert load_feed(warehouse, zone, feed).rows_quarantined == 1
-    assert_rows(warehouse.history(feed.history_name).current(), [(2, 7, "B")], "load_id", "source_load_id", "source_is_current")
+    current = warehouse.history(feed.history_name).current()
+    assert_rows(current, [(2, 7, "B")], "load_id", "source_load_id", "source_is_current")
 
 
 def test_a_zone_deletes_only_the_sound_files_that_it_delivered(spark, warehouse, tmp_path):

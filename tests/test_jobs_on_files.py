@@ -133,17 +133,6 @@ def merged_table_counts(data_dir):
     return [column[0].as_py() for column in run_sql(data_dir, statement).columns]
 
 
-def test_the_nightly_run_continues_the_stored_warehouse(spark, data_dir):
-    read, added, _, _, versions, current, due_lines, lines = merged_table_counts(data_dir)
-    tables = {"CLAIMS": (read, added, versions, current), "CLAIM_LINES": (due_lines, due_lines, lines, lines)}
-    names = [entry["name"].upper() for entry in nightly_entries(data_dir, "tables")]
-    expected = [("CAREPLAN", name, *tables.get(name, (0, 0, 0, 0))) for name in names]
-    for feed in dataset.FILE_FEEDS:
-        sizes = sizes_after(files_of(data_dir, feed), feed)
-        expected.append((feed.vendor.upper(), feed.process.upper(), len(records_of(data_dir, feed)), sizes[0], *sizes))
-    assert_rows(nightly.continue_configured_load(spark, data_dir), expected)
-
-
 def test_a_run_without_promotion_changes_nothing_in_the_end(spark, data_dir):
     feed, counts = dataset.PHARMACY_FILLS, merged_table_counts(data_dir)
     early, late = in_two_runs(data_dir, feed, datetime(2024, 3, 10))

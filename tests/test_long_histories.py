@@ -47,7 +47,8 @@ def shuffled_rows(frame):
         if re.search("QueryStage|AdaptiveSparkPlan", node.nodeName()):
             return below(node.plan() if "Stage" in node.nodeName() else node.executedPlan())
         own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
-        return (own.get().value() if own.isDefined() else 0) + sum(below(children.apply(n)) for n in range(children.size()))
+        further = sum(below(children.apply(place)) for place in range(children.size()))
+        return further + (own.get().value() if own.isDefined() else 0)
 
     frame.collect()
     return below(frame._jdf.queryExecution().executedPlan())
@@ -71,7 +72,8 @@ def test_a_merge_does_not_read_the_past(history):
     session = history.current().sparkSession
     looked_up = history.current(session.range(100), key_count=100)
     assert history.read().count() > 1.6 * KEYS
-    assert session.read.parquet(*(file for file in looked_up.inputFiles() if "/expiries/" not in file)).count() < 1.25 * KEYS
+    scanned = session.read.parquet(*(file for file in looked_up.inputFiles() if "/expiries/" not in file))
+    assert scanned.count() < 1.25 * KEYS
     assert shuffled_rows(looked_up) < KEYS / 2
 
 
