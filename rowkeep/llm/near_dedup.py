@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,21 @@ from pyspark.sql import functions as F
 
 from rowkeep.llm.batches import portions
 from rowkeep.llm.components import LINKS, connected_components
-from rowkeep.llm.frames import DOCUMENT, Save, attach, document_key, identified_texts, save, saved_steps, summarize
+from rowkeep.llm.frames import DOCUMENT, attach, document_key, identified_texts, save, saved_steps, summarize, union_all
 from rowkeep.llm.order_minhash import OrderMinHash, are_similar, matches_needed, shared_kmers, word_kmers
 
 _PORTION_BYTES = 1 << 22
 _TILE_KMERS = 1 << 19
 
 
+class _Similarity(NamedTuple):
+    shingle_words: int
+    threshold: float
+
+    def kmers(self, texts: pa.Array) -> list[np.ndarray]:
+        return word_kmers(texts, self.shingle_words)
+
+
 def find_near_copies(
     docs: DataFrame,
     *,
@@ -50,19 +59,20 @@ def find_near_copies(
     class. Rows with the same id are one document. A row without an id is kept, with a null `class_id`.
     """
     texts = identified_texts(docs, id_col, text_col).withColumn("text", F.make_valid_utf8("text"))
+    similarity = _Similarity(shingle_words, threshold)
     with saved_steps(docs.sparkSession) as step:
         sketches = step(_sketch(texts, shingle_words, OrderMinHash(tables, picks)))
         first = F.min(F.struct(*DOCUMENT)).alias("first")
         sketches = step(sketches.join(summarize(sketches, ["digest"], first), "digest").drop("digest"))
         copies = sketches.selectExpr("doc_id AS node", "first.doc_id AS parent").where("node != parent")
         members = step(_bucket_members(sketches.where(F.struct(*DOCUMENT) == F.col("first"))))
-        kmers = step(_kmers(texts.join(members.select(*DOCUMENT).distinct(), list(DOCUMENT)), shingle_words))
+        candidates = step(texts.join(members.select(*DOCUMENT).distinct(), list(DOCUMENT)).dropDuplicates(list(DOCUMENT)))
 
-        cores = connected_components(step(_pivot_links(members, kmers, threshold)), step)
+        cores = connected_components(step(_pivot_links(members, candidates, similarity)), step)
         members = members.join(cores.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         members = members.select(*DOCUMENT, "bucket", "size", F.coalesce("parent", "doc_id").alias("core"))
-        undecided = _without_hopeless(step(_in_open_buckets(members)), kmers, threshold, step)
-        links = cores.unionByName(copies).unionByName(step(_tile_links(undecided, kmers, threshold, tile_texts)))
+        undecided = step(_without_hopeless(step(_in_open_buckets(members)), candidates, similarity))
+        links = union_all([copies, cores, step(_tile_links(undecided, candidates, similarity, tile_texts))])
         classes = save(connected_components(links, step).selectExpr("node AS doc_id", "parent AS class_id"))
 
     doc_id = document_key(id_col, text_col)["doc_id"]
@@ -88,18 +98,6 @@ def _sketch(texts: DataFrame, shingle_words: int, hasher: OrderMinHash) -> DataF
     return texts.mapInArrow(sketch, "doc_id long, variant int, size long, digest binary, buckets array<long>")
 
 
-def _kmers(texts: DataFrame, shingle_words: int) -> DataFrame:
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.array([kmers.tobytes() for kmers in word_kmers(texts, shingle_words)], pa.binary())
-
-    return texts.dropDuplicates(list(DOCUMENT)).select(*DOCUMENT, encode("text").alias("kmers"))
-
-
-def _decode(kmers: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
-    return [np.frombuffer(value.as_buffer(), np.uint64) for value in kmers]
-
-
 def _bucket_members(sketches: DataFrame) -> DataFrame:
     """A row for each text and each bucket in which it is not alone, with the bucket's number of `texts`."""
     members = sketches.select(*DOCUMENT, "size", "buckets").distinct().withColumn("bucket", F.explode("buckets"))
@@ -107,19 +105,23 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     return members.drop("buckets").join(shared, "bucket")
 
 
-def _pivot_links(members: DataFrame, kmers: DataFrame, threshold: float) -> DataFrame:
+def _pivot_links(members: DataFrame, texts: DataFrame, similarity: _Similarity) -> DataFrame:
     """One alignment per text. The text whose buckets are fullest is most likely the one that the others came from."""
 
     @F.arrow_udf("boolean")
     def similar(ones: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array([are_similar(*pair, threshold) for pair in zip(_decode(ones), _decode(others), strict=True)])
+        verdicts = []
+        for rows in portions(ones, _PORTION_BYTES):
+            pairs = zip(similarity.kmers(ones[rows]), similarity.kmers(others[rows]), strict=True)
+            verdicts += [are_similar(*pair, similarity.threshold) for pair in pairs]
+        return pa.array(verdicts)
 
     rated = members.withColumn("centrality", F.sum("texts").over(Window.partitionBy(*DOCUMENT)))
     pivots = summarize(rated, ["bucket"], F.max(F.struct("centrality", *DOCUMENT)).alias("pivot"))
     chosen = members.join(pivots, "bucket").groupBy(*DOCUMENT).agg(F.max("pivot").alias("pivot"))
-    spokes = chosen.where("doc_id != pivot.doc_id").join(kmers, list(DOCUMENT))
-    pairs = spokes.selectExpr("doc_id AS node", "kmers AS own_kmers", "pivot.*").join(kmers, list(DOCUMENT))
-    return pairs.where(similar("own_kmers", "kmers")).selectExpr("node", "doc_id AS parent")
+    spokes = chosen.where("doc_id != pivot.doc_id").join(texts, list(DOCUMENT))
+    pairs = spokes.selectExpr("doc_id AS node", "text AS own_text", "pivot.*").join(texts, list(DOCUMENT))
+    return pairs.where(similar("own_text", "text")).selectExpr("node", "doc_id AS parent")
 
 
 def _in_open_buckets(members: DataFrame) -> DataFrame:
@@ -129,29 +131,29 @@ def _in_open_buckets(members: DataFrame) -> DataFrame:
     return members.join(buckets.where("is_open").drop("is_open"), "bucket")
 
 
-def _without_hopeless(members: DataFrame, kmers: DataFrame, threshold: float, step: Save) -> DataFrame:
+def _without_hopeless(members: DataFrame, texts: DataFrame, similarity: _Similarity) -> DataFrame:
     """Drop a text from a bucket if it could not reach the threshold there even with all k-mers that others hold too.
 
     These are the texts that only a common passage brought together, and the heavily edited fringe of a large group.
     """
 
     @F.arrow_udf("array<long>")
-    def as_list(kmers: pa.Array) -> pa.Array:
-        return pa.array([own.view(np.int64) for own in _decode(kmers)], pa.list_(pa.int64()))
+    def kmers(texts: pa.Array) -> pa.Array:
+        return pa.array([own.view(np.int64) for own in similarity.kmers(texts)], pa.list_(pa.int64()))
 
-    occurrences = kmers.join(members, list(DOCUMENT), "left_semi").withColumn("kmer", F.explode(as_list("kmers")))
+    occurrences = texts.join(members, list(DOCUMENT), "left_semi").withColumn("kmer", F.explode(kmers("text")))
     holders = occurrences.groupBy("kmer").agg(
         *(F.min(name).alias(name) for name in DOCUMENT),
         F.expr("min(doc_id) = max(doc_id) AND min(variant) = max(variant) AS is_private"),
         F.count("*").alias("times"),
     )
     private = holders.where("is_private").groupBy(*DOCUMENT).agg(F.sum("times").alias("private"))
-    shortest_partner = F.greatest("least_size", F.col("size") * threshold)
-    hopeful = F.expr("size - coalesce(private, 0)") >= matches_needed(F.col("size") + shortest_partner, threshold)
-    return step(members.join(private, list(DOCUMENT), "left").where(hopeful).drop("private", "least_size"))
+    shortest_pair = F.col("size") + F.greatest("least_size", F.col("size") * similarity.threshold)
+    hopeful = F.expr("size - coalesce(private, 0)") >= matches_needed(shortest_pair, similarity.threshold)
+    return members.join(private, list(DOCUMENT), "left").where(hopeful).drop("private", "least_size")
 
 
-def _tile_links(members: DataFrame, kmers: DataFrame, threshold: float, tile_texts: int) -> DataFrame:
+def _tile_links(members: DataFrame, texts: DataFrame, similarity: _Similarity, tile_texts: int) -> DataFrame:
     """Deal each bucket into blocks and compare every two, except where both belong to its largest component."""
     load = F.greatest(F.lit(1 / tile_texts), F.least(F.col("size") / _TILE_KMERS, F.lit(1.0))).cast("decimal(9, 8)")
     cores = members.groupBy("bucket", "core").agg(F.sum(load).alias("load"))
@@ -163,19 +165,20 @@ def _tile_links(members: DataFrame, kmers: DataFrame, threshold: float, tile_tex
         "CAST(ceil(load - main.load) AS INT) AS other_blocks",
     )
     draw = "hash(doc_id, variant, bucket)"
-    dealt = members.join(kmers, list(DOCUMENT)).join(buckets, "bucket").selectExpr(
+    dealt = members.join(buckets, "bucket").selectExpr(
+        *DOCUMENT,
         "bucket",
         "core",
-        "kmers",
         f"IF(core = main_core, other_blocks + pmod({draw}, main_blocks), pmod({draw}, other_blocks)) AS block",
         "explode(sequence(0, other_blocks + IF(core = main_core, 0, main_blocks) - 1)) AS partner",
     )
 
     def compare(tile: pa.Table) -> pa.Table:
-        return _links_in_tile(_decode(tile["kmers"]), tile["core"].to_numpy(), threshold)
+        return _links_in_tile(similarity.kmers(tile["text"].combine_chunks()), tile["core"].to_numpy(), similarity.threshold)
 
-    tiles = dealt.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    return tiles.groupBy("bucket", "low", "high").applyInArrow(compare, LINKS)
+    tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
+    tiles = dealt.select(*DOCUMENT, "core", tile.alias("tile")).join(texts, list(DOCUMENT))
+    return tiles.groupBy("tile").applyInArrow(compare, LINKS)
 
 
 def _links_in_tile(texts: list[np.ndarray], cores: np.ndarray, threshold: float) -> pa.Table:
