@@ -18,15 +18,20 @@ from rowkeep.operators.merge import VERSION_ORDER, RecordSpec
 from rowkeep.operators.ordering import KeyOrder, latest_per_key
 from rowkeep.operators.skew import HotKeys
 
+# A column that both the history and the log may have, to tell apart loads of different systems with the same id.
+ORIGIN = "_origin"
+
 
 def _with_load_start(versions: DataFrame, log: DataFrame, name: str) -> DataFrame:
-    return versions.join(log.selectExpr("change_log_id AS load_id", f"started_at AS {name}"), "load_id", "left")
+    origin = [ORIGIN] if ORIGIN in log.columns else []
+    starts = log.selectExpr("change_log_id AS load_id", *origin, f"started_at AS {name}")
+    return versions.join(starts, ["load_id", *origin], "left")
 
 
 def as_of(history: DataFrame, log: DataFrame, keys: Sequence[str], moment: datetime) -> DataFrame:
     """Each record's last version among the loads that had started by `moment`."""
-    loads = log.where(f"started_at <= TIMESTAMP_NTZ '{moment}'").selectExpr("change_log_id AS load_id")
-    return latest_per_key(history.join(loads, "load_id", "left_semi"), keys, VERSION_ORDER)
+    known = _with_load_start(history, log, "_started_at").where(f"_started_at <= TIMESTAMP_NTZ '{moment}'")
+    return latest_per_key(known.drop("_started_at"), keys, VERSION_ORDER)
 
 
 def validity_periods(history: DataFrame, log: DataFrame, keys: Sequence[str]) -> DataFrame:

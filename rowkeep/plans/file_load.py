@@ -178,18 +178,19 @@ def _entries_of(ledger: Table, listing: Listing) -> DataFrame:
 
 
 def _without_repeats(ledger: Table, listing: Listing, load: Load) -> Listing:
-    """The files, with their `digest`, that the ledger does not know by name and content.
+    """The files, with their `digest`, that were not loaded before under the same name and with the same content.
 
     The others get a line of their own in it, so that they are retired like their originals and never read again.
     """
     files = listing.with_digests()
     if not (listing.count and ledger.may_have_rows()):
         return listing.only(files)
-    originals = _entries_of(ledger, listing).where("NOT is_repeat").select("file_name", "digest", "fault", "load_id")
+    loaded = _entries_of(ledger, listing).where("fault IS NULL AND NOT is_repeat")
+    originals = loaded.select("file_name", "digest", "load_id")
     compared = listing.only(files.join(originals, ["file_name", "digest"], "left")).stored().files
-    repeats = compared.where("load_id IS NOT NULL").select(*FILE_IDENTITY, "digest", "fault")
+    repeats = compared.where("load_id IS NOT NULL").select(*FILE_IDENTITY, "digest")
     noted = ledger.append(repeats.selectExpr("*", "true AS is_repeat", f"{load.id}L AS load_id"), load.id)
-    new = compared.where("load_id IS NULL").drop("fault", "load_id")
+    new = compared.where("load_id IS NULL").drop("load_id")
     return replace(listing, files=new, count=listing.count - noted.rows)
 
 

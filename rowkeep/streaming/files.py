@@ -40,15 +40,16 @@ def stream_feed(
     at_start = unknown_files(warehouse, feed, zone.list(feed.path, feed.layout.extensions))
     waiting, taken_until = _with_arrivals(at_start, arrivals).files, "0001-01-01"
 
+    def look_up(names: DataFrame) -> Listing:
+        return _with_arrivals(zone.look_up(feed.path, names), arrivals)
+
     @scratch_scope(warehouse.spark)
     def load_batch(announced: DataFrame, batch_id: int) -> None:
         nonlocal taken_until
         names = announced.selectExpr("substring_index(path, '/', -1) AS file_name")
-        untaken = waiting.where(f"arrived_at > TIMESTAMP_NTZ '{taken_until}'").select("file_name")
-        listing = _with_arrivals(zone.look_up(feed.path, untaken.union(names)), arrivals)
-        latest = listing.files.join(names, "file_name", "left_semi").selectExpr("CAST(max(arrived_at) AS STRING)")
-        if until := latest.first()[0]:
-            _load(warehouse, zone, feed, listing.only(listing.files.where(f"arrived_at <= TIMESTAMP_NTZ '{until}'")))
+        if until := look_up(names).files.selectExpr("CAST(max(arrived_at) AS STRING)").first()[0]:
+            due = waiting.where(f"arrived_at > TIMESTAMP_NTZ '{taken_until}' AND arrived_at <= TIMESTAMP_NTZ '{until}'")
+            _load(warehouse, zone, feed, look_up(due.select("file_name").union(names)))
             taken_until = max(taken_until, until)
 
     provision_feed(warehouse, feed)

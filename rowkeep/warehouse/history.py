@@ -118,11 +118,11 @@ class History:
 
     def as_of(self, moment: datetime) -> DataFrame:
         """Each record's last version among the loads that had started by `moment`, wherever it lies now."""
-        return temporal.as_of(self.read_with_archive(), self._log.entries(), self.spec.identity, moment)
+        return temporal.as_of(*self._with_log(), self.spec.identity, moment).drop(temporal.ORIGIN)
 
     def validity_periods(self) -> DataFrame:
         """Every version, wherever it lies now, with its number and the period in which it was the newest."""
-        return temporal.validity_periods(self.read_with_archive(), self._log.entries(), self.spec.identity)
+        return temporal.validity_periods(*self._with_log(), self.spec.identity).drop(temporal.ORIGIN)
 
     def current(self, keys: DataFrame | None = None, key_count: int | None = None) -> DataFrame:
         """The current versions of all records, or only of those in `keys`, which has `key_count` rows at most."""
@@ -220,6 +220,11 @@ class History:
             raise FileNotFoundError(f"History {self.name} does not exist")
         return state
 
+    def _with_log(self) -> tuple[DataFrame, DataFrame]:
+        """An adopted version may name a load that its own log lacks, and whose id this warehouse has since used."""
+        versions = self.read_with_archive().withColumn(temporal.ORIGIN, F.expr(self.is_own_sql))
+        return versions, self._log.entries().withColumn(temporal.ORIGIN, F.expr(self._log.is_own_sql))
+
     def _unarchived(self, state: _State) -> DataFrame:
         versions = self._flagged(state, state.versions.parts)
         return versions.unionByName(self._replaced.read(state.replaced.parts)) if state.replaced.parts else versions

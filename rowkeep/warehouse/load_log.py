@@ -117,6 +117,11 @@ class LoadLog:
         last = self.last_complete(database, table, merged=merged)
         return last and last.change_version
 
+    @property
+    def is_own_sql(self) -> str:
+        """SQL that tells whether one of the `entries` was made here, rather than adopted."""
+        return f"change_log_id > {self._highest_adopted_id}"
+
     def entries(self) -> DataFrame:
         """One row per load, with its latest status."""
         entries = self._adopted.read() if self._adopted.exists() else from_records(self._spark, [], LOG_SCHEMA)

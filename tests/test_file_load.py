@@ -130,6 +130,13 @@ def test_touching_a_file_adds_no_version_but_changing_it_does(warehouse, zone, t
     assert_versions(warehouse, [(1, "old", "a.txt", 0), (1, "new", "b.txt", 0), (1, "odd", "a.txt", 1)])
 
 
+def test_a_rejected_file_gets_another_try_when_it_is_sent_again(warehouse, zone, tmp_path):
+    for modified, delimiter in enumerate("|,", 1):
+        drop_files(tmp_path / "in", {"1.txt": "id,name\n1,A"}, modified)
+        load_feed(warehouse, zone, replace(FEED, layout=replace(FEED.layout, delimiter=delimiter)))
+    assert_versions(warehouse, [(1, "A", "1.txt", 1)])
+
+
 def test_a_listing_lies_in_shared_storage_in_parts(zone, tmp_path, monkeypatch):
     monkeypatch.setattr(landing, "_FILES_PER_MANIFEST_PART", 2)
     drop_files(tmp_path / "in", {f"{size}.txt": "x" * size for size in range(5)})

@@ -124,11 +124,13 @@ def sizes_after(files, feed):
 def merged_table_counts(data_dir):
     statement = f"""
         WITH {sql.merged_claims(sql.EXTRACTED_CLAIMS)}
-        SELECT (SELECT count(*) FROM {sql.EXTRACTED_CLAIMS}), (SELECT count(*) FROM appended) AS added,
-               count(*), count(*) FILTER (is_current = 1),
-               count(*) + added, count(*) FILTER (is_current = 1 AND NOT is_expired) + added,
-               (SELECT count(*) FROM {sql.EXTRACTED_LINES}), (SELECT count(*) FROM claim_lines)
-        FROM kept
+        SELECT (SELECT count(*) FROM {sql.EXTRACTED_CLAIMS}), added, versions, flagged, versions + added,
+               stayed + added, (SELECT count(*) FROM {sql.EXTRACTED_LINES}), (SELECT count(*) FROM claim_lines)
+        FROM (
+            SELECT (SELECT count(*) FROM appended) AS added, count(*) AS versions,
+                   count(*) FILTER (is_current = 1) AS flagged, flagged - count(*) FILTER (is_expired) AS stayed
+            FROM kept
+        )
     """
     return [column[0].as_py() for column in run_sql(data_dir, statement).columns]
 
