@@ -16,7 +16,10 @@ from rowkeep.session import default_settings, materialize, temporary_folder
 # The columns that identify a document. `variant` tells apart different texts that wrongly share an id.
 DOCUMENT = ("doc_id", "variant")
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SAVING_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 _FEWEST_CROWDED_ROWS = 200
 
 type Save = Callable[[DataFrame], DataFrame]
@@ -82,7 +85,7 @@ def union_all(parts: Sequence[DataFrame]) -> DataFrame:
 
 def save(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write `rows` to shared storage and go on from there. The shuffle files behind them are released at once."""
-    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with default_settings(rows.sparkSession, _SAVING_DISK):
         return materialize(rows, path)
 
 

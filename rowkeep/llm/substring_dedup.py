@@ -64,7 +64,7 @@ def remove_repeats(
     texts = identified_texts(docs, id_col, text_col).select(*DOCUMENT, F.col("text").cast("binary").alias("data"))
     with saved_steps(docs.sparkSession) as step:
         suspects = step(_suspects(texts, window_bytes, shortest))
-        segments = _fetch(texts.join(suspects, list(DOCUMENT)), window_bytes)
+        segments = step(_fetch(texts.join(suspects, list(DOCUMENT)), window_bytes))
         indexed, total_bytes = _thin_out(segments, window_bytes, longer, crowded_segments, step)
         new = _first_occurrences(indexed, window_bytes, math.ceil(total_bytes / group_bytes) or 1)
         both = suspects.join(_per_document(new, "new", "start", "windows"), list(DOCUMENT), "left")
