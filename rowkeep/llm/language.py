@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowkeep.llm.batches import byte_class, flat_bytes, offsets_of, portions, ranges
-from rowkeep.llm.frames import column, hash_fraction, save, text_of
+from rowkeep.llm.frames import Save, column, hash_fraction, saved_steps, text_of
 
 UNDETERMINED = "und"
 PASSAGE_CHARACTERS = 128
@@ -100,24 +100,23 @@ def learn_languages(
     """
     labelled = docs.select(column(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    labelled = labelled.withColumn("draw", hash_fraction("text"))
-
-    def lowest_draws(rows: DataFrame) -> DataFrame:
-        """Every task keeps only its own lowest before the shuffle, so a dominant language is no hot key."""
-        rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-        return rows.distinct().withColumn("rank", rank).where(F.col("rank") <= passages)
-
-    cutoffs = save(lowest_draws(labelled.drop("text")).groupBy("lang").agg(F.max("draw").alias("cutoff")))
-    if cutoffs.count() > MAX_LANGUAGES:
-        raise ValueError(f"{lang_col} holds more than {MAX_LANGUAGES} languages")
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARACTERS}}}"), 0)
-    chosen = labelled.join(F.broadcast(cutoffs), "lang").where("draw <= cutoff").select("lang", F.explode(cut).alias("text"))
-    sample = lowest_draws(chosen.withColumn("draw", hash_fraction("text", "lang")))
-    ordered = F.array_sort(F.collect_list(F.struct("rank", "text")))["text"]
-    models = sample.groupBy("lang").agg(F.array_join(ordered, " ")).collect()
+    with saved_steps(docs.sparkSession) as step:
+        candidates = step(_about_so_many(labelled, passages, step).select("lang", F.explode(cut).alias("text")))
+        drawn = F.slice(F.array_sort(F.collect_set(F.struct("draw", "text")))["text"], 1, passages)
+        models = _about_so_many(candidates, 2 * passages, step).groupBy("lang").agg(F.array_join(drawn, " ")).collect()
     return {lang: SuffixAutomaton.of(_letters(pa.array([text]))[0].tobytes()) for lang, text in sorted(models)}
 
 
+def _about_so_many(labelled: DataFrame, wanted: int, step: Save) -> DataFrame:
+    """About `wanted` distinct texts of each language, with their `draw`. A threshold picks them, so none is shuffled."""
+    drawn = labelled.withColumn("draw", hash_fraction("text", F.lit(wanted)))
+    counts = step(drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
+    if counts.count() > MAX_LANGUAGES:
+        raise ValueError(f"No more than {MAX_LANGUAGES} languages can be learned")
+    return drawn.join(F.broadcast(counts), "lang").where(F.col("draw") * F.col("texts") < wanted)
+
+
 def identify_languages(docs: DataFrame, automata: Mapping[str, SuffixAutomaton], *, text_col: str = "text") -> DataFrame:
     """Add `lang_pred`, and as `score` its probability among the learned languages, by the bits that each one needs.
 
