@@ -99,7 +99,8 @@ class Booster:
 
         cells = binned + places * self.bins
         pull, weight = left_sums(gradient), left_sums(curvature)
-        merit = pull**2 / (weight + self.ridge) + (pull[..., -1:] - pull) ** 2 / (weight[..., -1:] - weight + self.ridge)
+        right_pull, right_weight = pull[..., -1:] - pull, weight[..., -1:] - weight
+        merit = pull**2 / (weight + self.ridge) + right_pull**2 / (right_weight + self.ridge)
         gain = (merit - merit[..., -1:]).reshape(width, -1)
         feature, last_left = np.divmod(gain.argmax(axis=1), self.bins)
         return feature, np.where(gain.max(axis=1) > 1e-9, last_left, self.bins - 1)

@@ -10,16 +10,17 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowkeep.llm.batches import offsets_of
 from rowkeep.llm.components import connected_components, spanning_links
-from rowkeep.llm.frames import Save, attach, column, hash_fraction, save, saved_steps, summarize, union_all
+from rowkeep.llm.frames import Save, attach, column, hash_sample, save, saved_steps, union_all
 from rowkeep.llm.pruned_graph import build_graph, detour_cosine, range_search
 from rowkeep.llm.vector_shards import in_blocks, points_of, shard_vectors
 
@@ -76,8 +77,8 @@ def find_near_vectors(
     vec_id, vector = column(id_col).cast("long"), column(vector_col)
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     usable = vec_id.isNotNull() & column(label_col).isNotNull() & finite & F.exists(vector, lambda value: value != 0)
-    shard = F.xxhash64(column(label_col), F.size(vector))
-    rows = embeddings.where(usable).select(vec_id.alias("member"), F.struct(shard.alias("shard"), vector.alias("vector")).alias("row"))
+    row = F.struct(F.xxhash64(column(label_col), F.size(vector)).alias("shard"), vector.alias("vector"))
+    rows = embeddings.where(usable).select(vec_id.alias("member"), row.alias("row"))
     with saved_steps(embeddings.sparkSession) as step:
         rows = step(rows.groupBy("member").agg(F.min("row").alias("row")).select("member", "row.*"))
         nodes = step(rows.groupBy("shard", "vector").agg(F.min("member").alias("vec_id"), F.count("*").alias("copies")))
@@ -120,8 +121,7 @@ def _link_counts(findings: DataFrame) -> DataFrame:
 
 def _brute_force_counts(nodes: DataFrame, threshold: float, audited: int) -> DataFrame:
     """The `true_links` of those of the `audited` vectors that have any."""
-    sample = nodes.orderBy(hash_fraction("vec_id")).limit(audited).toArrow()
-    shared = nodes.sparkSession.sparkContext.broadcast(sample)
+    shared = nodes.sparkSession.sparkContext.broadcast(hash_sample(nodes, "vec_id", audited).toArrow())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         probes = shared.value
@@ -139,13 +139,14 @@ def _brute_force_counts(nodes: DataFrame, threshold: float, audited: int) -> Dat
 
 
 def _index(members: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    """Give each member of a shard the `neighbours` that it has in any shard, and as `exits` the homes of the near ones."""
+    """Give each member of a shard its `neighbours` from all shards, and as `exits` the homes of the near ones."""
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("vec_id")
         points, ids, homes = points_of(shard), shard["vec_id"].to_numpy(), shard["home"].to_numpy()
         adjacent = build_graph(points, settings.degree, settings.alpha)
-        source, target = np.nonzero(adjacent & (points @ points.T >= detour_cosine(threshold)) | np.eye(len(ids), dtype=bool))
+        is_near = points @ points.T >= detour_cosine(threshold)
+        source, target = np.nonzero(adjacent & is_near | np.eye(len(ids), dtype=bool))
         _, one_per_home = np.unique(np.column_stack((source, homes[target])), axis=0, return_index=True)
         source, target = source[one_per_home], target[one_per_home]
         exits = pa.StructArray.from_arrays([homes[target], ids[target]], ["shard", "entry"])
@@ -157,9 +158,12 @@ def _index(members: DataFrame, threshold: float, settings: GraphSettings) -> Dat
             }
         )
 
+    def united(lists: str) -> Column:
+        return F.array_sort(F.array_distinct(F.flatten(F.collect_list(lists)))).alias(lists)
+
     schema = "vec_id long, neighbours array<long>, exits array<struct<shard: long, entry: long>>"
-    united = (F.array_sort(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name) for name in ("neighbours", "exits"))
-    return members.join(members.groupBy("shard").applyInArrow(build, schema).groupBy("vec_id").agg(*united), "vec_id")
+    graphs = members.groupBy("shard").applyInArrow(build, schema)
+    return members.join(graphs.groupBy("vec_id").agg(united("neighbours"), united("exits")), "vec_id")
 
 
 def _search(index: DataFrame, threshold: float, beam: int, step: Save) -> DataFrame:
@@ -184,9 +188,9 @@ def _search(index: DataFrame, threshold: float, beam: int, step: Save) -> DataFr
 def _search_shard(block: pa.Table, shard: pa.Table, threshold: float, beam: int) -> pa.Table:
     ids, query_ids = shard["vec_id"].to_numpy(), block["vec_id"].to_numpy()
     points, queries, entries = points_of(shard), points_of(block), np.searchsorted(ids, block["entry"])
-    adjacent = _edges_within(shard)
+    search = partial(range_search, points, _edges_within(shard), threshold=threshold, beam=beam)
     parts = (slice(first, first + _QUERIES_AT_ONCE) for first in range(0, len(block), _QUERIES_AT_ONCE))
-    matches = np.vstack([range_search(points, adjacent, queries[part], entries[part], threshold, beam) for part in parts])
+    matches = np.vstack([search(queries[part], entries[part]) for part in parts])
 
     # A pair counts once, for both vectors: when the smaller id finds the larger one at its home.
     query, point = np.nonzero(matches & (query_ids[:, None] < ids) & pc.equal(shard["home"], shard["shard"]).to_numpy())

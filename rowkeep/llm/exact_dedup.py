@@ -87,7 +87,8 @@ def _bucket() -> Column:
 
 def _name(values: DataFrame, level: int, any_crowded: bool) -> DataFrame:
     """Replace each `value` by its name. Crowded values are sorted once each and joined back, which Spark can split."""
-    values = values.withColumn("bucket", F.shiftleft(F.col("crowded").cast("long") + 2 * level, _BUCKET_BITS) + _bucket())
+    prefix = F.shiftleft(F.col("crowded").cast("long") + 2 * level, _BUCKET_BITS)
+    values = values.withColumn("bucket", prefix + _bucket())
     name = F.shiftleft("bucket", _RANK_BITS) + F.dense_rank().over(Window.partitionBy("bucket").orderBy("value"))
     named = values.where("NOT crowded").withColumn("name", name)
     if any_crowded:

@@ -79,6 +79,12 @@ def hash_fraction(*values: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)
 
 
+def hash_sample(rows: DataFrame, id_col: str, size: int) -> DataFrame:
+    """At most `size` rows, those with the lowest hashes of their ids. Only about twice as many are ever sorted."""
+    draw = hash_fraction(id_col)
+    return rows.where(draw * rows.count() < 2 * size).orderBy(draw).limit(size)
+
+
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more), parts)
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowkeep.llm.batches import byte_class, flat_bytes, offsets_of, portions, ranges
@@ -109,7 +109,7 @@ def learn_languages(
 
 
 def _about_so_many(labelled: DataFrame, wanted: int, step: Save) -> DataFrame:
-    """About `wanted` distinct texts of each language, with their `draw`. A threshold picks them, so none is shuffled."""
+    """About `wanted` distinct texts of each language, with their `draw`. A threshold picks them, with no sort."""
     drawn = labelled.withColumn("draw", hash_fraction("text", F.lit(wanted)))
     counts = step(drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
     if counts.count() > MAX_LANGUAGES:
@@ -117,7 +117,9 @@ def _about_so_many(labelled: DataFrame, wanted: int, step: Save) -> DataFrame:
     return drawn.join(F.broadcast(counts), "lang").where(F.col("draw") * F.col("texts") < wanted)
 
 
-def identify_languages(docs: DataFrame, automata: Mapping[str, SuffixAutomaton], *, text_col: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, automata: Mapping[str, SuffixAutomaton], *, text_col: str = "text"
+) -> DataFrame:
     """Add `lang_pred`, and as `score` its probability among the learned languages, by the bits that each one needs.
 
     Only the text is looked at, all of it. Of languages that tie, the first by name wins. A text that is null or has no
@@ -137,10 +139,9 @@ def identify_languages(docs: DataFrame, automata: Mapping[str, SuffixAutomaton],
             yield pa.StructArray.from_arrays([pa.array(names).take(bits.argmin(axis=0)), score], ["lang", "score"])
 
     text = text_of(text_col)
-    verdict = F.when(text.rlike(r"\p{L}"), parse(F.make_valid_utf8(text)))
-    return docs.withColumns(
-        {"lang_pred": F.coalesce(verdict["lang"], F.lit(UNDETERMINED)), "score": F.coalesce(verdict["score"], F.lit(0.0))}
-    )
+    undetermined = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+    verdict = F.when(text.rlike(r"\p{L}"), parse(F.make_valid_utf8(text))).otherwise(undetermined)
+    return docs.withColumns({"lang_pred": verdict["lang"], "score": verdict["score"]})
 
 
 class _BitMeter:
@@ -169,7 +170,8 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     after_letter = np.concatenate(([False], is_letter))
     after_letter[offsets] = False
     kept = is_letter | after_letter[:-1]
-    return np.where(is_letter, data, np.uint8(ord(" ")))[kept], offsets - np.searchsorted(np.flatnonzero(~kept), offsets)
+    kept_offsets = offsets - np.searchsorted(np.flatnonzero(~kept), offsets)
+    return np.where(is_letter, data, np.uint8(ord(" ")))[kept], kept_offsets
 
 
 def to_lanes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -117,7 +117,8 @@ def _thresholds(tickets: DataFrame, budgets: DataFrame, step: Save) -> DataFrame
             .groupBy("source_key", "budget", F.shiftright("ticket", shift).alias("bucket"))
             .agg(F.sum("size").alias("size"), F.min("ticket").alias("lowest"), F.max("ticket").alias("highest"))
         )
-        boundaries = step(histogram.withColumn("budget", F.col("budget") - spent).where("0 <= budget AND budget < size"))
+        remaining = histogram.withColumn("budget", F.col("budget") - spent)
+        boundaries = step(remaining.where("0 <= budget AND budget < size"))
         if boundaries.where("lowest < highest").isEmpty():
             break
     return boundaries.selectExpr("source_key", "lowest + IF(2 * budget >= size, 1, 0) AS threshold")

@@ -66,7 +66,8 @@ def find_near_copies(
         sketches = step(sketches.join(summarize(sketches, ["digest"], first), "digest").drop("digest"))
         copies = sketches.selectExpr("doc_id AS node", "first.doc_id AS parent").where("node != parent")
         members = step(_bucket_members(sketches.where(F.struct(*DOCUMENT) == F.col("first"))))
-        candidates = step(texts.join(members.select(*DOCUMENT).distinct(), list(DOCUMENT)).dropDuplicates(list(DOCUMENT)))
+        candidates = texts.join(members.select(*DOCUMENT).distinct(), list(DOCUMENT))
+        candidates = step(candidates.dropDuplicates(list(DOCUMENT)))
 
         cores = connected_components(step(_pivot_links(members, candidates, similarity)), step)
         members = members.join(cores.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -174,7 +175,8 @@ def _tile_links(members: DataFrame, texts: DataFrame, similarity: _Similarity, t
     )
 
     def compare(tile: pa.Table) -> pa.Table:
-        return _links_in_tile(similarity.kmers(tile["text"].combine_chunks()), tile["core"].to_numpy(), similarity.threshold)
+        kmers = similarity.kmers(tile["text"].combine_chunks())
+        return _links_in_tile(kmers, tile["core"].to_numpy(), similarity.threshold)
 
     tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
     tiles = dealt.select(*DOCUMENT, "core", tile.alias("tile")).join(texts, list(DOCUMENT))

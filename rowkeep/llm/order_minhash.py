@@ -76,7 +76,7 @@ class OrderMinHash:
 
 
 def matches_needed(total_kmers, threshold: float):
-    """How many k-mers two texts with `total_kmers` between them must align to be similar; the margin absorbs rounding."""
+    """How many matches make two texts with `total_kmers` between them similar; the margin absorbs rounding."""
     return total_kmers * (threshold / (1 + threshold) * (1 - 1e-12))
 
 

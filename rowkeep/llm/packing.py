@@ -11,13 +11,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from rowkeep.llm.batches import offsets_of
 from rowkeep.llm.frames import column, save
 
 # A sequence id holds the number of its group above these bits.
 _SEQUENCE_BITS = 24
+_OFFERS_TRIED = 16
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, *, group_pieces: int = 8192, length_col: str = "length") -> DataFrame:
@@ -31,7 +32,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, *, group_pieces: int = 8192, l
     """
     pieces = pieces.drop("sequence_id", "offset")
     length = F.coalesce(column(length_col).cast("long"), F.lit(0))
-    dealt = save(pieces.select(F.struct("*").alias("piece"), length.alias("length"), F.monotonically_increasing_id().alias("row")))
+    row = F.monotonically_increasing_id()
+    dealt = save(pieces.select(F.struct("*").alias("piece"), length.alias("length"), row.alias("row")))
     groups = max(1, math.ceil(dealt.count() / group_pieces))
 
     def pack(group: pa.Table) -> pa.Table:
@@ -44,7 +46,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, *, group_pieces: int = 8192, l
         offset = starts - np.repeat(starts[offsets_of(sizes)[:-1]], sizes)
         return pa.table({"piece": group["piece"].take(order), "sequence_id": sequence, "offset": offset})
 
-    placed = StructType([dealt.schema["piece"], StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    placed = StructType([dealt.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
     grouped = dealt.withColumn("group", F.pmod(F.xxhash64("row"), F.lit(groups))).groupBy("group")
     return grouped.applyInArrow(pack, placed).select("piece.*", "sequence_id", "offset")
 
@@ -113,7 +115,9 @@ def improve_by_swaps(bins: list[list[int]], lengths: Sequence[int], capacity: in
     return [members for members in bins if members]
 
 
-def _sweep(bins: list[list[int]], fills: np.ndarray, underfull: np.ndarray, lengths: Sequence[int], capacity: int) -> bool:
+def _sweep(
+    bins: list[list[int]], fills: np.ndarray, underfull: np.ndarray, lengths: Sequence[int], capacity: int
+) -> bool:
     """Make the best exchanges, at most one for each bin, and say whether there was any."""
     lots = [(number, size, items) for number in underfull for size, items in _lots(bins[number], lengths).items()]
     owners, sizes = np.array([lot[:2] for lot in lots]).T
@@ -136,14 +140,14 @@ def _lots(members: Sequence[int], lengths: Sequence[int]) -> dict[int, tuple[int
     return pairs | {size: (item,) for size, item in first.items()} | {0: ()}
 
 
-def _exchanges(owners: np.ndarray, sizes: np.ndarray, fills: np.ndarray, capacity: int, tries: int = 16) -> list[list[int]]:
+def _exchanges(owners: np.ndarray, sizes: np.ndarray, fills: np.ndarray, capacity: int) -> list[list[int]]:
     """Pairs of a lot to give and a larger one to take, by falling gain in squared fill.
 
     Each lot is tried against the largest lots that its bin would have room for in its place.
     """
     by_size = np.lexsort((-fills[owners], sizes))
     largest_fit = np.searchsorted(sizes[by_size], sizes + capacity - fills[owners], side="right") - 1
-    offers = by_size[np.maximum(largest_fit[:, None] - np.arange(tries), 0)]
+    offers = by_size[np.maximum(largest_fit[:, None] - np.arange(_OFFERS_TRIED), 0)]
     moved = sizes[offers] - sizes[:, None]
     gains = moved * (moved + fills[owners][:, None] - fills[owners[offers]])
     gains[(moved <= 0) | (owners[offers] == owners[:, None])] = 0

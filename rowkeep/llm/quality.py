@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowkeep.llm.batches import binary_array, flat_bytes
 from rowkeep.llm.boosting import Booster, Forest
-from rowkeep.llm.frames import column, hash_fraction, saved_steps, text_of
+from rowkeep.llm.frames import column, hash_sample, saved_steps, text_of
 from rowkeep.llm.text_statistics import STATISTICS, text_statistics
 
 ACCEPTED_SCORE = 0.5
@@ -39,10 +39,9 @@ def learn_quality(
     doc_id = column(id_col).cast("long").alias("doc_id")
     texts = docs.select(doc_id, text_of(text_col).alias("text"))
     marked = labels.select(doc_id, column(label_col).try_cast("int").alias("label")).where("label IN (0, 1)")
+    lowest = marked.groupBy("doc_id").agg(F.min("label").alias("label"))
     with saved_steps(docs.sparkSession) as step:
-        known = marked.groupBy("doc_id").agg(F.min("label").alias("label")).join(texts.select("doc_id").distinct(), "doc_id")
-        known = step(known.withColumn("draw", hash_fraction("doc_id")))
-        sample = known.where(F.col("draw") * known.count() < 2 * max_examples).orderBy("draw").limit(max_examples)
+        sample = hash_sample(step(lowest.join(texts.select("doc_id").distinct(), "doc_id")), "doc_id", max_examples)
         examples = texts.join(F.broadcast(sample), "doc_id").select("doc_id", "label", statistics("text").alias("row"))
         examples = examples.groupBy("doc_id", "label").agg(F.min("row").alias("row")).toArrow().sort_by("doc_id")
     rows = flat_bytes(examples["row"].combine_chunks())[0].view(np.float32).reshape(-1, len(STATISTICS))

@@ -27,7 +27,17 @@ from rowkeep.llm.anchors import MAX_WINDOW_BYTES, Segments, cut_segments
 from rowkeep.llm.batches import binary_array, flat_bytes, offsets_of, portions, ranges, run_starts, runs_of
 from rowkeep.llm.burrows_wheeler import merge_transforms, transform
 from rowkeep.llm.expressions import between_spans
-from rowkeep.llm.frames import DOCUMENT, Save, attach, document_key, identified_texts, save, saved_steps, text_of, union_all
+from rowkeep.llm.frames import (
+    DOCUMENT,
+    Save,
+    attach,
+    document_key,
+    identified_texts,
+    save,
+    saved_steps,
+    text_of,
+    union_all,
+)
 
 _RUNS = "doc_id long, variant int, start int, windows int"
 _SEGMENTS = "doc_id long, variant int, start int, anchor long, recurs boolean, data binary"
@@ -144,7 +154,7 @@ def _with_bytes(batch: pa.RecordBatch, segments: Segments, window_bytes: int) ->
 def _thin_out(
     segments: DataFrame, window_bytes: int, longer_anchors: list[int], crowded_segments: int, step: Save
 ) -> tuple[DataFrame, int]:
-    """Distinct segments without a crowded anchor that hold every window's first occurrence, and a bound on their bytes."""
+    """Distinct, uncrowded segments that hold every window's first occurrence, and a bound on their bytes."""
     parts, total_bytes = [], 0
     for anchor_bytes in (*longer_anchors, None):
         firsts = segments.groupBy("anchor", "data").agg(F.min(F.struct(*DOCUMENT, "start", "recurs")).alias("first"))
@@ -172,7 +182,8 @@ def _first_occurrences(segments: DataFrame, window_bytes: int, groups: int) -> D
         runs = {"start": start.astype(np.int32), "windows": windows.astype(np.int32)}
         return pa.table({name: group[name].take(owner) for name in DOCUMENT} | runs)
 
-    return segments.withColumn("group", F.pmod(F.xxhash64("anchor"), F.lit(groups))).groupBy("group").applyInArrow(judge, _RUNS)
+    grouped = segments.withColumn("group", F.pmod(F.xxhash64("anchor"), F.lit(groups))).groupBy("group")
+    return grouped.applyInArrow(judge, _RUNS)
 
 
 def _repeated_windows(group: pa.Table, bounds: np.ndarray, window_bytes: int) -> np.ndarray:

@@ -18,7 +18,7 @@ from rowkeep.llm.batches import binary_array, byte_class, flat_bytes, offsets_of
 from rowkeep.llm.frames import column, text_of
 
 _PORTION_BYTES = 1 << 23
-_REMEMBERED_WORDS = 1 << 21
+_REMEMBERED_BYTES = 1 << 24
 
 _IS_LETTER = byte_class(string.ascii_letters)
 _IS_MARK = byte_class("!#$%&*,.:;?")
@@ -50,7 +50,8 @@ def token_pieces(
         for batch in batches:
             for rows in portions(batch["text"], _PORTION_BYTES):
                 ids, offsets = shared.value["encoder"].encode(batch["text"][rows])
-                yield _cut(batch["doc_id"][rows], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, piece_tokens)
+                ended = np.insert(ids, offsets[1:], end_id)
+                yield _cut(batch["doc_id"][rows], ended, np.diff(offsets) + 1, piece_tokens)
 
     texts = docs.select(column(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
     return texts.mapInArrow(encode, "doc_id long, piece int, start long, length long, ids binary")
@@ -109,8 +110,9 @@ class Encoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
     def _recall(self, distinct: pa.Array) -> pa.LargeListArray:
-        """The ids of distinct words. When memory is full, the words met first stay, as they tend to be the commonest."""
-        self._words, self._ids = self._words[:_REMEMBERED_WORDS], self._ids[:_REMEMBERED_WORDS]
+        """The ids of distinct words. When memory is full, the words met first stay, as they tend to be common."""
+        remembered = np.searchsorted(flat_bytes(self._words)[1][1:], _REMEMBERED_BYTES)
+        self._words, self._ids = self._words[:remembered], self._ids[:remembered]
         met = pc.index_in(self._words, value_set=distinct)
         places = np.full(len(distinct), -1)
         places[met.drop_null().to_numpy()] = np.flatnonzero(met.is_valid())

@@ -42,7 +42,8 @@ def test_links_are_true_and_nearly_all_are_found(spark, shard_size, least_recall
 
 
 def test_shards_are_bounded_even_if_vectors_cannot_be_told_apart(spark):
-    rows = make_docs(spark, [(0, [size + 1.0, 0.0], size) for size in range(500)], "shard long, vector array<double>, vec_id long")
+    parallel = [(0, [vec_id + 1.0, 0.0], vec_id) for vec_id in range(500)]
+    rows = make_docs(spark, parallel, "shard long, vector array<double>, vec_id long")
     members = shard_vectors(rows, 50, 2, save)
     assert members.groupBy("shard").count().agg(F.max("count")).first()[0] <= 50
     assert_rows(members.where("shard = home"), [(vec_id,) for vec_id in range(500)], "vec_id")
@@ -51,8 +52,9 @@ def test_shards_are_bounded_even_if_vectors_cannot_be_told_apart(spark):
 def test_awkward_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     alone = [(10 + 2 * number + twin, vector, 1) for number, vector in enumerate(unusable) for twin in (0, 1)]
-    alone += [(30, [1.0, 2.0], None), (31, [1.0, 2.0], None), (32, [1.0, 2.0], 2), (33, [1.0, 2.0, 0.0], 1), (None, [1.0, 2.0], 1)]
-    parallel = [(1, [1.0, 2.0], 1), (1, [1.0, 2.0], 1), (2, [1.0, 2.0], 1), (3, [1e30, 2e30], 1), (4, [1e-30, 2e-30], 1)]
+    same = [1.0, 2.0]
+    alone += [(30, same, None), (31, same, None), (32, same, 2), (33, [*same, 0.0], 1), (None, same, 1)]
+    parallel = [(1, same, 1), (1, same, 1), (2, same, 1), (3, [1e30, 2e30], 1), (4, [1e-30, 2e-30], 1)]
     found = find_near_vectors(with_clashing_columns(make_docs(spark, alone + parallel, SCHEMA), "kept", "n_links"))
     expected = [(row[0], 0, row[0], True) for row in alone] + [(row[0], 3, 1, row[0] == 1) for row in parallel]
     assert_rows(found, expected, "vec_id", "n_links", "component_id", "kept")

@@ -9,7 +9,11 @@ from tests.support.compare import assert_rows
 
 SCHEMA = "doc_id long, text string, lang string"
 # Made-up languages that use the same letters.
-SYLLABLES = {"aa": ("ta", "ri", "no", "ke", "su"), "bb": ("tir", "ona", "ek", "us", "ra"), "cc": ("kri", "sto", "eu", "an")}
+SYLLABLES = {
+    "aa": ("ta", "ri", "no", "ke", "su"),
+    "bb": ("tir", "ona", "ek", "us", "ra"),
+    "cc": ("kri", "sto", "eu", "an"),
+}
 
 
 def by_searching(text, model):
@@ -31,9 +35,11 @@ def test_phrases_are_the_longest_matches(model, texts):
 def test_held_out_texts_are_identified_despite_uneven_training(spark):
     def rows(first_id, counts, size):
         langs = [lang for lang, count in counts.items() for _ in range(count)]
-        return [(doc_id, prose(doc_id, size, syllables=SYLLABLES[lang]), lang) for doc_id, lang in enumerate(langs, first_id)]
+        numbered = enumerate(langs, first_id)
+        return [(doc_id, prose(doc_id, size, syllables=SYLLABLES[lang]), lang) for doc_id, lang in numbered]
 
-    training = [*rows(0, {"aa": 900, "bb": 40, "cc": 2}, 80), (None, "t", "tiny"), (1, None, "none"), (2, "ta ri", None)]
+    training = rows(0, {"aa": 900, "bb": 40, "cc": 2}, 80)
+    training += [(None, "t", "tiny"), (1, None, "none"), (2, "ta ri", None)]
     automata = learn_languages(make_docs(spark, training, SCHEMA))
     assert sorted(automata) == ["aa", "bb", "cc", "tiny"]
     mostly_bb = f"{prose(1, 3000, syllables=SYLLABLES['aa'])} {prose(2, 100_000, syllables=SYLLABLES['bb']).upper()}"

@@ -15,7 +15,8 @@ def docs(spark):
     generator = random.Random(1)
     counts = {"a": 30, "B": 900, "hot": 6000, "é": 400, "z": 5, None: 700}
     sources = [source for source, count in counts.items() for _ in range(count)]
-    return make_docs(spark, [(doc_id, source, generator.randint(0, 99)) for doc_id, source in enumerate(sources)], SCHEMA)
+    rows = [(doc_id, source, generator.randint(0, 99)) for doc_id, source in enumerate(sources)]
+    return make_docs(spark, rows, SCHEMA)
 
 
 def by_resharing(sizes, weights):
@@ -37,7 +38,8 @@ def test_each_source_comes_within_half_a_document_of_its_target(docs):
     mixed = mix_sources(docs, (5, 2, 1), F.col("tokens"))
     aggregates = ("sum(tokens) size", "sum(tokens * copies) taken", "max(copies) most", "min(copies) fewest")
     sources = mixed.groupBy("source", "source_size", "target").agg(*map(F.expr, aggregates)).collect()
-    targets = by_resharing({row.source: row.size for row in sources}, {"B": 5, "a": 2, "hot": 1, "z": 5, "é": 2, None: 1})
+    weights = {"B": 5, "a": 2, "hot": 1, "z": 5, "é": 2, None: 1}
+    targets = by_resharing({row.source: row.size for row in sources}, weights)
     assert {row.source: row.target for row in sources} == pytest.approx(targets)
     for row in sources:
         assert row.source_size == row.size and abs(row.taken - row.target) <= 50
@@ -57,7 +59,7 @@ def test_budgets_are_nested_and_reruns_agree(docs):
 
 
 def test_awkward_rows(spark):
-    rows = [(1, None, "empty"), (2, " \t", "empty"), (None, "a\u00a0b c", None), (3, "w " * 300_000, "x"), (3, "w " * 300_000, "x")]
+    rows = [(1, None, "empty"), (2, " \t", "empty"), (None, "a\u00a0b c", None), *[(3, "w " * 300_000, "x")] * 2]
     docs = with_clashing_columns(make_docs(spark, rows, "doc_id long, text string, source string"), "copies", "target")
     mixed = mix_sources(docs, (1,), word_count())
     expected = [(1, 0, 0.0, 0), (2, 0, 0.0, 0), (None, 2, 6.0, 3), *[(3, 600_000, 599_996.0, 1)] * 2]

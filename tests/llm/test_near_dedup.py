@@ -13,7 +13,14 @@ from rowkeep.llm import components
 from rowkeep.llm.frames import save
 from rowkeep.llm.near_dedup import find_near_copies
 from rowkeep.llm.order_minhash import OrderMinHash, are_similar, banded_matches, word_kmers
-from tests.llm.support import assert_own_columns_kept, make_docs, prose, smallest_reachable, with_clashing_columns, words
+from tests.llm.support import (
+    assert_own_columns_kept,
+    make_docs,
+    prose,
+    smallest_reachable,
+    with_clashing_columns,
+    words,
+)
 from tests.support.compare import assert_rows
 
 

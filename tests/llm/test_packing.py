@@ -39,7 +39,7 @@ def test_swaps_empty_bins_that_best_fit_leaves():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 @pytest.mark.parametrize("joins_words", [False, True])
 def test_the_encoder_gives_the_ids_of_the_tokenizer(monkeypatch, name, joins_words):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 300)
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 3000)
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     if joins_words:
         tokenizer.normalizer = normalizers.Replace(" ", "")
@@ -57,8 +57,11 @@ def test_sequences_give_back_every_document(spark):
     rows += [(300, prose(0, 20_000)), (301, None), (302, "a " * 63), (303, "a " * 64), (None, "no id"), rows[7]]
     pieces = tokens.token_pieces(make_docs(spark, rows), tokenizer_path(), piece_tokens=64, end_id=1)
     packed = pack_pieces(pieces, 64, group_pieces=500)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
-    found = [(row.doc_id, row.piece, row.start, sequences[row.sequence_id][row.offset :][: row.length]) for row in packed.collect()]
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
+    found = [
+        (row.doc_id, row.piece, row.start, sequences[row.sequence_id][row.offset :][: row.length].tolist())
+        for row in packed.collect()
+    ]
 
     tokenizer, expected = Tokenizer.from_file(tokenizer_path()), []
     for doc_id, text in rows:

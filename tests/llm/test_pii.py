@@ -36,10 +36,12 @@ def by_plain_rules(text):
 
 def test_spans_equal_those_of_the_plain_patterns(spark):
     generator = random.Random(1)
-    parts = [*"@.+- _(😀\n07a", "4111 1111 1111 1111", "1.2.", "255", "256", "a@b.c", "+1 (555) 010", "0" * 12, "10.0.0.1"]
+    parts = [*"@.+- _(😀\n07a", "1.2.", "255", "256", "0" * 12]
+    parts += ["a@b.c", "10.0.0.1", "4111 1111 1111 1111", "+1 (555) 010"]
     texts = ["".join(generator.choices(parts, k=generator.randint(0, 25))) for _ in range(3000)]
     found = find_personal_data(make_docs(spark, enumerate(texts)), recognizers=SELF_EVIDENT)
-    assert [[span[:3] for span in row.spans] for row in found.orderBy("doc_id").collect()] == list(map(by_plain_rules, texts))
+    spans = [[span[:3] for span in row.spans] for row in found.orderBy("doc_id").collect()]
+    assert spans == list(map(by_plain_rules, texts))
     assert not runs_python(found)
 
 

@@ -51,7 +51,8 @@ def test_held_out_junk_is_told_from_prose(spark):
     rows = [(doc_id, prose(doc_id, 40 + doc_id % 200), int(doc_id % 5 > 0)) for doc_id in range(900)]
     docs = make_docs(spark, [(doc_id, text if good else spoilers[doc_id % 3](text)) for doc_id, text, good in rows])
     forest = learn_quality(docs, make_docs(spark, [row[::2] for row in rows[:600]], LABELS), max_examples=300)
-    assert_rows(score_quality(docs, forest).where("doc_id >= 600"), [row[::2] for row in rows[600:]], "doc_id", "predicted")
+    held_out = score_quality(docs, forest).where("doc_id >= 600")
+    assert_rows(held_out, [row[::2] for row in rows[600:]], "doc_id", "predicted")
 
 
 def test_awkward_rows(spark):

@@ -1,8 +1,10 @@
 """The reports and the pipeline, on the sample corpus and on an empty one."""
 
 import hashlib
+import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
@@ -50,10 +52,10 @@ def test_reports_match_their_sql(spark, sample_dir, query, statement):
 
 def test_repeated_substrings_match_brute_force(spark, sample_dir, documents):
     outcomes = by_remembering_windows([row["text"] for row in documents], 100)
-    expected = [
-        (row["doc_id"], len(row["text"].encode()), sum(end - start for start, end in spans), len(spans), hashlib.sha256(kept).hexdigest())
-        for row, (spans, kept) in zip(documents, outcomes, strict=True)
-    ]
+    expected = []
+    for row, (spans, kept) in zip(documents, outcomes, strict=True):
+        size = len(row["text"].encode())
+        expected.append((row["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
     assert_rows(queries.repeated_substrings(spark, sample_dir), expected)
 
 
@@ -91,7 +93,8 @@ def test_an_empty_corpus_gives_an_empty_result(spark, sample_dir, tmp_path, quer
 
 def test_every_stage_takes_effect_and_copes_with_awkward_rows(spark, sample_dir, documents):
     good = {row["doc_id"] for row in stored_rows(sample_dir, "labels") if row["quality"] == 1}
-    own = [" ".join(row["text"].split(" ")[::-1]) for row in documents if row["doc_id"] in good and len(row["text"]) > 3000]
+    long = [row["text"] for row in documents if row["doc_id"] in good and len(row["text"]) > 3000]
+    own = [" ".join(reversed(text.split(" "))) for text in long]
     planted = {-1: own[0], -2: own[0], -3: own[1] + " tail", -4: own[1], -5: own[2], -6: "\n".join(own), None: own[3]}
     # Deliberately corrupted text, made up for the test.
     planted |= {-7: own[4].replace(" ", "$$$ "), -8: None, -9: ""}
@@ -105,3 +108,10 @@ def test_every_stage_takes_effect_and_copes_with_awkward_rows(spark, sample_dir,
     assert given > accepted > distinct > dissimilar and set(dissimilar) > set(mixed) and max(mixed.values()) in (2, 3)
     assert Counter(row[0] for row in dissimilar.elements() if planted.get(row[0])) == Counter([-1, -4, -5, -6, None])
     assert rows_of(results[-1].where("piece = 0"), "doc_id") == Counter(row[:1] for row in mixed.elements())
+
+
+def test_the_readme_examples_run(spark, sample_dir):
+    names = {"spark": spark, "corpus": sample_dir}
+    readme = Path(queries.__file__).with_name("README.md").read_text()
+    exec("".join(re.findall(r"```python\n(.*?)```", readme, re.DOTALL)), names)
+    assert not any(names[name].isEmpty() for name in ("good", "distinct", "without_boilerplate", "masked", "sequences"))
