@@ -19,7 +19,7 @@ from rowkeep.llm.tables import read_table
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the labelled documents, and drop what the classifier rejects. Without labels, all stay."""
     forest = quality.learn_quality(docs, read_table(spark, sf_dir, "labels"))
-    return docs.where(quality.quality_score(forest) >= quality.ACCEPTED_SCORE)
+    return quality.score_quality(_set_aside(docs, "text"), forest).where("predicted = 1").select("original.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

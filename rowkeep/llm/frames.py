@@ -20,6 +20,7 @@ _SAVING_DISK = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FEWEST_CROWDED_ROWS = 200
 
 type Save = Callable[[DataFrame], DataFrame]
@@ -89,8 +90,18 @@ def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more), parts)
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Have texts reach Python a few megabytes at a time, unless the session sets a size of its own.
+
+    A batch is held several times over outside the JVM's heap. The setting stays, since results are computed lazily.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 4 << 20)
+
+
 def save(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write `rows` to shared storage and go on from there. The shuffle files behind them are released at once."""
+    bound_arrow_batches(rows.sparkSession)
     with default_settings(rows.sparkSession, _SAVING_DISK):
         return materialize(rows, path)
 

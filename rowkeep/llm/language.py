@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowkeep.llm.batches import byte_class, flat_bytes, offsets_of, portions, ranges
-from rowkeep.llm.frames import Save, column, hash_fraction, saved_steps, text_of
+from rowkeep.llm.frames import Save, bound_arrow_batches, column, hash_fraction, saved_steps, text_of
 
 UNDETERMINED = "und"
 PASSAGE_CHARACTERS = 128
@@ -127,6 +127,7 @@ def identify_languages(
     """
     if not automata:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    bound_arrow_batches(docs.sparkSession)
     names = sorted(automata)
     shared = docs.sparkSession.sparkContext.broadcast([vars(automata[name]) for name in names])
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowkeep.llm.batches import binary_array, flat_bytes
 from rowkeep.llm.boosting import Booster, Forest
-from rowkeep.llm.frames import column, hash_sample, saved_steps, text_of
+from rowkeep.llm.frames import bound_arrow_batches, column, hash_sample, saved_steps, text_of
 from rowkeep.llm.text_statistics import STATISTICS, text_statistics
 
 ACCEPTED_SCORE = 0.5
@@ -48,17 +48,16 @@ def learn_quality(
     return booster.fit(rows, examples["label"].to_numpy())
 
 
-def quality_score(forest: Forest, text_col: str = "text") -> Column:
-    """The probability that a text deserves the label 1, from all of that text and nothing else."""
+def score_quality(docs: DataFrame, forest: Forest, *, text_col: str = "text") -> DataFrame:
+    """Add `score`, the probability that a text deserves the label 1, and `predicted`, 1 from `ACCEPTED_SCORE` on.
+
+    A score follows from all of the text and nothing else, so equal texts tie, as do null and empty ones.
+    """
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(forest.predict(text_statistics(texts)))
 
-    return score(text_of(text_col))
-
-
-def score_quality(docs: DataFrame, forest: Forest, *, text_col: str = "text") -> DataFrame:
-    """Add `score`, and `predicted`, which is 1 from `ACCEPTED_SCORE` on. Null and empty texts share one score."""
-    scored = docs.withColumn("score", quality_score(forest, text_col))
+    bound_arrow_batches(docs.sparkSession)
+    scored = docs.withColumn("score", score(text_of(text_col)))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPTED_SCORE).cast("int"))

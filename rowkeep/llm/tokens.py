@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import string
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +14,11 @@ from tokenizers import Tokenizer
 
 from rowkeep import storage
 from rowkeep.llm.batches import binary_array, byte_class, flat_bytes, offsets_of, portions, ranges
-from rowkeep.llm.frames import column, text_of
+from rowkeep.llm.frames import bound_arrow_batches, column, text_of
 
-_PORTION_BYTES = 1 << 23
+_ID_LISTS = pa.large_list(pa.uint32())
+_PORTION_BYTES = 1 << 21
+_ASKED_BYTES = 1 << 15
 _REMEMBERED_BYTES = 1 << 24
 
 _IS_LETTER = byte_class(string.ascii_letters)
@@ -40,6 +41,7 @@ def token_pieces(
     (little-endian unsigned 32-bit numbers). A null or empty text is `end_id` alone. Every row is encoded, also a
     repeated one or one without an id. Only the application reads `tokenizer_path`, a file of the tokenizers library.
     """
+    bound_arrow_batches(docs.sparkSession)
     definition = storage.read_bytes(tokenizer_path).decode()
     # A worker keeps a broadcast value from task to task, and with it the encoder and the words that it has seen.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
@@ -52,6 +54,7 @@ def token_pieces(
                 ids, offsets = shared.value["encoder"].encode(batch["text"][rows])
                 ended = np.insert(ids, offsets[1:], end_id)
                 yield _cut(batch["doc_id"][rows], ended, np.diff(offsets) + 1, piece_tokens)
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(column(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
     return texts.mapInArrow(encode, "doc_id long, piece int, start long, length long, ids binary")
@@ -97,10 +100,13 @@ class Encoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()
 
     def _ask(self, texts: pa.Array) -> pa.LargeListArray:
-        strings = [text.decode(errors="replace") for text in texts.cast(pa.binary()).to_numpy(zero_copy_only=False)]
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        offsets = offsets_of(np.fromiter(map(len, ids), np.int64))
-        return pa.LargeListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.uint32))
+        answers = [pa.array([], _ID_LISTS)]
+        # The tokenizer's answers take a hundred times the memory of the texts, so it is asked for little at a time.
+        for rows in portions(texts, _ASKED_BYTES):
+            strings = [text.decode(errors="replace") for text in texts[rows].cast(pa.binary()).to_numpy(False)]
+            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+            answers.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
+        return pa.concat_arrays(answers)
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flat_bytes(texts)
