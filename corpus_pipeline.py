@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowkeep.llm import exact_dedup, mixing, near_dedup, packing, quality
-from rowkeep.llm.frames import save, saved_steps, text_of
+from rowkeep.llm.frames import save, saved_steps
 from rowkeep.llm.queries import SEQUENCE_TOKENS, SOURCE_WEIGHTS, pieces_of
 from rowkeep.llm.tables import read_table
 
@@ -24,9 +24,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of identical texts keep the one with the largest id, and that only once if its row is repeated."""
-    kept = exact_dedup.find_exact_copies(_set_aside(docs, "doc_id", "text")).where("kept AND doc_id IS NOT NULL")
-    once = kept.groupBy("doc_id", F.sha2(text_of("text"), 256)).agg(F.first("original").alias("original"))
-    return once.select("original.*").union(docs.where("doc_id IS NULL"))
+    return exact_dedup.drop_exact_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

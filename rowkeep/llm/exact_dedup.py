@@ -22,24 +22,23 @@ from rowkeep.llm.frames import (
     union_all,
 )
 
+BLOCK_BYTES = 2048
+
 # From the top, a name holds its level, one bit for crowded values, its bucket, and its rank in the bucket.
 _BUCKET_BITS = 24
 _RANK_BITS = 32
 
 
 def find_exact_copies(
-    docs: DataFrame, *, block_bytes: int = 2048, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, *, block_bytes: int = BLOCK_BYTES, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Group the documents whose texts are equal byte for byte; in each group the largest id stays.
 
     Adds `keep_id`, `group_size` and `kept`. Null and empty texts form one group. Repeated rows count once and share
     their result. A row without an id is kept, in a group of one with a null `keep_id`.
     """
-    identities = name_texts(identified_texts(docs, id_col, text_col), block_bytes)
-    groups = summarize(identities, ["name"], F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    copies = identities.join(groups.where("group_size > 1"), "name").drop("name")
     key = document_key(id_col, text_col)
-    return attach(docs, copies, key).withColumns(
+    return attach(docs, _copies(identified_texts(docs, id_col, text_col), block_bytes), key).withColumns(
         {
             "keep_id": F.coalesce("keep_id", key["doc_id"]),
             "group_size": F.coalesce("group_size", F.lit(1)),
@@ -48,6 +47,24 @@ def find_exact_copies(
     )
 
 
+def drop_exact_copies(
+    docs: DataFrame, *, block_bytes: int = BLOCK_BYTES, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The rows that `find_exact_copies` keeps, with no column added, and only once each if they are repeated."""
+    key = document_key(id_col, text_col)
+    surplus = _copies(identified_texts(docs, id_col, text_col), block_bytes).where("doc_id != keep_id")
+    rows = docs.select(*(value.alias(name) for name, value in key.items()), F.struct("*").alias("row"))
+    kept = rows.where("doc_id IS NOT NULL").join(surplus, list(DOCUMENT), "left_anti").dropDuplicates(list(DOCUMENT))
+    return kept.select("row.*").union(docs.where(key["doc_id"].isNull()))
+
+
+def _copies(texts: DataFrame, block_bytes: int) -> DataFrame:
+    """The documents that are not alone with their text, with their group's `keep_id` and `group_size`."""
+    identities = name_texts(texts, block_bytes)
+    groups = summarize(identities, ["name"], F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    return identities.join(groups.where("group_size > 1"), "name").drop("name")
+
+
 def name_texts(texts: DataFrame, block_bytes: int) -> DataFrame:
     """The `DOCUMENT` columns and a `name` that two documents share exactly if their `text` is the same.
 
