@@ -196,23 +196,22 @@ def _without_repeats(ledger: Table, listing: Listing, load: Load) -> Listing:
 
 def _stage_files(warehouse: Warehouse, feed: FileFeed, listing: Listing, result: LoadResult) -> LoadResult:
     """Decode each file once, for both its line in the ledger and its records in the stage."""
-    scan, counts = scan_listing(listing, feed.layout), Observation()
-    with cached(scan.blocks):
-        verdicts = scan.report().selectExpr(
-            *FILE_IDENTITY, "digest", "fault", "records", "false AS is_repeat", f"{result.load.id}L AS load_id"
-        )
-        verdicts = verdicts.observe(
-            counts, F.expr("count(fault) AS rejected"), F.expr("count_if(fault IS NULL) AS sound")
-        )
-        warehouse.file_ledger(feed.history_name).append(verdicts, result.load.id)
-        result = replace(result, files_loaded=counts.get["sound"], files_rejected=counts.get["rejected"])
+    scan, counts, load_id = scan_listing(listing, feed.layout), Observation(), result.load.id
+
+    def note_verdicts() -> None:
+        noted = ("digest", "fault", "records", "false AS is_repeat", f"{load_id}L AS load_id")
+        measures = (F.expr("count(fault) AS rejected"), F.expr("count_if(fault IS NULL) AS sound"))
+        verdicts = scan.report().selectExpr(*FILE_IDENTITY, *noted).observe(counts, *measures)
+        warehouse.file_ledger(feed.history_name).append(verdicts, load_id)
+
+    def stage_records() -> int:
         if not feed.layout.columns:
-            return result
-        stage = warehouse.stage(feed.stage_name)
-        stage.truncate()
-        if result.files_loaded:
-            result = replace(result, rows_read=stage.append(scan.records(f"arrived_at AS {ARRIVED_AT}")).rows)
-    return result
+            return 0
+        return warehouse.stage(feed.stage_name).replace(scan.records(f"arrived_at AS {ARRIVED_AT}")).rows
+
+    with cached(scan.blocks):
+        _, rows_read = run_together(warehouse.spark, [note_verdicts, stage_records])
+    return replace(result, rows_read=rows_read, files_loaded=counts.get["sound"], files_rejected=counts.get["rejected"])
 
 
 def _promote(

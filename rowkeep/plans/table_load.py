@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from enum import Enum, auto
 from functools import partial
 
@@ -13,9 +14,9 @@ from rowkeep.functions.digests import DigestStyle
 from rowkeep.operators.merge import RecordSpec
 from rowkeep.plans.result import LoadResult
 from rowkeep.plans.upkeep import follow_columns
-from rowkeep.session import cached
+from rowkeep.session import cached, run_together
 from rowkeep.sources.tables import SourceTable
-from rowkeep.warehouse import Feed, Load, MergeCounts, Registration, Warehouse
+from rowkeep.warehouse import Feed, Load, MergeCounts, Warehouse
 
 _LOG = logging.getLogger(__name__)
 
@@ -58,15 +59,23 @@ def load_table(
         history.create(RecordSpec.of_source(source.schema, source.keys, digest))
     if follows_columns:
         follow_columns(warehouse, feed, source.schema)
-    [registration] = warehouse.registry.register(feed)
 
     merges = route != Route.STAGE_ONLY
-    load = warehouse.log.start(source.database, source.name, source.current_version(), merges=merges)
+    lookups = [
+        partial(warehouse.registry.register, feed),
+        partial(warehouse.log.resume_version, source.database, source.name, merged=merges),
+        partial(warehouse.data_sources.id_of, source.database),
+        source.current_version,
+    ]
+    [registration], since, source_id, version = run_together(warehouse.spark, lookups)
+    load = warehouse.log.start(source.database, source.name, version, merges=merges)
     starts_history = merges and not history.may_have_versions()
-    since = None if in_full or starts_history else _version_to_resume_from(warehouse, source, load, merges)
+    if in_full or starts_history or version is None or not can_resume(since, source.min_valid_version()):
+        since = None
     rows, merged = source.extract(since), MergeCounts()
     if route == Route.HISTORY_ONLY:
-        rows_read, merged = _merge_directly(warehouse, registration, rows, load, is_partial=since is not None)
+        merge = partial(history.merge, load=load, data_source_id=source_id, rows_per_file=registration.batch_size)
+        rows_read, merged = _merge_directly(merge, rows, is_partial=since is not None)
     else:
         stage.truncate()
         rows_read = stage.append(rows).rows
@@ -100,12 +109,8 @@ def can_resume(resume_version: int | None, min_valid_version: int) -> bool:
     return resume_version is not None and resume_version >= min_valid_version
 
 
-def _merge_directly(
-    warehouse: Warehouse, registration: Registration, rows: DataFrame, load: Load, *, is_partial: bool
-) -> tuple[int, MergeCounts]:
-    """Merge an extract without a stage, and count its rows. Only a partial extract is worth caching."""
-    history, source_id = warehouse.history(registration.history_name), warehouse.data_sources.id_of(load.database)
-    merge = partial(history.merge, load=load, data_source_id=source_id, rows_per_file=registration.batch_size)
+def _merge_directly(merge: Callable[..., MergeCounts], rows: DataFrame, *, is_partial: bool) -> tuple[int, MergeCounts]:
+    """Merge an extract without a stage, and count its rows on the way. Only a partial extract is worth caching."""
     if is_partial:
         with cached(rows):
             count = rows.count()
@@ -113,10 +118,3 @@ def _merge_directly(
     extracted = Observation()
     merged = merge(rows.observe(extracted, F.expr("count(*) AS rows")))
     return extracted.get["rows"], merged
-
-
-def _version_to_resume_from(warehouse: Warehouse, source: SourceTable, load: Load, merges: bool) -> int | None:
-    if load.change_version is None:
-        return None
-    version = warehouse.log.resume_version(source.database, source.name, merged=merges)
-    return version if can_resume(version, source.min_valid_version()) else None
