@@ -4,9 +4,9 @@ One index over a whole corpus would be shuffled on every pass of the merge. The
 that equal ones stay together, and each part is merged where it lies. No step loses a match:
 
 1. Texts are cut into segments by their anchors. A segment whose anchor occurs nowhere else holds no repeat.
-2. Of identical segments only the earliest is indexed, which keeps a passage with millions of copies small.
-3. Segments of an anchor that is still crowded are cut again with longer anchors, at last the whole window.
-4. Segments are dealt by anchor into groups, and those into shards. Merging the shards' transforms gives the intervals
+2. An anchor with too many segments for one task is thinned out: of identical segments only the earliest stays, and if
+   that is not enough, they are cut again with longer anchors, at last the whole window.
+3. Segments are dealt by anchor into groups, and those into shards. Merging the shards' transforms gives the intervals
    of equal windows, in each of which only the earliest is new.
 
 Hashes only route windows; that two are equal is always decided on their bytes.
@@ -40,21 +40,21 @@ from rowkeep.llm.frames import (
 )
 
 _RUNS = "doc_id long, variant int, start int, windows int"
-_SEGMENTS = "doc_id long, variant int, start int, anchor long, recurs boolean, data binary"
+_SEGMENTS = f"{_RUNS}, anchor long, recurs boolean, data binary"
 _SPANS = "array<struct<start: int, end: int>>"
 
 # The lengths of the anchors, as shares of a window.
 _ANCHOR_SHARES = (0.32, 0.8, 0.95, 1.0)
 _SCAN_BYTES = 1 << 23
 _SLICE_BYTES = 1 << 19
-_SHARD_BYTES = 1 << 16
+_SHARD_BYTES = 1 << 15
 
 
 def remove_repeats(
     docs: DataFrame,
     *,
     window_bytes: int = 100,
-    group_bytes: int = 1 << 19,
+    group_segments: int = 2048,
     crowded_segments: int = 8192,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -62,7 +62,7 @@ def remove_repeats(
     """Remove each byte covered by a window that also starts earlier: in a smaller id, or before it in its own text.
 
     Texts are UTF-8 bytes, windows never cross documents and may overlap, and all are judged on the input. A task merges
-    about `group_bytes` at a time, of which one anchor has at most `crowded_segments` segments; neither affects results.
+    about `group_segments` at a time, of which one anchor has at most `crowded_segments`; neither affects the result.
 
     Adds `removed_spans` (maximal runs of bytes, end exclusive) and `kept_bytes`, which may begin or end a run inside a
     character. A text shorter than a window loses nothing, be it null or empty, and neither does a row without an id.
@@ -75,8 +75,8 @@ def remove_repeats(
     with saved_steps(docs.sparkSession) as step:
         suspects = step(_suspects(texts, window_bytes, shortest))
         segments = step(_fetch(texts.join(suspects, list(DOCUMENT)), window_bytes))
-        indexed, total_bytes = _thin_out(segments, window_bytes, longer, crowded_segments, step)
-        new = _first_occurrences(indexed, window_bytes, math.ceil(total_bytes / group_bytes) or 1)
+        indexed = _uncrowded(segments, window_bytes, longer, crowded_segments, step)
+        new = _first_occurrences(indexed, window_bytes, math.ceil(indexed.count() / group_segments) or 1)
         both = suspects.join(_per_document(new, "new", "start", "windows"), list(DOCUMENT), "left")
         spans = save(both.select(*DOCUMENT, _removed_spans(window_bytes).alias("removed_spans")))
 
@@ -144,6 +144,7 @@ def _with_bytes(batch: pa.RecordBatch, segments: Segments, window_bytes: int) ->
         {name: batch[name].take(segments.owner) for name in DOCUMENT}
         | {
             "start": batch["start"].to_numpy()[segments.owner] + segments.start,
+            "windows": segments.windows,
             "anchor": segments.anchor,
             "recurs": segments.recurs,
             "data": binary_array(data[ranges(offsets[segments.owner] + segments.start, sizes)], offsets_of(sizes)),
@@ -151,21 +152,22 @@ def _with_bytes(batch: pa.RecordBatch, segments: Segments, window_bytes: int) ->
     )
 
 
-def _thin_out(
+def _uncrowded(
     segments: DataFrame, window_bytes: int, longer_anchors: list[int], crowded_segments: int, step: Save
-) -> tuple[DataFrame, int]:
-    """Distinct, uncrowded segments that hold every window's first occurrence, and a bound on their bytes."""
-    parts, total_bytes = [], 0
-    for anchor_bytes in (*longer_anchors, None):
-        firsts = segments.groupBy("anchor", "data").agg(F.min(F.struct(*DOCUMENT, "start", "recurs")).alias("first"))
-        distinct = step(firsts.select("first.*", "anchor", "data", F.length("data").alias("size")))
-        total_bytes += distinct.agg(F.sum("size")).first()[0] or 0
-        crowded = step(distinct.groupBy("anchor").count().where(F.col("count") > crowded_segments))
-        if anchor_bytes is None or crowded.isEmpty():
+) -> DataFrame:
+    """Segments that hold the first occurrence of every window in `segments`, and in which no anchor is crowded."""
+    parts = []
+    for anchor_bytes in (None, *longer_anchors):
+        crowded = step(segments.groupBy("anchor").count().where(F.col("count") > crowded_segments))
+        if crowded.isEmpty():
             break
-        parts.append(distinct.join(crowded, "anchor", "left_anti"))
-        segments = _cut_again(distinct.join(crowded, "anchor", "left_semi"), window_bytes, anchor_bytes)
-    return union_all([*parts, distinct]), total_bytes
+        parts.append(segments.join(crowded, "anchor", "left_anti"))
+        segments = segments.join(crowded, "anchor", "left_semi")
+        if anchor_bytes:
+            segments = _cut_again(segments, window_bytes, anchor_bytes)
+        first = F.min(F.struct(*DOCUMENT, "start", "windows", "recurs")).alias("first")
+        segments = step(segments.groupBy("anchor", "data").agg(first).select("first.*", "anchor", "data"))
+    return union_all([*parts, segments])
 
 
 def _first_occurrences(segments: DataFrame, window_bytes: int, groups: int) -> DataFrame:
@@ -173,9 +175,9 @@ def _first_occurrences(segments: DataFrame, window_bytes: int, groups: int) -> D
 
     def judge(group: pa.Table) -> pa.Table:
         group = group.sort_by([(name, "ascending") for name in (*DOCUMENT, "start")])
-        bounds = offsets_of(group["size"].to_numpy() - (window_bytes - 1))
+        bounds = offsets_of(group["windows"].to_numpy())
         is_new = np.ones(bounds[-1], bool)
-        is_new[_repeated_windows(group, bounds, window_bytes)] = False
+        is_new[_repeated_windows(group["data"].combine_chunks(), bounds, window_bytes)] = False
         firsts, windows = runs_of(is_new, bounds)
         owner = np.searchsorted(bounds, firsts, side="right") - 1
         start = group["start"].to_numpy()[owner] + firsts - bounds[owner]
@@ -186,16 +188,11 @@ def _first_occurrences(segments: DataFrame, window_bytes: int, groups: int) -> D
     return grouped.applyInArrow(judge, _RUNS)
 
 
-def _repeated_windows(group: pa.Table, bounds: np.ndarray, window_bytes: int) -> np.ndarray:
+def _repeated_windows(strings: pa.Array, bounds: np.ndarray, window_bytes: int) -> np.ndarray:
     """The windows that equal an earlier one. They are numbered in corpus order, each segment's from its bound on."""
-    _, anchor, rivals = np.unique(group["anchor"].to_numpy(), return_inverse=True, return_counts=True)
-    contested = np.flatnonzero((rivals[anchor] > 1) | group["recurs"].to_numpy())
-    if not len(contested):
-        return contested
-    strings = group["data"].combine_chunks().take(contested)
     shards = [transform(*flat_bytes(strings[rows])) for rows in portions(strings, _SHARD_BYTES)]
     repeats = merge_transforms(shards, window_bytes)
-    windows, heads = bounds[contested[repeats.string]] + repeats.offset, run_starts(repeats.interval)
+    windows, heads = bounds[repeats.string] + repeats.offset, run_starts(repeats.interval)
     earliest = np.repeat(np.minimum.reduceat(windows, heads), np.diff(heads, append=len(windows)))
     return windows[windows != earliest]
 

@@ -77,7 +77,7 @@ def test_segments_hold_every_window_once_and_equal_windows_share_an_anchor(windo
 
 @pytest.mark.parametrize(
     ("window", "options"),
-    [(100, {}), (100, {"crowded_segments": 2, "group_bytes": 4000}), (12, {"crowded_segments": 9})],
+    [(100, {}), (100, {"crowded_segments": 2, "group_segments": 30}), (12, {"crowded_segments": 9})],
 )
 def test_it_removes_what_brute_force_removes(spark, window, options):
     generator, passage, long = random.Random(2), prose(0, 120), prose(1, 30_000)
