@@ -44,7 +44,7 @@ def find_near_copies(
     threshold: float = 0.8,
     tables: int = 16,
     picks: int = 3,
-    tile_texts: int = 256,
+    tile_texts: int = 128,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
