@@ -37,10 +37,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, *, group_pieces: int = 8192, l
     groups = max(1, math.ceil(dealt.count() / group_pieces))
 
     def pack(group: pa.Table) -> pa.Table:
-        group = group.sort_by("row")
-        lengths = group["length"].to_numpy()
-        bins = fill_bins(lengths.tolist(), capacity)
-        order, sizes = np.concatenate(bins), np.array([len(members) for members in bins])
+        lengths, as_given = group["length"].to_numpy(), np.argsort(group["row"])
+        bins = fill_bins(lengths[as_given].tolist(), capacity)
+        order, sizes = as_given[np.concatenate(bins)], np.array([len(members) for members in bins])
         starts = offsets_of(lengths[order])[:-1]
         sequence = (group["group"][0].as_py() << _SEQUENCE_BITS) + np.repeat(np.arange(len(bins)), sizes)
         offset = starts - np.repeat(starts[offsets_of(sizes)[:-1]], sizes)
