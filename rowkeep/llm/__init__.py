@@ -8,7 +8,7 @@ All of them treat awkward input alike:
 - An input column that has the name of an added column is replaced. No other name can clash.
 - Repeated rows are one document, and each of them gets that document's result. Only mixing and packing, which
   count words and tokens, take every row on its own.
-- A row without an id cannot be referred to. It is compared with no other row, and is always kept.
+- A row without an id cannot be referred to. It is compared with no other row, and is never taken for a copy.
 
 Intermediate results are written below `spark.checkpoint.dir`, so a lost executor costs only its running tasks.
 """
