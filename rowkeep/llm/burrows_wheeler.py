@@ -2,8 +2,8 @@
 
 Each shard's suffixes are sorted once, to make its transform. The merge (Holt and McMillan, 2014) never sorts them
 again: it only works out how the shards' sorted rows interleave, by ever longer prefixes. Rows that no pass has told
-apart have a common prefix of that length, and rows that stand alone are skipped from then on (Egidi and Manzini,
-2017). Here a pass multiplies the prefix length instead of adding one symbol, so 100 bytes take four passes.
+apart have a common prefix of that length (Egidi and Manzini, 2017). Here a pass multiplies the prefix length instead of
+adding one symbol, so 100 bytes take four passes, and suffixes that are too short for the next one drop out.
 
 A symbol is a byte plus 1. Every string ends in a terminator, written 0, and terminators sort in string order.
 """
@@ -41,12 +41,12 @@ def transform(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     heads = _changes(ordered >> bits) | (remaining[suffixes] < depth)
     ranks = np.empty_like(order)
     while True:
-        ranks[suffixes] = rows[_block_starts(heads)]
-        shared = _is_shared(heads)
+        ranks[suffixes] = np.maximum.accumulate(heads * rows)
+        shared = np.flatnonzero(_is_shared(heads))
         rows, suffixes = rows[shared], suffixes[shared]
         if not len(rows):
             return symbols[order - 1]
-        ordered = np.sort((ranks[suffixes] << bits | ranks[suffixes + depth]) << bits | suffixes)
+        ordered = np.sort((ranks[suffixes] << bits | ranks[depth:][suffixes]) << bits | suffixes)
         order[rows] = suffixes = ordered & (1 << bits) - 1
         heads, depth = _changes(ordered >> bits), 2 * depth
 
@@ -65,17 +65,15 @@ def merge_transforms(transforms: Sequence[np.ndarray], length: int) -> Intervals
         # Within a shard the keys already ascend, so the stable sort does no more than merge one run per shard.
         interleave = np.argsort(keys, kind="stable")
         merged, heads = suffixes[interleave], _changes(keys[interleave])
-        before = blocks[merged]
-        blocks[merged] = before + _block_starts(heads) - _block_starts(_changes(before))
+        blocks[merged] = np.cumsum(heads)
         if depth == length:
             break
-        is_open = np.empty(len(suffixes), bool)
-        is_open[interleave] = _is_shared(heads)
         deeper = min(63 // bits * depth, length)
-        suffixes = suffixes[is_open & (remaining[suffixes] >= deeper)]
+        suffixes = suffixes[remaining[suffixes] >= deeper]
         keys = np.zeros(len(suffixes), np.int64)
         for skip in (*range(0, deeper - depth, depth), deeper - depth):
-            keys = keys << bits | blocks[suffixes + skip]
+            keys <<= bits
+            keys |= blocks[skip:][suffixes]
         depth = deeper
     repeated, starts = merged[_is_shared(heads)], offsets_of(sizes + 1)
     string = np.repeat(np.arange(len(sizes)), sizes + 1)[repeated]
@@ -133,10 +131,6 @@ def _changes(values: np.ndarray) -> np.ndarray:
     return changed
 
 
-def _block_starts(heads: np.ndarray) -> np.ndarray:
-    return np.maximum.accumulate(heads * np.arange(len(heads)))
-
-
 def _is_shared(heads: np.ndarray) -> np.ndarray:
     """Whether each row's block has other rows too."""
     shared = ~heads

@@ -47,7 +47,9 @@ _SPANS = "array<struct<start: int, end: int>>"
 _ANCHOR_SHARES = (0.32, 0.8, 0.95, 1.0)
 _SCAN_BYTES = 1 << 23
 _SLICE_BYTES = 1 << 19
-_SHARD_BYTES = 1 << 15
+_SHARD_BYTES = 1 << 16
+# A segment with more copies in its group would stand in every shard, and is indexed only once.
+_FEW_COPIES = 4
 
 
 def remove_repeats(
@@ -100,9 +102,8 @@ def _suspects(texts: DataFrame, window_bytes: int, anchor_bytes: int) -> DataFra
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_portions(batches, _SCAN_BYTES):
             owner, *fields = segments = cut_segments(*flat_bytes(batch["data"]), window_bytes, anchor_bytes)
-            numbers = pc.dictionary_encode(segments.anchor).indices.to_numpy()
-            seen_twice = (np.bincount(numbers)[numbers] > 1) | segments.recurs
-            scatters = np.diff(np.maximum.accumulate(numbers), prepend=-1) == 0
+            is_first, times = _among_equals(segments.anchor)
+            seen_twice, scatters = (times > 1) | segments.recurs, ~is_first
             columns = [*(batch[name].take(owner) for name in DOCUMENT), *fields, seen_twice, scatters]
             yield pa.record_batch(columns, [*DOCUMENT, *Segments._fields[1:], "seen_twice", "scatters"])
 
@@ -176,9 +177,7 @@ def _first_occurrences(segments: DataFrame, window_bytes: int, groups: int) -> D
     def judge(group: pa.Table) -> pa.Table:
         group = group.sort_by([(name, "ascending") for name in (*DOCUMENT, "start")])
         bounds = offsets_of(group["windows"].to_numpy())
-        is_new = np.ones(bounds[-1], bool)
-        is_new[_repeated_windows(group["data"].combine_chunks(), bounds, window_bytes)] = False
-        firsts, windows = runs_of(is_new, bounds)
+        firsts, windows = runs_of(_new_windows(group["data"].combine_chunks(), bounds, window_bytes), bounds)
         owner = np.searchsorted(bounds, firsts, side="right") - 1
         start = group["start"].to_numpy()[owner] + firsts - bounds[owner]
         runs = {"start": start.astype(np.int32), "windows": windows.astype(np.int32)}
@@ -188,13 +187,24 @@ def _first_occurrences(segments: DataFrame, window_bytes: int, groups: int) -> D
     return grouped.applyInArrow(judge, _RUNS)
 
 
-def _repeated_windows(strings: pa.Array, bounds: np.ndarray, window_bytes: int) -> np.ndarray:
-    """The windows that equal an earlier one. They are numbered in corpus order, each segment's from its bound on."""
+def _new_windows(strings: pa.Array, bounds: np.ndarray, window_bytes: int) -> np.ndarray:
+    """Whether each window has no earlier equal. They are numbered in corpus order, each segment's from its bound on."""
+    is_first, copies = _among_equals(strings)
+    is_indexed = is_first | (copies <= _FEW_COPIES)
+    strings = strings.filter(is_indexed)
     shards = [transform(*flat_bytes(strings[rows])) for rows in portions(strings, _SHARD_BYTES)]
     repeats = merge_transforms(shards, window_bytes)
-    windows, heads = bounds[repeats.string] + repeats.offset, run_starts(repeats.interval)
-    earliest = np.repeat(np.minimum.reduceat(windows, heads), np.diff(heads, append=len(windows)))
-    return windows[windows != earliest]
+    windows, heads = bounds[:-1][is_indexed][repeats.string] + repeats.offset, run_starts(repeats.interval)
+    is_new = np.repeat(is_indexed, np.diff(bounds))
+    is_new[windows] = False
+    is_new[np.minimum.reduceat(windows, heads)] = True
+    return is_new
+
+
+def _among_equals(values: pa.Array | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each value, whether it is the first of those equal to it, and how many these are."""
+    numbers = pc.dictionary_encode(values).indices.to_numpy()
+    return np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0, np.bincount(numbers)[numbers]
 
 
 def _removed_spans(window_bytes: int) -> Column:
