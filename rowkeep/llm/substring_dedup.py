@@ -7,7 +7,7 @@ that equal ones stay together, and each part is merged where it lies. No step lo
 2. An anchor with too many segments for one task is thinned out: of identical segments only the earliest stays, and if
    that is not enough, they are cut again with longer anchors, at last the whole window.
 3. Segments are dealt by anchor into groups, and those into shards. Merging the shards' transforms gives the intervals
-   of equal windows, in each of which only the earliest is new.
+   of equal windows, in each of which only the earliest is new. A segment with many copies enters the shards once.
 
 Hashes only route windows; that two are equal is always decided on their bytes.
 """
