@@ -267,10 +267,10 @@ class History:
 
     def _crowded_keys(self, state: _State, joined_rows: int | None) -> HotKeys | None:
         """Keys with a great many current versions. Only adopted versions can have them, and only a shuffle minds."""
-        adopted = [part for part in state.versions.parts if part.load_id is None]
         if are_few(self._spark, joined_rows) or "version_id" not in state.versions.properties:
             return None
-        return HotKeys.find(merge.current_rows(self._versions.read(adopted)), _spec_of(state.versions).identity)
+        adopted_or_folded = self._versions.read([part for part in state.versions.parts if part.load_id is None])
+        return HotKeys.find(merge.current_rows(adopted_or_folded), _spec_of(state.versions).identity)
 
     def _as_batch(self, rows: DataFrame, spec: RecordSpec, batch_order: KeyOrder | None) -> DataFrame:
         stored_columns = StructType([field for field in self.schema if field.name not in SYSTEM_COLUMNS.names])

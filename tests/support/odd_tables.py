@@ -15,10 +15,14 @@ import pyarrow.parquet as pq
 from rowkeep.jobs.dataset import FILE_FEEDS, FILE_TABLES, TABLES
 from tests.support.workbooks import ERROR, FORMATTED_BLANK, xlsx, zipped
 
-# Each set of tables with its session settings. Those of the odd one take the paths for hot keys and large files.
+# Each set of tables with its session settings. The odd one takes the paths for hot keys, large batches and large files.
 TABLE_SETS = {
     "sample": {},
-    "odd": {"spark.rowkeep.hotKeyRows": "4", "spark.rowkeep.files.blockBytes": "96"},
+    "odd": {
+        "spark.rowkeep.hotKeyRows": "4",
+        "spark.rowkeep.broadcastRows": "3",
+        "spark.rowkeep.files.blockBytes": "96",
+    },
     "empty": {},
 }
 

@@ -5,6 +5,7 @@ import pytest
 from rowkeep.functions.digests import DigestStyle
 from rowkeep.jobs import dataset
 from rowkeep.operators.audit import history_faults
+from rowkeep.operators.sieve import BROADCAST_ROWS
 from rowkeep.plans import upkeep
 from rowkeep.plans.table_load import Route, load_table
 from rowkeep.sources.tables import TableAddress
@@ -39,6 +40,15 @@ def test_compacting_changes_no_row_and_no_resume_version(warehouse, odd_dir):
     assert reload_claims(warehouse, odd_dir) == MergeCounts()
 
 
+def test_a_merge_folds_an_adopted_history_without_changing_a_row(warehouse, odd_dir, configure):
+    history = dataset.claim_history(warehouse)
+    before = everything(history)
+    configure(BROADCAST_ROWS, 0)
+    assert reload_claims(warehouse, odd_dir) == MergeCounts()
+    assert everything(history) == before
+    assert all("/versions/" in file for file in history.current().inputFiles())
+
+
 def test_a_repaired_history_passes_the_audit_and_stays_as_it_is(warehouse):
     history = dataset.claim_history(warehouse)
     assert not history_faults(history.read(), ["claim_id"]).isEmpty()
