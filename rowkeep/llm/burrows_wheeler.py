@@ -1,9 +1,9 @@
 """Burrows-Wheeler transforms of string collections, and their merge by interleave refinement.
 
-Each shard's suffixes are sorted once, to make its transform. The merge (Holt and McMillan, 2014) never sorts them
-again: it only works out how the shards' sorted rows interleave, by ever longer prefixes. Rows that no pass has told
-apart have a common prefix of that length (Egidi and Manzini, 2017). Here a pass multiplies the prefix length instead of
-adding one symbol, so 100 bytes take four passes, and suffixes that are too short for the next one drop out.
+Each shard's suffixes are sorted once, to make its transform. The merge (Holt and McMillan, 2014) never compares
+suffixes and never sees the strings. It only works out how the shards' sorted rows interleave: a pass reads the
+transforms in the order found so far and deals the rows out by their symbols, which orders them by a longer prefix. Rows
+that no pass has told apart form a block, and have all of that prefix in common (Egidi and Manzini, 2017).
 
 A symbol is a byte plus 1. Every string ends in a terminator, written 0, and terminators sort in string order.
 """
@@ -11,6 +11,7 @@ A symbol is a byte plus 1. Every string ends in a terminator, written 0, and ter
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,22 @@ from rowkeep.llm.batches import offsets_of
 
 MAX_SHARD_SYMBOLS = 1 << 21
 
+_PASSES_BETWEEN_SWEEPS = 4
+
+
+class Transform(NamedTuple):
+    """One row for each suffix of a shard, in sorted order.
+
+    Attributes:
+        last: The symbol before each row's suffix, which is the transform itself.
+        suffixes: Where each row's suffix starts in the terminated strings, laid end to end.
+        sizes: The bytes in each string.
+    """
+
+    last: np.ndarray
+    suffixes: np.ndarray
+    sizes: np.ndarray
+
 
 class Intervals(NamedTuple):
     """The suffixes that share a long prefix with another, in merged order, and which `interval` of it they are in."""
@@ -28,14 +45,21 @@ class Intervals(NamedTuple):
     offset: np.ndarray
 
 
-def transform(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The symbol before each suffix of the strings, in the order of the suffixes, which prefix doubling finds."""
+class _Step(NamedTuple):
+    """For each row, the few bytes before its suffix as one number, and the row of the suffix that starts with them."""
+
+    symbols: np.ndarray
+    earlier: np.ndarray
+
+
+def transform(data: np.ndarray, offsets: np.ndarray) -> Transform:
+    """Sort the suffixes of one shard's strings by prefix doubling."""
     symbols = np.insert(data.astype(np.uint16) + 1, offsets[1:], 0)
     if len(symbols) >= MAX_SHARD_SYMBOLS:
         raise ValueError(f"A shard must have fewer than {MAX_SHARD_SYMBOLS} symbols")
     remaining, rows = _remaining(np.diff(offsets)), np.arange(len(symbols))
     bits = len(symbols).bit_length()
-    prefixes, depth = _packed_prefixes(symbols, remaining, 63 - bits, len(symbols))
+    prefixes, depth = _packed_prefixes(symbols, remaining, 63 - bits)
     ordered = np.sort(prefixes << bits | rows)
     order = suffixes = ordered & (1 << bits) - 1
     heads = _changes(ordered >> bits) | (remaining[suffixes] < depth)
@@ -45,64 +69,70 @@ def transform(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         shared = np.flatnonzero(_is_shared(heads))
         rows, suffixes = rows[shared], suffixes[shared]
         if not len(rows):
-            return symbols[order - 1]
+            return Transform(symbols[order - 1], order, np.diff(offsets))
         ordered = np.sort((ranks[suffixes] << bits | ranks[depth:][suffixes]) << bits | suffixes)
         order[rows] = suffixes = ordered & (1 << bits) - 1
         heads, depth = _changes(ordered >> bits), 2 * depth
 
 
-def merge_transforms(transforms: Sequence[np.ndarray], length: int) -> Intervals:
+def merge_transforms(shards: Sequence[Transform], length: int) -> Intervals:
     """The intervals of the merged order in which suffixes have a common prefix of `length` bytes or more.
 
-    Strings are numbered through the shards in turn.
+    Passes step back through the strings, so only rows with `length` bytes before them take part. A row that is alone
+    in its block stays alone, and is swept out. Strings are numbered through the shards in turn.
     """
-    suffixes, symbols, sizes = _invert(transforms)
-    remaining, bits = _remaining(sizes), len(symbols).bit_length()
-    prefixes, depth = _packed_prefixes(symbols, remaining, 63, length)
-    suffixes = suffixes[remaining[suffixes] >= depth]
-    keys, blocks = prefixes[suffixes], np.zeros(len(symbols), np.int64)
-    while True:
-        # Within a shard the keys already ascend, so the stable sort does no more than merge one run per shard.
-        interleave = np.argsort(keys, kind="stable")
-        merged, heads = suffixes[interleave], _changes(keys[interleave])
-        blocks[merged] = np.cumsum(heads)
-        if depth == length:
-            break
-        deeper = min(63 // bits * depth, length)
-        suffixes = suffixes[remaining[suffixes] >= deeper]
-        keys = np.zeros(len(suffixes), np.int64)
-        for skip in (*range(0, deeper - depth, depth), deeper - depth):
-            keys <<= bits
-            keys |= blocks[skip:][suffixes]
-        depth = deeper
-    repeated, starts = merged[_is_shared(heads)], offsets_of(sizes + 1)
-    string = np.repeat(np.arange(len(sizes)), sizes + 1)[repeated]
-    return Intervals(blocks[repeated], string, repeated - starts[string])
-
-
-def _invert(transforms: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Walk all strings backwards at once by last-to-first mapping.
-
-    Returns where each row's suffix starts in the strings laid end to end, those strings' symbols, and their sizes.
+    bases = offsets_of([len(shard.last) for shard in shards])[:-1]
+    suffixes = np.concatenate([base + shard.suffixes for shard, base in zip(shards, bases, strict=True)])
+    earlier = np.concatenate([base + _last_to_first(shard.last) for shard, base in zip(shards, bases, strict=True)])
+    one_byte = _Step((np.concatenate([shard.last for shard in shards]) - 1).astype(np.uint8), earlier)
+    sizes = np.concatenate([shard.sizes for shard in shards]) + 1
+    starts = offsets_of(sizes)[:-1]
+    has_room = np.arange(len(suffixes)) >= np.repeat(starts + length, sizes)
+
+    interleave = np.flatnonzero(has_room.take(suffixes))
+    heads = np.zeros(len(interleave), bool)
+    for steps in batched(_steps(one_byte, length), _PASSES_BETWEEN_SWEEPS):
+        for step in steps:
+            interleave, heads = _refine(interleave, heads, step)
+        shared = _is_shared(heads)
+        interleave, heads = interleave[shared], heads[shared]
+
+    places = suffixes[interleave]
+    string = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[places]
+    return Intervals(np.cumsum(heads), string, places - starts[string])
+
+
+def _refine(interleave: np.ndarray, heads: np.ndarray, step: _Step) -> tuple[np.ndarray, np.ndarray]:
+    """One pass: deal the rows out by their symbols, in the order that they have so far, and step them back.
+
+    `heads` marks where blocks begin. Two rows stay in one block only if they were in one and have the same symbols.
     """
-    last = np.concatenate(transforms)
-    earlier, terminators = np.empty(len(last), np.int64), []
-    for own, base in zip(transforms, offsets_of([len(own) for own in transforms]), strict=False):
-        earlier[base + np.argsort(own, kind="stable")] = base + np.arange(len(own))
-        terminators.append(base + np.arange(np.count_nonzero(own == 0)))
-    rows = np.concatenate(terminators)
-    strings, sizes, steps = np.arange(len(rows)), np.zeros(len(rows), np.int64), []
-    while len(rows):
-        sizes[strings] = len(steps)
-        steps.append((rows, strings))
-        goes_on = last[rows] > 0
-        rows, strings = earlier[rows[goes_on]], strings[goes_on]
-    ends, suffixes = np.cumsum(sizes + 1) - 1, np.empty(len(last), np.int64)
-    for distance, (rows, strings) in enumerate(steps):
-        suffixes[rows] = ends[strings] - distance
-    symbols = np.empty_like(last)
-    symbols[suffixes - 1] = last
-    return suffixes, symbols, sizes
+    tickets = step.symbols.take(interleave).astype(np.uint64)
+    tickets <<= 32
+    tickets |= np.arange(len(tickets), dtype=np.uint64)
+    tickets.sort()
+    dealt = (tickets & 0xFFFFFFFF).view(np.int64)
+    tickets >>= 32
+    blocks = np.cumsum(heads, dtype=np.int32).take(dealt)
+    return step.earlier.take(interleave).take(dealt), _changes(blocks) | _changes(tickets)
+
+
+def _steps(one_byte: _Step, length: int) -> list[_Step]:
+    """Steps that go back `length` bytes together, four at a time where they can (Chacón et al., 2013)."""
+
+    def twice(step: _Step, wider: type[np.unsignedinteger]) -> _Step:
+        further = step.symbols.take(step.earlier).astype(wider)
+        return _Step(further << 8 * step.symbols.itemsize | step.symbols, step.earlier.take(step.earlier))
+
+    two_bytes = twice(one_byte, np.uint16)
+    return [twice(two_bytes, np.uint32)] * (length // 4) + [two_bytes] * (length % 4 // 2) + [one_byte] * (length % 2)
+
+
+def _last_to_first(last: np.ndarray) -> np.ndarray:
+    """For each row of a transform, the row of the suffix that starts one symbol earlier."""
+    earlier = np.empty(len(last), np.intp)
+    earlier[np.argsort(last, kind="stable")] = np.arange(len(last))
+    return earlier
 
 
 def _remaining(sizes: np.ndarray) -> np.ndarray:
@@ -111,11 +141,11 @@ def _remaining(sizes: np.ndarray) -> np.ndarray:
     return ends - np.arange(len(ends))
 
 
-def _packed_prefixes(symbols: np.ndarray, remaining: np.ndarray, bits: int, most: int) -> tuple[np.ndarray, int]:
+def _packed_prefixes(symbols: np.ndarray, remaining: np.ndarray, bits: int) -> tuple[np.ndarray, int]:
     """As many first symbols of each suffix as fit `bits`, in one number that sorts as they do, and how many that is."""
     codes = np.cumsum(np.bincount(symbols) > 0) - 1
     width = max(int(codes[-1]).bit_length(), 1)
-    depth = min(bits // width, most)
+    depth = min(bits // width, len(symbols))
     packed, held = np.concatenate((codes[symbols], np.zeros(depth, np.int64))), 1
     while held < depth:
         more = min(held, depth - held)

@@ -46,7 +46,7 @@ def test_the_transform_lists_the_symbols_before_the_sorted_suffixes(texts):
         for number, text in enumerate(texts)
         for start in range(len(text) + 1)
     )
-    assert transform(*flat(texts)).tolist() == [before for _, _, before in suffixes]
+    assert transform(*flat(texts)).last.tolist() == [before for _, _, before in suffixes]
 
 
 @settings(max_examples=300, deadline=None)
