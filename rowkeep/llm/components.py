@@ -23,14 +23,22 @@ def connected_components(links: DataFrame, step: Save) -> DataFrame:
     together and contracts again, and then lets nodes skip to their grandparents, which halves long chains.
     """
     while True:
-        gathered = links.select("node", "parent").mapInArrow(_contract, LINKS).repartition("node")
-        forest = step(gathered.sortWithinPartitions("node").mapInArrow(_contract, LINKS))
+        forest = step(contract_within_tasks(contract_within_tasks(links).repartition("node")))
         if _is_flat(forest):
             return forest
         above = summarize(forest, ["node"], F.min("parent").alias("grandparent")).withColumnRenamed("node", "parent")
         links = forest.join(above, "parent", "left").select("node", F.coalesce("grandparent", "parent").alias("parent"))
 
 
+def contract_within_tasks(links: DataFrame) -> DataFrame:
+    """Fewer links that connect the same nodes.
+
+    Which ones depends on the order of the links, which a shuffle does not keep. They are sorted, so that a task that
+    runs again after an executor is lost gives the very links of which other tasks have already read a part.
+    """
+    return links.select("node", "parent").sortWithinPartitions("node", "parent").mapInArrow(_contract, LINKS)
+
+
 def spanning_links(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """The same within a task: a row of ascending nodes and a row of the smallest nodes of their components."""
     nodes, places = np.unique(np.concatenate((one, other)), return_inverse=True)
