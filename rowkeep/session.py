@@ -91,14 +91,15 @@ def _own_scratch_root() -> str:
 
 @contextmanager
 def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """Make a scratch folder, and remove it again when the block ends."""
+    """Make a scratch folder, on any file system that Spark can write to, and remove it again when the block ends."""
     folder = scratch_folder(spark, label)
-    filesystem, path = storage.locate(folder)
-    filesystem.create_dir(path)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    filesystem = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    filesystem.mkdirs(path)
     try:
         yield folder
     finally:
-        filesystem.delete_dir(path)
+        filesystem.delete(path, True)
 
 
 @contextmanager
