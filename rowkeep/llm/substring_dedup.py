@@ -65,6 +65,7 @@ def remove_repeats(
 
     Texts are UTF-8 bytes, windows never cross documents and may overlap, and all are judged on the input. A task merges
     about `group_segments` at a time, of which one anchor has at most `crowded_segments`; neither affects the result.
+    `docs` should be a stored table, so that a task that runs again meets its rows in the same order.
 
     Adds `removed_spans` (maximal runs of bytes, end exclusive) and `kept_bytes`, which may begin or end a run inside a
     character. A text shorter than a window loses nothing, be it null or empty, and neither does a row without an id.
